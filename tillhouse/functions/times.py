@@ -26,7 +26,7 @@ def _has_usual_form(name: str) -> Column:
     for position, expected in enumerate(USUAL_TIME, start=1):
         byte = f"substring(binary(`{name}`), {position}, 1)"
         if expected == "#":
-            tests.append(f"{byte} BETWEEN binary('0') AND binary('9')")
+            tests.append(f"{byte} >= binary('0') AND {byte} <= binary('9')")
         elif expected != "_":
             tests.append(f"{byte} = binary('{expected}')")
     return F.expr(" AND ".join(tests))

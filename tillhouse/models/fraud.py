@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import event_time
 from tillhouse.operators.cleaning import keep_valid
-from tillhouse.operators.customers import keep_identified, purchase_pace
 from tillhouse.schemas import RECORD_ID
 from tillhouse.session import materialize
 
@@ -16,8 +15,7 @@ QUARTILE_SPAN = 1.349
 LEAST_PRICE_SPREAD = 0.25
 PACE_SPREAD = 0.5
 
-PACE_SECONDS = 60
-DAY_SECONDS = 86_400
+MINUTES_PER_DAY = 24 * 60
 
 
 def _with_amount_score(records: DataFrame) -> DataFrame:
@@ -47,17 +45,17 @@ def _quantity_scores(records: DataFrame) -> DataFrame:
 
 
 def _pace_scores(records: DataFrame) -> DataFrame:
-    """Per customer and instant, how far the last minute's sales exceed the customer's own rate."""
-    timed = keep_identified(records).where(F.isnotnull("event_time"))
-    active_seconds = F.unix_seconds(F.max("event_time")) - F.unix_seconds(F.min("event_time"))
-    rate = F.count("*") / F.greatest(active_seconds, F.lit(DAY_SECONDS))
-    usual = timed.groupBy("client_id").agg((rate * PACE_SECONDS + 1).alias("usual_sales"))
-    excess = F.log(F.col("recent_sales") / F.col("usual_sales")) / PACE_SPREAD
+    """Per customer and minute with several sales, how far those exceed the customer's own rate."""
+    timed = records.dropna(subset=["client_id", "minute"])
+    active_minutes = F.greatest(F.max("minute") - F.min("minute"), F.lit(MINUTES_PER_DAY))
+    usual = timed.groupBy("client_id").agg((F.count("*") / active_minutes + 1).alias("usual"))
+    excess = F.log(F.col("count") / F.col("usual")) / PACE_SPREAD
     return (
-        purchase_pace(timed, PACE_SECONDS)
-        .where(F.col("recent_sales") > 1)
+        timed.groupBy("client_id", "minute")
+        .count()
+        .where(F.col("count") > 1)
         .join(usual, "client_id")
-        .select("client_id", "event_time", excess.alias("pace_score"))
+        .select("client_id", "minute", excess.alias("pace_score"))
         .where(F.col("pace_score") > 0)
     )
 
@@ -69,12 +67,10 @@ def score_sales(bronze: DataFrame, flag_from: float = 4) -> DataFrame:
     to tell. `risk_score` is their Euclidean length and `main_factor` names the largest.
     """
     shown = [*RECORD_ID, "client_id", "produit_id", "quantite", "montant"]
+    minute = F.floor(F.unix_seconds(event_time()) / 60).alias("minute")
+    records = keep_valid(bronze).select(*shown, "segment", minute).distinct()
     # Inside a struct, the null segment matches itself.
-    peers = F.struct("segment").alias("peers")
-    records = materialize(
-        keep_valid(bronze).select(*shown, "segment", event_time().alias("event_time")).distinct(),
-        "sale-records",
-    ).select("*", peers)
+    records = materialize(records, "sale-records").withColumn("peers", F.struct("segment"))
 
     scores = {factor: f"{factor}_score" for factor in ("amount", "quantity", "pace")}
     largest = F.greatest(
@@ -83,7 +79,7 @@ def score_sales(bronze: DataFrame, flag_from: float = 4) -> DataFrame:
     return (
         _with_amount_score(records)
         .join(_quantity_scores(records), ["peers", "quantite"], "left")
-        .join(_pace_scores(records), ["client_id", "event_time"], "left")
+        .join(_pace_scores(records), ["client_id", "minute"], "left")
         .select(*shown, *[F.zeroifnull(score).alias(score) for score in scores.values()])
         .withColumn("risk_score", F.sqrt(sum(F.pow(score, 2) for score in scores.values())))
         .withColumn("main_factor", F.when(F.col("risk_score") > 0, largest["factor"]))

@@ -1,7 +1,7 @@
 """From bronze rows to sales. Every step works row by row, on batches and on streams."""
 
 import operator
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -72,6 +72,20 @@ def keep_dated(sales: DataFrame) -> DataFrame:
     )
 
 
+def keep_dates(sales: DataFrame, first: date, last: date | None = None) -> DataFrame:
+    """The dated sales from the event date `first` on, up to and including `last` if given.
+
+    A zone moves a date by at most a day, so most other sales are ruled out by comparing their
+    text in the scan, before any time is parsed.
+    """
+    near = F.col("timestamp") >= str(first - timedelta(days=1))
+    wanted = F.col("event_date") >= first
+    if last is not None:
+        near &= F.col("timestamp") < str(last + timedelta(days=2))
+        wanted &= F.col("event_date") <= last
+    return keep_dated(sales.where(near)).where(wanted)
+
+
 def standardize_timestamp(events: DataFrame) -> DataFrame:
     """Replace the event's time text by the instant it names, null if it is unreadable."""
     return events.withColumn("timestamp", event_time())

@@ -1,17 +1,17 @@
 """Typical sale amounts, found by removing outliers again and again."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, euros, whole_quotient
 from tillhouse.operators.frames import union_all
-from tillhouse.session import materialize
+from tillhouse.session import checkpoint_and_count, materialize
+
+BROADCAST_GROUPS = 10_000
 
 
-def _describe(histogram: DataFrame, rounds: int) -> DataFrame:
-    """Store the count, mean, sample deviation and range of each group of a histogram."""
+def _statistics() -> list[Column]:
+    """Aggregates of a histogram: its number of sales, mean, sample deviation and range."""
     amount = F.col("cents").cast("decimal(38, 0)")
     sales = F.sum("sales")
     total = F.sum(amount * F.col("sales"))
@@ -20,15 +20,13 @@ def _describe(histogram: DataFrame, rounds: int) -> DataFrame:
     remainder = total % sales
     centred = squares - whole_quotient(total, sales) * (total + remainder)
     variance = F.try_divide(centred.cast("double") - F.pow(remainder, 2) / sales, sales - 1)
-    statistics = histogram.groupBy("group").agg(
-        F.lit(rounds).alias("rounds"),
+    return [
         sales.alias("kept"),
         (total.cast("double") / sales).alias("mean"),
         F.sqrt(variance).alias("deviation"),
         F.min("cents").alias("lowest"),
         F.max("cents").alias("highest"),
-    )
-    return materialize(statistics, "clipping")
+    ]
 
 
 def clip_outliers(sales: DataFrame, key: str = "categorie", sigmas: float = 3) -> DataFrame:
@@ -44,28 +42,30 @@ def clip_outliers(sales: DataFrame, key: str = "categorie", sigmas: float = 3) -
         .select(F.struct(key).alias("group"), "cents", "sales"),
         "amounts",
     )
+    statistics = _statistics()
     reach = F.col("deviation") * sigmas
-    lower, upper = F.col("mean") - reach, F.col("mean") + reach
+    lower = F.greatest(F.col("mean") - reach, "lowest")
+    upper = F.least(F.col("mean") + reach, "highest")
+    unsettled = (reach > 0) & ((lower > F.col("lowest")) | (upper < F.col("highest")))
 
-    passes = [_describe(histogram, 0)]
-    for rounds in count(1):
-        unsettled = passes[-1].where((F.col("lowest") < lower) | (F.col("highest") > upper))
-        if unsettled.isEmpty():
+    passes, kept = [], histogram
+    while True:
+        described, left = checkpoint_and_count(kept.groupBy("group").agg(*statistics), unsettled)
+        passes.append(described)
+        if left == 0:
             break
-        ranges = unsettled.select(
-            "group", F.greatest(lower, "lowest").alias("from"), F.least(upper, "highest").alias("to")
-        )
-        kept = histogram.join(ranges, "group").where(F.col("cents").between(F.col("from"), F.col("to")))
-        passes.append(_describe(kept, rounds))
+        limits = described.where(unsettled)
+        kept = histogram.join(F.broadcast(limits) if left <= BROADCAST_GROUPS else limits, "group")
+        kept = kept.where(F.col("cents").between(lower, upper))
 
     return (
         union_all(passes)
         .groupBy(F.col(f"group.{key}").alias(key))
         .agg(
-            F.max("rounds").alias("rounds"),
+            (F.count("*") - 1).cast("int").alias("rounds"),
             F.min("kept").alias("kept_count"),
             (F.max("kept") - F.min("kept")).alias("removed_count"),
-            euros(F.max_by("mean", "rounds")).alias("mean_amount"),
+            euros(F.min_by("mean", "kept")).alias("mean_amount"),
             euros(F.min("highest")).alias("max_amount"),
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import exact_mean, exact_sum
@@ -99,10 +99,9 @@ def product_by_segment(sales: DataFrame) -> DataFrame:
     return totals.withColumnRenamed("produit_nom", "produit")
 
 
-def product_country_totals(dated_sales: DataFrame, since: date | None = None) -> DataFrame:
-    """Amount and quantity per product name and country, optionally from an event date on."""
-    recent = dated_sales if since is None else dated_sales.where(F.col("event_date") >= since)
-    return recent.groupBy("produit_nom", "pays").agg(
+def product_country_totals(sales: DataFrame) -> DataFrame:
+    """Amount and quantity per product name and country."""
+    return sales.groupBy("produit_nom", "pays").agg(
         exact_sum().alias("total_montant"), F.sum("quantite").alias("total_quantite")
     )
 
@@ -142,22 +141,27 @@ def bar_charts(
     silver: DataFrame, width: int = 50, products: int = 5, label_length: int = 20
 ) -> DataFrame:
     """The bars of three revenue charts: by category, for the best products and by hour of day."""
-    categories = with_position(
-        revenue_by(silver, "categorie", name="revenue"), highest_first("revenue", "categorie")
-    )
-    best_products = top(
-        revenue_by(silver, *PRODUCT_KEYS, name="revenue"),
-        highest_first("revenue", *PRODUCT_KEYS),
-        products,
-    )
-    hours = with_position(revenue_by(silver, "heure", name="revenue"), [F.asc_nulls_last("heure")])
+    # All three charts read this one aggregate, so Spark scans the sales once and reuses the shuffle.
+    cells = revenue_by(silver, *PRODUCT_KEYS, "heure", name="montant")
+    by_category = revenue_by(cells, "categorie", name="revenue")
+    by_product = revenue_by(cells, *PRODUCT_KEYS, name="revenue")
+    by_hour = revenue_by(cells, "heure", name="revenue")
+
+    def bars(numbered: DataFrame, label: Column) -> DataFrame:
+        labelled = numbered.select("position", label.alias("label"), "revenue")
+        return scale_to_max(labelled, "revenue", width)
+
     charts = {
-        "category": (categories, F.col("categorie")),
-        "product": (best_products, F.substring("produit_nom", 1, label_length)),
-        "hour": (hours, F.concat(F.lit("Hour "), F.col("heure").cast("string"))),
-    }
-    bars = {
-        name: scale_to_max(rows.select("position", label.alias("label"), "revenue"), "revenue", width)
-        for name, (rows, label) in charts.items()
+        "category": bars(
+            with_position(by_category, highest_first("revenue", "categorie")), F.col("categorie")
+        ),
+        "product": bars(
+            top(by_product, highest_first("revenue", *PRODUCT_KEYS), products),
+            F.substring("produit_nom", 1, label_length),
+        ),
+        "hour": bars(
+            with_position(by_hour, [F.asc_nulls_last("heure")]),
+            F.concat(F.lit("Hour "), F.col("heure").cast("string")),
+        ),
     }
-    return stack_labelled("chart", bars).fillna(0, ["bar_length"])
+    return stack_labelled("chart", charts).fillna(0, ["bar_length"])

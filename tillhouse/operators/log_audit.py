@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tillhouse.operators.messages import message_text, with_json_object
+from tillhouse.operators.offsets import offset_bit, word_start
 from tillhouse.schemas import SALE_EVENT, STRING
 
 JSON_FIELDS = MapType(STRING, STRING)
@@ -14,8 +15,7 @@ JSON_FIELDS = MapType(STRING, STRING)
 # A JSON string literal without its opening quote. Possessive, so long texts use no stack.
 STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 
-# Offsets are tracked as one bit each in words of 2 ** 6, and ordered in blocks of 2 ** 22.
-WORD_BITS = 6
+# Offsets are ordered in blocks of 2 ** 22.
 BLOCK_BITS = 22
 
 
@@ -94,10 +94,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     Tasks reduce their offsets to 64-bit words before the shuffle. Gaps are then found inside
     blocks of offsets and between the blocks, so a log partition is never sorted by one task.
     """
-    # Shifting a long uses only the lowest six bits of the distance: the place in the word.
-    bit = "shiftleft(1L, int(`offset` & 63))"
-    words = records.groupBy("partition", F.shiftright("offset", WORD_BITS).alias("word")).agg(
-        F.bit_or(F.expr(bit)).alias("bits"),
+    words = records.groupBy("partition", word_start().alias("word")).agg(
+        F.bit_or(offset_bit()).alias("bits"),
         F.min("offset").alias("first"),
         F.max("offset").alias("last"),
     )
@@ -105,7 +103,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     starts = F.when(unbroken, F.array("first")).otherwise(F.sequence("first", "last"))
     stretches = (
         words.withColumn("offset", F.explode(starts))
-        .where(f"bits & {bit} != 0")
+        .where(F.col("bits").bitwiseAND(offset_bit()) != 0)
         .select(
             "partition",
             F.shiftright("offset", BLOCK_BITS).alias("block"),

@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import RECORD_ID
-
 # The offsets of interest in each log partition.
 OffsetRanges = Mapping[int, range]
 
+WORD_LENGTH = 64
+
 
 def _collect_ranges(records: DataFrame, start: Column, stop: Column) -> OffsetRanges:
     bounds = records.groupBy("partition").agg(start, stop).collect()
@@ -48,13 +48,43 @@ def within_offsets(ranges: OffsetRanges) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
+def word_start() -> Column:
+    """The first of the 64 consecutive offsets that share a word with a record's."""
+    return F.col("offset").bitwiseAND(-WORD_LENGTH)
+
+
+def offset_bit() -> Column:
+    """The bit that stands for a record's offset in its word."""
+    return F.expr(f"shiftleft(1L, int(`offset` & {WORD_LENGTH - 1}))")
+
+
+def offset_words(records: DataFrame) -> DataFrame:
+    """Pack identities into a row per word: `partition`, the word's first `offset` and its `bits`.
+
+    Tasks do this before the shuffle, which shrinks it up to 64 times. Rows that already have
+    `bits` count as words.
+    """
+    bits = F.coalesce("bits", offset_bit()) if "bits" in records.columns else offset_bit()
+    words = records.groupBy("partition", word_start().alias("word")).agg(F.bit_or(bits))
+    return words.toDF("partition", "offset", "bits")
+
+
 def new_records(
     records: DataFrame, stored: DataFrame, ranges: OffsetRanges | None = None
 ) -> DataFrame:
-    """One copy of each record whose identity is not among the `stored` ones.
+    """One copy of each record that is not among the `stored` records or `offset_words`.
 
     Pass the `offset_ranges` of the records if they are already known.
     """
     ranges = offset_ranges(records) if ranges is None else ranges
-    overlap = stored.where(within_offsets(ranges)).select(*RECORD_ID).distinct()
-    return records.distinct().join(overlap, RECORD_ID, "left_anti").select(*records.columns)
+    whole_words = {n: range(span.start & -WORD_LENGTH, span.stop) for n, span in ranges.items()}
+    known = offset_words(stored.where(within_offsets(whole_words))).toDF("partition", "word", "bits")
+    return (
+        # Records that reach a live log after its ranges were taken wait for the next run.
+        records.where(within_offsets(ranges))
+        .withColumn("word", word_start())
+        .join(known, ["partition", "word"], "left")
+        .where(F.zeroifnull("bits").bitwiseAND(offset_bit()) == 0)
+        .select(*records.columns)
+        .distinct()
+    )

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillhouse.functions.money import is_finite, percent
+from tillhouse.functions.money import exact_sum, is_finite, percent
 from tillhouse.functions.rules import first_fault, is_sale
 from tillhouse.functions.times import MICROS_PER_SECOND, event_time
 from tillhouse.operators.frames import evaluate_once, literal_rows
-from tillhouse.operators.ranking import top
+from tillhouse.operators.ranking import highest_first, top
 from tillhouse.schemas import RECORD_ID
 
 KEY_COLUMNS = ("vente_id", "client_id", "produit_id", "montant", "timestamp")
 PREVIEW_COLUMNS = ("vente_id", "client_nom", "produit_nom", "montant", "pays")
+GROUPING_LABELS = ("produit_nom", "categorie", "pays", "segment")
 PROFILED_BY_DEFAULT = 5
 
 
@@ -153,6 +154,24 @@ def quality_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(sales: DataFrame, columns: Sequence[str] = GROUPING_LABELS) -> DataFrame:
+    """The labels that split a report's group by differing only in case, padding or accent form.
+
+    Each such `label` comes with the `usual_label`, the spelling of it that has the most sales.
+    """
+    spellings = (
+        sales.unpivot("montant", list(columns), "column_name", "label")
+        .where(F.isnotnull("label"))
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("sales_count"), exact_sum().alias("revenue"))
+    )
+    alike = Window.partitionBy("column_name", F.collate(F.trim("label"), "UNICODE_CI"))
+    usual = F.first("label").over(alike.orderBy(*highest_first("sales_count", "label")))
+    return spellings.select(
+        "column_name", "label", usual.alias("usual_label"), "sales_count", "revenue"
+    ).where(F.col("label") != F.col("usual_label"))
+
+
 def ingestion_lag(bronze: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per broker date, the delay from event to log and the wait from log to storage."""
     received = F.unix_micros("kafka_timestamp")

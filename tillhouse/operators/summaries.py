@@ -59,27 +59,35 @@ def hour_of_day_summary(silver: DataFrame) -> DataFrame:
     return count_and_revenue(silver, "heure").orderBy(F.asc_nulls_last("heure"))
 
 
-def sales_cube(silver: DataFrame) -> DataFrame:
-    """Totals for every subset of category, country, segment and calendar month.
+def sales_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -> DataFrame:
+    """Totals for every subset of the dimensions: category, country, segment and calendar month.
 
     `level` has a bit for each dimension left out (8, 4, 2 and 1), which tells a total from a null
-    label. Sales are first reduced to a row per cell and customer, since the cube multiplies its
-    input by sixteen.
+    label.
+
+    With distinct customers, `DataFrame.cube` would shuffle each customer's cells once per level.
+    Here they are brought together once and exploded, which keeps the partitioning, so every task
+    counts its own customers at all levels and passes on only counts.
     """
-    per_customer = (
+    customer_cells = (
         silver.withColumn("month", F.make_date("annee", "mois", F.lit(1)))
-        .groupBy(*CUBE_DIMENSIONS, "client_id")
+        .groupBy(*dimensions, "client_id")
         .agg(F.count("*").alias("sales"), F.sum(cents()).alias("cents"))
+        .repartition("client_id")
     )
+    unless_left_out = {
+        name: F.when(F.col("level").bitwiseAND(1 << bit) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
     return (
-        per_customer.cube(*CUBE_DIMENSIONS)
+        customer_cells.withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(unless_left_out)
+        .groupBy("level", *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
             F.sum("sales").alias("nombre_ventes"),
             euros(F.sum("cents")).alias("chiffre_affaires"),
             F.count_distinct("client_id").alias("clients_uniques"),
         )
-        .select("level", *CUBE_DIMENSIONS, "nombre_ventes", "chiffre_affaires", "clients_uniques")
     )
 
 

@@ -1,16 +1,17 @@
 """Keep the monthly summary current by merging new messages instead of rebuilding it."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import cents
 from tillhouse.functions.rules import is_one_of
 from tillhouse.operators.cleaning import build_silver
 from tillhouse.operators.messages import parse_messages
-from tillhouse.operators.offsets import new_records
+from tillhouse.operators.offsets import new_records, offset_words
 from tillhouse.operators.summaries import MONTHLY_KEYS, monthly_measures
 from tillhouse.plans.merge import TotalsMerge
 from tillhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INT, RECORD_ID, STRING, schema_of
@@ -26,6 +27,7 @@ SUMMARY = schema_of(
     GROUP, nombre_ventes=BIGINT, chiffre_affaires=DOUBLE, panier_moyen=DOUBLE, clients_uniques=BIGINT
 )
 BUYERS = schema_of(GROUP, client_id=BIGINT, sales=BIGINT, cents=BIGINT)
+OFFSET_WORDS = schema_of(partition=INT, offset=BIGINT, bits=BIGINT)
 MERGED_SALES = schema_of(
     GROUP, client_id=BIGINT, cents=BIGINT, partition=INT, offset=BIGINT, new_buyer=BOOLEAN
 )
@@ -57,56 +59,46 @@ class IncrementalSummary:
     Distinct customers do not add up, so the buyers of each group are kept beside the summary and
     a merge counts only those who are new to their group. Each merge first stores its sales as a
     numbered increment. That is the record of what has been merged, and all that is needed to
-    finish a merge that was stopped. `bronze` must not change between `create` and the merges.
+    finish a merge that was stopped.
     """
 
-    bronze: Table
     lake: Lakehouse
 
     @property
     def summary(self) -> Table:
-        return self.lake.table("incremental/ventes_aggreges", SUMMARY, "mois")
+        return self.lake.table("incremental/ventes_aggreges", SUMMARY, partition_by="mois")
 
-    @property
-    def _buyers(self) -> Table:
-        return self.lake.table("incremental/buyers", BUYERS, "mois")
+    def exists(self) -> bool:
+        """Whether `create` has run to its end."""
+        return files.exists(self.lake.spark, f"{self._first_records.path}/_SUCCESS")
 
-    def _increment(self, number: int | str) -> Table:
-        table = self.lake.table(f"incremental/merged_sales/{number}", MERGED_SALES)
-        return replace(table, format="parquet")
-
-    def _stored_increments(self) -> int:
-        number = 0
-        while files.exists(self.lake.spark, f"{self._increment(number).path}/_SUCCESS"):
-            number += 1
-        return number
-
-    def create(self) -> None:
-        """Store the summary of the bronze table, and the buyers of each of its groups."""
-        if self._stored_increments():
-            raise ValueError(f"messages were already merged into {self.summary.path}")
+    def create(self, bronze: DataFrame) -> None:
+        """Store the summary of bronze rows, the buyers of its groups and the records it covers."""
+        if self.exists():
+            raise ValueError(f"{self.summary.path} has already been created")
         buyers = (
-            build_silver(self.bronze.read())
+            build_silver(bronze)
             .groupBy(*MONTHLY_KEYS, "client_id")
             .agg(F.count("*").alias("sales"), F.sum(cents()).alias("cents"))
         )
         summary = (
-            self._buyers.store(self._buyers.clustered(buyers))
+            self._first_buyers.store(self._first_buyers.clustered(buyers))
             .groupBy(*MONTHLY_KEYS)
             .agg(*monthly_measures(F.sum("sales"), F.sum("cents"), F.count("client_id")))
         )
         self.summary.overwrite(self.summary.clustered(summary))
+        self._first_records.overwrite(offset_words(bronze).sortWithinPartitions(*RECORD_ID))
 
     def merge(self, messages: DataFrame) -> int:
         """Add the sales among the records not seen before, and return how many there were."""
-        number = self._stored_increments()
-        seen = self.bronze.read().select(*RECORD_ID)
-        buyers = self._buyers.read().select(*MONTHLY_KEYS, "client_id")
-        if number:
+        number = files.count_matches(self.lake.spark, f"{self._increment('*').path}/_SUCCESS")
+        seen = self._first_records.read()
+        buyers = self._first_buyers.read().select(*MONTHLY_KEYS, "client_id")
+        if number > 0:
             self._apply(number - 1)
             paths = [self._increment(earlier).path for earlier in range(number)]
             merged = self.lake.spark.read.schema(MERGED_SALES).parquet(*paths)
-            seen = seen.unionByName(merged.select(*seen.columns))
+            seen = seen.unionByName(merged.select(*RECORD_ID), allowMissingColumns=True)
             buyers = buyers.unionByName(merged.select(*buyers.columns))
 
         sales = build_silver(parse_messages(new_records(messages, seen)))
@@ -124,4 +116,19 @@ class IncrementalSummary:
             .groupBy(*MONTHLY_KEYS)
             .agg(*monthly_measures(F.count("*"), F.sum("cents"), new_buyers))
         )
-        TotalsMerge(self.summary, self.lake.path("incremental/staging"), _add_up).apply(totals, number)
+        staging = self.lake.path("incremental/staging")
+        TotalsMerge(self.summary, staging, _add_up).apply(totals, number)
+
+    def _side_table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+        return Table(self.lake.spark, self.lake.path(f"incremental/{name}"), schema, partition_by)
+
+    @property
+    def _first_buyers(self) -> Table:
+        return self._side_table("first_buyers", BUYERS, partition_by="mois")
+
+    @property
+    def _first_records(self) -> Table:
+        return self._side_table("first_records", OFFSET_WORDS)
+
+    def _increment(self, number: int | str) -> Table:
+        return self._side_table(f"merged_sales/{number}", MERGED_SALES)

@@ -1,17 +1,18 @@
 """Upkeep of stored layers: compaction, retention and backfills."""
 
 import logging
-from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import build_silver, keep_dated
+from tillhouse.operators.cleaning import build_silver, keep_dates
+from tillhouse.operators.offsets import offset_ranges, within_offsets
 from tillhouse.plans.verification import VerificationError, check_table, require_ok
+from tillhouse.schemas import RECORD_ID
 from tillhouse.session import materialize
 from tillhouse.sources.files import require_apart
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import LayoutConflict, Table
 
 logger = logging.getLogger(__name__)
 
@@ -66,21 +67,35 @@ def retention_date() -> Column:
     return F.coalesce("jour", F.col("kafka_timestamp").cast("date"))
 
 
-def _fingerprint(df: DataFrame) -> list[Column]:
-    """Aggregates that differ if a row is lost, doubled or changed, whatever the order of rows."""
+def _fingerprint(df: DataFrame) -> Row:
+    """Figures that differ if a row is lost, doubled or changed, whatever the order of rows."""
     nulls = [F.isnull(name) for name in df.columns]
     checksum = F.sum(F.xxhash64(*df.columns, *nulls).cast("decimal(28, 0)"))
-    return [F.count("*").alias("rows"), checksum.alias("checksum")]
+    return df.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
 
 
-def archive_bronze(bronze: Table, archive: Table, live: Table, cutoff: date) -> tuple[int, int]:
-    """Split bronze into an archive of the rows dated before `cutoff` and a live table of the rest.
+def _add_to_archive(rows: DataFrame, archive: Table) -> int:
+    """Append the rows that the archive lacks, and fail unless it then holds them all unchanged."""
+    records, in_range = rows.select(*RECORD_ID).distinct(), within_offsets(offset_ranges(rows))
+
+    def archived() -> DataFrame:
+        stored = archive.read().where(in_range).join(records, RECORD_ID, "left_semi")
+        return stored.select(*rows.columns)
+
+    # Copies are compared by number, since a stop may have stored only some of a repeated row's.
+    archive.append(archive.clustered(rows.exceptAll(archived()) if archive.exists() else rows))
+    expected, found = _fingerprint(rows), _fingerprint(archived())
+    if found != expected:
+        raise VerificationError(f"{archive.name} holds {found} instead of {expected}")
+    return expected.rows
+
 
-    The live table, which takes over from `bronze`, is written only after the archive has been
-    read back and found to hold the old rows unchanged. `bronze` itself is left for its owner to
-    retire, so a run can be repeated after a stop at any point. Give each cutoff its own archive.
+def archive_bronze(bronze: Table, archive: Table, live: Table, cutoff: date) -> tuple[int, int]:
+    """Add the rows dated before `cutoff` to an append-only archive, and write the rest to `live`.
 
-    Returns the numbers of archived and live rows.
+    `live` takes over from `bronze`, and is written only once the archive has been verified.
+    `bronze` is left for its owner to retire, so a run can be repeated after a stop at any point.
+    Returns how many of its rows are in the archive and how many are live.
     """
     require_apart(bronze.spark, bronze.path, archive.path, live.path)
     rows = bronze.read()
@@ -89,11 +104,7 @@ def archive_bronze(bronze: Table, archive: Table, live: Table, cutoff: date) ->
     expired = rows.where((F.col("jour") < cutoff) | (undated & (retention_date() < cutoff)))
     current = rows.where((F.col("jour") >= cutoff) | (undated & (retention_date() >= cutoff)))
 
-    archived = archive.overwrite(archive.clustered(expired))
-    expected, stored = (df.agg(*_fingerprint(rows)).first() for df in (expired, archive.read()))
-    if stored != expected:
-        raise VerificationError(f"the archive holds {stored} instead of {expected}")
-
+    archived = _add_to_archive(expired, archive)
     kept = live.overwrite(live.clustered(current))
     require_ok([check_table(live, rows.count() - archived)])
     logger.info("archived %s rows dated before %s, kept %s", archived, cutoff, kept)
@@ -108,18 +119,11 @@ def backfill_silver(
     No other date's files are touched. Returns the number of sales that the range now holds.
     """
     if clean.partition_by != "event_date":
-        raise ValueError(f"{clean.name} must be laid out by event_date to be backfilled")
-    in_range = F.col("event_date").between(first, last)
-    sales = clean.clustered(build_silver(keep_dated(bronze.read()).where(in_range), now))
-    stored_dates = clean.read().where(in_range).select("event_date").distinct().collect()
-
-    seen = Observation()
-    written = clean.overwrite_partitions(
-        sales.observe(seen, F.concat_ws(",", F.collect_set("event_date")).alias("dates"))
-    )
-    # A date that turns out to have no sales got no new files, so it is overwritten by itself.
-    for day in {str(row.event_date) for row in stored_dates} - set(seen.get["dates"].split(",")):
-        folder = replace(clean, path=f"{clean.path}/event_date={day}", schema=None, partition_by=None)
-        folder.overwrite(build_silver(bronze.read()).limit(0))
+        raise LayoutConflict(f"{clean.name} must be laid out by event_date to be backfilled")
+    rows = bronze.read()
+    if bronze.partition_by == "jour":
+        rows = rows.where(F.col("jour").between(first, last) | F.isnull("jour"))
+    sales = keep_dates(build_silver(rows, now), first, last)
+    written = clean.overwrite_range(clean.clustered(sales), first, last)
     logger.info("backfilled %s to %s with %s sales", first, last, written)
     return written

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import insights, quality, summaries, trends
@@ -19,7 +19,7 @@ from tillhouse.operators.cleaning import (
     with_event_date,
 )
 from tillhouse.operators.duplicates import drop_repeated_rows
-from tillhouse.operators.frames import stack_labelled
+from tillhouse.operators.frames import literal_rows, stack_labelled
 from tillhouse.operators.lookups import check_foreign_key
 from tillhouse.plans.verification import TableCheck, require_ok, verify_tables
 from tillhouse.session import run_together
@@ -40,7 +40,7 @@ REVENUE_REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class SilverRun:
-    """What a silver job read and wrote. The first check is that of the clean table."""
+    """What a silver job read and wrote."""
 
     rows_read: int
     rows_kept: int
@@ -59,6 +59,20 @@ class SilverRun:
         )
 
 
+def stored_reports(lake: Lakehouse) -> list[Table]:
+    """The report tables that a silver job leaves behind."""
+    names = ["null_report", "numeric_profile", "outlier_report", *REVENUE_REPORTS, "run_metrics"]
+    return [lake.report(name) for name in names]
+
+
+def run_metrics(spark: SparkSession, run: SilverRun) -> DataFrame:
+    """The figures of a run as one row."""
+    counts = ["rows_read", "rows_kept", "rows_filtered", "rows_aggregated"]
+    row = {name: getattr(run, name) for name in [*counts, "elapsed_seconds"]}
+    schema = ", ".join([*[f"{name} bigint" for name in counts], "elapsed_seconds double"])
+    return literal_rows(spark, [row], schema)
+
+
 def _store_ranges_and_outliers(lake: Lakehouse, layers: Mapping[str, DataFrame]) -> None:
     profiles = lake.report("numeric_profile").store(
         stack_labelled("layer", {name: quality.numeric_profile(df) for name, df in layers.items()})
@@ -86,7 +100,7 @@ def build_silver_layer(
     """Overwrite the clean sales and their three summaries, and fail unless all read back whole.
 
     Bronze is cleaned once; everything else reads the few columns it needs from the stored clean
-    table. With `reports`, the quality of both layers and the revenue reports are stored as well.
+    table. With `reports`, quality and revenue reports and the run's figures are stored as well.
     """
     started, now = time.monotonic(), now or datetime.now(UTC)
     raw = bronze.read()
@@ -108,6 +122,8 @@ def build_silver_layer(
     aggregated = counts[lake.monthly_summary.name]
     run = SilverRun(counts["bronze"], kept, aggregated, checks, time.monotonic() - started)
     logger.info("silver: %s", run)
+    if reports:
+        lake.report("run_metrics").overwrite(run_metrics(lake.spark, run))
     return run
 
 

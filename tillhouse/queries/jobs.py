@@ -9,7 +9,7 @@ from tillhouse.plans.bronze import ingest_bronze
 from tillhouse.plans.dashboard import FEEDS, export_feeds, read_feeds
 from tillhouse.plans.publish import publish_orders
 from tillhouse.plans.refresh import refresh, run_cycle
-from tillhouse.plans.silver import build_silver_layer, build_strict_silver
+from tillhouse.plans.silver import build_silver_layer, build_strict_silver, run_metrics
 from tillhouse.queries import shared_sql as sql
 from tillhouse.schemas import SALE_EVENT
 from tillhouse.session import work_folder
@@ -55,6 +55,12 @@ SILVER_BUILD_JOB_SQL = f"""
 """
 
 
+def silver_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver; return the rows read, kept, filtered and aggregated, and the time it took."""
+    bronze, lake = Inputs(spark, data_dir).bronze, Lakehouse.scratch(spark)
+    return run_metrics(spark, build_silver_layer(bronze, lake, reports=False))
+
+
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze and silver from the log; return each table's rows, sales and revenue."""
     return refresh(Inputs(spark, data_dir).log, Lakehouse.scratch(spark)).totals

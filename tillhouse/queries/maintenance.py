@@ -82,7 +82,7 @@ def bronze_retention_archive(
 ) -> DataFrame:
     """Split bronze into a verified archive and a live table; count each one's rows per month."""
     lake = Lakehouse.scratch(spark)
-    archive = lake.table(f"archive/ventes_stream_before_{cutoff}", BRONZE)
+    archive = lake.table("archive/ventes_stream", BRONZE)
     archive_bronze(Inputs(spark, data_dir).bronze, archive, lake.bronze, cutoff)
     return (
         stack_labelled("tier", {"archive": archive.read(), "live": lake.bronze.read()})
@@ -107,8 +107,8 @@ BRONZE_RETENTION_ARCHIVE_SQL = f"""
 def summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly summary of bronze, merge the log's new records into it, and return it."""
     inputs = Inputs(spark, data_dir)
-    incremental = IncrementalSummary(inputs.bronze, Lakehouse.scratch(spark))
-    incremental.create()
+    incremental = IncrementalSummary(Lakehouse.scratch(spark))
+    incremental.create(inputs.bronze.read())
     incremental.merge(inputs.log.read())
     return incremental.summary.read()
 

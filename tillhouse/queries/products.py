@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import baskets, insights, trends
+from tillhouse.operators import baskets, insights, summaries, trends
+from tillhouse.operators.cleaning import keep_dates
+from tillhouse.plans.dashboard import serve_feed
 from tillhouse.queries import shared_sql as sql
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.lakehouse import Lakehouse
 
 
 def top_product_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +26,21 @@ TOP_PRODUCT_INSIGHTS_SQL = f"""
 """
 
 
+def dashboard_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's ten best products, served from the stored product table."""
+    lake = Lakehouse.scratch(spark)
+    lake.product_summary.overwrite(summaries.product_summary(Inputs(spark, data_dir).sales()))
+    return serve_feed(lake, "top_products", length=10)
+
+
+DASHBOARD_TOP_PRODUCTS_SQL = f"""
+    WITH {sql.SALES}
+    SELECT row_number() OVER (ORDER BY sum(cents) DESC, produit_nom, categorie)::INT AS position,
+        {sql.PRODUCT_MEASURES}
+    FROM sales GROUP BY produit_nom, categorie QUALIFY position <= 10
+"""
+
+
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names with the most revenue, ranked."""
     return insights.product_ranking(Inputs(spark, data_dir).sales())
@@ -51,7 +69,7 @@ def product_country_totals(
     spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Amount and quantity per product name and country, from an event date on."""
-    return insights.product_country_totals(Inputs(spark, data_dir).dated_sales(), since)
+    return insights.product_country_totals(keep_dates(Inputs(spark, data_dir).sales(), since))
 
 
 PRODUCT_COUNTRY_TOTALS_SQL = f"""

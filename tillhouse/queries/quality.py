@@ -177,6 +177,28 @@ INGESTION_LAG_REPORT_SQL = f"""
 """
 
 
+def label_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of labels, and the sales and revenue that they keep from their group."""
+    return quality.label_variants(Inputs(spark, data_dir).sales())
+
+
+LABEL_VARIANT_AUDIT_SQL = f"""
+    WITH {sql.SALES},
+    cells AS (
+        SELECT unnest(['produit_nom', 'categorie', 'pays', 'segment']) AS column_name,
+            unnest([produit_nom, categorie, pays, segment]) AS label, cents
+        FROM sales
+    )
+    SELECT column_name, label,
+        first(label) OVER (
+            PARTITION BY column_name, lower(nfc_normalize(trim(label, ' ')))
+            ORDER BY count(*) DESC, label
+        ) AS usual_label,
+        count(*) AS sales_count, sum(cents) / 100 AS revenue
+    FROM cells WHERE label IS NOT NULL GROUP BY column_name, label QUALIFY label != usual_label
+"""
+
+
 def dedupe_by_sale_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest bronze record of each sale number."""
     return duplicates.first_per_sale_id(Inputs(spark, data_dir).bronze.read())

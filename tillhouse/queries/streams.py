@@ -60,6 +60,17 @@ STREAM_DEDUPLICATE_SQL = f"""
 """
 
 
+def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop redelivered records by state that a watermark on broker time keeps bounded."""
+    table = ingest.recent_records_table(Lakehouse.scratch(spark))
+    _replay_log(spark, data_dir, _into(table, ingest.stream_without_redeliveries))
+    return table.read()
+
+
+# The log is replayed in order of broker time, so no record falls behind the watermark.
+STREAM_DROP_REDELIVERED_SQL = STREAM_DEDUPLICATE_SQL
+
+
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up and price orders as they arrive."""
     inputs, table = Inputs(spark, data_dir), ingest.priced_orders_table(Lakehouse.scratch(spark))

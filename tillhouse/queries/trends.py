@@ -26,13 +26,23 @@ def daily_trend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_chart(Inputs(spark, data_dir).dated_sales())
 
 
-DAILY_TREND_CHART_SQL = f"""
+_DAILY_BARS = f"""
     WITH {sql.DATED_SALES}
     SELECT event_date AS date, sum(cents) / 100 AS daily_revenue,
         (40 * sum(cents) // nullif(max(sum(cents)) OVER (), 0))::INT AS bar_length
-    FROM dated GROUP BY event_date QUALIFY bar_length IS NOT NULL ORDER BY date LIMIT 10
+    FROM dated GROUP BY event_date QUALIFY bar_length IS NOT NULL
 """
 
+DAILY_TREND_CHART_SQL = f"{_DAILY_BARS} ORDER BY date LIMIT 10"
+
+
+def latest_days_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars for the latest ten days, scaled to the best day of the whole history."""
+    return trends.daily_chart(Inputs(spark, data_dir).dated_sales(), latest=True)
+
+
+LATEST_DAYS_CHART_SQL = f"{_DAILY_BARS} ORDER BY date DESC LIMIT 10"
+
 
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue for each day of the week."""

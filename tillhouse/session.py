@@ -1,6 +1,7 @@
 """Session settings, the shared work folder and other services that every job needs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,11 +9,14 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 K = TypeVar("K")
 V = TypeVar("V")
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. Master and resources come from `spark-submit`."""
@@ -47,34 +51,44 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change an SQL setting for the length of a `with` block."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`, which outlives any executor.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 
     Only a local session may go without that setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/tillhouse/{name}-{uuid.uuid4().hex}"
+        folder = tempfile.mkdtemp(prefix="tillhouse-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """Name a new folder inside the shared one."""
+    return f"{shared_folder(spark).rstrip('/')}/tillhouse/{name}-{uuid.uuid4().hex}"
+
+
+def checkpoint_and_count(df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """End a step of a loop: cut its lineage and, in the same job, count the rows still to do."""
+    shared_folder(df.sparkSession)
+    seen = Observation()
+    saved = df.observe(seen, F.count_if(condition).alias("rows")).checkpoint()
+    return saved, seen.get["rows"]
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Read-only questions about paths, on whichever file system Spark is configured for."""
 
+from itertools import pairwise
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return len(file_system.globStatus(hadoop_path) or [])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The one spelling of a path that has its scheme and no relative parts."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -23,6 +31,6 @@ def qualified(spark: SparkSession, path: str) -> str:
 def require_apart(spark: SparkSession, *paths: str) -> None:
     """Refuse paths that are the same or nested, since writing one would damage another."""
     folders = sorted(qualified(spark, path).rstrip("/") + "/" for path in paths)
-    for outer, inner in zip(folders, folders[1:]):
+    for outer, inner in pairwise(folders):
         if inner.startswith(outer):
             raise ValueError(f"{inner} must lie outside {outer}")

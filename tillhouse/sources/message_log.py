@@ -29,7 +29,7 @@ class MessageLog(Protocol):
         """The messages as a stream, from the earliest."""
 
     def publish(self, messages: DataFrame) -> int:
-        """Store rows of `value` and `headers` under new identities, and return their number."""
+        """Store rows of `value` and identifying `headers` at new offsets; return their number."""
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class FolderLog:
         used = offset_ranges(self.read()) if self.exists() else {}
         partitions = max(self.partitions, max(used, default=0) + 1)
         ends = [used[number].stop if number in used else 0 for number in range(partitions)]
-        lane = F.pmod(F.xxhash64("headers", "value"), F.lit(partitions * NUMBERING_LANES))
+        lane = F.pmod(F.xxhash64("headers"), F.lit(partitions * NUMBERING_LANES))
         placed = messages.withColumn("lane", lane.cast("int")).withColumn(
             "partition", F.col("lane") % partitions
         )

@@ -1,6 +1,7 @@
 """A stored table: a path, a schema and a layout, with the ways a job may write to it."""
 
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ class SchemaConflict(ValueError):
     """Rows do not fit the schema of the table that they are written to."""
 
 
+class LayoutConflict(ValueError):
+    """A write does not fit the way in which the table's files are arranged."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at a path, in Parquet or any other format that the session can write.
@@ -49,13 +54,30 @@ class Table:
     def overwrite_partitions(self, df: DataFrame) -> int:
         """Replace the folders that `df` has rows for, and return the number of rows written."""
         if self.partition_by is None:
-            raise ValueError(f"{self.name} has no partitions to replace")
+            raise LayoutConflict(f"{self.name} has no partitions to replace")
+        self._require_own_layout()
         return self._write(df, "overwrite", partitionOverwriteMode="dynamic")
 
+    def overwrite_range(self, df: DataFrame, first: date, last: date) -> int:
+        """Make `df` the whole content of the date folders `first` to `last`; return its rows."""
+        in_range = f"`{self.partition_by}` BETWEEN '{first}' AND '{last}'"
+        if self.format == "delta":
+            return self._write(df.where(in_range), "overwrite", replaceWhere=in_range)
+
+        def dates(rows: DataFrame) -> DataFrame:
+            return rows.where(in_range).select(self.partition_by).distinct()
+
+        vacated = dates(self.read()).subtract(dates(df)).collect()
+        written = self.overwrite_partitions(df.where(in_range))
+        # A date without new rows was not reached by that write, so it gets an empty one of its own.
+        for (day,) in vacated:
+            folder = Table(self.spark, f"{self.path}/{self.partition_by}={day}", format=self.format)
+            folder.overwrite(self.read().drop(self.partition_by).limit(0))
+        return written
+
     def append(self, df: DataFrame) -> int:
         """Add rows without touching the stored ones, and return their number."""
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"a stream owns {self.name}; its readers would not see a batch append")
+        self._require_own_layout()
         return self._write(df, "append", mergeSchema=True)
 
     def store(self, df: DataFrame) -> DataFrame:
@@ -70,6 +92,14 @@ class Table:
         """
         return df.hint("rebalance", self.partition_by) if self.partition_by else df
 
+    def _require_own_layout(self) -> None:
+        """Refuse to add files that readers would silently skip, or that would hide stored ones."""
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise LayoutConflict(f"{self.name} is written by a stream and takes no batch additions")
+        other_layout = "part-*" if self.partition_by else "*=*"
+        if files.count_matches(self.spark, f"{self.path}/{other_layout}"):
+            raise LayoutConflict(f"{self.name} is not stored with partition_by={self.partition_by}")
+
     def _load(self, reader) -> DataFrame:
         reader = reader.format(self.format)
         if self.schema is None:

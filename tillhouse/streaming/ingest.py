@@ -9,6 +9,7 @@ from tillhouse.operators.lookups import price_orders
 from tillhouse.operators.messages import build_bronze, parse_messages
 from tillhouse.operators.offsets import new_records, offset_ranges
 from tillhouse.schemas import BIGINT, PARSED_MESSAGE, RECORD_ID, SALE_EVENT, TIMESTAMP, schema_of
+from tillhouse.session import temporary_setting
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.sinks import Schedule, append_stream, for_each_batch
@@ -16,6 +17,8 @@ from tillhouse.streaming.sinks import Schedule, append_stream, for_each_batch
 # Deduplicated records are stored in one folder per 2 ** 26 consecutive offsets.
 OFFSET_BLOCK_BITS = 26
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_bronze(messages: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Append one bronze row per message."""
@@ -72,10 +75,20 @@ def stream_unique_records(messages: DataFrame, table: Table, schedule: Schedule)
     return for_each_batch(messages, append_unseen, schedule)
 
 
-def drop_redelivered(messages: DataFrame, delay: str) -> DataFrame:
-    """Drop copies of a record using Spark's state, which is kept for `delay` of broker time.
+def recent_records_table(lake: Lakehouse) -> Table:
+    """The log records that came within the watermark, once each and parsed."""
+    return lake.table("bronze/recent_records", PARSED_MESSAGE)
+
+
+def stream_without_redeliveries(
+    messages: DataFrame, table: Table, schedule: Schedule, delay: str = "1 hour"
+) -> StreamingQuery:
+    """Drop copies of a record by Spark's state, which remembers `delay` of broker time.
 
-    This needs no stored output, but it also drops a record whose broker time is more than `delay`
+    This never reads its output, but it also drops a record whose broker time is more than `delay`
     behind the stream. Use `stream_unique_records` where none may be lost.
     """
-    return messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    once = messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    # The state has a row per recent record, which is too many for the heap.
+    with temporary_setting(table.spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+        return append_stream(parse_messages(once), table, schedule)

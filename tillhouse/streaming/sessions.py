@@ -17,7 +17,7 @@ from tillhouse.operators.sessions import SESSION_PAUSE, join_sessions, session_p
 from tillhouse.schemas import BIGINT, DOUBLE, TIMESTAMP, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.sinks import Schedule, for_each_batch
+from tillhouse.streaming.sinks import Schedule, for_each_batch, require_common_start
 
 SESSION = schema_of(
     client_id=BIGINT,
@@ -63,6 +63,7 @@ def stream_sessions(
 
     A batch reads only earlier folders and replaces its own, so replaying it changes nothing.
     """
+    require_common_start(table, schedule)
 
     def record_changes(sales: DataFrame, number: int) -> None:
         parts = session_parts(sales, pause).persist()

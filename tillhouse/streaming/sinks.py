@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.sources.tables import Table
+from tillhouse.sources import files
+from tillhouse.sources.tables import LayoutConflict, Table
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,16 @@ class Schedule:
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
 
+def require_common_start(table: Table, schedule: Schedule) -> None:
+    """Refuse to continue a table under a new checkpoint, whose batches start again from 0."""
+    if table.exists() and not files.exists(table.spark, f"{schedule.checkpoint}/offsets"):
+        raise LayoutConflict(f"{table.path} was not written under {schedule.checkpoint}")
+
+
 def append_stream(stream: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Append a stream to a table. The sink's own commit log makes each batch appear once."""
-    rows = stream if table.schema is None else stream.select(*table.schema.names)
+    require_common_start(table, schedule)
+    rows = table.clustered(stream if table.schema is None else stream.select(*table.schema.names))
     return schedule.writer(rows).start(table.path, table.format, partitionBy=table.partition_by)
 
 

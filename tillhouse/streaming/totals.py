@@ -23,7 +23,7 @@ from tillhouse.plans.merge import TotalsMerge
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.sinks import Schedule, for_each_batch
+from tillhouse.streaming.sinks import Schedule, for_each_batch, require_common_start
 
 PRODUCT_SHARDS = 4
 
@@ -40,6 +40,7 @@ def merge_stream(
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Keep `table` equal to `add_up` of all rows so far. `add_up` must accept its own output."""
+    require_common_start(table, schedule)
     merge = TotalsMerge(table, f"{schedule.checkpoint}/staging", add_up)
 
     def merge_batch(batch: DataFrame, number: int) -> None:

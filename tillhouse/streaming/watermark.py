@@ -8,7 +8,7 @@ from tillhouse.functions.money import exact_sum
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.messages import parse_messages
 from tillhouse.schemas import BIGINT, DOUBLE, TIMESTAMP, schema_of
-from tillhouse.session import temporary_settings
+from tillhouse.session import temporary_setting
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.sinks import Schedule, append_stream
@@ -37,7 +37,7 @@ def stream_closed_hours(
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("ventes_count"), exact_sum().alias("revenue_total"))
     )
-    with temporary_settings(table.spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}):
+    with temporary_setting(table.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
         return append_stream(hours.withColumn("heure", F.col("window.start")), table, schedule)
 
 
