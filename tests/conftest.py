@@ -2,6 +2,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import local_session, write_inputs
+from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.lakehouse import Lakehouse
 
 
@@ -20,6 +21,11 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def inputs(spark, odd_dir):
+    return Inputs(spark, odd_dir)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lake"))

@@ -106,7 +106,8 @@ def odd_tables() -> dict[str, list[dict]]:
     chance.shuffle(values)
     messages = []
     for number, value in enumerate(values):
-        received = datetime(2025, 4, 20, tzinfo=UTC) + timedelta(hours=6 * number - pick([0, 0, 30]))
+        hours = 6 * number - pick([0, 0, 30])
+        received = datetime(2025, 4, 20, tzinfo=UTC) + timedelta(hours=hours)
         record = {"partition": number % 4, "offset": 100 + number // 4}
         messages += [{"value": value, "timestamp": received} | record] * pick([2] + [1] * 9)
 

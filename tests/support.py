@@ -3,9 +3,11 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.operators.cleaning import clean_sales, keep_dated
+from tillhouse.queries.shared_sql import SALES
 from tillhouse.session import build_session
+from tillhouse.sources.tables import Table
 
 INPUT_SCHEMAS = {
     "ventes_stream": schemas.BRONZE,
@@ -32,6 +37,8 @@ def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -90,6 +97,31 @@ def frame(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def dated_sales(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
+    """The dated sales among bronze rows built from changes to the ordinary event."""
+    return keep_dated(clean_sales(frame(spark, bronze_rows(changes), schemas.BRONZE)))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(write: str, table_name: str, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, one kind of write to a table."""
+    original = getattr(Table, write)
+
+    def interrupted(table: Table, df: DataFrame) -> int:
+        if table.name != table_name:
+            return original(table, df)
+        if after:
+            original(table, df)
+        raise Stop
+
+    with patch.object(Table, write, interrupted):
+        yield
+
+
 def write_inputs(folder: Path, **tables: Sequence[dict]) -> str:
     """Write all five input tables to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -127,6 +159,11 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in zip(*values)), key=_sort_key)
 
 
+def sales_rows(data_dir: str, columns: str) -> list[tuple]:
+    """An SQL select list evaluated by DuckDB on every sale in a folder's bronze table."""
+    return rows_of(run_sql(f"WITH {SALES} SELECT {columns} FROM sales", data_dir))
+
+
 def assert_rows(actual: Sequence[tuple], expected: Iterable[tuple]) -> None:
     """Compare rows in any order. Amounts in whole cents must be equal, other floats very close."""
     expected = sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)

@@ -28,7 +28,8 @@ def comparisons(request, spark, odd_dir, empty_dir):
         assert_matches_sql(query(spark, folder), sql_of(query), folder, CLOCK_COLUMNS.get(name))
 
     pool = ThreadPoolExecutor(max_workers=6)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     yield {(case["name"], case["inputs"]): pool.submit(compare, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

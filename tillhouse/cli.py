@@ -150,14 +150,12 @@ def merge_summary_command(log: MessageLog, lake: Lakehouse) -> None:
 
 def compact_command(lake: Lakehouse, output: str) -> None:
     """Copy a bronze table that is laid out by date to a new place, with few files per date."""
-    bronze = replace(lake, by_date=True).bronze
-    compact_table(bronze, replace(bronze, path=output)).show()
+    compact_table(replace(lake, by_date=True).bronze, output).show()
 
 
 def archive_command(lake: Lakehouse, before: date, archive: str, output: str) -> None:
     """Archive old bronze rows, and write the live table of the others to a new place."""
-    bronze = lake.bronze
-    archive_bronze(bronze, replace(bronze, path=archive), replace(bronze, path=output), before)
+    archive_bronze(lake.bronze, archive, output, before)
 
 
 def backfill_command(lake: Lakehouse, first: date, last: date) -> None:

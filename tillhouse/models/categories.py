@@ -19,9 +19,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
     this an exact leave-one-out prediction: where it differs from `categorie`, that is doubtful.
     """
     # Every name also has the empty word, whose vote for the commonest label is the fallback.
-    all_words = F.array_union(F.split(F.lower(F.nvl("nom", F.lit(""))), WORD_SEPARATOR), F.lit([""]))
+    name = F.lower(F.coalesce("nom", F.lit("")))
+    word = F.explode(F.array_union(F.split(name, WORD_SEPARATOR), F.lit([""])))
     words = products.select(
-        "id", F.nullif("categorie", F.lit("")).alias("own_label"), F.explode(all_words).alias("word")
+        "id", F.nullif("categorie", F.lit("")).alias("own_label"), word.alias("word")
     )
     counts = (
         words.where(F.isnotnull("own_label"))

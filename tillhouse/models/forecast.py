@@ -19,10 +19,8 @@ def forecast_hourly_sales(dated_sales: DataFrame, cutoff: datetime, hours: int)
     Only sales before `cutoff` are learned from. A prediction is the recent level of daily sales,
     times a factor for the weekday, times the hour's share of a day.
     """
-    counts = materialize(
-        dated_sales.groupBy(hour_start("event_time").alias("heure")).agg(F.count("*").alias("sales")),
-        "hourly-counts",
-    )
+    by_hour = dated_sales.groupBy(hour_start("event_time").alias("heure"))
+    counts = materialize(by_hour.agg(F.count("*").alias("sales")), "hourly-counts")
     spark, start = dated_sales.sparkSession, F.lit(cutoff)
     weekday, hour = F.weekday("heure").alias("weekday"), F.hour("heure").alias("hour")
 

@@ -63,7 +63,8 @@ def recommend_products(dated_sales: DataFrame, cutoff: date, n: int = 5) -> Data
         return F.explode(F.sequence(F.lit(1), F.col(bought).cast("int") + n))
 
     own_taste = F.col("in_category") * F.col("category_share")
-    score = (own_taste + F.col("overall_share") * PRIOR_PURCHASES) / (F.col("in_all") + PRIOR_PURCHASES)
+    common_taste = F.col("overall_share") * PRIOR_PURCHASES
+    score = (own_taste + common_taste) / (F.col("in_all") + PRIOR_PURCHASES)
     from_own_categories = tastes.withColumn("category_rank", ranks_to_try("in_category")).join(
         products, ["category", "category_rank"]
     )

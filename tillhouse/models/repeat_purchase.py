@@ -50,7 +50,7 @@ def predict_repeat_purchases(dated_sales: DataFrame, cutoff: date, horizon_days:
     """The `probability` that each customer known before `cutoff` buys within the horizon.
 
     A logistic regression learns from the customers as they were one horizon earlier, whose
-    outcomes are all known by `cutoff`. Later sales only fill `bought_again`, to judge it by.
+    outcomes are all known by `cutoff`. Later sales only fill `bought_again`, to assess it by.
     """
     past = cutoff - timedelta(days=horizon_days)
     snapshots = materialize(

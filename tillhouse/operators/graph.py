@@ -24,8 +24,8 @@ def _attach_lower_neighbours(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
-    nodes = ends.groupBy("node").agg(F.bool_or("has_lower").alias("has_lower"), F.count("*").alias("links"))
-    return nodes.where(F.col("has_lower") & (F.col("links") > 1)).isEmpty()
+    nodes = ends.groupBy("node").agg((F.bool_or("has_lower") & (F.count("*") > 1)).alias("inner"))
+    return nodes.where(F.col("inner")).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Each aggregates the sales in one scan and only then ranks or scales the few resu
 """
 
 from collections.abc import Sequence
-from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,7 +140,7 @@ def bar_charts(
     silver: DataFrame, width: int = 50, products: int = 5, label_length: int = 20
 ) -> DataFrame:
     """The bars of three revenue charts: by category, for the best products and by hour of day."""
-    # All three charts read this one aggregate, so Spark scans the sales once and reuses the shuffle.
+    # All three charts read this aggregate, so Spark scans the sales once and reuses the shuffle.
     cells = revenue_by(silver, *PRODUCT_KEYS, "heure", name="montant")
     by_category = revenue_by(cells, "categorie", name="revenue")
     by_product = revenue_by(cells, *PRODUCT_KEYS, name="revenue")

@@ -10,6 +10,7 @@ from tillhouse.operators.messages import message_text, with_json_object
 from tillhouse.operators.offsets import offset_bit, word_start
 from tillhouse.schemas import SALE_EVENT, STRING
 
+EVENT_KEYS = tuple(SALE_EVENT.names)
 JSON_FIELDS = MapType(STRING, STRING)
 
 # A JSON string literal without its opening quote. Possessive, so long texts use no stack.
@@ -19,7 +20,7 @@ STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 BLOCK_BITS = 22
 
 
-def schema_drift(messages: DataFrame, expected: Sequence[str] = tuple(SALE_EVENT.names)) -> DataFrame:
+def schema_drift(messages: DataFrame, expected: Sequence[str] = EVENT_KEYS) -> DataFrame:
     """Per broker date, count the JSON objects with each `unexpected` or `missing` top-level key."""
     # Messages come in few shapes, so they are counted by shape before the keys are compared.
     shapes = (

@@ -78,12 +78,12 @@ def new_records(
     """
     ranges = offset_ranges(records) if ranges is None else ranges
     whole_words = {n: range(span.start & -WORD_LENGTH, span.stop) for n, span in ranges.items()}
-    known = offset_words(stored.where(within_offsets(whole_words))).toDF("partition", "word", "bits")
+    known = offset_words(stored.where(within_offsets(whole_words)))
     return (
         # Records that reach a live log after its ranges were taken wait for the next run.
         records.where(within_offsets(ranges))
         .withColumn("word", word_start())
-        .join(known, ["partition", "word"], "left")
+        .join(known.withColumnRenamed("offset", "word"), ["partition", "word"], "left")
         .where(F.zeroifnull("bits").bitwiseAND(offset_bit()) == 0)
         .select(*records.columns)
         .distinct()

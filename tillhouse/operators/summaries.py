@@ -28,7 +28,7 @@ def monthly_measures(sales: Column, total_cents: Column, customers: Column) -> l
 
 
 def monthly_summary(silver: DataFrame, keys: Sequence[str] = MONTHLY_KEYS) -> DataFrame:
-    """Sales, revenue, mean sale and distinct customers; the same month of all years is one group."""
+    """Sales, revenue, mean sale and distinct customers. `mois` is a month number of any year."""
     return silver.groupBy(*keys).agg(
         *monthly_measures(F.count("*"), F.sum(cents()), F.count_distinct("client_id"))
     )

@@ -66,10 +66,8 @@ def widen_bronze(bronze: Table, fields: StructType) -> Table:
 
     Nothing is rewritten. A field that the table already stores under another type is refused.
     """
+    bronze = bronze.with_stored_columns()
     require_same_types(bronze.schema, fields, bronze.name)
-    if bronze.exists() and not bronze.read().isEmpty():
-        stored = bronze.spark.read.load(bronze.path, bronze.format, mergeSchema=True)
-        require_same_types(stored.schema, fields, bronze.name)
     new_fields = [field for field in fields if field.name not in bronze.schema.names]
     return replace(bronze, schema=StructType(bronze.schema.fields + new_fields))
 

@@ -24,7 +24,11 @@ logger = logging.getLogger(__name__)
 
 GROUP = schema_of(categorie=STRING, pays=STRING, mois=INT)
 SUMMARY = schema_of(
-    GROUP, nombre_ventes=BIGINT, chiffre_affaires=DOUBLE, panier_moyen=DOUBLE, clients_uniques=BIGINT
+    GROUP,
+    nombre_ventes=BIGINT,
+    chiffre_affaires=DOUBLE,
+    panier_moyen=DOUBLE,
+    clients_uniques=BIGINT,
 )
 BUYERS = schema_of(GROUP, client_id=BIGINT, sales=BIGINT, cents=BIGINT)
 OFFSET_WORDS = schema_of(partition=INT, offset=BIGINT, bits=BIGINT)

@@ -1,6 +1,7 @@
 """Upkeep of stored layers: compaction, retention and backfills."""
 
 import logging
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,14 +29,15 @@ def folder_sizes(table: Table) -> DataFrame:
     )
 
 
-def compact_table(source: Table, target: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact_table(source: Table, target_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Copy a partitioned Parquet table to a new place with as few files per folder as fit.
 
     The source is only read, so it serves readers throughout. The job fails unless every folder
     has as many rows afterwards as before. Returns each folder's rows and files, before and after.
     """
-    require_apart(source.spark, source.path, target.path)
-    key = source.partition_by
+    require_apart(source.spark, source.path, target_path)
+    source = source.with_stored_columns()
+    target, key = replace(source, path=target_path), source.partition_by
     # Inside a struct, the null folder matches itself.
     folder = F.struct(key).alias("folder")
     before = materialize(folder_sizes(source), "sizes-before")
@@ -54,7 +56,8 @@ def compact_table(source: Table, target: Table, rows_per_file: int = ROWS_PER_FI
     def suffixed(sizes: DataFrame, suffix: str) -> DataFrame:
         return sizes.select(folder, *[F.col(c).alias(f"{c}_{suffix}") for c in ("rows", "files")])
 
-    both = suffixed(before, "before").join(suffixed(folder_sizes(target), "after"), "folder", "full")
+    after = folder_sizes(target)
+    both = suffixed(before, "before").join(suffixed(after, "after"), "folder", "full")
     report = materialize(both.select("folder.*", "*").drop("folder"), "compaction")
     changed = report.where(~F.equal_null("rows_before", "rows_after")).head()
     if changed is not None:
@@ -90,14 +93,18 @@ def _add_to_archive(rows: DataFrame, archive: Table) -> int:
     return expected.rows
 
 
-def archive_bronze(bronze: Table, archive: Table, live: Table, cutoff: date) -> tuple[int, int]:
-    """Add the rows dated before `cutoff` to an append-only archive, and write the rest to `live`.
+def archive_bronze(
+    bronze: Table, archive_path: str, live_path: str, cutoff: date
+) -> tuple[Table, Table]:
+    """Add the rows dated before `cutoff` to an append-only archive, and keep the others live.
 
-    `live` takes over from `bronze`, and is written only once the archive has been verified.
+    The live table takes over from `bronze`, and is written only once the archive is verified.
     `bronze` is left for its owner to retire, so a run can be repeated after a stop at any point.
-    Returns how many of its rows are in the archive and how many are live.
+    Returns the archive and the live table, which have the columns and layout of `bronze`.
     """
-    require_apart(bronze.spark, bronze.path, archive.path, live.path)
+    require_apart(bronze.spark, bronze.path, archive_path, live_path)
+    bronze = bronze.with_stored_columns()
+    archive, live = replace(bronze, path=archive_path), replace(bronze, path=live_path)
     rows = bronze.read()
     # Spelt out on `jour` so that a table laid out by date skips the other side's folders.
     undated = F.isnull("jour")
@@ -108,7 +115,7 @@ def archive_bronze(bronze: Table, archive: Table, live: Table, cutoff: date) ->
     kept = live.overwrite(live.clustered(current))
     require_ok([check_table(live, rows.count() - archived)])
     logger.info("archived %s rows dated before %s, kept %s", archived, cutoff, kept)
-    return archived, kept
+    return archive, live
 
 
 def backfill_silver(

@@ -10,7 +10,7 @@ from tillhouse.plans.bronze import append_bronze, widen_bronze
 from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.maintenance import archive_bronze, retention_date
 from tillhouse.queries import shared_sql as sql
-from tillhouse.schemas import BRONZE, DOUBLE, STRING, schema_of
+from tillhouse.schemas import DOUBLE, STRING, schema_of
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.lakehouse import Lakehouse
 
@@ -82,10 +82,11 @@ def bronze_retention_archive(
 ) -> DataFrame:
     """Split bronze into a verified archive and a live table; count each one's rows per month."""
     lake = Lakehouse.scratch(spark)
-    archive = lake.table("archive/ventes_stream", BRONZE)
-    archive_bronze(Inputs(spark, data_dir).bronze, archive, lake.bronze, cutoff)
+    archive, live = archive_bronze(
+        Inputs(spark, data_dir).bronze, lake.path("archive/ventes_stream"), lake.bronze.path, cutoff
+    )
     return (
-        stack_labelled("tier", {"archive": archive.read(), "live": lake.bronze.read()})
+        stack_labelled("tier", {"archive": archive.read(), "live": live.read()})
         .groupBy("tier", F.trunc(retention_date(), "month").alias("month"))
         .agg(
             F.count("*").alias("row_count"),

@@ -22,8 +22,9 @@ _LAYERS = f"""
     numbers AS (
         SELECT layer,
             unnest(['vente_id', 'client_id', 'produit_id', 'quantite', 'montant']) AS column_name,
-            unnest([vente_id, client_id, produit_id, quantite, if(isfinite(montant), montant, NULL)])
-                AS value
+            unnest([
+                vente_id, client_id, produit_id, quantite, if(isfinite(montant), montant, NULL)
+            ]) AS value
         FROM layers
     )"""
 

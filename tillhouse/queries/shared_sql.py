@@ -15,7 +15,7 @@ EVENT_TIME = r"""
         '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?'
     ) THEN TRY_CAST(regexp_replace("timestamp", '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
         - coalesce(
-            TRY_CAST(ltrim(regexp_extract("timestamp", '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL),
+            try((ltrim(regexp_extract("timestamp", '[+-]\d\d:\d\d$'), '+') || ':00')::INTERVAL),
             INTERVAL 0 SECOND
         )
     END"""
@@ -35,15 +35,15 @@ def sales_of(events: str) -> str:
 
 def rounded_mean(hundredths: str, count: str) -> str:
     """A total in hundredths over a count, to two places with halves away from zero."""
-    return f"sign({hundredths}) * ((2 * abs({hundredths}) + {count}) // nullif(2 * {count}, 0)) / 100"
+    magnitude = f"(2 * abs({hundredths}) + {count}) // nullif(2 * {count}, 0)"
+    return f"sign({hundredths}) * ({magnitude}) / 100"
 
 
 def _json_field(name: str, data_type: str) -> str:
     text, json_type = f"(doc ->> '$.{name}')", f"json_type(doc, '$.{name}')"
-    accepted = {
-        "string": "true",
-        "double": f"{json_type} IN ('DOUBLE', 'BIGINT', 'UBIGINT') OR {text} IN ('NaN', 'Infinity')",
-    }.get(data_type, f"{json_type} IN ('BIGINT', 'UBIGINT')")
+    is_integer = f"{json_type} IN ('BIGINT', 'UBIGINT')"
+    is_number = f"{is_integer} OR {json_type} = 'DOUBLE' OR {text} IN ('NaN', 'Infinity')"
+    accepted = {"string": "true", "double": is_number}.get(data_type, is_integer)
     return f'CASE WHEN {accepted} THEN TRY_CAST({text} AS {data_type}) END AS "{name}"'
 
 
@@ -66,7 +66,9 @@ PARSED = f"""
 LOG_SALES = f"{PARSED}, sales AS ({sales_of('parsed')})"
 
 UNSEEN = f"""{PARSED},
-    unseen AS (SELECT DISTINCT * FROM parsed ANTI JOIN ventes_stream USING ("partition", "offset"))"""
+    unseen AS (
+        SELECT DISTINCT * FROM parsed ANTI JOIN ventes_stream USING ("partition", "offset")
+    )"""
 
 PRICED = f"""
     priced AS (

@@ -104,7 +104,8 @@ YEAR_OVER_YEAR_GROWTH_SQL = f"""
         p.cents / 100 AS previous_revenue,
         100 * (m.cents - p.cents) / nullif(p.cents, 0) AS growth_pct
     FROM months m LEFT JOIN months p
-        ON p.categorie IS NOT DISTINCT FROM m.categorie AND p.annee = m.annee - 1 AND p.mois = m.mois
+        ON p.categorie IS NOT DISTINCT FROM m.categorie
+            AND p.annee = m.annee - 1 AND p.mois = m.mois
 """
 
 

@@ -25,7 +25,7 @@ STRING = StringType()
 TIMESTAMP = TimestampType()
 
 
-def schema_of(base: StructType | None = None, **columns: DataType) -> StructType:
+def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructType:
     """Extend a schema with nullable columns. A column it already has is retyped in place."""
     types = {field.name: field.dataType for field in base or []} | columns
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

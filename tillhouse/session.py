@@ -24,6 +24,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column costs more than planning a small query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One job or micro-batch generates more classes than the default of 100 can keep compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return prepare(builder.getOrCreate())

@@ -34,7 +34,7 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log kept as Parquet files, such as an export of a topic. It takes one publisher at a time."""
+    """A log kept as Parquet files, such as a topic's export. It takes one publisher at a time."""
 
     spark: SparkSession = field(repr=False)
     path: str
@@ -115,9 +115,9 @@ class KafkaLog:
 
     def publish(self, messages: DataFrame) -> int:
         sent = Observation()
-        options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", "topic": self.topic}
+        options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all"}
         counted = messages.select("value", "headers").observe(sent, F.count("*").alias("rows"))
-        counted.write.format("kafka").options(**options).save()
+        counted.write.format("kafka").options(topic=self.topic, **options).save()
         return sent.get["rows"]
 
 

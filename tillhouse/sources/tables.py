@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.schemas import schema_of
 from tillhouse.sources import files
 
 
@@ -47,6 +48,14 @@ class Table:
         """Follow the table as a stream of the rows that are appended to it."""
         return self._load(self.spark.readStream.options(**options))
 
+    def with_stored_columns(self) -> "Table":
+        """The same table with any columns that later appends have added to its `schema`."""
+        if not self.exists() or self.read().isEmpty():
+            return self
+        stored = self.spark.read.load(self.path, self.format, mergeSchema=True).schema
+        added = {c.name: c.dataType for c in stored if c.name not in self.schema.names}
+        return replace(self, schema=schema_of(self.schema, **added))
+
     def overwrite(self, df: DataFrame) -> int:
         """Replace the whole table, schema included, and return the number of rows written."""
         return self._write(df, "overwrite", partitionOverwriteMode="static", overwriteSchema=True)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.cleaning import build_silver, with_event_date
 from tillhouse.operators.lookups import price_orders
 from tillhouse.operators.messages import build_bronze, parse_messages
-from tillhouse.operators.offsets import new_records, offset_ranges
+from tillhouse.operators.offsets import OffsetRanges, new_records, offset_ranges
 from tillhouse.schemas import BIGINT, PARSED_MESSAGE, RECORD_ID, SALE_EVENT, TIMESTAMP, schema_of
 from tillhouse.session import temporary_setting
 from tillhouse.sources.lakehouse import Lakehouse
@@ -50,6 +50,13 @@ def unique_records_table(lake: Lakehouse) -> Table:
     return lake.table("bronze/unique_records", schema, partition_by="offset_block")
 
 
+def _blocks_of(ranges: OffsetRanges) -> set[int]:
+    blocks = set()
+    for span in ranges.values():
+        blocks.update(range(span[0] >> OFFSET_BLOCK_BITS, (span[-1] >> OFFSET_BLOCK_BITS) + 1))
+    return blocks
+
+
 def stream_unique_records(messages: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Store each log record exactly once, however late its copies come.
 
@@ -60,12 +67,7 @@ def stream_unique_records(messages: DataFrame, table: Table, schedule: Schedule)
     def append_unseen(batch: DataFrame, _number: int) -> None:
         if table.exists():
             ranges = offset_ranges(batch)
-            blocks = {
-                block
-                for span in ranges.values()
-                for block in range(span[0] >> OFFSET_BLOCK_BITS, (span[-1] >> OFFSET_BLOCK_BITS) + 1)
-            }
-            stored = table.read().where(F.col("offset_block").isin(blocks))
+            stored = table.read().where(F.col("offset_block").isin(_blocks_of(ranges)))
             unseen = new_records(batch, stored, ranges)
         else:
             unseen = batch.distinct()

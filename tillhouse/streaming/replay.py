@@ -23,7 +23,7 @@ def split_by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFram
         return [rows]
     length = (last - first) // parts + 1
     starts = [F.timestamp_micros(F.lit(first + part * length)) for part in range(parts + 1)]
-    periods = [(F.col(arrival) >= start) & (F.col(arrival) < end) for start, end in pairwise(starts)]
+    periods = [(F.col(arrival) >= low) & (F.col(arrival) < high) for low, high in pairwise(starts)]
     periods[0] |= F.isnull(arrival)
     return [rows.where(period) for period in periods]
 

@@ -50,7 +50,8 @@ def _changes(parts: DataFrame, earlier_changes: DataFrame, pause: timedelta) ->
     # A plain bound on time lets the scan skip the files of all older batches.
     in_reach = F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
     buyers = parts.select("client_id").distinct()
-    nearby = current_sessions(earlier_changes.where(in_reach).join(buyers, "client_id", "left_semi"))
+    recent_changes = earlier_changes.where(in_reach).join(buyers, "client_id", "left_semi")
+    nearby = current_sessions(recent_changes)
     joined = join_sessions(parts.unionByName(nearby), pause)
     added, withdrawn = joined.withColumn("change", F.lit(1)), nearby.withColumn("change", F.lit(-1))
     return _net(added.unionByName(withdrawn))
@@ -77,4 +78,5 @@ def stream_sessions(
             parts.unpersist()
 
     sales = keep_dated(clean_sales(parse_messages(messages)))
-    return for_each_batch(sales.select("client_id", "event_time", "montant"), record_changes, schedule)
+    purchases = sales.select("client_id", "event_time", "montant")
+    return for_each_batch(purchases, record_changes, schedule)

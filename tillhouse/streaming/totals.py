@@ -185,7 +185,7 @@ def stream_alerts(messages: DataFrame, table: Table, schedule: Schedule) -> Stre
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("heure").agg(exact_sum("revenue").alias("revenue"), _month("heure"))
 
-    def judge() -> None:
+    def store_alerts() -> None:
         table.overwrite(seasonal_alerts(totals.read()))
 
-    return merge_stream(rows, add_up, totals, schedule, after_batch=judge)
+    return merge_stream(rows, add_up, totals, schedule, after_batch=store_alerts)

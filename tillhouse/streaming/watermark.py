@@ -48,7 +48,8 @@ def with_dropped_counts(closed_hours: DataFrame, hourly_totals: DataFrame) -> Da
     `hourly_totals` of the same messages, which count every sale. Hours after the last closed one
     are still open and get no row.
     """
-    arrived = hourly_totals.where(F.col("heure") <= closed_hours.agg(F.max("heure")).scalar()).select(
+    last_closed = closed_hours.agg(F.max("heure")).scalar()
+    arrived = hourly_totals.where(F.col("heure") <= last_closed).select(
         "heure", (F.col("ventes_count") + F.col("late_count")).alias("arrived")
     )
     return (
