@@ -13,6 +13,7 @@ from tests.support import (
     at,
     bronze_rows,
     frame,
+    message,
     rows_of,
     stopping,
 )
@@ -22,7 +23,7 @@ from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.maintenance import archive_bronze, backfill_silver, compact_table
 from tillhouse.plans.verification import VerificationError
 from tillhouse.queries.maintenance import SUMMARY_INCREMENTAL_MERGE_SQL
-from tillhouse.schemas import BRONZE, DOUBLE, INT, RECORD_ID, STRING, schema_of
+from tillhouse.schemas import BRONZE, DOUBLE, INT, MESSAGE, RECORD_ID, STRING, schema_of
 from tillhouse.session import temporary_setting
 from tillhouse.sources.tables import LayoutConflict, SchemaConflict, Table
 
@@ -53,6 +54,21 @@ def test_an_append_in_another_layout_is_refused(inputs, lake, dated_lake):
             other.append(inputs.bronze.read())
 
 
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, inputs, tmp_path):
+    (tmp_path / "notes.txt").write_text("made up for the test")
+    with pytest.raises(LayoutConflict):
+        Table(spark, str(tmp_path)).overwrite(inputs.bronze.read())
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_an_added_number_field_takes_only_json_numbers(spark, lake):
+    discounts = [0, 0.1, "NaN", "Infinity", "0.1", None]
+    messages = [message(offset, {"remise": value}) for offset, value in enumerate(discounts)]
+    wider = widen_bronze(lake.bronze, schema_of(remise=DOUBLE))
+    append_bronze(frame(spark, messages, MESSAGE), wider)
+    assert rows_of(wider.read(), "offset", "remise") == list(enumerate([0.0, 0.1] + [None] * 4))
+
+
 def test_bronze_widens_but_never_changes_a_type(inputs, lake):
     lake.bronze.overwrite(inputs.bronze.read())
     stored_files = data_files(lake.bronze)

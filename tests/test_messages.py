@@ -1,6 +1,7 @@
 """Parsing, auditing and storing messages. All corrupted messages are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 
@@ -108,8 +109,9 @@ def test_new_records_are_told_from_stored_ones_across_words(spark):
 
     stored = records([(0, 0), (0, 63), (0, 63), (0, 64), (0, 2**40), (1, 62)])
     unseen = [(0, 62), (0, 65), (0, 127), (1, 63), (2, 64)]
-    incoming = records([(0, 63), (0, 64), (0, 2**40), *unseen, *unseen])
-    for known in (stored, offset_words(stored)):
+    near, far_apart = [(0, 63), (0, 64)], [(0, 0), (0, 2**40)]
+    for known, copies in product([stored, offset_words(stored)], [near, far_apart]):
+        incoming = records([*copies, *unseen, *unseen])
         assert sorted(rows_of(new_records(incoming, known), *RECORD_ID)) == unseen
 
 

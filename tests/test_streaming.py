@@ -78,7 +78,7 @@ def test_shuffled_batches_and_a_replayed_one_change_nothing(feed, odd_dir, name)
     feed.deliver(*messages[:100])
     feed.run(job, table)
     feed.deliver(*messages[100:180])
-    write = "append" if job is ingest.stream_unique_records else "overwrite_partitions"
+    write = "append" if name in ("unique records", "sessions") else "overwrite_partitions"
     stopped = pytest.raises(StreamingQueryException, match="Stop")
     with stopping(write, table.name, after=True), stopped:
         feed.run(job, table)
@@ -111,6 +111,14 @@ def test_a_table_is_not_continued_under_a_new_checkpoint(feed):
         totals.stream_product_totals(feed.log.stream(), table, Schedule(feed.lake.path("new")))
 
 
+def test_copies_are_found_in_whichever_offset_block_they_lie(feed):
+    table, block = ingest.unique_records_table(feed.lake), 2**ingest.OFFSET_BLOCK_BITS
+    for offsets in ([block - 1, block], [5 * block], [block - 1, block, block + 1], [5 * block]):
+        feed.deliver(*[message(offset, event()) for offset in offsets])
+        stored = feed.run(ingest.stream_unique_records, table)
+    assert sorted(rows_of(stored, "offset")) == list(zip([block - 1, block, block + 1, 5 * block]))
+
+
 def test_a_sale_is_late_only_after_the_allowed_time(feed):
     feed.deliver(message(0, event(), hours=2), message(1, event(), hours=2, microseconds=1))
     stored = feed.run(totals.stream_hourly_totals, totals.hourly_totals_table(feed.lake))
@@ -126,6 +134,9 @@ def test_a_late_sale_joins_two_stored_sessions(feed):
     assert sizes_after(0, 60, 70, 5000) == [(1,), (1,), (2,)]
     assert sizes_after() == [(1,), (1,), (2,)]
     assert sizes_after(30, 65) == [(1,), (5,)]
+    month_end = (26 * 24 - 10) * 60
+    assert sizes_after(month_end - 10, month_end + 50) == [(1,), (1,), (1,), (5,)]
+    assert sizes_after(month_end + 20) == [(1,), (3,), (5,)]
 
 
 def test_an_alert_is_raised_once_and_withdrawn_if_the_hour_recovers(feed):

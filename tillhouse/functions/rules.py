@@ -35,3 +35,8 @@ def is_one_of(name: str, values: Sequence) -> Column:
     """Like `isin`, except that None among the values matches a null."""
     listed = F.col(name).isin([value for value in values if value is not None])
     return listed | F.isnull(name) if None in values else listed
+
+
+def inclusive(limit: float) -> float:
+    """Widen a limit by a rounding error, so that a value exactly on it never counts as beyond."""
+    return limit * (1 + 1e-12)

@@ -62,6 +62,11 @@ def hour_start(instant: Column | str) -> Column:
     return time_slot(instant, 3600)
 
 
+def month_start(instant: Column | str) -> Column:
+    """The first day of an instant's or date's calendar month."""
+    return F.trunc(instant, "month")
+
+
 def run_time(now: datetime | None) -> Column:
     """The given time of a run, or else the time at which the query or micro-batch starts."""
     return F.current_timestamp() if now is None else F.lit(now)

@@ -1,6 +1,6 @@
 """Score sales by how far they depart from usual buying behaviour."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import event_time
@@ -18,18 +18,20 @@ PACE_SPREAD = 0.5
 MINUTES_PER_DAY = 24 * 60
 
 
-def _with_amount_score(records: DataFrame) -> DataFrame:
-    """Deviations between the sale's unit price and its product's median, on a logarithmic scale."""
-    priced = records.withColumn("log_price", F.log(F.try_divide("montant", "quantite")))
-    usual = (
-        priced.where(F.isnotnull("produit_id"))
-        .groupBy("produit_id")
-        .agg(F.percentile_approx("log_price", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
-    )
+def _log_unit_price() -> Column:
+    return F.log(F.try_divide("montant", "quantite"))
+
+
+def _usual_prices(records: DataFrame) -> DataFrame:
+    """Per product, the median unit price and its deviation, on a logarithmic scale."""
     low, median, high = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((high - low) / QUARTILE_SPAN, F.lit(LEAST_PRICE_SPREAD))
-    score = F.abs(F.col("log_price") - median) / spread
-    return priced.join(usual, "produit_id", "left").withColumn("amount_score", score)
+    return (
+        records.where(F.isnotnull("produit_id"))
+        .groupBy("produit_id")
+        .agg(F.percentile_approx(_log_unit_price(), [0.25, 0.5, 0.75], 1000).alias("quartiles"))
+        .select("produit_id", median.alias("usual_price"), spread.alias("price_spread"))
+    )
 
 
 def _quantity_scores(records: DataFrame) -> DataFrame:
@@ -72,14 +74,21 @@ def score_sales(bronze: DataFrame, flag_from: float = 4) -> DataFrame:
     # Inside a struct, the null segment matches itself.
     records = materialize(records, "sale-records").withColumn("peers", F.struct("segment"))
 
+    # What is learned is stored first: Spark then knows its size and need not shuffle the records.
+    prices = materialize(_usual_prices(records), "usual-prices")
+    quantities = materialize(_quantity_scores(records), "quantity-scores")
+    paces = materialize(_pace_scores(records), "pace-scores")
+
+    price_deviations = F.abs(_log_unit_price() - F.col("usual_price")) / F.col("price_spread")
     scores = {factor: f"{factor}_score" for factor in ("amount", "quantity", "pace")}
     largest = F.greatest(
         *[F.struct(F.col(s).alias("score"), F.lit(f).alias("factor")) for f, s in scores.items()]
     )
     return (
-        _with_amount_score(records)
-        .join(_quantity_scores(records), ["peers", "quantite"], "left")
-        .join(_pace_scores(records), ["client_id", "minute"], "left")
+        records.join(prices, "produit_id", "left")
+        .join(quantities, ["peers", "quantite"], "left")
+        .join(paces, ["client_id", "minute"], "left")
+        .withColumn("amount_score", price_deviations)
         .select(*shown, *[F.zeroifnull(score).alias(score) for score in scores.values()])
         .withColumn("risk_score", F.sqrt(sum(F.pow(score, 2) for score in scores.values())))
         .withColumn("main_factor", F.when(F.col("risk_score") > 0, largest["factor"]))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, euros, whole_quotient
+from tillhouse.functions.rules import inclusive
 from tillhouse.operators.frames import union_all
 from tillhouse.session import checkpoint_and_count, materialize
 
@@ -43,7 +44,7 @@ def clip_outliers(sales: DataFrame, key: str = "categorie", sigmas: float = 3) -
         "amounts",
     )
     statistics = _statistics()
-    reach = F.col("deviation") * sigmas
+    reach = F.col("deviation") * inclusive(sigmas)
     lower = F.greatest(F.col("mean") - reach, "lowest")
     upper = F.least(F.col("mean") + reach, "highest")
     unsettled = (reach > 0) & ((lower > F.col("lowest")) | (upper < F.col("highest")))

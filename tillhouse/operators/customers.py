@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, euros, exact_sum, percent
-from tillhouse.functions.times import MICROS_PER_SECOND, time_slot
+from tillhouse.functions.times import MICROS_PER_SECOND, month_start, time_slot
 from tillhouse.operators.sequences import running_totals, with_even_pieces
 from tillhouse.schemas import RECORD_ID
 from tillhouse.session import materialize
@@ -118,7 +118,7 @@ def cohort_retention(dated_sales: DataFrame) -> DataFrame:
     """For each month's new customers, how many bought in each later month, and for how much."""
     active_months = (
         keep_identified(dated_sales)
-        .groupBy("client_id", F.trunc("event_date", "month").alias("month"))
+        .groupBy("client_id", month_start("event_date").alias("month"))
         .agg(F.sum(cents()).alias("cents"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("client_id")))
     )

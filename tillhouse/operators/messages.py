@@ -1,15 +1,17 @@
 """Turn sale events into JSON messages and messages into bronze rows."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
+from tillhouse.functions.money import is_finite
 from tillhouse.functions.rules import first_fault, has_positive_amount
 from tillhouse.functions.times import event_time, iso_text, run_time
 from tillhouse.operators.frames import evaluate_once
-from tillhouse.schemas import BOOLEAN, RECORD_ID, SALE_EVENT, schema_of
+from tillhouse.schemas import BOOLEAN, DOUBLE, RECORD_ID, SALE_EVENT, schema_of
 
 # The message header that names the order behind an event.
 ORDER_HEADER = "commande_id"
@@ -75,10 +77,17 @@ def stamp_ingestion(events: DataFrame, now: datetime | None = None) -> DataFrame
 
 
 def build_bronze(
-    messages: DataFrame, now: datetime | None = None, schema: StructType = SALE_EVENT
+    messages: DataFrame, now: datetime | None = None, added_fields: Sequence[StructField] = ()
 ) -> DataFrame:
-    """One bronze row per message, repeated and broken ones included. Works on streams too."""
-    return stamp_ingestion(parse_messages(messages, schema), now)
+    """One bronze row per message, repeated and broken ones included. Works on streams too.
+
+    `added_fields` are further JSON keys to keep as columns.
+    """
+    events = parse_messages(messages, StructType([*SALE_EVENT, *added_fields]))
+    # The parser reads the texts "NaN" and "Infinity" as numbers, which only the amount may be.
+    for name in (field.name for field in added_fields if field.dataType == DOUBLE):
+        events = events.withColumn(name, F.when(is_finite(name), F.col(name)))
+    return stamp_ingestion(events, now)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

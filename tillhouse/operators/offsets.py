@@ -15,6 +15,9 @@ OffsetRanges = Mapping[int, range]
 
 WORD_LENGTH = 64
 
+# About 30 MB, for 64 million offsets.
+BROADCAST_WORDS = 1_000_000
+
 
 def _collect_ranges(records: DataFrame, start: Column, stop: Column) -> OffsetRanges:
     bounds = records.groupBy("partition").agg(start, stop).collect()
@@ -79,6 +82,8 @@ def new_records(
     ranges = offset_ranges(records) if ranges is None else ranges
     whole_words = {n: range(span.start & -WORD_LENGTH, span.stop) for n, span in ranges.items()}
     known = offset_words(stored.where(within_offsets(whole_words)))
+    if sum(len(span) // WORD_LENGTH + 1 for span in whole_words.values()) <= BROADCAST_WORDS:
+        known = F.broadcast(known)
     return (
         # Records that reach a live log after its ranges were taken wait for the next run.
         records.where(within_offsets(ranges))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import cents, euros, exact_sum
-from tillhouse.functions.times import hour_start
+from tillhouse.functions.rules import inclusive
+from tillhouse.functions.times import hour_start, month_start
 from tillhouse.operators.ranking import scale_to_max
 from tillhouse.session import materialize
 
@@ -66,7 +67,7 @@ def hourly_anomalies(series: DataFrame, sigmas: float = 3) -> DataFrame:
     )
     return (
         series.select("heure", "revenue_total", z_score.alias("z_score"))
-        .where(F.abs("z_score") > sigmas)
+        .where(F.abs("z_score") > inclusive(sigmas))
         .withColumn("kind", F.when(F.col("z_score") > 0, "spike").otherwise("drop"))
     )
 
@@ -86,9 +87,8 @@ def seasonal_alerts(totals: DataFrame, days: int = 14, sigmas: float = 3) -> Dat
         }
     )
     excess, deviation = revenue - F.col("mean"), F.col("deviation")
-    return judged.where(
-        (F.col("history") == days) & (deviation > 0) & (F.abs(excess) > deviation * sigmas)
-    ).select(
+    unusual = (deviation > 0) & (F.abs(excess) > deviation * inclusive(sigmas))
+    return judged.where((F.col("history") == days) & unusual).select(
         "heure",
         "revenue",
         euros("mean").alias("baseline"),
@@ -110,7 +110,7 @@ def year_over_year(dated_sales: DataFrame) -> DataFrame:
 
 def rank_movement(dated_sales: DataFrame) -> DataFrame:
     """Each product name's revenue rank per month, and the places gained since the month before."""
-    months = dated_sales.groupBy(F.trunc("event_date", "month").alias("month"), "produit_nom").agg(
+    months = dated_sales.groupBy(month_start("event_date").alias("month"), "produit_nom").agg(
         exact_sum().alias("revenue")
     )
     by_revenue = Window.partitionBy("month").orderBy(F.desc("revenue"))

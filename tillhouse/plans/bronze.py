@@ -9,19 +9,21 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.messages import build_bronze, rejected_messages
 from tillhouse.operators.offsets import new_records
-from tillhouse.operators.quality import preview
+from tillhouse.operators.quality import PREVIEW_COLUMNS
 from tillhouse.plans.verification import TableCheck, check_table, require_ok
-from tillhouse.schemas import BRONZE, SALE_EVENT
+from tillhouse.schemas import BRONZE
 from tillhouse.session import materialize
 from tillhouse.sources.message_log import MessageLog
 from tillhouse.sources.tables import Table, require_same_types
 
 logger = logging.getLogger(__name__)
 
+SAMPLE_RECORDS = 5
+
 
 @dataclass(frozen=True)
 class BronzeRun:
-    """The read-back check of a bronze table, and its first records."""
+    """The read-back check of a bronze table, and a few of its records."""
 
     check: TableCheck
     sample: list[Row]
@@ -35,7 +37,7 @@ def ingest_bronze(log: MessageLog, bronze: Table, now: datetime | None = None) -
     messages_read = bronze.overwrite(bronze.clustered(build_bronze(log.read(), now)))
     check = check_table(bronze, messages_read)
     require_ok([check])
-    sample = preview(bronze.read()).collect()
+    sample = bronze.read().select(*PREVIEW_COLUMNS).take(SAMPLE_RECORDS)
     for record in sample:
         logger.info("sample record: %s", record.asDict())
     return BronzeRun(check, sample)
@@ -54,8 +56,7 @@ def append_bronze(messages: DataFrame, bronze: Table, now: datetime | None = Non
     filled from the JSON keys of the same names.
     """
     added_fields = [field for field in bronze.schema if field.name not in BRONZE.names]
-    event = StructType(SALE_EVENT.fields + added_fields)
-    rows = build_bronze(not_yet_stored(messages, bronze), now, event)
+    rows = build_bronze(not_yet_stored(messages, bronze), now, added_fields)
     appended = bronze.append(bronze.clustered(rows))
     logger.info("appended %s records to %s", appended, bronze.name)
     return appended

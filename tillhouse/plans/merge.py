@@ -1,13 +1,14 @@
 """Add increments to a stored table of totals, exactly once each."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import is_one_of
 from tillhouse.schemas import BIGINT, schema_of
+from tillhouse.session import cached
 from tillhouse.sources import files
 from tillhouse.sources.tables import Table
 
@@ -30,17 +31,12 @@ class TotalsMerge:
         """Merge the next increment, or finish merging the latest. Fits `foreachBatch`."""
         spark = self.table.spark
         schema = schema_of(self.table.schema, increment=BIGINT)
-        staged = replace(
-            self.table, path=self.staging, schema=schema, partition_by="increment", format="parquet"
-        )
+        staged = Table(spark, self.staging, schema, partition_by="increment")
         markers = [f"{self.staging}/increment={number}", f"{self.staging}/_SUCCESS"]
         if not all(files.exists(spark, marker) for marker in markers):
-            increment.persist()
-            try:
+            with cached(increment):
                 merged = self.combine(self._with_stored_rows(increment))
                 staged.overwrite(merged.withColumn("increment", F.lit(number).cast("bigint")))
-            finally:
-                increment.unpersist()
         self.table.overwrite_partitions(staged.read())
 
     def _with_stored_rows(self, increment: DataFrame) -> DataFrame:

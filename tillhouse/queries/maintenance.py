@@ -1,10 +1,11 @@
-"""The jobs that grow and tidy stored layers instead of rebuilding them."""
+"""Growing, tidying and tracing stored layers instead of rebuilding them."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators import summaries
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.plans.bronze import append_bronze, widen_bronze
 from tillhouse.plans.incremental import IncrementalSummary
@@ -123,3 +124,18 @@ SUMMARY_INCREMENTAL_MERGE_SQL = f"""
     sales AS ({sql.sales_of('all_events')})
     SELECT categorie, pays, {sql.MONTHLY_MEASURES} FROM sales GROUP BY ALL
 """
+
+
+def summary_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretch of each log partition behind every number of the monthly summary."""
+    return summaries.summary_lineage(Inputs(spark, data_dir).silver())
+
+
+SUMMARY_LINEAGE_SQL = f"""
+    WITH {sql.SALES}
+    SELECT categorie, pays, month(event_time)::INT AS mois, "partition",
+        min("offset") AS first_offset, max("offset") AS last_offset,
+        max({sql.utc('date_ingestion')}) AS last_ingested,
+        count(*) AS sales_count, sum(cents) / 100 AS revenue
+    FROM sales GROUP BY ALL
+"""

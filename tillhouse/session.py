@@ -64,6 +64,16 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterat
             spark.conf.set(key, before)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result for the length of a `with` block. Lost parts are recomputed from the source."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 

@@ -22,6 +22,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(hadoop_path) or [])
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that match a glob pattern."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(hadoop_path) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The one spelling of a path that has its scheme and no relative parts."""
     file_system, hadoop_path = _resolve(spark, path)

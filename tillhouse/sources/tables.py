@@ -1,5 +1,6 @@
 """A stored table: a path, a schema and a layout, with the ways a job may write to it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -44,6 +45,18 @@ class Table:
         """The rows in the table now. Files written later are not seen by this DataFrame."""
         return self._load(self.spark.read)
 
+    def read_folders(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """At least the rows of the folders whose value, as text, is `wanted`.
+
+        A filter on `read` skips the other folders too, but only after listing all their files.
+        """
+        if self.format == "delta":
+            return self.read()
+        folders = files.matching_names(self.spark, f"{self.path}/{self.partition_by}=*")
+        paths = [f"{self.path}/{name}" for name in folders if wanted(name.partition("=")[2])]
+        reader = self.spark.read.format(self.format).schema(self.schema)
+        return self._own_columns(reader.option("basePath", self.path).load(paths))
+
     def stream(self, **options) -> DataFrame:
         """Follow the table as a stream of the rows that are appended to it."""
         return self._load(self.spark.readStream.options(**options))
@@ -58,6 +71,7 @@ class Table:
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the whole table, schema included, and return the number of rows written."""
+        _require_replaceable(self.spark, self.path)
         return self._write(df, "overwrite", partitionOverwriteMode="static", overwriteSchema=True)
 
     def overwrite_partitions(self, df: DataFrame) -> int:
@@ -130,6 +144,13 @@ class Table:
         return written.get["rows"]
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that holds anything but the output of a Spark write."""
+    written_by_spark = files.count_matches(spark, f"{path}/{{part-*,*=*,_*,.*}}")
+    if files.count_matches(spark, f"{path}/*") > written_by_spark:
+        raise LayoutConflict(f"{path} holds files that do not belong to a table")
+
+
 def require_same_types(stored: StructType, incoming: StructType, table_name: str) -> None:
     """Refuse a schema that gives another type to a column that is already stored."""
     stored_types = {column.name.lower(): column.dataType.simpleString() for column in stored}
@@ -142,6 +163,7 @@ def require_same_types(stored: StructType, incoming: StructType, table_name: str
 
 def export_records(df: DataFrame, path: str) -> None:
     """Overwrite a folder with one JSON object per row and line, nulls written out."""
+    _require_replaceable(df.sparkSession, path)
     df.write.json(
         path,
         mode="overwrite",

@@ -50,11 +50,9 @@ def unique_records_table(lake: Lakehouse) -> Table:
     return lake.table("bronze/unique_records", schema, partition_by="offset_block")
 
 
-def _blocks_of(ranges: OffsetRanges) -> set[int]:
-    blocks = set()
-    for span in ranges.values():
-        blocks.update(range(span[0] >> OFFSET_BLOCK_BITS, (span[-1] >> OFFSET_BLOCK_BITS) + 1))
-    return blocks
+def _overlaps(ranges: OffsetRanges, block: int) -> bool:
+    first, stop = block << OFFSET_BLOCK_BITS, (block + 1) << OFFSET_BLOCK_BITS
+    return any(span.start < stop and span.stop > first for span in ranges.values())
 
 
 def stream_unique_records(messages: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
@@ -67,7 +65,7 @@ def stream_unique_records(messages: DataFrame, table: Table, schedule: Schedule)
     def append_unseen(batch: DataFrame, _number: int) -> None:
         if table.exists():
             ranges = offset_ranges(batch)
-            stored = table.read().where(F.col("offset_block").isin(_blocks_of(ranges)))
+            stored = table.read_folders(lambda block: _overlaps(ranges, int(block)))
             unseen = new_records(batch, stored, ranges)
         else:
             unseen = batch.distinct()

@@ -5,16 +5,18 @@ session windows would have to hold them all. They are kept in an append-only tab
 instead: a batch adds the sessions that it creates and withdraws those that it replaces.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import month_start
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.messages import parse_messages
 from tillhouse.operators.sessions import SESSION_PAUSE, join_sessions, session_parts
-from tillhouse.schemas import BIGINT, DOUBLE, TIMESTAMP, schema_of
+from tillhouse.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, schema_of
+from tillhouse.session import cached
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.sinks import Schedule, for_each_batch, require_common_start
@@ -29,32 +31,33 @@ SESSION = schema_of(
 
 
 def session_changes_table(lake: Lakehouse) -> Table:
-    """Sessions added (`change` 1) and withdrawn (-1), in one folder per batch."""
-    schema = schema_of(SESSION, change=BIGINT, batch=BIGINT)
-    return lake.table("silver/session_changes", schema, partition_by="batch")
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    netted = changes.groupBy(*SESSION.names).agg(F.sum("change").alias("change"))
-    return netted.where(F.col("change") != 0)
+    """The sessions that each batch added (`change` 1) or withdrew (-1), by their last month."""
+    schema = schema_of(SESSION, change=BIGINT, batch=BIGINT, end_month=DATE)
+    return lake.table("silver/session_changes", schema, partition_by="end_month")
 
 
 def current_sessions(changes: DataFrame) -> DataFrame:
-    """The sessions that were added and not withdrawn, those still open included."""
-    return _net(changes).drop("change")
+    """The sessions whose latest change added them, those still open included."""
+    latest = changes.groupBy(*SESSION.names).agg(F.max_by("change", "batch").alias("change"))
+    return latest.where(F.col("change") > 0).drop("change")
+
+
+def _sessions_in_reach(parts: DataFrame, table: Table, batch: int, pause: timedelta) -> DataFrame:
+    """The sessions, as they were before a batch, that its partial sessions could join."""
+    reach = F.min("session_start") - pause
+    micros, month = parts.agg(F.unix_micros(reach), month_start(reach)).first()
+    # Older months are not even listed, and the bound on time skips the older files of the rest.
+    recent = table.read_folders(lambda end_month: end_month >= str(month or date.max)).where(
+        (F.col("session_end") >= F.timestamp_micros(F.lit(micros))) & (F.col("batch") < batch)
+    )
+    buyers = parts.select("client_id").distinct()
+    return current_sessions(recent.join(buyers, "client_id", "left_semi"))
 
 
-def _changes(parts: DataFrame, earlier_changes: DataFrame, pause: timedelta) -> DataFrame:
-    """How new partial sessions change the sessions so far."""
-    earliest = parts.agg(F.unix_micros(F.min("session_start") - pause)).first()[0]
-    # A plain bound on time lets the scan skip the files of all older batches.
-    in_reach = F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-    buyers = parts.select("client_id").distinct()
-    recent_changes = earlier_changes.where(in_reach).join(buyers, "client_id", "left_semi")
-    nearby = current_sessions(recent_changes)
-    joined = join_sessions(parts.unionByName(nearby), pause)
-    added, withdrawn = joined.withColumn("change", F.lit(1)), nearby.withColumn("change", F.lit(-1))
-    return _net(added.unionByName(withdrawn))
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    signed = after.withColumn("change", F.lit(1)).union(before.withColumn("change", F.lit(-1)))
+    netted = signed.groupBy(*SESSION.names).agg(F.sum("change").alias("change"))
+    return netted.where(F.col("change") != 0)
 
 
 def stream_sessions(
@@ -62,20 +65,18 @@ def stream_sessions(
 ) -> StreamingQuery:
     """Record how each batch changes the sessions; read the result with `current_sessions`.
 
-    A batch reads only earlier folders and replaces its own, so replaying it changes nothing.
+    A batch looks only at earlier ones, so a replay appends the same changes again, to no effect.
     """
     require_common_start(table, schedule)
 
-    def record_changes(sales: DataFrame, number: int) -> None:
-        parts = session_parts(sales, pause).persist()
-        try:
+    def record_changes(sales: DataFrame, batch: int) -> None:
+        with cached(session_parts(sales, pause)) as parts:
+            before = parts.limit(0)
             if table.exists():
-                changes = _changes(parts, table.read().where(F.col("batch") < number), pause)
-            else:
-                changes = join_sessions(parts, pause).withColumn("change", F.lit(1).cast("bigint"))
-            table.overwrite_partitions(changes.withColumn("batch", F.lit(number).cast("bigint")))
-        finally:
-            parts.unpersist()
+                before = _sessions_in_reach(parts, table, batch, pause)
+            changes = _changes(before, join_sessions(parts.unionByName(before), pause))
+            filing = {"batch": F.lit(batch).cast("bigint"), "end_month": month_start("session_end")}
+            table.append(changes.withColumns(filing))
 
     sales = keep_dated(clean_sales(parse_messages(messages)))
     purchases = sales.select("client_id", "event_time", "montant")

@@ -8,12 +8,12 @@ folders that it touches, exactly once, and nothing stays in memory between batch
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import exact_sum, rounded_mean
-from tillhouse.functions.times import hour_start
+from tillhouse.functions.times import hour_start, month_start
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.messages import parse_messages
 from tillhouse.operators.ranking import highest_first, top_per_group
@@ -28,10 +28,6 @@ from tillhouse.streaming.sinks import Schedule, for_each_batch, require_common_s
 PRODUCT_SHARDS = 4
 
 
-def _month(instant: str) -> Column:
-    return F.trunc(F.to_date(instant), "month").alias("month")
-
-
 def merge_stream(
     rows: DataFrame,
     add_up: Callable[[DataFrame], DataFrame],
@@ -79,7 +75,7 @@ def stream_hourly_totals(
             F.sum("ventes_count").alias("ventes_count"),
             exact_sum("revenue_total").alias("revenue_total"),
             F.sum("late_count").alias("late_count"),
-            _month("heure"),
+            month_start("heure").alias("month"),
         )
 
     return merge_stream(rows, add_up, table, schedule)
@@ -152,7 +148,7 @@ def stream_window_totals(
         return rows.groupBy("window_start", "produit_id").agg(
             exact_sum("revenue").alias("revenue"),
             F.sum("sales_count").alias("sales_count"),
-            _month("window_start"),
+            month_start("window_start").alias("month"),
         )
 
     return merge_stream(rows, add_up, table, schedule)
@@ -183,7 +179,9 @@ def stream_alerts(messages: DataFrame, table: Table, schedule: Schedule) -> Stre
     )
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("heure").agg(exact_sum("revenue").alias("revenue"), _month("heure"))
+        return rows.groupBy("heure").agg(
+            exact_sum("revenue").alias("revenue"), month_start("heure").alias("month")
+        )
 
     def store_alerts() -> None:
         table.overwrite(seasonal_alerts(totals.read()))
