@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,13 @@ def test_silver_does_not_start_on_a_short_bronze_table(inputs, lake, monkeypatch
     assert not lake.clean.exists()
 
 
+def test_a_killed_overwrite_is_not_taken_for_an_empty_table(lake):
+    Path(lake.bronze.path, "_temporary").mkdir(parents=True)
+    with pytest.raises(VerificationError, match="ventes_stream: missing"):
+        build_silver_layer(lake.bronze, lake)
+    assert not lake.clean.exists()
+
+
 def test_tables_from_different_runs_do_not_verify(inputs, lake):
     refresh(inputs.log, lake)
     lake.clean.overwrite(inputs.silver())

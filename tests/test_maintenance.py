@@ -47,6 +47,14 @@ def test_an_append_completes_a_partial_one_and_touches_no_stored_file(inputs, da
     assert stored_files < data_files(bronze)
 
 
+def test_the_finished_tasks_of_a_killed_append_are_not_published_by_the_next(inputs, lake):
+    messages = inputs.log.read()
+    # Where Hadoop keeps a finished task's files until the whole write commits.
+    leftover = replace(lake.bronze, path=f"{lake.bronze.path}/_temporary/0/task_1_0001_m_000000")
+    records = append_bronze(messages, leftover)
+    assert append_bronze(messages, lake.bronze) == records == lake.bronze.read().count()
+
+
 def test_an_append_in_another_layout_is_refused(inputs, lake, dated_lake):
     for stored, other in [(lake.bronze, dated_lake.bronze), (dated_lake.bronze, lake.bronze)]:
         stored.overwrite(inputs.bronze.read())

@@ -12,7 +12,7 @@ from tillhouse.operators import insights
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.operators.ranking import highest_first, top
 from tillhouse.operators.summaries import MONTHLY_KEYS, PRODUCT_KEYS
-from tillhouse.plans.verification import SPARK_ERRORS
+from tillhouse.plans.verification import SPARK_ERRORS, first_line
 from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import export_records
@@ -70,9 +70,8 @@ def export_feeds(lake: Lakehouse, folder: str, length: int = FEED_LENGTH) -> dic
         try:
             export_records(serve_feed(lake, name, length), f"{folder}/{name}")
         except SPARK_ERRORS as error:
-            reason = str(error).partition("\n")[0]
-            logger.error("feed %s failed: %s", name, reason)
-            return reason
+            logger.error("feed %s failed: %s", name, first_line(error))
+            return first_line(error)
         return None
 
     outcomes = run_together(lake.spark, {name: partial(export, name) for name in FEEDS})

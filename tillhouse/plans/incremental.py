@@ -74,7 +74,7 @@ class IncrementalSummary:
 
     def exists(self) -> bool:
         """Whether `create` has run to its end."""
-        return files.exists(self.lake.spark, f"{self._first_records.path}/_SUCCESS")
+        return self._first_records.is_committed()
 
     def create(self, bronze: DataFrame) -> None:
         """Store the summary of bronze rows, the buyers of its groups and the records it covers."""

@@ -32,8 +32,8 @@ class TotalsMerge:
         spark = self.table.spark
         schema = schema_of(self.table.schema, increment=BIGINT)
         staged = Table(spark, self.staging, schema, partition_by="increment")
-        markers = [f"{self.staging}/increment={number}", f"{self.staging}/_SUCCESS"]
-        if not all(files.exists(spark, marker) for marker in markers):
+        begun = files.exists(spark, f"{self.staging}/increment={number}")
+        if not (begun and staged.is_committed()):
             with cached(increment):
                 merged = self.combine(self._with_stored_rows(increment))
                 staged.overwrite(merged.withColumn("increment", F.lit(number).cast("bigint")))

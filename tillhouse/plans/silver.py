@@ -21,7 +21,7 @@ from tillhouse.operators.cleaning import (
 from tillhouse.operators.duplicates import drop_repeated_rows
 from tillhouse.operators.frames import literal_rows, stack_labelled
 from tillhouse.operators.lookups import check_foreign_key
-from tillhouse.plans.verification import TableCheck, require_ok, verify_tables
+from tillhouse.plans.verification import TableCheck, check_table, require_ok, verify_tables
 from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
@@ -73,6 +73,13 @@ def run_metrics(spark: SparkSession, run: SilverRun) -> DataFrame:
     return literal_rows(spark, [row], schema)
 
 
+def _count_if_readable(bronze: Table) -> int:
+    """Fail before anything is overwritten unless bronze can be read."""
+    check = check_table(bronze)
+    require_ok([check])
+    return check.row_count
+
+
 def _store_ranges_and_outliers(lake: Lakehouse, layers: Mapping[str, DataFrame]) -> None:
     profiles = lake.report("numeric_profile").store(
         stack_labelled("layer", {name: quality.numeric_profile(df) for name, df in layers.items()})
@@ -103,7 +110,7 @@ def build_silver_layer(
     table. With `reports`, quality and revenue reports and the run's figures are stored as well.
     """
     started, now = time.monotonic(), now or datetime.now(UTC)
-    raw = bronze.read()
+    read, raw = _count_if_readable(bronze), bronze.read()
     kept = lake.clean.overwrite(lake.clean.clustered(with_event_date(build_silver(raw, now))))
 
     silver = lake.clean.read()
@@ -115,12 +122,12 @@ def build_silver_layer(
     actions = {table.name: partial(table.overwrite, rows) for table, rows in aggregates}
     if reports:
         actions |= _report_writes(lake, raw, silver)
-    counts = run_together(lake.spark, {**actions, "bronze": raw.count}) | {lake.clean.name: kept}
+    counts = run_together(lake.spark, actions) | {lake.clean.name: kept}
 
     checks = verify_tables(lake.spark, [(t, counts[t.name]) for t in lake.silver_tables])
     require_ok(checks)
     aggregated = counts[lake.monthly_summary.name]
-    run = SilverRun(counts["bronze"], kept, aggregated, checks, time.monotonic() - started)
+    run = SilverRun(read, kept, aggregated, checks, time.monotonic() - started)
     logger.info("silver: %s", run)
     if reports:
         lake.report("run_metrics").overwrite(run_metrics(lake.spark, run))
@@ -132,9 +139,8 @@ def build_strict_silver(bronze: Table, clean: Table) -> tuple[int, int]:
 
     Returns the numbers of rows read and kept.
     """
-    raw = bronze.read()
+    read, raw = _count_if_readable(bronze), bronze.read()
     kept = clean.overwrite(standardize_timestamp(drop_repeated_rows(keep_valid_strict(raw))))
-    read = raw.count()
     logger.info("strict silver: read %s rows, kept %s", read, kept)
     return read, kept
 

@@ -40,16 +40,32 @@ class TableCheck:
             return "missing"
         return "ok" if self.expected_count in (None, self.row_count) else "mismatch"
 
+    def __str__(self) -> str:
+        found = f", {self.row_count} rows" if self.readable else ""
+        expected = f" instead of {self.expected_count}" if self.status == "mismatch" else ""
+        return f"{self.table_name}: {self.status}{found}{expected}"
 
-def check_table(table: Table, expected_count: int | None = None) -> TableCheck:
-    """Count a table's rows. A failure to read it is reported, not raised."""
+
+def first_line(error: Exception) -> str:
+    """An error's message without the plan or stack trace that Spark appends to it."""
+    return str(error).partition("\n")[0]
+
+
+def _count_rows(table: Table) -> int | None:
     try:
-        row_count = table.read().count()
+        if not table.is_half_written():
+            return table.read().count()
+        reason = "a write has not finished"
     except SPARK_ERRORS as error:
-        logger.warning("cannot read %s: %s", table.path, str(error).partition("\n")[0])
-        row_count = None
-    check = TableCheck(table.name, row_count, expected_count)
-    logger.info("%s: %s, %s rows, expected %s", table.name, check.status, row_count, expected_count)
+        reason = first_line(error)
+    logger.warning("cannot read %s: %s", table.path, reason)
+    return None
+
+
+def check_table(table: Table, expected_count: int | None = None) -> TableCheck:
+    """Count a table's rows. A failure to read it is reported, not raised."""
+    check = TableCheck(table.name, _count_rows(table), expected_count)
+    logger.info("%s", check)
     return check
 
 
@@ -63,11 +79,7 @@ def verify_tables(
 
 def require_ok(checks: Sequence[TableCheck]) -> None:
     """Raise, naming every table that is missing or has the wrong number of rows."""
-    failed = [
-        f"{check.table_name}: {check.status}, {check.row_count} of {check.expected_count} rows"
-        for check in checks
-        if check.status != "ok"
-    ]
+    failed = [str(check) for check in checks if check.status != "ok"]
     if failed:
         raise VerificationError("; ".join(failed))
 

@@ -72,7 +72,10 @@ class FolderLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A Kafka topic. The session needs the `spark-sql-kafka-0-10` package."""
+    """A Kafka topic. The session needs the `spark-sql-kafka-0-10` package.
+
+    Spark publishes to Kafka at least once: a retried task sends its messages again.
+    """
 
     spark: SparkSession = field(repr=False)
     brokers: str

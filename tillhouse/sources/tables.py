@@ -1,5 +1,6 @@
 """A stored table: a path, a schema and a layout, with the ways a job may write to it."""
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -41,6 +42,14 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_committed(self) -> bool:
+        """Whether a batch write of plain files has run to its end here."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def is_half_written(self) -> bool:
+        """Whether an overwrite or a first append has begun here and not ended."""
+        return files.exists(self.spark, f"{self.path}/_temporary") and not self.is_committed()
+
     def read(self) -> DataFrame:
         """The rows in the table now. Files written later are not seen by this DataFrame."""
         return self._load(self.spark.read)
@@ -140,10 +149,21 @@ class Table:
             require_same_types(self.schema, df.schema, self.name)
         written = Observation()
         counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.save(self.path, self.format, mode, self.partition_by, **options)
+        writer = counted.write.options(**_commit_options(), **options)
+        writer.save(self.path, self.format, mode, self.partition_by)
         return written.get["rows"]
 
 
+def _commit_options() -> dict[str, object]:
+    return {
+        # Writes share a pending folder unless their attempt ids differ. A write would then also
+        # publish the finished tasks of a killed one, doubling their rows.
+        "mapreduce.job.application.attempt.id": secrets.randbits(30) + 1,
+        # Jobs tell a finished write from a stopped one by its `_SUCCESS` file.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    }
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to overwrite a folder that holds anything but the output of a Spark write."""
     written_by_spark = files.count_matches(spark, f"{path}/{{part-*,*=*,_*,.*}}")
