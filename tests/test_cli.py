@@ -4,6 +4,8 @@ import pytest
 
 from tillhouse.cli import main
 from tillhouse.queries.catalog import named_queries
+from tillhouse.sources.inputs import Inputs
+from tillhouse.streaming.ingest import priced_orders_table
 
 
 def run(command, *flags, **options):
@@ -28,9 +30,12 @@ def test_a_lakehouse_is_built_served_and_kept(inputs, dated_lake, tmp_path):
     new_log, old_log = tmp_path / "log", inputs.log.path
     run("cycle", *lake, data=inputs.folder, log=new_log)
     run("verify", *lake)
+    run("reconcile", *lake)
     run("gold", *lake)
     run("dashboard", *lake, output=tmp_path / "feeds")
     run("append", *lake, log=old_log, fields="canal string")
+    with pytest.raises(SystemExit, match="disagree"):
+        run("reconcile", *lake)
     run("quarantine", *lake, log=old_log)
     run("backfill", *lake, first="2024-01-01", last="2025-06-30")
     run("merge-summary", *lake, log=old_log)
@@ -45,3 +50,23 @@ def test_a_lakehouse_is_built_served_and_kept(inputs, dated_lake, tmp_path):
     stored = rows_and_channels(dated_lake.bronze.path)
     assert rows_and_channels(tmp_path / "compacted") == stored
     assert rows_and_channels(tmp_path / "old", tmp_path / "live") == stored
+
+
+def test_the_stages_also_run_one_by_one(inputs, lake, tmp_path, capsys):
+    run("publish", data=inputs.folder, log=tmp_path / "log")
+    run("bronze", log=tmp_path / "log", lake=lake.root)
+    run("strict-silver", lake=lake.root)
+    run("silver", lake=lake.root)
+    assert "null_pct" in capsys.readouterr().out
+    assert not lake.clean.read().isEmpty() and not lake.strict_clean.read().isEmpty()
+
+
+def test_bronze_and_orders_are_followed_as_streams(spark, inputs, lake, tmp_path):
+    arriving = Inputs(spark, str(tmp_path / "data"))
+    for name in ("orders", "customers", "products"):
+        getattr(arriving, name).overwrite(getattr(inputs, name).read())
+    lake.bronze.overwrite(inputs.bronze.read())
+    run("stream-silver", lake=lake.root)
+    run("stream-orders", data=arriving.folder, lake=lake.root)
+    assert lake.clean.read().count() == inputs.sales().count()
+    assert not priced_orders_table(lake).read().isEmpty()

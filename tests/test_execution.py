@@ -13,6 +13,7 @@ from tillhouse.queries import log, revenue, trends
 from tillhouse.queries.catalog import named_queries
 from tillhouse.session import prepare, work_folder
 from tillhouse.sources.inputs import Inputs
+from tillhouse.sources.tables import Table
 
 SINGLE_SCAN_QUERIES = [
     "approx_active_customers",
@@ -76,6 +77,15 @@ def test_a_hot_customer_is_split_when_the_lookup_is_too_large_to_broadcast(spark
     assert "skew=true" in executed_plan(checked.groupBy("client_id", "status").agg(F.sum("id")))
 
 
+def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 10)
+    table = Table(session, str(tmp_path), partition_by="day")
+    table.overwrite(table.clustered(session.range(0, 300_000, 1, 8).withColumn("day", day)))
+    assert len(list(tmp_path.glob("day=0/part-*"))) >= 4
+
+
 def test_results_do_not_depend_on_the_zone_that_a_session_came_with(spark, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")

@@ -1,6 +1,7 @@
 """Parsing, auditing and storing messages. All corrupted messages are made up for the tests."""
 
 import json
+import math
 from itertools import product
 
 import pytest
@@ -27,6 +28,8 @@ NOT_WHOLE_OBJECTS = [
     SALE + b', "key": {}',
     b"{'vente_id': 1, 'montant': 2.5}",
     b'{"vente_id": 1, "montant": 2.5,}',
+    b'{"vente_id": 1, "montant": NaN}',
+    b'{"vente_id": 1, "montant": "NaN"} trailing',
     b'{"vente_id": 1, "montant": 2.5, "livraison": {"mode": "relais"}',
     b'{"vente_id": 1, "quantite": "deux", "montant": 2.5, "pays": "cut',
     b'{"vente_id": 1, "montant": 2.5, "pays": "\xff"}',
@@ -47,6 +50,8 @@ def test_a_faulty_field_is_null_by_itself(spark):
     expected = {
         b'{"vente_id": "1", "quantite": 2, "montant": 3}': (None, 2, 3.0, None),
         b'{"vente_id": 1.0, "quantite": 4294967296, "montant": "NaN"}': (None, None, "NaN", None),
+        b'{"vente_id": 1, "montant": "Infinity"}': (1, None, math.inf, None),
+        b'{"vente_id": 1, "montant": "+INF"}': (1, None, None, None),
         b'{"vente_id": 9223372036854775807, "montant": {"a": 1}}': (2**63 - 1, None, None, None),
         b'{"vente_id": 9223372036854775808, "Montant": 1, "pays": ""}': (None, None, None, ""),
         b'{"vente_id": 1, "vente_id": 2, "pays": {"code":[1]}}': (2, None, None, '{"code":[1]}'),

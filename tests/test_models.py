@@ -83,13 +83,15 @@ def test_the_forecast_beats_the_mean(spark, scale, allowed):
     assert error <= allowed * sum(abs(mean - actual) for _, _, actual in rows)
 
 
-def test_a_perfect_weekly_rhythm_is_forecast_exactly(spark):
+@pytest.mark.parametrize("days, spike", [(21, 0), (140, 5000)])
+def test_a_perfect_weekly_rhythm_is_forecast_exactly_despite_a_spike(spark, days, spike):
     sales = [
         {"timestamp": at(days=day, hours=hour)}
-        for day in range(28)
+        for day in range(days + 7)
         for hour in [0, 5, 5] * (1 + day % 7)
     ]
-    cutoff = START.replace(hour=0) + timedelta(days=21)
+    sales += [{"timestamp": at(days=3, hours=2)}] * spike
+    cutoff = START.replace(hour=0) + timedelta(days=days)
     rows = rows_of(forecast.forecast_hourly_sales(dated_sales(spark, sales), cutoff, 7 * 24))
     assert [row[1] for row in rows] == pytest.approx([row[2] for row in rows])
 

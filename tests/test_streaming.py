@@ -99,8 +99,9 @@ def test_bronze_and_silver_follow_the_log_and_idle_restarts_add_nothing(feed):
     assert catch_up() == (2, 1)
     feed.deliver(message(0, event()), message(2, event(timestamp=at(days=-400))))
     assert catch_up() == catch_up() == (4, 3)
-    with pytest.raises(LayoutConflict):
-        bronze.append(bronze.read())
+    for batch_write in (bronze.append, bronze.overwrite):
+        with pytest.raises(LayoutConflict):
+            batch_write(bronze.read())
 
 
 def test_a_table_is_not_continued_under_a_new_checkpoint(feed):

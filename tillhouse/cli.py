@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.summaries import sales_cube
+from tillhouse.operators.cleaning import build_silver
+from tillhouse.operators.summaries import reconcile, sales_cube
 from tillhouse.plans.bronze import append_bronze, ingest_bronze, quarantine_messages, widen_bronze
 from tillhouse.plans.dashboard import export_feeds
 from tillhouse.plans.incremental import IncrementalSummary
@@ -133,6 +134,14 @@ def verify_command(lake: Lakehouse) -> None:
     verify_lakehouse(lake).show()
 
 
+def reconcile_command(lake: Lakehouse) -> None:
+    """Compare the monthly summary with bronze; store the groups that disagree and fail on any."""
+    report = lake.report("reconciliation")
+    differing = reconcile(build_silver(lake.bronze.read()), lake.monthly_summary.read())
+    if groups := report.overwrite(differing):
+        raise SystemExit(f"{groups} groups disagree with bronze; see {report.path}")
+
+
 def dashboard_command(lake: Lakehouse, output: str) -> None:
     """Export the dashboard's feeds as JSON records."""
     failed = export_feeds(lake, output)
@@ -195,6 +204,7 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "refresh": refresh_command,
     "cycle": cycle_command,
     "verify": verify_command,
+    "reconcile": reconcile_command,
     "dashboard": dashboard_command,
     "merge-summary": merge_summary_command,
     "compact": compact_command,

@@ -12,48 +12,60 @@ from tillhouse.session import materialize
 # The level is the median of this much recent history, which a promotion or an outage barely moves.
 LEVEL_HISTORY = timedelta(weeks=8)
 
+# An hour's sales count up to this percentile of the same hour on all days.
+SPIKE_PERCENTILE = 0.99
 
-def forecast_hourly_sales(dated_sales: DataFrame, cutoff: datetime, hours: int) -> DataFrame:
-    """Predict the sales of the `hours` from `cutoff` on, beside those that really happened.
-
-    Only sales before `cutoff` are learned from. A prediction is the recent level of daily sales,
-    times a factor for the weekday, times the hour's share of a day.
-    """
-    by_hour = dated_sales.groupBy(hour_start("event_time").alias("heure"))
-    counts = materialize(by_hour.agg(F.count("*").alias("sales")), "hourly-counts")
-    spark, start = dated_sales.sparkSession, F.lit(cutoff)
-    weekday, hour = F.weekday("heure").alias("weekday"), F.hour("heure").alias("hour")
 
+def _training_hours(counts: DataFrame, cutoff: datetime) -> DataFrame:
+    """Every hour from the first sale up to the cutoff, with its sales and no one-off spikes."""
+    before_cutoff = F.col("heure") < cutoff
     # A row at the cutoff makes the empty hours just before it count as zeros too.
-    end_marker = spark.range(1).select(start.alias("heure"), F.col("id").alias("sales"))
-    training = fill_hours(counts.where(F.col("heure") < start).union(end_marker), ["sales"])
-    training = training.where(F.col("heure") < start)
+    end_marker = counts.sparkSession.range(1).select(F.lit(cutoff), F.lit(0))
+    hours = fill_hours(counts.where(before_cutoff).union(end_marker), ["sales"])
+    ceiling = F.percentile("sales", SPIKE_PERCENTILE).over(Window.partitionBy(F.hour("heure")))
+    return hours.where(before_cutoff).withColumn("sales", F.least("sales", F.ceil(ceiling)))
 
-    everything = Window.partitionBy()
-    hour_shares = training.groupBy(hour).agg(
-        (F.sum("sales") / F.sum(F.sum("sales")).over(everything)).alias("hour_share")
-    )
+
+def _hour_shares(training: DataFrame) -> DataFrame:
+    """The share of a day's sales that falls in each `hour`."""
+    totals = training.groupBy(F.hour("heure").alias("hour")).agg(F.sum("sales").alias("sales"))
+    share = F.try_divide("sales", F.sum("sales").over(Window.partitionBy()))
+    return totals.select("hour", share.alias("hour_share"))
+
+
+def _weekday_sales(training: DataFrame, cutoff: datetime) -> DataFrame:
+    """The sales to expect on each `weekday`: its long-run mean, scaled to the recent level."""
     days = (
-        training.groupBy(F.to_date("heure").alias("date"), weekday)
+        training.groupBy(F.to_date("heure").alias("date"))
         .agg(F.sum("sales").alias("sales"))
-        .withColumn("usual_sales", F.avg("sales").over(Window.partitionBy("weekday")))
+        .withColumn("weekday", F.weekday("date"))
+        .withColumn("usual", F.avg("sales").over(Window.partitionBy("weekday")))
     )
-    recent = days.where(F.col("date") >= start - LEVEL_HISTORY)
-    level = recent.agg(F.median(F.try_divide("sales", "usual_sales"))).scalar()
-    day_totals = days.groupBy("weekday").agg(F.avg("sales").alias("usual_sales"))
+    recent_ratio = F.when(F.col("date") >= cutoff - LEVEL_HISTORY, F.try_divide("sales", "usual"))
+    level = F.median(recent_ratio).over(Window.partitionBy())
+    return days.select("weekday", (F.col("usual") * level).alias("day_sales")).distinct()
+
+
+def forecast_hourly_sales(dated_sales: DataFrame, cutoff: datetime, hours: int) -> DataFrame:
+    """Predict the sales of the `hours` from `cutoff` on, beside those that really happened.
 
-    predicted = level * F.col("usual_sales") * F.col("hour_share")
+    Only sales before `cutoff` are learned from, and without any there are no rows. A prediction
+    is the sales expected on its weekday, times its hour's share of a day.
+    """
+    by_hour = dated_sales.groupBy(hour_start("event_time").alias("heure"))
+    counts = materialize(by_hour.agg(F.count("*").alias("sales")), "hourly-counts")
+    training = _training_hours(counts, cutoff)
     return (
-        spark.range(0, hours, numPartitions=1)
-        .where(counts.where(F.col("heure") < start).exists())
-        .select((start + F.col("id") * F.lit(HOUR)).alias("heure"))
-        .select("heure", weekday, hour)
-        .join(day_totals, "weekday", "left")
-        .join(hour_shares, "hour", "left")
+        counts.sparkSession.range(0, hours, numPartitions=1)
+        .where(counts.where(F.col("heure") < cutoff).exists())
+        .select((F.lit(cutoff) + F.col("id") * F.lit(HOUR)).alias("heure"))
+        .withColumns({"weekday": F.weekday("heure"), "hour": F.hour("heure")})
+        .join(_weekday_sales(training, cutoff), "weekday", "left")
+        .join(_hour_shares(training), "hour", "left")
         .join(counts, "heure", "left")
         .select(
             "heure",
-            F.zeroifnull(predicted).alias("predicted_sales"),
+            F.zeroifnull(F.col("day_sales") * F.col("hour_share")).alias("predicted_sales"),
             F.zeroifnull("sales").alias("actual_sales"),
         )
     )

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from tillhouse.functions.money import is_finite
 from tillhouse.functions.rules import first_fault, has_positive_amount
 from tillhouse.functions.times import event_time, iso_text, run_time
 from tillhouse.operators.frames import evaluate_once
-from tillhouse.schemas import BOOLEAN, DOUBLE, RECORD_ID, SALE_EVENT, schema_of
+from tillhouse.schemas import BOOLEAN, RECORD_ID, SALE_EVENT, schema_of
 
 # The message header that names the order behind an event.
 ORDER_HEADER = "commande_id"
@@ -54,20 +53,30 @@ def with_json_object(
     envelope = F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
         schema_of(body=ArrayType(data_type), closed=BOOLEAN),
-        {"allowSingleQuotes": "false"},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     body = F.col(f"{name}.body")
     whole = F.col(f"{name}.closed") & (F.size(body) == 1)
     return evaluate_once(df, name, envelope).withColumn(name, F.when(whole, F.get(body, 0)))
 
 
-def parse_messages(messages: DataFrame, schema: StructType = SALE_EVENT) -> DataFrame:
+def parse_messages(messages: DataFrame, added_fields: Sequence[StructField] = ()) -> DataFrame:
     """One row per message: the event's fields, then the broker time and the record's identity.
 
     A missing or mistyped field is null by itself; all are null if the value is no JSON object.
+    `added_fields` are further JSON keys to keep as columns.
     """
+    schema = StructType([*SALE_EVENT, *added_fields])
+    fields = {name: F.col("event")[name] for name in schema.names}
+    # JSON has no such numbers, so producers spell them out. Only messages that have no numeric
+    # amount are read again for them.
+    spelt = F.when(F.isnotnull("event"), F.get_json_object(message_text(), "$.montant"))
+    non_finite = F.regexp_extract(spelt, r"^(NaN|Infinity)\z", 0).try_cast("double")
+    fields["montant"] = F.coalesce(fields["montant"], non_finite)
     return with_json_object(messages, "event", message_text(), schema).select(
-        "event.*", F.col("timestamp").alias("kafka_timestamp"), *RECORD_ID
+        *[value.alias(name) for name, value in fields.items()],
+        F.col("timestamp").alias("kafka_timestamp"),
+        *RECORD_ID,
     )
 
 
@@ -79,15 +88,8 @@ def stamp_ingestion(events: DataFrame, now: datetime | None = None) -> DataFrame
 def build_bronze(
     messages: DataFrame, now: datetime | None = None, added_fields: Sequence[StructField] = ()
 ) -> DataFrame:
-    """One bronze row per message, repeated and broken ones included. Works on streams too.
-
-    `added_fields` are further JSON keys to keep as columns.
-    """
-    events = parse_messages(messages, StructType([*SALE_EVENT, *added_fields]))
-    # The parser reads the texts "NaN" and "Infinity" as numbers, which only the amount may be.
-    for name in (field.name for field in added_fields if field.dataType == DOUBLE):
-        events = events.withColumn(name, F.when(is_finite(name), F.col(name)))
-    return stamp_ingestion(events, now)
+    """One bronze row per message, repeated and broken ones included. Works on streams too."""
+    return stamp_ingestion(parse_messages(messages, added_fields), now)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

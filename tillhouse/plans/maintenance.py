@@ -17,15 +17,23 @@ from tillhouse.sources.tables import LayoutConflict, Table
 
 logger = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 5_000_000
+# About 100 MB of bronze rows.
+ROWS_PER_FILE = 2_000_000
 
 
-def folder_sizes(table: Table) -> DataFrame:
-    """The `rows` and data `files` in each folder of a partitioned table."""
+def _folder(table: Table) -> Column:
+    """A row's partition value as a join key. Inside a struct, the null folder matches itself."""
+    return F.struct(table.partition_by).alias("folder")
+
+
+def _folder_sizes(table: Table, when: str) -> DataFrame:
+    """The rows and data files in each folder, as `rows_<when>` and `files_<when>`."""
+    rows, data_files = f"rows_{when}", f"files_{when}"
     return (
         table.read()
         .groupBy(table.partition_by)
-        .agg(F.count("*").alias("rows"), F.count_distinct("_metadata.file_path").alias("files"))
+        .agg(F.count("*").alias(rows), F.count_distinct("_metadata.file_path").alias(data_files))
+        .select(_folder(table), rows, data_files)
     )
 
 
@@ -37,27 +45,16 @@ def compact_table(source: Table, target_path: str, rows_per_file: int = ROWS_PER
     """
     require_apart(source.spark, source.path, target_path)
     source = source.with_stored_columns()
-    target, key = replace(source, path=target_path), source.partition_by
-    # Inside a struct, the null folder matches itself.
-    folder = F.struct(key).alias("folder")
-    before = materialize(folder_sizes(source), "sizes-before")
+    target = replace(source, path=target_path)
+    before = materialize(_folder_sizes(source, "before"), "folder-sizes")
 
     # A large folder is dealt out by the rows' stored positions, which also splits masses of copies.
-    needed = before.select(folder, F.ceil(F.col("rows") / rows_per_file).alias("files_needed"))
     stored_at = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("stored_at")
-    rows = source.read()
-    target.overwrite(
-        rows.select("*", folder, stored_at)
-        .join(needed, "folder")
-        .repartition(key, F.pmod("stored_at", "files_needed"))
-        .select(*rows.columns)
-    )
-
-    def suffixed(sizes: DataFrame, suffix: str) -> DataFrame:
-        return sizes.select(folder, *[F.col(c).alias(f"{c}_{suffix}") for c in ("rows", "files")])
+    file_number = F.pmod("stored_at", F.ceil(F.col("rows_before") / rows_per_file))
+    rows = source.read().select("*", _folder(source), stored_at).join(before, "folder")
+    target.overwrite(rows.repartition(source.partition_by, file_number))
 
-    after = folder_sizes(target)
-    both = suffixed(before, "before").join(suffixed(after, "after"), "folder", "full")
+    both = before.join(_folder_sizes(target, "after"), "folder", "full")
     report = materialize(both.select("folder.*", "*").drop("folder"), "compaction")
     changed = report.where(~F.equal_null("rows_before", "rows_after")).head()
     if changed is not None:

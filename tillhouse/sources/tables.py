@@ -5,8 +5,9 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import schema_of
@@ -80,6 +81,7 @@ class Table:
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the whole table, schema included, and return the number of rows written."""
+        self._require_no_stream()
         _require_replaceable(self.spark, self.path)
         return self._write(df, "overwrite", partitionOverwriteMode="static", overwriteSchema=True)
 
@@ -124,15 +126,19 @@ class Table:
         """
         return df.hint("rebalance", self.partition_by) if self.partition_by else df
 
+    def _require_no_stream(self) -> None:
+        """Refuse to write behind a stream's back: readers see only the files in its commit log."""
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise LayoutConflict(f"{self.name} is kept by a stream and takes no batch writes")
+
     def _require_own_layout(self) -> None:
         """Refuse to add files that readers would silently skip, or that would hide stored ones."""
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise LayoutConflict(f"{self.name} is written by a stream and takes no batch additions")
+        self._require_no_stream()
         other_layout = "part-*" if self.partition_by else "*=*"
         if files.count_matches(self.spark, f"{self.path}/{other_layout}"):
             raise LayoutConflict(f"{self.name} is not stored with partition_by={self.partition_by}")
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format(self.format)
         if self.schema is None:
             return reader.load(self.path)
