@@ -46,6 +46,15 @@ def test_publishing_resumes_without_doubling_and_leaves_no_gaps(spark, inputs, t
     assert offset_gaps(log.read()).isEmpty()
 
 
+def test_a_cycle_goes_no_further_if_published_messages_are_lost(spark, inputs, lake, monkeypatch):
+    publish = FolderLog.publish
+    monkeypatch.setattr(FolderLog, "publish", lambda log, df: publish(log, df.limit(0)) + 5)
+    tables = inputs.orders.read(), inputs.customers.read(), inputs.products.read()
+    with pytest.raises(VerificationError, match="0 of 5"):
+        run_cycle(*tables, FolderLog(spark, lake.path("log")), lake)
+    assert not lake.bronze.exists()
+
+
 def test_bronze_is_overwritten_verified_and_sampled(inputs, lake, caplog):
     ingest_bronze(inputs.log, lake.bronze)
     caplog.clear()

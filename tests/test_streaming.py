@@ -153,7 +153,9 @@ def test_an_alert_is_raised_once_and_withdrawn_if_the_hour_recovers(feed):
 
 def test_a_closed_hour_is_emitted_once_and_later_sales_are_counted_as_dropped(feed):
     def report_after(*hours):
-        feed.deliver(*[message(n, event(timestamp=at(hours=hour))) for n, hour in enumerate(hours)])
+        # Received at hour 12, so the sale dated a year ahead comes from a wrong clock.
+        sales = [event(timestamp=at(hours=hour)) for hour in [*hours, 365 * 24]]
+        feed.deliver(*[message(n, sale, hours=12) for n, sale in enumerate(sales)])
         closed = feed.run(watermark.stream_closed_hours, watermark.closed_hours_table(feed.lake))
         arrived = feed.run(totals.stream_hourly_totals, totals.hourly_totals_table(feed.lake))
         rows = rows_of(watermark.with_dropped_counts(closed, arrived))

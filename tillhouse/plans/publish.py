@@ -7,29 +7,32 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import price_orders
 from tillhouse.operators.messages import encode_messages, published_orders
+from tillhouse.plans.verification import VerificationError
 from tillhouse.sources.message_log import MessageLog
 
 logger = logging.getLogger(__name__)
 
 
-def unpublished_orders(orders: DataFrame, log: MessageLog) -> DataFrame:
-    """The orders that no message in the log names in its header."""
-    if not log.exists():
-        return orders
-    lowest, highest = orders.agg(F.min("commande_id"), F.max("commande_id")).first()
-    published = published_orders(log.read()).where(F.col("commande_id").between(lowest, highest))
-    return orders.join(published, "commande_id", "left_anti")
-
-
 def publish_orders(
     orders: DataFrame, customers: DataFrame, products: DataFrame, log: MessageLog
 ) -> int:
     """Price the orders with a known customer and product, and publish one message for each.
 
-    The log itself records what was published, so a run after a stop, even one in the middle of
-    publishing, sends only what is missing. Returns the number of messages, once all are stored.
+    Every message names its order in a header, so the log itself records what was published and
+    a run after a stop, even one in the middle of publishing, sends only what is missing. Returns
+    the number of new messages, once they can all be read back.
     """
-    priced = price_orders(unpublished_orders(orders, log), customers, products)
-    published = log.publish(encode_messages(priced))
+    lowest, highest = orders.agg(F.min("commande_id"), F.max("commande_id")).first()
+
+    def in_log() -> DataFrame:
+        return published_orders(log.read()).where(F.col("commande_id").between(lowest, highest))
+
+    earlier = in_log().count() if log.exists() else 0
+    pending = orders.join(in_log(), "commande_id", "left_anti") if earlier else orders
+    published = log.publish(encode_messages(price_orders(pending, customers, products)))
+
+    readable = in_log().count() - earlier
+    if readable < published:
+        raise VerificationError(f"only {readable} of {published} new messages can be read back")
     logger.info("published %s messages", published)
     return published

@@ -13,7 +13,7 @@ from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import ingest, sessions, totals, watermark
-from tillhouse.streaming.replay import StreamingJob, replay
+from tillhouse.streaming.replay import DELIVERIES, StreamingJob, replay
 from tillhouse.streaming.sinks import Schedule
 
 
@@ -183,3 +183,28 @@ def stream_watermark_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
         _into(arrivals, totals.stream_hourly_totals),
     )
     return watermark.with_dropped_counts(closed.read(), arrivals.read())
+
+
+# The watermark moves between the deliveries of a replay, so the statement follows them.
+STREAM_WATERMARK_CUTOFF_SQL = f"""
+    WITH {sql.PARSED},
+    delivered AS (
+        SELECT *, epoch_us(kafka_timestamp) AS received,
+            (received - min(received) OVER ())
+                // ((max(received) OVER () - min(received) OVER ()) // {DELIVERIES} + 1) AS delivery
+        FROM parsed
+    ),
+    marked AS (
+        SELECT date_trunc('hour', event_time) AS heure, cents,
+            if(event_time <= kafka_timestamp + INTERVAL 6 HOURS, event_time, NULL) AS believed,
+            heure + INTERVAL 7 HOURS <= max(believed) OVER earlier AS closed_on_arrival,
+            heure + INTERVAL 7 HOURS <= max(believed) OVER () AS closed_at_last,
+            believed IS NOT NULL AND closed_at_last AND closed_on_arrival IS NOT TRUE AS emitted
+        FROM ({sql.sales_of('delivered')}) WHERE event_time IS NOT NULL
+        WINDOW earlier AS (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )
+    SELECT heure, count(*) FILTER (emitted) AS ventes_count,
+        coalesce(sum(cents) FILTER (emitted), 0) / 100 AS revenue_total,
+        count(*) - ventes_count AS dropped_count
+    FROM marked WHERE heure <= (SELECT max(heure) FROM marked WHERE emitted) GROUP BY heure
+"""

@@ -67,7 +67,10 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterat
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a result for the length of a `with` block. Lost parts are recomputed from the source."""
-    df.persist()
+    # Let adaptive execution merge the partitions of a small result, as it does without a cache.
+    may_merge = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with temporary_setting(df.sparkSession, may_merge, "true"):
+        df.persist()
     try:
         yield df
     finally:

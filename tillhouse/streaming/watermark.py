@@ -1,5 +1,7 @@
 """Close event hours by a watermark, for consumers that want each hour's totals once and final."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,16 +26,18 @@ def closed_hours_table(lake: Lakehouse) -> Table:
 
 
 def stream_closed_hours(
-    messages: DataFrame, table: Table, schedule: Schedule, delay: str = "6 hours"
+    messages: DataFrame, table: Table, schedule: Schedule, delay: timedelta = timedelta(hours=6)
 ) -> StreamingQuery:
     """Append an hour's totals once the latest event time is `delay` past its end.
 
     Spark then forgets the hour, so the state stays a few rows, and drops the sales that still
-    come for it. `delay` must also cover how far the clocks of producers can run ahead.
+    come for it. A sale dated more than `delay` after its broker time is dropped too, since one
+    wrong clock would otherwise close hours that have not even begun.
     """
     hours = (
         keep_dated(clean_sales(parse_messages(messages)))
-        .withWatermark("event_time", delay)
+        .where(F.col("event_time") <= F.col("kafka_timestamp") + delay)
+        .withWatermark("event_time", f"{int(delay.total_seconds())} seconds")
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("ventes_count"), exact_sum().alias("revenue_total"))
     )
@@ -42,7 +46,7 @@ def stream_closed_hours(
 
 
 def with_dropped_counts(closed_hours: DataFrame, hourly_totals: DataFrame) -> DataFrame:
-    """Add `dropped_count`, the sales that came after their hour was closed.
+    """Add `dropped_count`, the sales of a closed hour that its totals leave out.
 
     Spark's own metric counts dropped partial aggregates, not sales. So this compares with the
     `hourly_totals` of the same messages, which count every sale. Hours after the last closed one
