@@ -15,7 +15,8 @@ from tillhouse.plans import dashboard
 from tillhouse.plans.bronze import ingest_bronze, quarantine_messages
 from tillhouse.plans.publish import publish_orders
 from tillhouse.plans.refresh import refresh, run_cycle, verify_lakehouse
-from tillhouse.plans.silver import build_silver_layer, split_by_known_customer, stored_reports
+from tillhouse.plans.reports import stored_reports
+from tillhouse.plans.silver import build_silver_layer, split_by_known_customer
 from tillhouse.plans.verification import VerificationError, require_ok, verify_tables
 from tillhouse.queries import jobs, products, quality, revenue, streams, trends
 from tillhouse.schemas import RECORD_ID
@@ -209,7 +210,7 @@ def test_without_sales_only_the_headline_record_is_exported(spark, empty_dir):
 def test_a_failing_feed_does_not_stop_the_others(spark, inputs, lake):
     lake.clean.overwrite(inputs.silver())
     failed = dashboard.export_feeds(lake, lake.path("feeds"))
-    assert failed.keys() == {"aggregated_sales", "top_products", "hourly_sales"}
     served = dashboard.FEEDS.keys() - failed.keys()
+    assert served == {"overall_statistics", "customer_segmentation"}
     records = dashboard.read_feeds(spark, lake.path("feeds"), served)
     assert set(rows_of(records, "feed")) == set(zip(served))

@@ -21,7 +21,8 @@ from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.maintenance import archive_bronze, backfill_silver, compact_table
 from tillhouse.plans.publish import publish_orders
 from tillhouse.plans.refresh import refresh, run_cycle, verify_lakehouse
-from tillhouse.plans.silver import build_silver_layer, build_strict_silver, stored_reports
+from tillhouse.plans.reports import stored_reports
+from tillhouse.plans.silver import build_silver_layer, build_strict_silver
 from tillhouse.plans.verification import require_ok, verify_tables
 from tillhouse.queries.catalog import named_queries
 from tillhouse.session import build_session
@@ -124,7 +125,7 @@ def refresh_command(log: MessageLog, lake: Lakehouse) -> None:
 def cycle_command(data: Inputs, log: MessageLog, lake: Lakehouse) -> None:
     """Publish new orders, then rebuild and verify bronze and silver."""
     tables = data.orders.read(), data.customers.read(), data.products.read()
-    run_cycle(*tables, log, lake).totals.show()
+    run_cycle(*tables, log, lake, reports=True).totals.show()
 
 
 def verify_command(lake: Lakehouse) -> None:

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_mean, exact_sum
+from tillhouse.functions.money import cents, exact_mean, exact_sum
 from tillhouse.operators.frames import literal_rows, stack_labelled
 from tillhouse.operators.ranking import (
     highest_first,
@@ -22,9 +22,11 @@ from tillhouse.operators.ranking import (
 from tillhouse.operators.summaries import PRODUCT_KEYS
 
 
-def revenue_by(sales: DataFrame, *keys: str, name: str = "total_revenue") -> DataFrame:
-    """Revenue for each combination of the keys that has sales."""
-    return sales.groupBy(*keys).agg(exact_sum().alias(name))
+def revenue_by(
+    sales: DataFrame, *keys: str, name: str = "total_revenue", amount: str = "montant"
+) -> DataFrame:
+    """Revenue for each combination of the keys. With another `amount`, it rolls up a summary."""
+    return sales.groupBy(*keys).agg(exact_sum(amount).alias(name))
 
 
 def overall_statistics(sales: DataFrame) -> DataFrame:
@@ -37,12 +39,13 @@ def overall_statistics(sales: DataFrame) -> DataFrame:
     )
 
 
-def product_insights(sales: DataFrame, n: int = 10) -> DataFrame:
+def product_insights(product_summary: DataFrame, n: int = 10) -> DataFrame:
     """The products with the most revenue. `avg_price` is the mean sale, not a unit price."""
-    products = sales.groupBy(*PRODUCT_KEYS).agg(
-        exact_sum().alias("total_revenue"),
-        F.count("*").alias("sales_count"),
-        exact_mean().alias("avg_price"),
+    products = product_summary.select(
+        *PRODUCT_KEYS,
+        F.col("revenue_total").alias("total_revenue"),
+        F.col("ventes_count").alias("sales_count"),
+        (cents("revenue_total") / (F.col("ventes_count") * 100)).alias("avg_price"),
     )
     return top(products, highest_first("total_revenue", *PRODUCT_KEYS), n)
 
@@ -54,9 +57,9 @@ def product_ranking(sales: DataFrame, n: int = 10) -> DataFrame:
     return best.select(F.rank().over(Window.orderBy(F.desc("total_montant"))).alias("rank"), "*")
 
 
-def category_revenue(sales: DataFrame) -> DataFrame:
+def category_revenue(sales: DataFrame, amount: str = "montant") -> DataFrame:
     """Revenue of every category, the null one included, numbered from the highest."""
-    categories = revenue_by(sales, "categorie")
+    categories = revenue_by(sales, "categorie", amount=amount)
     return with_position(categories, highest_first("total_revenue", "categorie"))
 
 

@@ -37,6 +37,10 @@ class Feed:
         return [F.asc_nulls_last(label) for label in self.labels]
 
 
+def _country_revenue(lake: Lakehouse) -> DataFrame:
+    return insights.revenue_by(lake.monthly_summary.read(), "pays", amount="chiffre_affaires")
+
+
 FEEDS = {
     "aggregated_sales": Feed(
         lambda lake: lake.monthly_summary.read(), "chiffre_affaires", MONTHLY_KEYS
@@ -48,9 +52,7 @@ FEEDS = {
     "overall_statistics": Feed(
         lambda lake: insights.overall_statistics(lake.clean.read()), "total_revenue"
     ),
-    "revenue_by_country": Feed(
-        lambda lake: insights.revenue_by(lake.clean.read(), "pays"), "total_revenue", ("pays",)
-    ),
+    "revenue_by_country": Feed(_country_revenue, "total_revenue", ("pays",)),
     "customer_segmentation": Feed(
         lambda lake: insights.segment_summary(lake.clean.read()), "segment_revenue", ("segment",)
     ),

@@ -88,8 +88,13 @@ def refresh(
 
 
 def run_cycle(
-    orders: DataFrame, customers: DataFrame, products: DataFrame, log: MessageLog, lake: Lakehouse
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    log: MessageLog,
+    lake: Lakehouse,
+    reports: bool = False,
 ) -> RefreshRun:
     """One scheduled cycle: publish the orders that the log lacks, then refresh from the log."""
     publish_orders(orders, customers, products, log)
-    return refresh(log, lake)
+    return refresh(log, lake, reports=reports)

@@ -2,7 +2,6 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -10,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import insights, quality, summaries, trends
+from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import (
     build_silver,
     keep_valid_strict,
@@ -19,8 +18,9 @@ from tillhouse.operators.cleaning import (
     with_event_date,
 )
 from tillhouse.operators.duplicates import drop_repeated_rows
-from tillhouse.operators.frames import literal_rows, stack_labelled
+from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookups import check_foreign_key
+from tillhouse.plans.reports import store_reports
 from tillhouse.plans.verification import TableCheck, check_table, require_ok, verify_tables
 from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
@@ -28,15 +28,6 @@ from tillhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# The revenue reports of a run, by the name of the table that each is stored in.
-REVENUE_REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
-    "revenue_by_product": insights.product_insights,
-    "revenue_by_country": insights.country_insights,
-    "revenue_by_day": lambda silver: trends.daily_trend(with_event_date(silver)),
-    "revenue_by_segment": insights.segment_shares,
-    "revenue_by_category": insights.category_revenue,
-}
-
 
 @dataclass(frozen=True)
 class SilverRun:
@@ -59,12 +50,6 @@ class SilverRun:
         )
 
 
-def stored_reports(lake: Lakehouse) -> list[Table]:
-    """The report tables that a silver job leaves behind."""
-    names = ["null_report", "numeric_profile", "outlier_report", *REVENUE_REPORTS, "run_metrics"]
-    return [lake.report(name) for name in names]
-
-
 def run_metrics(spark: SparkSession, run: SilverRun) -> DataFrame:
     """The figures of a run as one row."""
     counts = ["rows_read", "rows_kept", "rows_filtered", "rows_aggregated"]
@@ -80,25 +65,16 @@ def _count_if_readable(bronze: Table) -> int:
     return check.row_count
 
 
-def _store_ranges_and_outliers(lake: Lakehouse, layers: Mapping[str, DataFrame]) -> None:
-    profiles = lake.report("numeric_profile").store(
-        stack_labelled("layer", {name: quality.numeric_profile(df) for name, df in layers.items()})
-    )
-    outliers = {
-        name: quality.outlier_report(df, profiles.where(F.col("layer") == name))
-        for name, df in layers.items()
-    }
-    lake.report("outlier_report").overwrite(stack_labelled("layer", outliers))
-
-
-def _report_writes(lake: Lakehouse, bronze: DataFrame, silver: DataFrame) -> dict[str, Callable]:
-    layers = {"bronze": bronze, "silver": silver}
-    reports = {name: report(silver) for name, report in REVENUE_REPORTS.items()}
-    reports["null_report"] = stack_labelled(
-        "layer", {name: quality.null_report(df) for name, df in layers.items()}
-    )
-    writes = {name: partial(lake.report(name).overwrite, df) for name, df in reports.items()}
-    return {"outlier_report": partial(_store_ranges_and_outliers, lake, layers), **writes}
+def _store_summaries(lake: Lakehouse, now: datetime) -> dict[str, int]:
+    """Overwrite the three summaries from the stored clean sales; return their rows by name."""
+    silver = lake.clean.read()
+    contents = [
+        (lake.monthly_summary, stamp_processing(summaries.monthly_summary(silver), now)),
+        (lake.product_summary, summaries.product_summary(silver)),
+        (lake.hourly_summary, summaries.hour_of_day_summary(silver)),
+    ]
+    writes = {table.name: partial(table.overwrite, rows) for table, rows in contents}
+    return run_together(lake.spark, writes)
 
 
 def build_silver_layer(
@@ -112,20 +88,13 @@ def build_silver_layer(
     started, now = time.monotonic(), now or datetime.now(UTC)
     read, raw = _count_if_readable(bronze), bronze.read()
     kept = lake.clean.overwrite(lake.clean.clustered(with_event_date(build_silver(raw, now))))
-
-    silver = lake.clean.read()
-    aggregates = [
-        (lake.monthly_summary, stamp_processing(summaries.monthly_summary(silver), now)),
-        (lake.product_summary, summaries.product_summary(silver)),
-        (lake.hourly_summary, summaries.hour_of_day_summary(silver)),
-    ]
-    actions = {table.name: partial(table.overwrite, rows) for table, rows in aggregates}
-    if reports:
-        actions |= _report_writes(lake, raw, silver)
-    counts = run_together(lake.spark, actions) | {lake.clean.name: kept}
+    counts = {lake.clean.name: kept} | _store_summaries(lake, now)
 
     checks = verify_tables(lake.spark, [(t, counts[t.name]) for t in lake.silver_tables])
     require_ok(checks)
+    if reports:
+        store_reports(raw, lake)
+
     aggregated = counts[lake.monthly_summary.name]
     run = SilverRun(read, kept, aggregated, checks, time.monotonic() - started)
     logger.info("silver: %s", run)

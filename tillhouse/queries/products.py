@@ -14,7 +14,7 @@ from tillhouse.sources.lakehouse import Lakehouse
 
 def top_product_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue, with their sales and mean sale."""
-    return insights.product_insights(Inputs(spark, data_dir).sales())
+    return insights.product_insights(summaries.product_summary(Inputs(spark, data_dir).sales()))
 
 
 TOP_PRODUCT_INSIGHTS_SQL = f"""
