@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, dataset
+from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.lookups import check_foreign_key
+from tillhouse.operators.messages import parse_messages
 from tillhouse.operators.summaries import sales_cube
 from tillhouse.queries import log, revenue, trends
 from tillhouse.queries.catalog import named_queries
@@ -49,6 +51,13 @@ def test_one_scan_one_parse_no_python_and_no_cross_join(spark, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_filters_on_parsed_messages_do_not_parse_them_again(spark):
+    messages = Inputs(spark, dataset("sf0.001")).log.read()
+    plan = executed_plan(keep_dated(clean_sales(parse_messages(messages))))
+    # Once for all messages, and once more for those with a mistyped field.
+    assert plan.count("from_json(") == 2 and plan.count("RLIKE(timestamp") == 1
+
+
 def test_a_top_list_reads_three_columns_and_filters_in_the_scan(spark):
     plan = executed_plan(revenue.country_revenue_top(spark, dataset("sf0.001")))
     assert "ReadSchema: struct<vente_id:bigint,montant:double,pays:string>" in plan

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import START, event, frame, message, rows_of
+from tests.support import START, assert_rows, event, frame, message, rows_of
 from tillhouse.operators.log_audit import infer_schema, schema_drift
 from tillhouse.operators.messages import parse_messages, rejected_messages
 from tillhouse.operators.offsets import new_records, offset_words, offsets_for_times
@@ -52,6 +52,10 @@ def test_a_faulty_field_is_null_by_itself(spark):
         b'{"vente_id": 1.0, "quantite": 4294967296, "montant": "NaN"}': (None, None, "NaN", None),
         b'{"vente_id": 1, "montant": "Infinity"}': (1, None, math.inf, None),
         b'{"vente_id": 1, "montant": "+INF"}': (1, None, None, None),
+        b'{"vente_id": 1, "montant": 1e999}': (1, None, None, None),
+        b'{"vente_id": [], "montant": 1e999}': (None, None, None, None),
+        b'{"vente_id": 1, "vente_id": "1", "montant": 1.005}': (None, None, 1.005, None),
+        b'{"vente_id": "1", "vente_id": 1, "montant": 2, "montant": ""}': (1, None, None, None),
         b'{"vente_id": 9223372036854775807, "montant": {"a": 1}}': (2**63 - 1, None, None, None),
         b'{"vente_id": 9223372036854775808, "Montant": 1, "pays": ""}': (None, None, None, ""),
         b'{"vente_id": 1, "vente_id": 2, "pays": {"code":[1]}}': (2, None, None, '{"code":[1]}'),
@@ -59,7 +63,7 @@ def test_a_faulty_field_is_null_by_itself(spark):
     }
     parsed = parse_messages(log_of(spark, expected))
     found = rows_of(parsed, "offset", "vente_id", "quantite", "montant", "pays")
-    assert found == [(offset, *fields) for offset, fields in enumerate(expected.values())]
+    assert_rows(found, [(offset, *fields) for offset, fields in enumerate(expected.values())])
 
 
 def test_schema_inference_goes_by_how_values_are_written(spark):

@@ -5,16 +5,22 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
+from tillhouse.functions.money import is_finite
 from tillhouse.functions.rules import first_fault, has_positive_amount
 from tillhouse.functions.times import event_time, iso_text, run_time
 from tillhouse.operators.frames import evaluate_once
-from tillhouse.schemas import BOOLEAN, RECORD_ID, SALE_EVENT, schema_of
+from tillhouse.schemas import BOOLEAN, DOUBLE, RECORD_ID, SALE_EVENT, STRING, schema_of
 
 # The message header that names the order behind an event.
 ORDER_HEADER = "commande_id"
 
+# JSON has no such numbers, so producers spell them out in the amount.
+NON_FINITE_TEXTS = ("NaN", "Infinity")
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def encode_messages(priced_orders: DataFrame) -> DataFrame:
     """One unkeyed UTF-8 JSON message per priced order, with the order's id in a header."""
@@ -45,19 +51,36 @@ def message_text() -> Column:
 def with_json_object(
     df: DataFrame, name: str, text: Column, data_type: StructType | MapType
 ) -> DataFrame:
-    """Add a column that holds `text` parsed, or null unless it is exactly one JSON object.
+    """Add `name`: `text` parsed, or null unless it is exactly one JSON object.
+
+    `mistyped` is added too, and says whether a field of the object did not fit its type.
 
     On its own, `from_json` ignores whatever follows the first value and cannot tell a broken text
     from an object of nulls. Parsed inside an envelope, the text is whole if the envelope is.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        schema_of(body=ArrayType(data_type), closed=BOOLEAN),
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+        schema_of(body=ArrayType(data_type), closed=BOOLEAN, faulty_text=STRING),
+        STRICT_JSON | {"columnNameOfCorruptRecord": "faulty_text"},
     )
     body = F.col(f"{name}.body")
     whole = F.col(f"{name}.closed") & (F.size(body) == 1)
-    return evaluate_once(df, name, envelope).withColumn(name, F.when(whole, F.get(body, 0)))
+    mistyped = whole & F.isnotnull(f"{name}.faulty_text")
+    return evaluate_once(df, name, envelope).withColumns(
+        {"mistyped": mistyped, name: F.when(whole, F.get(body, 0))}
+    )
+
+
+def _number(field: StructField) -> Column:
+    """A number field of the `event`, or of the values as `written` if those had to be read."""
+    parsed, written = F.col("event")[field.name], F.col("written")[field.name]
+    json_type, value = F.schema_of_variant(written), written.try_cast(field.dataType)
+    fits = json_type == "BIGINT"
+    if field.dataType == DOUBLE:
+        parsed = F.when(is_finite(parsed), parsed)
+        spelt_out = (json_type == "STRING") & written.try_cast("string").isin(*NON_FINITE_TEXTS)
+        fits = spelt_out | (json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_finite(value))
+    return F.when(F.isnull("written"), parsed).when(fits, value)
 
 
 def parse_messages(messages: DataFrame, added_fields: Sequence[StructField] = ()) -> DataFrame:
@@ -65,18 +88,19 @@ def parse_messages(messages: DataFrame, added_fields: Sequence[StructField] = ()
 
     A missing or mistyped field is null by itself; all are null if the value is no JSON object.
     `added_fields` are further JSON keys to keep as columns.
+
+    The few messages with a mistyped field have their numbers read again, untyped. That finds
+    amounts spelt as text, and lets a mistyped value override an earlier one of the same key.
     """
     schema = StructType([*SALE_EVENT, *added_fields])
-    fields = {name: F.col("event")[name] for name in schema.names}
-    # JSON has no such numbers, so producers spell them out. Only messages that have no numeric
-    # amount are read again for them.
-    spelt = F.when(F.isnotnull("event"), F.get_json_object(message_text(), "$.montant"))
-    non_finite = F.regexp_extract(spelt, r"^(NaN|Infinity)\z", 0).try_cast("double")
-    fields["montant"] = F.coalesce(fields["montant"], non_finite)
-    return with_json_object(messages, "event", message_text(), schema).select(
-        *[value.alias(name) for name, value in fields.items()],
-        F.col("timestamp").alias("kafka_timestamp"),
-        *RECORD_ID,
+    numbers = {field.name: _number(field) for field in SALE_EVENT if field.dataType != STRING}
+    untyped = F.from_json(message_text(), schema_of(**dict.fromkeys(numbers, VariantType())))
+    fields = [numbers.get(name, F.col("event")[name]).alias(name) for name in schema.names]
+    events = with_json_object(messages, "event", message_text(), schema).withColumn(
+        "written", F.when(F.col("mistyped"), untyped)
+    )
+    return evaluate_once(events, "event", F.struct(*fields)).select(
+        "event.*", F.col("timestamp").alias("kafka_timestamp"), *RECORD_ID
     )
 
 

@@ -185,7 +185,7 @@ def stream_watermark_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermark.with_dropped_counts(closed.read(), arrivals.read())
 
 
-# The watermark moves between the deliveries of a replay, so the statement follows them.
+# The watermark starts at 1970 and moves between the deliveries of a replay, so this follows them.
 STREAM_WATERMARK_CUTOFF_SQL = f"""
     WITH {sql.PARSED},
     delivered AS (
@@ -196,7 +196,8 @@ STREAM_WATERMARK_CUTOFF_SQL = f"""
     ),
     marked AS (
         SELECT date_trunc('hour', event_time) AS heure, cents,
-            if(event_time <= kafka_timestamp + INTERVAL 6 HOURS, event_time, NULL) AS believed,
+            CASE WHEN event_time BETWEEN '1970-01-01' AND kafka_timestamp + INTERVAL 6 HOURS
+                THEN event_time END AS believed,
             heure + INTERVAL 7 HOURS <= max(believed) OVER earlier AS closed_on_arrival,
             heure + INTERVAL 7 HOURS <= max(believed) OVER () AS closed_at_last,
             believed IS NOT NULL AND closed_at_last AND closed_on_arrival IS NOT TRUE AS emitted
