@@ -8,8 +8,10 @@ from tillhouse.session import materialize
 
 def _attach_higher_neighbours(links: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest node around it."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, F.col("low") == F.col("node"), "left").select(
+    # Joining on an aggregate instead of the grouping key shuffles both sides, and only then can
+    # adaptive execution split the links of a large component's centre.
+    lowest = links.groupBy("high").agg(F.min("high").alias("node"), F.min("low").alias("lowest"))
+    return links.join(lowest.drop("high"), F.col("low") == F.col("node"), "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
