@@ -166,7 +166,9 @@ def assign_shards(
     shard_of = [bisect_right(firsts, number) - 1 for number in range(len(loads))]
     first_slot = [records_before[n] - records_before[firsts[s]] for n, s in enumerate(shard_of)]
 
-    rows = docs.select(whole_row(docs, "shard", "slot").alias("row"), key)
+    # Without the generator, Spark would search for in-memory rows before it folds the constants.
+    row = whole_row(docs, "shard", "slot").alias("row")
+    rows = docs.select(row, F.explode(F.array(key)).alias("key"))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key.group", "key.member")) - 1
     return rows.withColumn("range", _range_of(splitters)).select(
         "row.*",
