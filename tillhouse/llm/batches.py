@@ -1,5 +1,6 @@
 """Helpers for tasks that work on Arrow batches."""
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,3 +28,14 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def folded_code_points(text: str, categories: str) -> np.ndarray:
+    """A text's code points in lower case, with 0 for those outside some Unicode categories."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+    table = np.zeros(points.max(initial=0) + 1, np.uint32)
+    table[points] = 1
+    for point in np.flatnonzero(table).tolist():
+        wanted = unicodedata.category(chr(point))[0] in categories
+        table[point] = ord(chr(point).lower()[0]) if wanted else 0
+    return table[points]

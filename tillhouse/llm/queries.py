@@ -8,15 +8,37 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import mixing, packing, secret_scan, sharding
+from tillhouse.llm import (
+    embedding_dedup,
+    language,
+    mixing,
+    nearest,
+    packing,
+    pii,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
+from tillhouse.llm.neighbour_descent import Descent
 from tillhouse.llm.spans import describe_spans
-from tillhouse.session import prepare
+from tillhouse.session import materialize, prepare
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document lies in one of some folds, by the CRC-32 of its id as text."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    """A model of the documents' own languages, which has not seen fold 2 of 4."""
+    return language.fit_languages(docs.where(~in_fold(2, 4)))
+
+
 def training_mix(docs: DataFrame) -> mixing.Mixture:
     """One and a half times the corpus, from sources weighing 3, 1, 2 in turn, each twice at most."""
     weights = mixing.repeating_weights(docs, (3, 1, 2))
@@ -24,12 +46,12 @@ def training_mix(docs: DataFrame) -> mixing.Mixture:
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    """Each piece of each document: its place in sequences of 2,048 tokens, checksum and ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.unpack_pieces(packing.pack_documents(docs, tokenizer_file, end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
@@ -56,9 +78,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    found, model = pii.find_pii(read_table(spark, data_dir, "documents"))
+    kinds = [kind.name for kind in model.kinds if kind.certain]
+    return _span_report(found, F.filter("spans", lambda span: span["certain"]), kinds)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a model that has not seen a quarter of them."""
+    docs = read_table(spark, data_dir, "documents")
+    guesses = language.identify_languages(docs.select("doc_id", "text"), language_model(docs))
+    return guesses.select("doc_id", in_fold(2, 4).alias("held_out"), "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences, piece by piece."""
-    return training_pieces(read_table(spark, data_dir, "documents"))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group at a cosine of 0.98, with the audited recall."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors, recall = embedding_dedup.embedding_groups(embeddings, Descent(threshold=0.98))
+    return vectors.withColumn("audited_recall", F.lit(recall))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors to every twentieth, with the audited recall."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    found = materialize(nearest.search(nearest.build_index(embeddings), queries, k=20), "nearest")
+    recall = nearest.measure_recall(found, embeddings, queries, k=20)
+    return found.withColumn("audited_recall", F.lit(recall))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +135,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its group within two bits."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = simhash.simhash_groups(docs, shingle_words=3, max_distance=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document."""
     found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))

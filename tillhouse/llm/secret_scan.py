@@ -172,11 +172,16 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with every secret in `text` replaced by the placeholder.
 
-    Texts without secrets, null ones included, are left as they are.
+    A column `n_chars`, if there is one, follows a changed text. Rows without secrets, those with
+    a null text included, are left as they are.
     """
     found = find_secrets(docs, ledger, rules).where(F.size("spans") > 0)
     found = found.select(F.struct("doc_id", "blob").alias("version"), "spans").distinct()
     rows = docs.select(F.struct("doc_id", _blob()).alias("version"), whole_row(docs).alias("row"))
     marked = rows.join(materialize(found, "secrets"), "version", "left")
-    clean = F.col("row").withField("text", redact(F.col("row.text"), F.col("spans"), placeholder))
-    return marked.select(clean.alias("row")).select("row.*")
+    marked = marked.withColumn("clean", redact(F.col("row.text"), F.col("spans"), placeholder))
+    row = F.col("row").withField("text", F.col("clean"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.isnull("spans"), F.col("row.n_chars")).otherwise(F.length("clean"))
+        row = row.withField("n_chars", length)
+    return marked.select(row.alias("row")).select("row.*")
