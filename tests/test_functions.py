@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.support import START, bronze_rows, frame, rows_of
@@ -39,9 +38,18 @@ def test_sums_carry_no_floating_point_noise(spark):
     assert tenths.agg(money.exact_sum()).first()[0] == 10_000.0
 
 
-def test_an_amount_beyond_whole_cents_fails_loudly(spark):
-    with pytest.raises(ArithmeticException):
-        evaluate(spark, money.cents("x"), [(1e30,)], x=DOUBLE)
+@pytest.mark.parametrize("huge", [1e17, 1e30, 1e300])
+def test_a_huge_amount_is_summed_without_swallowing_the_small_ones(spark, huge):
+    amount = F.when(F.col("id") == 0, huge).otherwise(1.0).alias("montant")
+    sales = spark.range(0, 1601, numPartitions=1).select(amount)
+    assert sales.agg(money.exact_sum()).first()[0] == pytest.approx(huge + 1600, rel=4e-16)
+
+
+def test_any_finite_price_is_charged(spark):
+    charged = money.line_cents("quantity", money.exact_price("price"))
+    cases = [(3, 1e12), (1, 1000000000000.005), (2, 1e25), (2**31 - 1, 1e21)]
+    found = evaluate(spark, charged, cases, quantity=INT, price=DOUBLE)
+    assert found == pytest.approx([3e14, 1e14 + 1, 2e27, (2**31 - 1) * 1e23], rel=4e-16)
 
 
 def test_means_round_halves_away_from_zero(spark):

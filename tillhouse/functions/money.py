@@ -1,7 +1,8 @@
 """Exact money arithmetic.
 
 Amounts are stored as doubles but added up as whole cents, so a total is the same however the
-rows are partitioned. An amount too large for 64-bit cents fails the query instead of wrapping.
+rows are partitioned. That holds up to 2 ** 53 cents, about 90 trillion euros, beyond which a double
+cannot tell cents apart. Larger amounts and totals keep a double's precision, and fail nothing.
 """
 
 import math
@@ -9,6 +10,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From this many cents on, an amount is added apart, so that it cannot overflow 64 bits.
+LARGE_CENTS = 1e12
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -27,8 +31,22 @@ def round_to_cents(amount: Column | str) -> Column:
 
 
 def cents(amount: Column | str = "montant") -> Column:
-    """The whole cents of an amount that is already rounded to cents."""
-    return F.rint(_column(amount) * 100).cast("bigint")
+    """The whole cents of an amount that is already rounded to cents, as a double."""
+    return F.rint(_column(amount) * 100)
+
+
+def cents_order(amount: Column | str) -> Column:
+    """An integer that orders amounts of 0 or more: their cents, on a log scale once inexact."""
+    beyond = 2.0**53 + (F.log2(cents(amount)) - 53) * 2.0**52
+    return F.when(cents(amount) <= 2.0**53, cents(amount)).otherwise(beyond).try_cast("bigint")
+
+
+def sum_cents(whole_cents: Column | str) -> Column:
+    """Aggregate: a total of cents, in which no huge amount can swallow the small ones."""
+    value = _column(whole_cents)
+    large = F.abs(value) >= LARGE_CENTS
+    usual_total = F.sum(F.when(large, 0).otherwise(value).cast("bigint"))
+    return usual_total.cast("double") + F.sum(F.when(large, value).otherwise(0.0))
 
 
 def euros(whole_cents: Column | str) -> Column:
@@ -38,12 +56,12 @@ def euros(whole_cents: Column | str) -> Column:
 
 def exact_sum(amount: Column | str = "montant") -> Column:
     """Aggregate: the sum of rounded amounts, free of floating-point noise."""
-    return euros(F.sum(cents(amount)))
+    return euros(sum_cents(cents(amount)))
 
 
 def exact_mean(amount: Column | str = "montant") -> Column:
     """Aggregate: the exact sum of rounded amounts over their number, unrounded."""
-    return F.try_divide(F.sum(cents(amount)), F.count(amount) * 100)
+    return F.try_divide(sum_cents(cents(amount)), F.count(amount) * 100)
 
 
 def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
@@ -53,10 +71,11 @@ def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
 
 def rounded_mean(hundredths: Column | str, count: Column | str) -> Column:
     """A total in hundredths over a count, to two places with halves away from zero."""
-    total = _column(hundredths).cast("decimal(20, 0)")
+    total = _column(hundredths).try_cast("bigint").cast("decimal(20, 0)")
     count = F.nullif(_column(count), F.lit(0))
     half = F.when(total < 0, -count).otherwise(count)
-    return whole_quotient(total * 2 + half, count * 2) / 100
+    exact = whole_quotient(total * 2 + half, count * 2)
+    return F.coalesce(exact, _column(hundredths) / count) / 100
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -65,10 +84,17 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 
 def exact_price(price: Column | str) -> Column:
-    """A unit price as the decimal number it prints as, null unless it is finite."""
-    return _column(price).try_cast("decimal(27, 15)")
+    """A unit price in the forms that can hold it, most exact first; null unless it is finite."""
+    price = _column(price)
+    forms = F.struct(
+        price.try_cast("decimal(27, 15)").alias("usual"),
+        price.try_cast("decimal(27, 5)").alias("large"),
+        price.alias("huge"),
+    )
+    return F.when(is_finite(price), forms)
 
 
 def line_cents(quantity: Column | str, price: Column | str) -> Column:
     """A quantity times an `exact_price`, in whole cents with halves away from zero."""
-    return (F.round(_column(quantity) * _column(price), 2) * 100).cast("bigint")
+    amounts = (_column(quantity) * _column(price)[form] for form in ("usual", "large", "huge"))
+    return F.coalesce(*((F.round(amount, 2) * 100).cast("double") for amount in amounts))

@@ -10,10 +10,13 @@ from tillhouse.session import checkpoint_and_count, materialize
 
 BROADCAST_GROUPS = 10_000
 
+# Squares of more cents than this outgrow a decimal, so a group with any is described in doubles.
+EXACT_CENTS = 1e15
+
 
 def _statistics() -> list[Column]:
     """Aggregates of a histogram: its number of sales, mean, sample deviation and range."""
-    amount = F.col("cents").cast("decimal(38, 0)")
+    amount = F.when(F.col("cents") <= EXACT_CENTS, F.col("cents")).cast("decimal(38, 0)")
     sales = F.sum("sales")
     total = F.sum(amount * F.col("sales"))
     squares = F.sum(amount * amount * F.col("sales"))
@@ -21,10 +24,14 @@ def _statistics() -> list[Column]:
     remainder = total % sales
     centred = squares - whole_quotient(total, sales) * (total + remainder)
     variance = F.try_divide(centred.cast("double") - F.pow(remainder, 2) / sales, sales - 1)
+    exact = F.max("cents") <= EXACT_CENTS
+    rough_mean = F.sum(F.col("cents") * F.col("sales")) / sales
+    rough_squares = F.sum(F.pow("cents", 2) * F.col("sales")) - sales * F.pow(rough_mean, 2)
+    rough_variance = F.try_divide(F.greatest(rough_squares, F.lit(0.0)), sales - 1)
     return [
         sales.alias("kept"),
-        (total.cast("double") / sales).alias("mean"),
-        F.sqrt(variance).alias("deviation"),
+        F.when(exact, total.cast("double") / sales).otherwise(rough_mean).alias("mean"),
+        F.sqrt(F.when(exact, variance).otherwise(rough_variance)).alias("deviation"),
         F.min("cents").alias("lowest"),
         F.max("cents").alias("highest"),
     ]

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, euros, exact_sum, percent
+from tillhouse.functions.money import cents, cents_order, euros, exact_sum, percent
 from tillhouse.functions.times import MICROS_PER_SECOND, month_start, time_slot
 from tillhouse.operators.sequences import running_totals, with_even_pieces
 from tillhouse.schemas import RECORD_ID
@@ -109,7 +109,7 @@ def rfm_scores(dated_sales: DataFrame, levels: int = 5) -> DataFrame:
     measures = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),
-        "m_score": cents("monetary"),
+        "m_score": cents_order("monetary"),
     }
     return with_quantile_scores(recency_frequency_monetary(dated_sales), measures, levels)
 
@@ -132,24 +132,28 @@ def cohort_retention(dated_sales: DataFrame) -> DataFrame:
     ).withColumn("retention_pct", percent("active_customers", "cohort_size"))
 
 
-def purchase_pace(dated_sales: DataFrame, seconds: int) -> DataFrame:
+def purchase_pace(dated_sales: DataFrame, seconds: int, seconds_ahead: int = 0) -> DataFrame:
     """Per customer and `event_time`, `recent_sales`: their log records in the `seconds` up to it.
 
-    Both ends count. Instants are ordered in short time slots, and those near the end of a slot
-    are also lent to the next one, so that each finds all it has to count in its own slot.
+    With `seconds_ahead`, those that follow so soon count too, as do both ends. Instants are
+    ordered in short time slots, and those near the border of a slot are also lent to its
+    neighbour, so that each finds all it has to count in its own slot.
     """
     instants = (
         keep_identified(dated_sales)
         .groupBy("client_id", "event_time")
         .agg(F.count_distinct(*RECORD_ID).alias("sales"))
     )
-    span = seconds * MICROS_PER_SECOND
-    own_slot = time_slot("event_time", 10 * seconds)
-    last_slot = time_slot(F.timestamp_micros(F.col("micros") + span), 10 * seconds)
-    slots = F.when(last_slot == own_slot, F.array(own_slot)).otherwise(F.array(own_slot, last_slot))
+    span, ahead = seconds * MICROS_PER_SECOND, seconds_ahead * MICROS_PER_SECOND
+    first_slot, own_slot, last_slot = (
+        time_slot(F.timestamp_micros(F.col("micros") + shift), 10 * (seconds + seconds_ahead))
+        for shift in (-ahead, 0, span)
+    )
+    both_slots = F.array(first_slot, last_slot)
+    slots = F.when(first_slot == last_slot, F.array(own_slot)).otherwise(both_slots)
     in_slot = Window.partitionBy("client_id", "slot").orderBy("micros")
     # Two growing frames cost one step per row, whereas a sliding one is summed afresh each time.
-    until_now = F.sum("sales").over(in_slot.rangeBetween(Window.unboundedPreceding, 0))
+    until_now = F.sum("sales").over(in_slot.rangeBetween(Window.unboundedPreceding, ahead))
     too_old = F.sum("sales").over(in_slot.rangeBetween(Window.unboundedPreceding, -span - 1))
     return (
         instants.withColumn("micros", F.unix_micros("event_time"))

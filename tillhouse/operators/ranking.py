@@ -49,5 +49,6 @@ def scale_to_max(report: DataFrame, amount: str, width: int) -> DataFrame:
     It is null if the largest amount is 0.
     """
     largest = F.nullif(F.max(cents(amount)).over(Window.partitionBy()), F.lit(0))
-    scaled = cents(amount).cast("decimal(20, 0)") * width
-    return report.withColumn("bar_length", whole_quotient(scaled, largest).cast("int"))
+    own, most = (value.try_cast("decimal(28, 0)") for value in (cents(amount), largest))
+    length = F.coalesce(whole_quotient(own * width, most), F.floor(cents(amount) / largest * width))
+    return report.withColumn("bar_length", length.cast("int"))
