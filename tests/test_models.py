@@ -24,8 +24,10 @@ from tests.support import (
     write_inputs,
 )
 from tillhouse.models import categories, clusters, forecast, fraud, recommendations
+from tillhouse.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.queries import predictions
 from tillhouse.schemas import BRONZE, PRODUCT
+from tillhouse.sources.inputs import Inputs
 
 NEW_YEAR = date(2025, 1, 1)
 
@@ -173,6 +175,22 @@ def test_repeat_purchases_are_ranked_well_and_calibrated(spark, scale):
     assert abs(np.mean(chances) - np.mean(outcomes)) <= 0.15
 
 
+def test_eleven_weeks_of_history_are_enough_to_rank_repeat_purchases(spark):
+    sales = Inputs(spark, dataset("sf0.1")).dated_sales().where("event_date >= '2024-10-15'")
+    known = sales.where("event_date < '2025-01-01'").groupBy("client_id")
+    last_seen = dict(rows_of(known.agg({"event_date": "max"})))
+    ids, chances, outcomes = zip(*rows_of(predict_repeat_purchases(sales, NEW_YEAR, 90)))
+    by_recency = area_under_curve((last_seen[customer].toordinal() for customer in ids), outcomes)
+    assert area_under_curve(chances, outcomes) >= by_recency - 0.03
+    assert abs(np.mean(chances) - np.mean(outcomes)) <= 0.15
+
+
+def test_without_a_repeat_to_learn_from_the_latest_buyer_is_likeliest(spark):
+    sales = dated_sales(spark, [{"client_id": n, "timestamp": at(days=n - 30)} for n in range(9)])
+    chances = [row[1] for row in rows_of(predict_repeat_purchases(sales, NEW_YEAR, 90))]
+    assert chances == sorted(set(chances)) and len(chances) == 9
+
+
 def test_categories_are_mostly_recovered_from_names(spark):
     rows = rows_of(predictions.product_category_model(spark, dataset("sf0.01")))
     agreement = [predicted == label for _, label, predicted in rows if label and predicted]
@@ -203,6 +221,8 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark):
     planted = [{"client_id": 91, "montant": 1000.0}]
     planted += [{"client_id": 92, "quantite": 80, "montant": 800.0}]
     planted += [{"client_id": 93, "timestamp": at(seconds=second)} for second in range(10)]
+    planted += [{"client_id": 94, "timestamp": at(seconds=second)} for second in range(-5, 5)]
+    planted += [{"client_id": 95, "quantite": None, "montant": 1_000_000.0}]
 
     rows = bronze_rows([*usual, discounted, incomplete, *planted])
     scores = rows_of(
@@ -213,7 +233,13 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark):
     )
     assert len(scores) == len(rows)
     flagged = Counter(row[1:] for row in scores if row[0])
-    assert flagged == {(91, "amount"): 1, (92, "quantity"): 1, (93, "pace"): 10}
+    assert flagged == {
+        (91, "amount"): 1,
+        (92, "quantity"): 1,
+        (93, "pace"): 10,
+        (94, "pace"): 10,
+        (95, "amount"): 1,
+    }
 
 
 def test_risk_finds_the_overcharges_that_only_the_catalogue_reveals(spark):

@@ -2,48 +2,75 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import hour_start
 from tillhouse.operators.trends import HOUR, fill_hours
 from tillhouse.session import materialize
 
-# The level is the median of this much recent history, which a promotion or an outage barely moves.
-LEVEL_HISTORY = timedelta(weeks=8)
+# A day's weight halves with every so many days of age: quickly for the level, slowly for rhythms.
+LEVEL_HALF_LIFE = 21
+RHYTHM_HALF_LIFE = 365
 
-# An hour's sales count up to this percentile of the same hour on all days.
-SPIKE_PERCENTILE = 0.99
+# Cauchy's weight function at its usual tuning, for a scale that is a median absolute deviation.
+CAUCHY_WIDTH = 2.385 * 1.4826
 
 
 def _training_hours(counts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Every hour from the first sale up to the cutoff, with its sales and no one-off spikes."""
+    """Every hour from the first sale up to the cutoff, with its `date` and its sales."""
     before_cutoff = F.col("heure") < cutoff
     # A row at the cutoff makes the empty hours just before it count as zeros too.
     end_marker = counts.sparkSession.range(1).select(F.lit(cutoff), F.lit(0))
     hours = fill_hours(counts.where(before_cutoff).union(end_marker), ["sales"])
-    ceiling = F.percentile("sales", SPIKE_PERCENTILE).over(Window.partitionBy(F.hour("heure")))
-    return hours.where(before_cutoff).withColumn("sales", F.least("sales", F.ceil(ceiling)))
+    return hours.where(before_cutoff).withColumn("date", F.to_date("heure"))
 
 
-def _hour_shares(training: DataFrame) -> DataFrame:
+def _recency(half_life: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life)
+
+
+def _with_median(
+    days: DataFrame, name: str, value: Column, half_life: int, *within: str
+) -> DataFrame:
+    """Add the median of a value over all days, weighted by their recency."""
+    group, weight = Window.partitionBy(*within), F.when(value.isNotNull(), _recency(half_life))
+    upper_half = 2 * F.sum(weight).over(group.orderBy(value)) >= F.sum(weight).over(group)
+    marked = days.withColumn(name, F.when(upper_half, value))
+    return marked.withColumn(name, F.min(name).over(group))
+
+
+def _training_days(hours: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each day with the `usual` sales of its weekday, the recent `level`, and its `weight`.
+
+    A day weighs the less the older it is, and the further a promotion or an outage took it from
+    its weekday's usual sales. No sale is cut off and no day is left out.
+    """
+    days = hours.groupBy("date").agg(F.sum("sales").alias("day_total"))
+    days = days.withColumns({"weekday": F.weekday("date"), "age": F.datediff(F.lit(cutoff), "date")})
+    days = _with_median(days, "usual", F.col("day_total"), RHYTHM_HALF_LIFE, "weekday")
+    ratio = F.try_divide("day_total", "usual")
+    days = _with_median(days, "level", ratio, LEVEL_HALF_LIFE)
+    days = _with_median(days, "spread", F.abs(ratio - 1), RHYTHM_HALF_LIFE)
+    surprise = F.zeroifnull((ratio - 1) / (CAUCHY_WIDTH * F.col("spread") + 1e-9))
+    weight = _recency(RHYTHM_HALF_LIFE) / (1 + F.pow(surprise, 2))
+    return materialize(days.withColumn("weight", weight), "training-days")
+
+
+def _hour_shares(counts: DataFrame, days: DataFrame) -> DataFrame:
     """The share of a day's sales that falls in each `hour`."""
-    totals = training.groupBy(F.hour("heure").alias("hour")).agg(F.sum("sales").alias("sales"))
+    totals = (
+        counts.join(days, F.to_date("heure") == F.col("date"))
+        .groupBy(F.hour("heure").alias("hour"))
+        .agg(F.sum(F.col("sales") * F.col("weight")).alias("sales"))
+    )
     share = F.try_divide("sales", F.sum("sales").over(Window.partitionBy()))
     return totals.select("hour", share.alias("hour_share"))
 
 
-def _weekday_sales(training: DataFrame, cutoff: datetime) -> DataFrame:
-    """The sales to expect on each `weekday`: its long-run mean, scaled to the recent level."""
-    days = (
-        training.groupBy(F.to_date("heure").alias("date"))
-        .agg(F.sum("sales").alias("sales"))
-        .withColumn("weekday", F.weekday("date"))
-        .withColumn("usual", F.avg("sales").over(Window.partitionBy("weekday")))
-    )
-    recent_ratio = F.when(F.col("date") >= cutoff - LEVEL_HISTORY, F.try_divide("sales", "usual"))
-    level = F.median(recent_ratio).over(Window.partitionBy())
-    return days.select("weekday", (F.col("usual") * level).alias("day_sales")).distinct()
+def _weekday_sales(days: DataFrame) -> DataFrame:
+    """The sales to expect on each `weekday`: its usual ones, scaled to the recent level."""
+    return days.select("weekday", (F.col("usual") * F.col("level")).alias("day_sales")).distinct()
 
 
 def forecast_hourly_sales(dated_sales: DataFrame, cutoff: datetime, hours: int) -> DataFrame:
@@ -54,14 +81,14 @@ def forecast_hourly_sales(dated_sales: DataFrame, cutoff: datetime, hours: int)
     """
     by_hour = dated_sales.groupBy(hour_start("event_time").alias("heure"))
     counts = materialize(by_hour.agg(F.count("*").alias("sales")), "hourly-counts")
-    training = _training_hours(counts, cutoff)
+    days = _training_days(_training_hours(counts, cutoff), cutoff)
     return (
         counts.sparkSession.range(0, hours, numPartitions=1)
         .where(counts.where(F.col("heure") < cutoff).exists())
         .select((F.lit(cutoff) + F.col("id") * F.lit(HOUR)).alias("heure"))
         .withColumns({"weekday": F.weekday("heure"), "hour": F.hour("heure")})
-        .join(_weekday_sales(training, cutoff), "weekday", "left")
-        .join(_hour_shares(training), "hour", "left")
+        .join(_weekday_sales(days), "weekday", "left")
+        .join(_hour_shares(counts, days), "hour", "left")
         .join(counts, "heure", "left")
         .select(
             "heure",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import event_time
 from tillhouse.operators.cleaning import keep_valid
+from tillhouse.operators.customers import purchase_pace
 from tillhouse.schemas import RECORD_ID
 from tillhouse.session import materialize
 
@@ -22,18 +23,23 @@ def _log_unit_price() -> Column:
     return F.log(F.try_divide("montant", "quantite"))
 
 
+def _quartiles(value: Column) -> Column:
+    return F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
+
+
 def _usual_prices(records: DataFrame) -> DataFrame:
-    """Per product, the median unit price and its deviation, on a logarithmic scale."""
-    low, median, high = (F.col("quartiles")[index] for index in range(3))
-    spread = F.greatest((high - low) / QUARTILE_SPAN, F.lit(LEAST_PRICE_SPREAD))
-    return (
-        records.where(F.isnotnull("produit_id"))
-        .groupBy("produit_id")
-        .agg(F.percentile_approx(_log_unit_price(), [0.25, 0.5, 0.75], 1000).alias("quartiles"))
-        .select("produit_id", median.alias("usual_price"), spread.alias("price_spread"))
+    """Per product, the quartiles of the logarithms of its unit `prices` and of its `amounts`."""
+    return records.groupBy("product").agg(
+        _quartiles(_log_unit_price()).alias("prices"), _quartiles(F.log("montant")).alias("amounts")
     )
 
 
+def _deviations(value: Column, quartiles: str) -> Column:
+    low, median, high = (F.col(quartiles)[index] for index in range(3))
+    spread = F.greatest((high - low) / QUARTILE_SPAN, F.lit(LEAST_PRICE_SPREAD))
+    return F.abs(value - median) / spread
+
+
 def _quantity_scores(records: DataFrame) -> DataFrame:
     """Per segment and quantity, the rarity of a quantity so high or so low, in deviations."""
     counts = records.where(F.isnotnull("quantite")).groupBy("peers", "quantite").count()
@@ -47,17 +53,17 @@ def _quantity_scores(records: DataFrame) -> DataFrame:
 
 
 def _pace_scores(records: DataFrame) -> DataFrame:
-    """Per customer and minute with several sales, how far those exceed the customer's own rate."""
-    timed = records.dropna(subset=["client_id", "minute"])
-    active_minutes = F.greatest(F.max("minute") - F.min("minute"), F.lit(MINUTES_PER_DAY))
+    """Per customer and instant, how far the sales in the minute around it exceed their own rate."""
+    timed = records.dropna(subset=["client_id", "event_time"])
+    seconds = F.unix_seconds("event_time")
+    active_minutes = F.greatest((F.max(seconds) - F.min(seconds)) / 60, F.lit(MINUTES_PER_DAY))
     usual = timed.groupBy("client_id").agg((F.count("*") / active_minutes + 1).alias("usual"))
-    excess = F.log(F.col("count") / F.col("usual")) / PACE_SPREAD
+    excess = F.log(F.col("recent_sales") / F.col("usual")) / PACE_SPREAD
     return (
-        timed.groupBy("client_id", "minute")
-        .count()
-        .where(F.col("count") > 1)
+        purchase_pace(timed, seconds=30, seconds_ahead=30)
+        .where(F.col("recent_sales") > 1)
         .join(usual, "client_id")
-        .select("client_id", "minute", excess.alias("pace_score"))
+        .select("client_id", "event_time", excess.alias("pace_score"))
         .where(F.col("pace_score") > 0)
     )
 
@@ -66,28 +72,31 @@ def score_sales(bronze: DataFrame, flag_from: float = 4) -> DataFrame:
     """Score each sale record on its amount, quantity and pace, without needing fraud labels.
 
     The three scores read roughly as standard deviations and are 0 where a sale lacks the fields
-    to tell. `risk_score` is their Euclidean length and `main_factor` names the largest.
+    to tell. Without a usable quantity, the amount is compared with its product's usual amounts.
+    `risk_score` is the scores' Euclidean length and `main_factor` names the largest.
     """
     shown = [*RECORD_ID, "client_id", "produit_id", "quantite", "montant"]
-    minute = F.floor(F.unix_seconds(event_time()) / 60).alias("minute")
-    records = keep_valid(bronze).select(*shown, "segment", minute).distinct()
-    # Inside a struct, the null segment matches itself.
-    records = materialize(records, "sale-records").withColumn("peers", F.struct("segment"))
+    records = keep_valid(bronze).select(*shown, "segment", event_time().alias("event_time"))
+    # Inside a struct, a null segment or product matches itself.
+    groups = {"peers": F.struct("segment"), "product": F.struct("produit_id")}
+    records = materialize(records.distinct(), "sale-records").withColumns(groups)
 
     # What is learned is stored first: Spark then knows its size and need not shuffle the records.
     prices = materialize(_usual_prices(records), "usual-prices")
     quantities = materialize(_quantity_scores(records), "quantity-scores")
     paces = materialize(_pace_scores(records), "pace-scores")
 
-    price_deviations = F.abs(_log_unit_price() - F.col("usual_price")) / F.col("price_spread")
+    price_deviations = F.coalesce(
+        _deviations(_log_unit_price(), "prices"), _deviations(F.log("montant"), "amounts")
+    )
     scores = {factor: f"{factor}_score" for factor in ("amount", "quantity", "pace")}
     largest = F.greatest(
         *[F.struct(F.col(s).alias("score"), F.lit(f).alias("factor")) for f, s in scores.items()]
     )
     return (
-        records.join(prices, "produit_id", "left")
+        records.join(prices, "product", "left")
         .join(quantities, ["peers", "quantite"], "left")
-        .join(paces, ["client_id", "minute"], "left")
+        .join(paces, ["client_id", "event_time"], "left")
         .withColumn("amount_score", price_deviations)
         .select(*shown, *[F.zeroifnull(score).alias(score) for score in scores.values()])
         .withColumn("risk_score", F.sqrt(sum(F.pow(score, 2) for score in scores.values())))

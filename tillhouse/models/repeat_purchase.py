@@ -1,5 +1,6 @@
 """Predict which customers will buy again."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,29 +14,37 @@ from tillhouse.session import materialize
 FEATURES = ["days_since_last", "days_since_first", "buying_days", "recent_buying_days"]
 
 
-def customer_snapshots(dated_sales: DataFrame, dates: list[date], horizon_days: int) -> DataFrame:
-    """Each customer's history before each `as_of` date, and whether they `bought_again` after."""
+def customer_snapshots(buying_days: DataFrame, horizons: dict[date, int]) -> DataFrame:
+    """Each customer's history before each `as_of` date, and whether they `bought_again` after.
+
+    `horizons` gives each date the days that count as after it. The shortest says what is recent.
+    """
     age = F.datediff("as_of", "event_date")
     earlier = F.when(age > 0, age)
+    dates = [F.struct(F.lit(d).alias("as_of"), F.lit(n).alias("days")) for d, n in horizons.items()]
     return (
-        keep_identified(dated_sales)
-        .select("client_id", "event_date")
-        .distinct()
-        .withColumn("as_of", F.explode(F.lit(dates)))
+        buying_days.select("*", F.inline(F.array(*dates)))
         .groupBy("client_id", "as_of")
         .agg(
             F.min(earlier).alias("days_since_last"),
             F.max(earlier).alias("days_since_first"),
             F.count(earlier).alias("buying_days"),
-            F.count_if(earlier <= horizon_days).alias("recent_buying_days"),
-            F.bool_or((age <= 0) & (age > -horizon_days)).alias("bought_again"),
+            F.count_if(earlier <= min(horizons.values())).alias("recent_buying_days"),
+            F.bool_or((age <= 0) & (age > -F.col("days"))).alias("bought_again"),
         )
         .where(F.col("buying_days") > 0)
     )
 
 
-def _fitted_probability(training: DataFrame) -> Column:
-    """Fit a logistic regression and return its prediction as a plain expression."""
+def _training_horizon(buying_days: DataFrame, cutoff: date, horizon_days: int) -> int:
+    """The horizon, or fewer days if that leaves under half of the history to describe customers."""
+    age = F.datediff(F.lit(cutoff), "event_date")
+    (middle,) = buying_days.where(age > 0).agg(F.median(age)).first()
+    return max(min(horizon_days, math.ceil(middle or 0) - 1), 1)
+
+
+def _fitted_log_odds(training: DataFrame) -> Column:
+    """Fit a logistic regression and return its log odds as a plain expression."""
     features = [F.log1p(name) for name in FEATURES]
     examples = training.select(
         array_to_vector(F.array(*features)).alias("features"),
@@ -43,26 +52,32 @@ def _fitted_probability(training: DataFrame) -> Column:
     )
     model = LogisticRegression(regParam=0.005, tol=1e-4).fit(examples)
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return sum(terms, model.intercept)
 
 
 def predict_repeat_purchases(dated_sales: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     """The `probability` that each customer known before `cutoff` buys within the horizon.
 
     A logistic regression learns from the customers as they were one horizon earlier, whose
-    outcomes are all known by `cutoff`. Later sales only fill `bought_again`, to assess it by.
+    outcomes are all known by `cutoff`. A short history is split in half instead, and the odds are
+    scaled up to the horizon. Later sales only fill `bought_again`, to assess it by.
     """
-    past = cutoff - timedelta(days=horizon_days)
-    snapshots = materialize(
-        customer_snapshots(dated_sales, [past, cutoff], horizon_days), "customer-snapshots"
-    )
+    buying_days = keep_identified(dated_sales).select("client_id", "event_date").distinct()
+    buying_days = materialize(buying_days, "buying-days")
+    learned_days = _training_horizon(buying_days, cutoff, horizon_days)
+    past = cutoff - timedelta(days=learned_days)
+    snapshots = customer_snapshots(buying_days, {past: learned_days, cutoff: horizon_days})
+    snapshots = materialize(snapshots, "customer-snapshots")
     training = snapshots.where(F.col("as_of") == past)
     current = snapshots.where(F.col("as_of") == cutoff)
 
     examples, buyers = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < buyers < examples:
-        probability = _fitted_probability(training)
+        # Some customers have left for good, so the odds grow more slowly than the time allowed.
+        log_odds = _fitted_log_odds(training) + math.log(horizon_days / learned_days) / 2
     else:
-        # With one outcome or none there is nothing to tell apart: use the smoothed overall rate.
-        probability = F.lit((buyers + 1) / (examples + 2))
-    return current.select("client_id", F.round(probability, 6).alias("probability"), "bought_again")
+        # With one outcome or none, take the smoothed overall odds and let them fall with absence.
+        absence = F.log1p(F.col("days_since_last") / horizon_days)
+        log_odds = math.log((buyers + 1) / (examples - buyers + 1)) - absence
+    probability = 1 / (1 + F.exp(-log_odds))
+    return current.select("client_id", F.round(probability, 8).alias("probability"), "bought_again")
