@@ -5,6 +5,7 @@ counts are shuffled, never one row per basket and combination.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,10 @@ SLICE_SIZE = 256
 def basket_slices(dated_sales: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Store every basket as sorted `products`, cut into slices of `slice_size` numbered from 0."""
     items = dated_sales.select(*BASKET, "produit_id").dropna().distinct()
+    return _sliced(items, slice_size)
+
+
+def _sliced(items: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*BASKET).orderBy("produit_id")) - 1
     slices = (
         items.withColumn("slice", F.floor(position / slice_size))
@@ -46,8 +51,10 @@ def _after(products: str, index: str) -> Column:
     return F.slice(products, F.col(index) + 2, F.size(products) - F.col(index) - 1)
 
 
-def baskets_per_pair(slices: DataFrame) -> DataFrame:
-    """For every two products that share a basket, the baskets with both and those with each.
+def _count_pairs(
+    slices: DataFrame, may_pair: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
+    """The baskets with both of every two products, or of those that `may_pair`.
 
     The unit of work is one slice or two, so its cost is bounded and the slices of a very large
     basket are spread over many tasks.
@@ -64,12 +71,20 @@ def baskets_per_pair(slices: DataFrame) -> DataFrame:
         .repartition(*BASKET, "slice", "later_slice")
         .select(F.explode("products").alias("produit_a"), "partners")
     )
-    pairs = (
+    partners = F.col("partners")
+    if may_pair is not None:
+        partners = F.filter(partners, lambda partner: may_pair(F.col("produit_a"), partner))
+    return (
         inside_slices.unionByName(between_slices)
-        .select("produit_a", F.explode("partners").alias("produit_b"))
+        .select("produit_a", F.explode(partners).alias("produit_b"))
         .groupBy("produit_a", "produit_b")
         .agg(F.count("*").alias("pair_baskets"))
     )
+
+
+def baskets_per_pair(slices: DataFrame) -> DataFrame:
+    """For every two products that share a basket, the baskets with both and those with each."""
+    pairs = _count_pairs(slices)
     singles = baskets_per_product(slices)
     return (
         pairs.join(singles.toDF("produit_a", "baskets_a"), "produit_a")
@@ -89,22 +104,26 @@ def product_families(slices: DataFrame, min_baskets: int = 2, min_pct: int = 5)
     """Group the products that chains of strong links connect; a family has its lowest product's id.
 
     Two products are linked if at least `min_baskets` hold both, and those are at least `min_pct`
-    percent of the baskets that hold one or the other.
+    percent of the baskets that hold one or the other. So a product in fewer baskets cannot link,
+    nor can two of which one is in under `min_pct` percent as many baskets. Those are not counted.
     """
+    singles = materialize(baskets_per_product(slices), "product-baskets")
+    items = slices.select(*BASKET, F.explode("products").alias("produit_id"))
+    items = items.join(singles.where(F.col("baskets") >= min_baskets), "produit_id")
+    rarest_first = _sliced(items.withColumn("produit_id", F.struct("baskets", "produit_id")))
+    pairs = _count_pairs(rarest_first, lambda a, b: a["baskets"] * 100 >= b["baskets"] * min_pct)
+
     both = F.col("pair_baskets")
-    either = F.col("baskets_a") + F.col("baskets_b") - both
-    links = baskets_per_pair(slices).where((both >= min_baskets) & (both * 100 >= either * min_pct))
-    members = connected_components(links.select("produit_a", "produit_b"))
+    either = F.col("produit_a.baskets") + F.col("produit_b.baskets") - both
+    links = pairs.where((both >= min_baskets) & (both * 100 >= either * min_pct))
+    ends = links.select("produit_a.produit_id", "produit_b.produit_id").toDF("one", "other")
+    members = connected_components(ends)
     members = members.toDF("produit_id", "family_id")
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return (
-        baskets_per_product(slices)
-        .join(members.join(sizes, "family_id"), "produit_id", "left")
-        .select(
-            "produit_id",
-            F.coalesce("family_id", "produit_id").alias("family_id"),
-            F.coalesce("family_size", F.lit(1)).alias("family_size"),
-        )
+    return singles.join(members.join(sizes, "family_id"), "produit_id", "left").select(
+        "produit_id",
+        F.coalesce("family_id", "produit_id").alias("family_id"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
     )
 
 
