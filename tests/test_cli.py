@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support import rows_of
 from tillhouse.cli import main
 from tillhouse.queries.catalog import named_queries
 from tillhouse.sources.inputs import Inputs
@@ -41,7 +42,6 @@ def test_a_lakehouse_is_built_served_and_kept(inputs, dated_lake, tmp_path):
     run("merge-summary", *lake, log=old_log)
     run("stream", *lake, job="hourly-totals", log=new_log)
     run("compact", *lake, output=tmp_path / "compacted")
-    run("archive", *lake, before="2025-01-01", archive=tmp_path / "old", output=tmp_path / "live")
 
     def rows_and_channels(*folders):
         tables = [inputs.spark.read.parquet(str(path), mergeSchema=True) for path in folders]
@@ -49,7 +49,8 @@ def test_a_lakehouse_is_built_served_and_kept(inputs, dated_lake, tmp_path):
 
     stored = rows_and_channels(dated_lake.bronze.path)
     assert rows_and_channels(tmp_path / "compacted") == stored
-    assert rows_and_channels(tmp_path / "old", tmp_path / "live") == stored
+    run("archive", *lake, before="2025-01-01", archive=tmp_path / "old")
+    assert rows_and_channels(tmp_path / "old", dated_lake.bronze.path) == stored
 
 
 def test_the_stages_also_run_one_by_one(inputs, lake, tmp_path, capsys):
@@ -70,3 +71,25 @@ def test_bronze_and_orders_are_followed_as_streams(spark, inputs, lake, tmp_path
     run("stream-orders", data=arriving.folder, lake=lake.root)
     assert lake.clean.read().count() == inputs.sales().count()
     assert not priced_orders_table(lake).read().isEmpty()
+
+
+def test_a_stored_lake_answers_with_parameters(spark, inputs, lake, tmp_path, capsys):
+    def report(name, *flags, **options):
+        run("report", *flags, name=name, lake=lake.root, output=tmp_path / name, **options)
+        return spark.read.parquet(str(tmp_path / name))
+
+    run("cycle", lake=lake.root, data=inputs.folder, log=tmp_path / "log")
+    run("audit", lake=lake.root, log=tmp_path / "log")
+    august = lake.clean.read().where("mois = 8")
+    expected = rows_of(august.groupBy("pays").sum("montant"))
+    found = rows_of(report("country_revenue_for_month", month=8))
+    assert expected and found == [(country, round(total, 2)) for country, total in expected]
+    bands = rows_of(report("revenue_bands", "--bounds", "2", "5", first="2025-08-01"), "sales_count")
+    assert len(bands) == 3 and sum(count for (count,) in bands) == august.count()
+    with pytest.raises(SystemExit, match="country"):
+        report("purchase", month=8)
+
+    run("append", lake=lake.root, log=inputs.log.path, fields="canal string, remise double")
+    assert report("layer_description").where("layer = 'bronze'").count() == 18
+    run("reports")
+    assert "--month --country" in capsys.readouterr().out

@@ -49,7 +49,11 @@ def test_publishing_resumes_without_doubling_and_leaves_no_gaps(spark, inputs, t
 
 def test_a_cycle_goes_no_further_if_published_messages_are_lost(spark, inputs, lake, monkeypatch):
     publish = FolderLog.publish
-    monkeypatch.setattr(FolderLog, "publish", lambda log, df: publish(log, df.limit(0)) + 5)
+
+    def lose_five(log, messages, used):
+        return publish(log, messages.limit(0), used) + 5
+
+    monkeypatch.setattr(FolderLog, "publish", lose_five)
     tables = inputs.orders.read(), inputs.customers.read(), inputs.products.read()
     with pytest.raises(VerificationError, match="0 of 5"):
         run_cycle(*tables, FolderLog(spark, lake.path("log")), lake)
@@ -86,6 +90,8 @@ def test_the_silver_job_stores_its_summaries_and_reports(built, odd_dir):
         lake.report("revenue_by_day").path: trends.DAILY_TREND_SQL,
         lake.report("revenue_by_segment").path: revenue.SEGMENT_SHARES_SQL,
         lake.report("revenue_by_category").path: revenue.CATEGORY_REVENUE_SQL,
+        lake.report("daily_chart").path: trends.DAILY_TREND_CHART_SQL,
+        lake.report("bar_charts").path: revenue.REPORT_BAR_CHARTS_SQL,
     }
     for path, statement in statements.items():
         assert_matches_sql(lake.spark.read.parquet(path), statement, odd_dir)
@@ -93,6 +99,10 @@ def test_the_silver_job_stores_its_summaries_and_reports(built, odd_dir):
     assert_matches_sql(monthly, jobs.MONTHLY_SUMMARY_TABLE_SQL, odd_dir, clock="processed_at")
     assert set(rows_of(monthly, "processed_at")) == set(rows_of(lake.clean.read(), "processed_at"))
     assert all(report.exists() for report in stored_reports(lake))
+    described = rows_of(quality.layer_description(lake.spark, odd_dir))
+    assert rows_of(lake.report("layer_description").read()) == described
+    sample = rows_of(lake.report("layer_sample").read())
+    assert [len(json.loads(record)) for _, record in sample] == [16] * 3 + [21] * 3
 
     counts = (run.rows_read, run.rows_kept, run.rows_filtered, run.rows_aggregated)
     assert counts == (*rows_of(run_sql(quality.CLEANING_SUMMARY_SQL, odd_dir))[0], monthly.count())

@@ -20,7 +20,12 @@ from tests.support import (
 from tillhouse.operators.cleaning import build_silver, with_event_date
 from tillhouse.plans.bronze import append_bronze, widen_bronze
 from tillhouse.plans.incremental import IncrementalSummary
-from tillhouse.plans.maintenance import archive_bronze, backfill_silver, compact_table
+from tillhouse.plans.maintenance import (
+    archive_bronze,
+    backfill_silver,
+    compact_table,
+    retention_date,
+)
 from tillhouse.plans.verification import VerificationError
 from tillhouse.queries.maintenance import SUMMARY_INCREMENTAL_MERGE_SQL
 from tillhouse.schemas import BRONZE, DOUBLE, INT, MESSAGE, RECORD_ID, STRING, schema_of
@@ -72,9 +77,13 @@ def test_a_folder_that_is_no_table_is_not_overwritten(spark, inputs, tmp_path):
 def test_an_added_number_field_takes_only_json_numbers(spark, lake):
     discounts = [0, 0.1, "NaN", "Infinity", "0.1", None]
     messages = [message(offset, {"remise": value}) for offset, value in enumerate(discounts)]
+    messages += [message(6, b'{"remise":0.1,"remise":"aucune"}'), message(7, b'{"remise":1e999}')]
     wider = widen_bronze(lake.bronze, schema_of(remise=DOUBLE))
     append_bronze(frame(spark, messages, MESSAGE), wider)
-    assert rows_of(wider.read(), "offset", "remise") == list(enumerate([0.0, 0.1] + [None] * 4))
+    assert rows_of(wider.read(), "offset", "remise") == list(enumerate([0.0, 0.1] + [None] * 6))
+
+    append_bronze(frame(spark, [message(8, {"remise": 0.5})], MESSAGE), lake.bronze)
+    assert rows_of(wider.read(), "offset", "remise")[-1] == (8, 0.5)
 
 
 def test_bronze_widens_but_never_changes_a_type(inputs, lake):
@@ -109,26 +118,32 @@ def test_compaction_splits_a_large_date_even_if_it_is_all_copies(spark, dated_la
         compact_table(source, f"{source.path}/../../bronze")
 
 
-def test_archiving_loses_and_doubles_nothing_however_often_it_runs(inputs, dated_lake):
+def test_archiving_moves_rows_and_loses_and_doubles_none_however_often_it_runs(inputs, dated_lake):
     bronze, archive = dated_lake.bronze, dated_lake.table("archive", BRONZE, "jour")
     bronze.overwrite(inputs.bronze.read())
+    recent_files = {path for path in data_files(bronze) if "jour=2025-03" in path.parent.name}
     # As if a stop had stored one copy each of some old rows.
     archive.append(bronze.read().where(F.col("jour") < date(2024, 4, 1)).distinct())
-    with stopping("overwrite", "live"), pytest.raises(Stop):
-        archive_bronze(bronze, archive.path, dated_lake.path("live"), CUTOFF)
-    _, live = archive_bronze(bronze, archive.path, dated_lake.path("live"), CUTOFF)
-    _, later = archive_bronze(live, archive.path, dated_lake.path("later"), date(2025, 3, 1))
-
-    assert 0 < later.read().count() < live.read().count()
-    assert rows_of(archive.read().union(later.read())) == rows_of(inputs.bronze.read())
-
-
-def test_no_live_table_is_written_over_a_faulty_archive(inputs, lake, monkeypatch):
-    append = Table.append
+    stops = [("append", "archive", True), ("overwrite", "jour=2024-03-31", False)]
+    stops += [("overwrite_partitions", "ventes_stream", after) for after in (False, True)]
+    for stop in stops:
+        with stopping(*stop), pytest.raises(Stop):
+            archive_bronze(bronze, archive.path, CUTOFF)
+
+    for cutoff in (CUTOFF, date(2025, 3, 1)):
+        archive_bronze(bronze, archive.path, cutoff)
+        expired = retention_date() < cutoff
+        assert rows_of(archive.read()) == rows_of(inputs.bronze.read().where(expired))
+        assert rows_of(bronze.read()) == rows_of(inputs.bronze.read().where(~expired))
+    assert recent_files and recent_files < data_files(bronze)
+
+
+def test_no_row_leaves_bronze_for_a_faulty_archive(inputs, dated_lake, monkeypatch):
+    stored_rows, append = dated_lake.bronze.overwrite(inputs.bronze.read()), Table.append
     monkeypatch.setattr(Table, "append", lambda table, df: append(table, df.fillna("?", ["pays"])))
     with pytest.raises(VerificationError):
-        archive_bronze(inputs.bronze, lake.path("archive"), lake.bronze.path, CUTOFF)
-    assert not lake.bronze.exists()
+        archive_bronze(dated_lake.bronze, dated_lake.path("archive"), CUTOFF)
+    assert dated_lake.bronze.read().count() == stored_rows
 
 
 def test_a_backfill_replaces_only_its_dates_and_empties_false_ones(spark, dated_lake):
@@ -150,7 +165,8 @@ def test_a_backfill_replaces_only_its_dates_and_empties_false_ones(spark, dated_
 @pytest.mark.parametrize(
     "write, table_name, after",
     [
-        ("overwrite", "1", False),
+        ("overwrite", "new_sales", True),
+        ("append", "buyers", True),
         ("overwrite", "staging", False),
         ("overwrite_partitions", "ventes_aggreges", False),
         ("overwrite_partitions", "ventes_aggreges", True),

@@ -6,11 +6,12 @@ from itertools import product
 
 import pytest
 
-from tests.support import START, assert_rows, event, frame, message, rows_of
-from tillhouse.operators.log_audit import infer_schema, schema_drift
+from tests.support import START, assert_rows, bronze_rows, event, frame, message, rows_of
+from tillhouse.operators.cleaning import keep_valid
+from tillhouse.operators.log_audit import audit_integrity, infer_schema, schema_drift
 from tillhouse.operators.messages import parse_messages, rejected_messages
-from tillhouse.operators.offsets import new_records, offset_words, offsets_for_times
-from tillhouse.schemas import MESSAGE, RECORD_ID, SALE_EVENT
+from tillhouse.operators.offsets import new_records, offset_words, offsets_for_times, within_offsets
+from tillhouse.schemas import BRONZE, MESSAGE, RECORD_ID, SALE_EVENT
 from tillhouse.sources.message_log import FolderLog, KafkaLog, open_log
 
 SALE = b'{"vente_id": 1, "montant": 2.5}'
@@ -26,6 +27,10 @@ NOT_WHOLE_OBJECTS = [
     SALE + SALE,
     SALE + b"," + SALE,
     SALE + b', "key": {}',
+    SALE + b'],"x":[1',
+    SALE + b'],"closed":true} junk',
+    SALE + b',{}],"x":[1',
+    b'1],"body":[' + SALE,
     b"{'vente_id': 1, 'montant': 2.5}",
     b'{"vente_id": 1, "montant": 2.5,}',
     b'{"vente_id": 1, "montant": NaN}',
@@ -65,6 +70,12 @@ def test_a_faulty_field_is_null_by_itself(spark):
     found = rows_of(parsed, "offset", "vente_id", "quantite", "montant", "pays")
     assert_rows(found, [(offset, *fields) for offset, fields in enumerate(expected.values())])
 
+    values = [*expected, *NOT_WHOLE_OBJECTS, SALE, b'{"vente_id":1,"montant":2,"montant":"x"}']
+    sales = rows_of(keep_valid(parse_messages(log_of(spark, values))), "offset")
+    rejected = rows_of(rejected_messages(log_of(spark, values)), "offset")
+    assert sales == [(values.index(SALE),)]
+    assert sorted(sales + rejected) == list(zip(range(len(values))))
+
 
 def test_schema_inference_goes_by_how_values_are_written(spark):
     long_text = json.dumps('quote " and slash \\ ' * 20_000)
@@ -137,3 +148,28 @@ def test_a_kafka_address_gives_the_connector_its_ranges(spark):
     assert json.loads(options["endingOffsets"]) == {"sales": {"1": 9}}
     with pytest.raises(ValueError):
         open_log(spark, "kafka://one:9092")
+
+
+@pytest.mark.parametrize("numbers", [range(200), [-5, 0, 2**30]])
+def test_each_of_many_or_scattered_partitions_has_its_own_range(spark, numbers):
+    ranges = {number: range(10 * n, 10 * n + 2) for n, number in enumerate(numbers) if n != 1}
+    records = [(number, 10 * n + step) for n, number in enumerate(numbers) for step in (-1, 0, 1, 2)]
+    log = frame(spark, [message(offset, SALE, number) for number, offset in records], MESSAGE)
+    expected = [(number, offset) for number, offset in records if offset in ranges.get(number, [])]
+    assert sorted(rows_of(log.where(within_offsets(ranges)), *RECORD_ID)) == expected
+
+
+def test_the_audit_tells_intact_altered_skipped_and_pending_records(spark):
+    altered = {"montant": 10.001, "pays": None, "kafka_timestamp": START.replace(minute=1)}
+    stored = bronze_rows([{"montant": math.nan}, altered, {"offset": 3}, {"offset": 4}])
+    values = {0: event(montant="NaN"), 1: event(), 2: None, 3: event(), 5: event()}
+    sent = [message(offset, value) for offset, value in values.items()] + [message(0, SALE, 1)]
+    audit = audit_integrity(frame(spark, sent * 2, MESSAGE), frame(spark, stored * 2, BRONZE))
+    assert rows_of(audit) == [
+        (0, 0, "intact", None),
+        (0, 1, "altered", "montant,pays,kafka_timestamp"),
+        (0, 2, "skipped", None),
+        (0, 3, "intact", None),
+        (0, 5, "pending", None),
+        (1, 0, "pending", None),
+    ]

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import date
 from fractions import Fraction
 
 import pytest
@@ -16,7 +17,7 @@ from tests.support import (
     rows_of,
     sales_rows,
 )
-from tillhouse.operators import clipping, insights, quality, trends
+from tillhouse.operators import clipping, customers, insights, quality, summaries, trends
 from tillhouse.operators.cleaning import build_silver
 from tillhouse.queries.quality import layer_description
 from tillhouse.queries.revenue import iterative_outlier_clipping
@@ -76,7 +77,7 @@ def test_nulls_fail_from_exactly_five_percent(spark):
 def test_only_columns_that_vary_can_have_outliers(spark):
     changes = [{"quantite": None}] * 20 + [{"montant": 1000.0, "quantite": 2}]
     bronze = frame(spark, bronze_rows(changes), BRONZE)
-    profile = quality.numeric_profile(bronze)
+    profile = quality.numeric_profile(bronze, quality.PROFILED_COLUMNS)
     deviations = dict(rows_of(profile, "column_name", "stddev"))
     assert (deviations["client_id"], deviations["quantite"]) == (0.0, None)
     report = quality.outlier_report(bronze, profile)
@@ -117,3 +118,92 @@ def test_equal_totals_share_a_rank_and_names_decide_the_cut(spark):
 def test_bands_must_rise(spark):
     with pytest.raises(ValueError):
         insights.revenue_bands(dated_sales(spark, []), [50, 20])
+
+
+def test_a_profile_covers_every_numeric_column_by_default(spark):
+    profile = quality.numeric_profile(frame(spark, bronze_rows([{}]), BRONZE))
+    names = {name for (name,) in rows_of(profile, "column_name")}
+    assert names == {*quality.PROFILED_COLUMNS, "partition", "offset"}
+
+
+def test_a_layer_is_described_by_its_files(spark, tmp_path):
+    bronze = frame(spark, bronze_rows([{}]), BRONZE).withColumnRenamed("pays", "canal")
+    bronze.write.parquet(str(tmp_path / "ventes_stream.parquet"))
+    described = layer_description(spark, str(tmp_path)).where("position = 10")
+    assert rows_of(described, "layer", "column_name") == [("bronze", "canal"), ("silver", "canal")]
+
+
+def test_growth_is_against_the_same_month_exactly_a_year_before(spark):
+    amounts = {"2022-03-31": 5.0, "2024-03-01": 80.0, "2025-03-15": 100.0, "2025-04-01": 7.0}
+    sales = dated_sales(spark, [{"timestamp": day, "montant": m} for day, m in amounts.items()])
+    assert rows_of(trends.year_over_year(sales).drop("categorie")) == [
+        (2022, 3, 5.0, None, None),
+        (2024, 3, 80.0, None, None),
+        (2025, 3, 100.0, 80.0, 25.0),
+        (2025, 4, 7.0, None, None),
+    ]
+
+
+def test_cohorts_count_each_returning_customer_once_a_month(spark):
+    days = {1: ["2024-12-31", "2025-02-01", "2025-02-02"], 2: ["2024-12-01"], 3: ["2025-02-28"]}
+    sales = [{"client_id": c, "timestamp": day} for c in days for day in days[c]]
+    assert rows_of(customers.cohort_retention(dated_sales(spark, sales))) == [
+        (date(2024, 12, 1), 0, 2, 2, 20.0, 100.0),
+        (date(2024, 12, 1), 2, 2, 1, 20.0, 50.0),
+        (date(2025, 2, 1), 0, 1, 1, 10.0, 100.0),
+    ]
+
+
+def test_ranks_move_only_between_neighbouring_months(spark):
+    months = {"2024-12": {"a": 9, "b": 5, "c": 1}, "2025-01": {"a": 2, "b": 7}, "2025-02": {"c": 3}}
+    sales = [
+        {"timestamp": f"{month}-10", "produit_nom": name, "montant": float(amount)}
+        for month in months
+        for name, amount in months[month].items()
+    ]
+    moves = trends.rank_movement(dated_sales(spark, sales)).where("month >= '2025-01-01'")
+    found = rows_of(moves, "produit_nom", "rank", "previous_rank", "places_gained")
+    assert found == [("a", 2, 1, -1), ("b", 1, 2, 1), ("c", 1, None, None)]
+
+
+def test_label_variants_differ_only_in_case_padding_or_accent_form(spark):
+    spellings = ["Théière"] * 3 + ["THÉIÈRE"] * 2 + ["Théière ", "The\u0301ière", "Theiere"]
+    variants = quality.label_variants(dated_sales(spark, [{"produit_nom": s} for s in spellings]))
+    assert set(rows_of(variants, "label", "usual_label", "sales_count", "revenue")) == {
+        ("THÉIÈRE", "Théière", 2, 20.0),
+        ("Théière ", "Théière", 1, 10.0),
+        ("The\u0301ière", "Théière", 1, 10.0),
+    }
+
+
+def test_reconciling_names_missing_extra_and_different_groups(spark):
+    def silver(*sales):
+        changes = [{"pays": country, "montant": amount} for country, amount in sales]
+        return build_silver(frame(spark, bronze_rows(changes), BRONZE))
+
+    raw = silver((None, 1.0), ("a", 2.0), ("b", 3.0), ("c", 2.0), ("c", 2.0))
+    stored = summaries.monthly_summary(silver((None, 1.0), ("b", 3.01), ("c", 4.0), ("d", 5.0)))
+    assert rows_of(summaries.reconcile(raw, stored).drop("categorie", "mois")) == [
+        ("a", "missing", 1, None, 2.0, None),
+        ("b", "different", 1, 1, 3.0, 3.01),
+        ("c", "different", 2, 1, 4.0, 4.0),
+        ("d", "extra", None, 1, None, 5.0),
+    ]
+
+
+def test_one_absurd_amount_stops_no_report(spark):
+    changes = [{"client_id": n} for n in range(20)] + [{"montant": 1e17, "categorie": "Or"}]
+    sales = dated_sales(spark, changes)
+    silver = build_silver(frame(spark, bronze_rows(changes), BRONZE))
+    assert rows_of(summaries.monthly_summary(silver), "panier_moyen") == [(10.0,), (1e17,)]
+    assert set(rows_of(insights.bar_charts(silver), "bar_length")) == {(0,), (50,)}
+    assert rows_of(customers.rfm_scores(sales).where("m_score = 5"), "client_id") == [(10,)]
+    assert rows_of(clipping.clip_outliers(sales, "pays")) == [("Nordie", 1, 20, 1, 10.0, 10.0)]
+
+
+def test_a_stray_date_spreads_the_hours_over_several_tasks(spark):
+    sales = dated_sales(spark, [{"timestamp": "1725-01-01"}, {"timestamp": "2025-01-01"}])
+    hours = trends.hourly_series(sales).selectExpr("spark_partition_id() AS task")
+    loads = [count for _, count in rows_of(hours.groupBy("task").count())]
+    assert sum(loads) == (date(2025, 1, 1) - date(1725, 1, 1)).days * 24 + 1
+    assert max(loads) < 0.7 * sum(loads)

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, at, event, frame, message, rows_of, stopping
+from tillhouse.operators.offsets import OFFSET_BLOCK_BITS
+from tillhouse.plans.silver import build_silver_layer
 from tillhouse.queries import streams
 from tillhouse.schemas import MESSAGE
 from tillhouse.sources.message_log import FolderLog
@@ -62,7 +64,7 @@ MERGING_JOBS = {
     ),
     "sessions": (
         sessions.stream_sessions,
-        sessions.session_changes_table,
+        sessions.daily_sessions_table,
         sessions.current_sessions,
         streams.STREAM_CUSTOMER_SESSIONS_SQL,
     ),
@@ -78,7 +80,7 @@ def test_shuffled_batches_and_a_replayed_one_change_nothing(feed, odd_dir, name)
     feed.deliver(*messages[:100])
     feed.run(job, table)
     feed.deliver(*messages[100:180])
-    write = "append" if name in ("unique records", "sessions") else "overwrite_partitions"
+    write = "append" if name == "unique records" else "overwrite_partitions"
     stopped = pytest.raises(StreamingQueryException, match="Stop")
     with stopping(write, table.name, after=True), stopped:
         feed.run(job, table)
@@ -113,7 +115,7 @@ def test_a_table_is_not_continued_under_a_new_checkpoint(feed):
 
 
 def test_copies_are_found_in_whichever_offset_block_they_lie(feed):
-    table, block = ingest.unique_records_table(feed.lake), 2**ingest.OFFSET_BLOCK_BITS
+    table, block = ingest.unique_records_table(feed.lake), 2**OFFSET_BLOCK_BITS
     for offsets in ([block - 1, block], [5 * block], [block - 1, block, block + 1], [5 * block]):
         feed.deliver(*[message(offset, event()) for offset in offsets])
         stored = feed.run(ingest.stream_unique_records, table)
@@ -129,7 +131,7 @@ def test_a_sale_is_late_only_after_the_allowed_time(feed):
 def test_a_late_sale_joins_two_stored_sessions(feed):
     def sizes_after(*minutes):
         feed.deliver(*[message(n, event(timestamp=at(minutes=n))) for n in minutes])
-        changes = feed.run(sessions.stream_sessions, sessions.session_changes_table(feed.lake))
+        changes = feed.run(sessions.stream_sessions, sessions.daily_sessions_table(feed.lake))
         return rows_of(sessions.current_sessions(changes), "sales_count")
 
     assert sizes_after(0, 60, 70, 5000) == [(1,), (1,), (2,)]
@@ -152,17 +154,21 @@ def test_an_alert_is_raised_once_and_withdrawn_if_the_hour_recovers(feed):
 
 
 def test_a_closed_hour_is_emitted_once_and_later_sales_are_counted_as_dropped(feed):
-    def report_after(*hours):
-        # Received at hour 12, so the sale dated a year ahead comes from a wrong clock.
+    table = watermark.closed_hours_table(feed.lake)
+
+    def report_after(*hours, received=12):
+        # The sale dated a year ahead comes from a wrong clock.
         sales = [event(timestamp=at(hours=hour)) for hour in [*hours, 365 * 24]]
-        feed.deliver(*[message(n, sale, hours=12) for n, sale in enumerate(sales)])
-        closed = feed.run(watermark.stream_closed_hours, watermark.closed_hours_table(feed.lake))
-        arrived = feed.run(totals.stream_hourly_totals, totals.hourly_totals_table(feed.lake))
-        rows = rows_of(watermark.with_dropped_counts(closed, arrived))
-        return sorted((hour.hour, *figures) for hour, *figures in rows)
+        feed.deliver(*[message(n, sale, hours=received) for n, sale in enumerate(sales)])
+        emitted = rows_of(feed.run(watermark.stream_closed_hours, table))
+        rows = rows_of(watermark.with_dropped_counts(table))
+        assert emitted == [row[:3] for row in rows if row[1]]
+        return [(hour.hour, *figures) for hour, *figures in sorted(rows)]
 
-    assert report_after(0, 0.5, 2, 8) == [(10, 2, 20.0, 0)]
+    assert report_after(0, 0.5, 2, 8, 19) == [(10, 2, 20.0, 0)]
     assert report_after(-1, 0, 0, 2, 12) == [(9, 0, 0.0, 1), (10, 2, 20.0, 2), (12, 2, 20.0, 0)]
+    # The sale that came seven hours early counts in its hour.
+    assert report_after(26, received=26)[-1] == (5, 1, 10.0, 0)
 
 
 def test_state_drops_a_copy_that_comes_in_a_later_batch(feed):
@@ -172,3 +178,39 @@ def test_state_drops_a_copy_that_comes_in_a_later_batch(feed):
     feed.deliver(message(0, event()), message(2, event(timestamp=at(days=-30)), minutes=10))
     stored = feed.run(ingest.stream_without_redeliveries, table)
     assert rows_of(stored, "offset") == [(0,), (1,), (2,)]
+
+
+def test_state_loses_nothing_from_a_partition_that_lags_by_months(feed):
+    table = ingest.recent_records_table(feed.lake)
+    for partition, days in enumerate([90, 89, 0]):
+        feed.deliver(*[message(offset, event(), partition, days=days) for offset in (0, 1, 1)])
+        stored = feed.run(ingest.stream_without_redeliveries, table)
+    assert rows_of(stored, "partition", "offset") == [(p, n) for p in range(3) for n in range(2)]
+
+
+def test_a_batch_job_does_not_overwrite_a_table_that_a_stream_keeps(feed, inputs):
+    feed.deliver(message(0, event()))
+    kept = feed.run(totals.stream_product_totals, totals.product_totals_table(feed.lake))
+    with pytest.raises(LayoutConflict, match="kept by a stream"):
+        build_silver_layer(inputs.bronze, feed.lake)
+    assert rows_of(kept, "ventes_count") == [(1,)] and not feed.lake.clean.exists()
+
+
+@pytest.mark.parametrize(
+    "name, instant, count, first, last",
+    [
+        ("hourly totals", "heure", "ventes_count + late_count", "0000-12-31 23", "+10000-01-01 00"),
+        ("window totals", "window_start", "sales_count", "0000-12-31 00", "+10000-01-01 00"),
+        ("sessions", "session_start", "sales_count", "0000-12-31 23", "+10000-01-01 00"),
+    ],
+)
+def test_the_earliest_and_latest_readable_times_count(feed, name, instant, count, first, last):
+    job, table_in, result_of, _ = MERGING_JOBS[name]
+    times = ["0001-01-01T00:00:00", "9999-12-31T23:00:00"]
+    times += [f"{times[0]}+01:00", f"{times[1]}-01:00"]
+    for _ in range(2):
+        feed.deliver(*[message(n, event(timestamp=time)) for n, time in enumerate(times)])
+        stored = result_of(feed.run(job, table_in(feed.lake)))
+    rows = stored.orderBy(instant).selectExpr(f"string({instant})", count).collect()
+    assert (rows[0], rows[-1]) == ((f"{first}:00:00", 2), (f"{last}:00:00", 2))
+    assert sum(row[1] for row in rows) == (32 if name == "window totals" else 8)

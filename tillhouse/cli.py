@@ -10,19 +10,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.cleaning import build_silver
+from tillhouse.operators.log_audit import audit_integrity
 from tillhouse.operators.summaries import reconcile, sales_cube
 from tillhouse.plans.bronze import append_bronze, ingest_bronze, quarantine_messages, widen_bronze
 from tillhouse.plans.dashboard import export_feeds
+from tillhouse.plans.history import CustomerHistory
 from tillhouse.plans.incremental import IncrementalSummary
 from tillhouse.plans.maintenance import archive_bronze, backfill_silver, compact_table
 from tillhouse.plans.publish import publish_orders
+from tillhouse.plans.questions import REPORTS, answer
 from tillhouse.plans.refresh import refresh, run_cycle, verify_lakehouse
 from tillhouse.plans.reports import stored_reports
 from tillhouse.plans.silver import build_silver_layer, build_strict_silver
+from tillhouse.plans.update import update_lake
 from tillhouse.plans.verification import require_ok, verify_tables
 from tillhouse.queries.catalog import named_queries
 from tillhouse.session import build_session
@@ -32,8 +36,9 @@ from tillhouse.sources.message_log import MessageLog, open_log
 from tillhouse.streaming import ingest, sessions, totals, watermark
 from tillhouse.streaming.sinks import Schedule
 
-# The streams that follow the message log, each with the table that it keeps current.
+# The streams that follow the message log, each with what it keeps current.
 LOG_STREAMS = {
+    "lake": (ingest.stream_lake, lambda lake: lake),
     "bronze": (ingest.stream_bronze, lambda lake: lake.bronze),
     "unique-records": (ingest.stream_unique_records, ingest.unique_records_table),
     "recent-records": (ingest.stream_without_redeliveries, ingest.recent_records_table),
@@ -50,7 +55,7 @@ OPTIONS = {
     "log": {"help": "kafka://host:port/topic, or a folder of Parquet messages"},
     "lake": {"help": "root folder of the bronze, silver and gold tables"},
     "output": {"help": "folder to write"},
-    "name": {"help": "the query; see the command `queries`"},
+    "name": {"help": "the query or report; see the commands `queries` and `reports`"},
     "job": {"help": "the table to keep current", "choices": list(LOG_STREAMS)},
     "every": {"help": "keep running, with a batch every so often, such as '2 minutes'"},
     "fields": {"help": "further JSON keys to store, such as 'canal string, remise double'"},
@@ -58,9 +63,19 @@ OPTIONS = {
     "before": {"help": "first date that stays live", "type": date.fromisoformat},
     "first": {"help": "first event date", "type": date.fromisoformat},
     "last": {"help": "last event date", "type": date.fromisoformat},
+    "month": {"help": "month number, of any year", "type": int},
+    "country": {"help": "country, exactly as the sales spell it"},
+    "bounds": {"help": "amounts at which bands begin", "type": float, "nargs": "+"},
 }
 
 
+def _show_or_write(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show()
+    else:
+        result.write.parquet(output)
+
+
 def queries_command() -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -71,11 +86,34 @@ def query_command(name: str, data: Inputs, output: str | None = None) -> None:
     """Run a named query, and show its first rows or write them all to a new folder."""
     if name not in named_queries():
         raise SystemExit(f"no query is named {name}; the command `queries` lists them")
-    result = named_queries()[name](data.spark, data.folder)
-    if output is None:
-        result.show()
-    else:
-        result.write.parquet(output)
+    _show_or_write(named_queries()[name](data.spark, data.folder), output)
+
+
+def reports_command() -> None:
+    """List the reports on a stored lake, with their parameters."""
+    for name, report in REPORTS.items():
+        _lake, *parameters = inspect.signature(report).parameters.values()
+        options = [f"--{p.name}" if p.default is p.empty else f"[--{p.name}]" for p in parameters]
+        print(f"{name:28}{' '.join(options)}".rstrip())
+
+
+def report_command(
+    name: str,
+    lake: Lakehouse,
+    month: int | None = None,
+    country: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+    bounds: Sequence[float] | None = None,
+    output: str | None = None,
+) -> None:
+    """Answer from a stored lake, and show the first rows or write them all to a new folder."""
+    options = {"month": month, "country": country, "first": first, "last": last, "bounds": bounds}
+    try:
+        result = answer(lake, name, **{k: v for k, v in options.items() if v is not None})
+    except ValueError as error:
+        raise SystemExit(f"{error}; the command `reports` lists them") from None
+    _show_or_write(result, output)
 
 
 def publish_command(data: Inputs, log: MessageLog) -> None:
@@ -128,6 +166,29 @@ def cycle_command(data: Inputs, log: MessageLog, lake: Lakehouse) -> None:
     run_cycle(*tables, log, lake, reports=True).totals.show()
 
 
+def update_command(log: MessageLog, lake: Lakehouse, output: str | None = None) -> None:
+    """Add the log's new records to all five tables; with an output, export the feeds to it."""
+    update_lake(log, lake)
+    if output is not None:
+        dashboard_command(lake, output)
+
+
+def audit_command(log: MessageLog, lake: Lakehouse) -> None:
+    """Compare bronze with the log; store the altered and skipped records and fail on any."""
+    report = lake.report("integrity")
+    records = audit_integrity(log.read(), lake.bronze.read())
+    if faulty := report.overwrite(records.where("status IN ('altered', 'skipped')")):
+        raise SystemExit(f"{faulty} records are altered or skipped; see {report.path}")
+
+
+def history_command(log: MessageLog, lake: Lakehouse) -> None:
+    """Merge the log's new sales into the customers' history, creating it if need be."""
+    history = CustomerHistory(lake)
+    if not history.exists():
+        history.create(lake.bronze.read())
+    history.merge(log.read())
+
+
 def verify_command(lake: Lakehouse) -> None:
     """Check that all five tables can be read and that the silver ones agree."""
     tables = [lake.bronze, *lake.silver_tables]
@@ -163,9 +224,9 @@ def compact_command(lake: Lakehouse, output: str) -> None:
     compact_table(replace(lake, by_date=True).bronze, output).show()
 
 
-def archive_command(lake: Lakehouse, before: date, archive: str, output: str) -> None:
-    """Archive old bronze rows, and write the live table of the others to a new place."""
-    archive_bronze(lake.bronze, archive, output, before)
+def archive_command(lake: Lakehouse, before: date, archive: str) -> None:
+    """Move old rows to an archive, from a bronze table that is laid out by date."""
+    archive_bronze(lake.bronze, archive, before)
 
 
 def backfill_command(lake: Lakehouse, first: date, last: date) -> None:
@@ -195,6 +256,8 @@ def stream_orders_command(data: Inputs, lake: Lakehouse, every: str | None = Non
 COMMANDS: dict[str, Callable[..., None]] = {
     "queries": queries_command,
     "query": query_command,
+    "reports": reports_command,
+    "report": report_command,
     "publish": publish_command,
     "bronze": bronze_command,
     "append": append_command,
@@ -204,6 +267,9 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "gold": gold_command,
     "refresh": refresh_command,
     "cycle": cycle_command,
+    "update": update_command,
+    "audit": audit_command,
+    "history": history_command,
     "verify": verify_command,
     "reconcile": reconcile_command,
     "dashboard": dashboard_command,

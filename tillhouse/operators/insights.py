@@ -70,6 +70,11 @@ def country_insights(sales: DataFrame) -> DataFrame:
         F.count("*").alias("sales_count"),
         F.count_distinct("client_id").alias("unique_customers"),
     )
+    return rank_countries(countries)
+
+
+def rank_countries(countries: DataFrame) -> DataFrame:
+    """Number the rows of a country report from the highest `total_revenue`."""
     numbered = with_position(countries, highest_first("total_revenue", "pays"))
     return numbered.select(*countries.columns, "position")
 
@@ -90,7 +95,12 @@ def segment_summary(sales: DataFrame) -> DataFrame:
 
 def segment_shares(sales: DataFrame) -> DataFrame:
     """The segment summary with each segment's share of revenue, numbered from the highest."""
-    segments = share_of_total(segment_summary(sales), "segment_revenue")
+    return rank_segments(segment_summary(sales))
+
+
+def rank_segments(summary: DataFrame) -> DataFrame:
+    """Add shares and positions to the rows of a `segment_summary`."""
+    segments = share_of_total(summary, "segment_revenue")
     numbered = with_position(segments, highest_first("segment_revenue", "segment"))
     return numbered.select(*segments.columns, "position")
 
@@ -139,15 +149,24 @@ def revenue_bands(sales: DataFrame, bounds: Sequence[float]) -> DataFrame:
     return share_of_total(complete, "revenue")
 
 
-def bar_charts(
-    silver: DataFrame, width: int = 50, products: int = 5, label_length: int = 20
-) -> DataFrame:
+def bar_charts(silver: DataFrame) -> DataFrame:
     """The bars of three revenue charts: by category, for the best products and by hour of day."""
     # All three charts read this aggregate, so Spark scans the sales once and reuses the shuffle.
     cells = revenue_by(silver, *PRODUCT_KEYS, "heure", name="montant")
-    by_category = revenue_by(cells, "categorie", name="revenue")
-    by_product = revenue_by(cells, *PRODUCT_KEYS, name="revenue")
-    by_hour = revenue_by(cells, "heure", name="revenue")
+    return draw_bars(cells, cells)
+
+
+def draw_bars(
+    product_totals: DataFrame,
+    hour_totals: DataFrame,
+    width: int = 50,
+    products: int = 5,
+    label_length: int = 20,
+) -> DataFrame:
+    """The `bar_charts` of totals, as `montant`, that are at least as fine as products and hours."""
+    by_category = revenue_by(product_totals, "categorie", name="revenue")
+    by_product = revenue_by(product_totals, *PRODUCT_KEYS, name="revenue")
+    by_hour = revenue_by(hour_totals, "heure", name="revenue")
 
     def bars(numbered: DataFrame, label: Column) -> DataFrame:
         labelled = numbered.select("position", label.alias("label"), "revenue")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tillhouse.operators.messages import message_text, with_json_object
-from tillhouse.operators.offsets import offset_bit, word_start
-from tillhouse.schemas import SALE_EVENT, STRING
+from tillhouse.operators.messages import message_text, parse_messages, with_json_object
+from tillhouse.operators.offsets import offset_bit, offset_ranges, within_offsets, word_start
+from tillhouse.schemas import RECORD_ID, SALE_EVENT, STRING
 
 EVENT_KEYS = tuple(SALE_EVENT.names)
 JSON_FIELDS = MapType(STRING, STRING)
@@ -118,3 +118,36 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     return _gaps_between(stretches, ["partition", "block"]).unionByName(
         _gaps_between(blocks, ["partition"])
     )
+
+
+def audit_integrity(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Compare every distinct record of the log with its bronze row, field by field.
+
+    `status` is `intact`, or `altered` with the `altered_columns`. A record without a row is
+    `skipped` if its partition has a higher stored offset, and otherwise `pending`. Whole rows are
+    read only where bronze overlaps the log.
+    """
+    compared = [*SALE_EVENT.names, "kafka_timestamp"]
+
+    def records(rows: DataFrame, name: str) -> DataFrame:
+        once = rows.select(*RECORD_ID, *compared).distinct()
+        return once.select(*RECORD_ID, F.struct(*compared).alias(name))
+
+    stored = records(bronze.where(within_offsets(offset_ranges(messages))), "stored")
+    # One row per log partition, so it is small at any size.
+    ends = bronze.groupBy("partition").agg(F.max("offset").alias("last_stored"))
+    differing = [F.when(~F.equal_null(f"sent.{name}", f"stored.{name}"), name) for name in compared]
+    altered = F.when(F.isnotnull("stored"), F.nullif(F.concat_ws(",", *differing), F.lit("")))
+    status = (
+        F.when(F.isnotnull("altered_columns"), "altered")
+        .when(F.isnotnull("stored"), "intact")
+        .when(F.col("offset") < F.col("last_stored"), "skipped")
+        .otherwise("pending")
+    )
+    return (
+        records(parse_messages(messages), "sent")
+        .join(stored, RECORD_ID, "left")
+        .join(F.broadcast(ends), "partition", "left")
+        .withColumn("altered_columns", altered)
+        .select(*RECORD_ID, status.alias("status"), "altered_columns")
+    )

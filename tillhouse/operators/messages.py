@@ -1,17 +1,26 @@
 """Turn sale events into JSON messages and messages into bronze rows."""
 
+import secrets
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    FractionalType,
+    MapType,
+    NumericType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from tillhouse.functions.money import is_finite
 from tillhouse.functions.rules import first_fault, has_positive_amount
 from tillhouse.functions.times import event_time, iso_text, run_time
 from tillhouse.operators.frames import evaluate_once
-from tillhouse.schemas import BOOLEAN, DOUBLE, RECORD_ID, SALE_EVENT, STRING, schema_of
+from tillhouse.schemas import BOOLEAN, RECORD_ID, SALE_EVENT, STRING, schema_of
 
 # The message header that names the order behind an event.
 ORDER_HEADER = "commande_id"
@@ -21,6 +30,9 @@ NON_FINITE_TEXTS = ("NaN", "Infinity")
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A JSON key that no sender can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def encode_messages(priced_orders: DataFrame) -> DataFrame:
     """One unkeyed UTF-8 JSON message per priced order, with the order's id in a header."""
@@ -34,13 +46,16 @@ def encode_messages(priced_orders: DataFrame) -> DataFrame:
     )
 
 
+def order_id() -> Column:
+    """The `commande_id` of the order that a message was made from, or null."""
+    place = F.array_position(F.col("headers.key"), ORDER_HEADER).cast("int")
+    value = F.get(F.col("headers.value"), place - 1)
+    return value.cast("string").try_cast("bigint").alias("commande_id")
+
+
 def published_orders(messages: DataFrame) -> DataFrame:
     """The `commande_id` of every order that the messages were made from."""
-    return (
-        messages.select(F.inline("headers"))
-        .where(F.col("key") == ORDER_HEADER)
-        .select(F.col("value").cast("string").try_cast("bigint").alias("commande_id"))
-    )
+    return messages.select(order_id()).dropna()
 
 
 def message_text() -> Column:
@@ -56,15 +71,19 @@ def with_json_object(
     `mistyped` is added too, and says whether a field of the object did not fit its type.
 
     On its own, `from_json` ignores whatever follows the first value and cannot tell a broken text
-    from an object of nulls. Parsed inside an envelope, the text is whole if the envelope is.
+    from an object of nulls. So the text is parsed as the first item of a list, and is whole if the
+    second item is a seal. A text that closes the list itself can neither forge nor reach the seal.
     """
+    if isinstance(data_type, StructType):
+        data_type = schema_of(data_type, **{_SEAL: STRING})
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":"-"}}],"closed":true}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}')),
-        schema_of(body=ArrayType(data_type), closed=BOOLEAN, faulty_text=STRING),
+        F.concat(F.lit(opening), text, F.lit(closing)),
+        schema_of(**{_SEAL: ArrayType(data_type)}, closed=BOOLEAN, faulty_text=STRING),
         STRICT_JSON | {"columnNameOfCorruptRecord": "faulty_text"},
     )
-    body = F.col(f"{name}.body")
-    whole = F.col(f"{name}.closed") & (F.size(body) == 1)
+    body = F.col(name)[_SEAL]
+    whole = F.col(f"{name}.closed") & F.get(body, 1)[_SEAL].isNotNull()
     mistyped = whole & F.isnotnull(f"{name}.faulty_text")
     return evaluate_once(df, name, envelope).withColumns(
         {"mistyped": mistyped, name: F.when(whole, F.get(body, 0))}
@@ -76,30 +95,36 @@ def _number(field: StructField) -> Column:
     parsed, written = F.col("event")[field.name], F.col("written")[field.name]
     json_type, value = F.schema_of_variant(written), written.try_cast(field.dataType)
     fits = json_type == "BIGINT"
-    if field.dataType == DOUBLE:
+    if isinstance(field.dataType, FractionalType):
         parsed = F.when(is_finite(parsed), parsed)
-        spelt_out = (json_type == "STRING") & written.try_cast("string").isin(*NON_FINITE_TEXTS)
-        fits = spelt_out | (json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_finite(value))
+        fits = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_finite(value)
+    if field.name == "montant":
+        fits |= (json_type == "STRING") & written.try_cast("string").isin(*NON_FINITE_TEXTS)
     return F.when(F.isnull("written"), parsed).when(fits, value)
 
 
-def parse_messages(messages: DataFrame, added_fields: Sequence[StructField] = ()) -> DataFrame:
-    """One row per message: the event's fields, then the broker time and the record's identity.
-
-    A missing or mistyped field is null by itself; all are null if the value is no JSON object.
-    `added_fields` are further JSON keys to keep as columns.
+def _with_event(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add `event`: the fields of a message's value, or null if that is no JSON object.
 
     The few messages with a mistyped field have their numbers read again, untyped. That finds
     amounts spelt as text, and lets a mistyped value override an earlier one of the same key.
     """
-    schema = StructType([*SALE_EVENT, *added_fields])
-    numbers = {field.name: _number(field) for field in SALE_EVENT if field.dataType != STRING}
+    numbers = {f.name: _number(f) for f in schema if isinstance(f.dataType, NumericType)}
     untyped = F.from_json(message_text(), schema_of(**dict.fromkeys(numbers, VariantType())))
     fields = [numbers.get(name, F.col("event")[name]).alias(name) for name in schema.names]
     events = with_json_object(messages, "event", message_text(), schema).withColumn(
         "written", F.when(F.col("mistyped"), untyped)
     )
-    return evaluate_once(events, "event", F.struct(*fields)).select(
+    return evaluate_once(events, "event", F.when(F.isnotnull("event"), F.struct(*fields)))
+
+
+def parse_messages(messages: DataFrame, added_fields: Sequence[StructField] = ()) -> DataFrame:
+    """One row per message: the event's fields, then the broker time and the record's identity.
+
+    A missing or mistyped field is null by itself; all are null if the value is no JSON object.
+    `added_fields` are further JSON keys to keep as columns.
+    """
+    return _with_event(messages, StructType([*SALE_EVENT, *added_fields])).select(
         "event.*", F.col("timestamp").alias("kafka_timestamp"), *RECORD_ID
     )
 
@@ -124,15 +149,10 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
         "no_vente_id": F.col("vente_id").isNotNull(),
         "bad_montant": has_positive_amount(),
     }
-    judged_fields = StructType([SALE_EVENT["vente_id"], SALE_EVENT["montant"]])
+    broker_time = F.col("timestamp").alias("kafka_timestamp")
     return (
-        with_json_object(messages, "event", message_text(), judged_fields)
-        .select("*", "event.*")
-        .select(
-            *RECORD_ID,
-            F.col("timestamp").alias("kafka_timestamp"),
-            first_fault(rules).alias("reason"),
-            "value",
-        )
+        _with_event(messages, SALE_EVENT)
+        .select("*", "event.vente_id", "event.montant")
+        .select(*RECORD_ID, broker_time, first_fault(rules).alias("reason"), "value")
         .where(F.col("reason").isNotNull())
     )

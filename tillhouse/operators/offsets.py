@@ -1,23 +1,36 @@
 """Stretches of the log, and telling new records from stored ones.
 
-Ranges are collected as one small value per log partition and turned into plain predicates. Those
+Ranges are collected as one small value per log partition. A few plain predicates that cover them
 reach the file scan, so a long history costs only the files that overlap them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.schemas import RECORD_ID
+from tillhouse.session import materialize
+
 # The offsets of interest in each log partition.
 OffsetRanges = Mapping[int, range]
 
 WORD_LENGTH = 64
 
+# Tables that are searched by identity keep one folder per 2 ** 26 consecutive offsets.
+OFFSET_BLOCK_BITS = 26
+
 # About 30 MB, for 64 million offsets.
 BROADCAST_WORDS = 1_000_000
 
+# The file scan is given at most so many stretches of offsets, however many partitions there are.
+SCAN_STRETCHES = 4
+
+# Partition numbers up to this far apart are looked up by position, others by search.
+DENSE_PARTITIONS = 65_536
+
 
 def _collect_ranges(records: DataFrame, start: Column, stop: Column) -> OffsetRanges:
     bounds = records.groupBy("partition").agg(start, stop).collect()
@@ -42,13 +55,40 @@ def offsets_for_times(messages: DataFrame, start: datetime, end: datetime) -> Of
     return _collect_ranges(messages, first_offset_from(start), stop)
 
 
+def _covering_stretches(spans: Iterable[range]) -> list[tuple[int, int]]:
+    """The starts and stops of a few stretches that hold all spans and skip their widest gaps."""
+    spans = sorted(spans, key=lambda span: span.start)
+    reached = list(accumulate((span.stop for span in spans), max))
+    gaps = [(stop, span.start) for stop, span in zip(reached, spans[1:]) if stop < span.start]
+    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: SCAN_STRETCHES - 1])
+    starts = [spans[0].start, *(start for _, start in gaps)]
+    return list(zip(starts, [*(stop for stop, _ in gaps), reached[-1]]))
+
+
+def _of_partition(offsets: Mapping[int, int]) -> str:
+    """An SQL expression for the offset of a record's partition, or 0 if it has none."""
+    numbers = range(min(offsets), max(offsets) + 1)
+    if len(numbers) <= DENSE_PARTITIONS:
+        table = ", ".join(f"{offsets.get(number, 0)}L" for number in numbers)
+        return f"zeroifnull(get(array({table}), try_subtract(`partition`, {numbers.start})))"
+    table = ", ".join(f"{number}, {offset}L" for number, offset in offsets.items())
+    return f"zeroifnull(try_element_at(map({table}), `partition`))"
+
+
 def within_offsets(ranges: OffsetRanges) -> Column:
-    """Whether a record lies in the range of its partition."""
-    tests = [
-        f"(`partition` = {number} AND `offset` >= {span.start}L AND `offset` < {span.stop}L)"
-        for number, span in sorted(ranges.items())
-    ]
-    return F.expr(" OR ".join(tests) or "false")
+    """Whether a record lies in the range of its partition, at a fixed cost for each record."""
+    if not ranges:
+        return F.lit(False)
+    stretches = _covering_stretches(ranges.values())
+    near = " OR ".join(f"`offset` >= {start}L AND `offset` < {stop}L" for start, stop in stretches)
+    start = _of_partition({number: span.start for number, span in ranges.items()})
+    stop = _of_partition({number: span.stop for number, span in ranges.items()})
+    return F.expr(f"({near}) AND `offset` >= {start} AND `offset` < {stop}")
+
+
+def offset_block() -> Column:
+    """The number of the block of offsets that holds a record's."""
+    return F.shiftright("offset", OFFSET_BLOCK_BITS).alias("offset_block")
 
 
 def word_start() -> Column:
@@ -93,3 +133,28 @@ def new_records(
         .select(*records.columns)
         .distinct()
     )
+
+
+def count_copies(wanted: DataFrame, stored: DataFrame, *keys: Column | str) -> DataFrame:
+    """For each key among the wanted rows, how many rows are `wanted` and how many are `stored`."""
+    sides = wanted.select(*keys, F.lit(True).alias("own")).union(stored.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*sides.columns[:-1]).agg(
+        F.count_if("own").alias("wanted"), F.count_if(~F.col("own")).alias("stored")
+    )
+    return counts.where(F.col("wanted") > 0)
+
+
+def missing_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """What is left to add of `rows` if a stopped write has `stored` some of them.
+
+    Unlike `new_records`, this keeps repeated rows: a record's copies are compared by number.
+    """
+    nearby = stored.where(within_offsets(offset_ranges(rows)))
+    begun = count_copies(rows, nearby, *RECORD_ID).where(F.col("stored") > 0)
+    begun = materialize(begun, "stored-copies")
+    if begun.isEmpty():
+        return rows
+    short = rows.join(begun.where(F.col("stored") < F.col("wanted")), RECORD_ID).distinct()
+    rest = short.withColumn("copy", F.explode(F.sequence(F.col("stored") + 1, "wanted")))
+    untouched = rows.join(begun, RECORD_ID, "left_anti")
+    return untouched.select(*rows.columns).union(rest.select(*rows.columns))

@@ -16,7 +16,7 @@ from tillhouse.schemas import RECORD_ID
 KEY_COLUMNS = ("vente_id", "client_id", "produit_id", "montant", "timestamp")
 PREVIEW_COLUMNS = ("vente_id", "client_nom", "produit_nom", "montant", "pays")
 GROUPING_LABELS = ("produit_nom", "categorie", "pays", "segment")
-PROFILED_BY_DEFAULT = 5
+PROFILED_COLUMNS = ("vente_id", "client_id", "produit_id", "quantite", "montant")
 
 
 def _row_per_column(
@@ -38,8 +38,8 @@ def preview(layer: DataFrame, n: int = 5, columns: Sequence[str] = PREVIEW_COLUM
     return top(layer, RECORD_ID, n).select("position", *columns)
 
 
-def describe_table(df: DataFrame) -> DataFrame:
-    """One row per column, with its position and type and the number of rows in the table."""
+def describe_table(df: DataFrame, row_count: int | None = None) -> DataFrame:
+    """One row per column, with its position and type and the table's rows, counted if not given."""
     columns = [
         {"position": position, "column_name": name, "data_type": data_type}
         for position, (name, data_type) in enumerate(df.dtypes, start=1)
@@ -47,46 +47,59 @@ def describe_table(df: DataFrame) -> DataFrame:
     described = literal_rows(
         df.sparkSession, columns, "position int, column_name string, data_type string"
     )
-    return described.withColumn("row_count", df.agg(F.count("*")).scalar())
+    rows = df.agg(F.count("*")).scalar() if row_count is None else F.lit(row_count)
+    return described.withColumn("row_count", rows.cast("bigint"))
+
+
+def column_figures(df: DataFrame, counted: Sequence[str], profiled: Sequence[str]) -> DataFrame:
+    """In one pass, a row per column for `grade_nulls`, for `value_ranges` or for both."""
+    statistics = [F.count, F.avg, F.stddev_samp, F.min, F.max]
+
+    def figures(name: str) -> list[Column]:
+        nulls = F.count_if(F.isnull(name)) if name in counted else F.lit(None)
+        values = [f(_finite_value(name)) if name in profiled else F.lit(None) for f in statistics]
+        return [F.count("*"), nulls, *values]
+
+    return _row_per_column(
+        df,
+        {name: figures(name) for name in [*profiled, *counted] if name in df.columns},
+        "row_count bigint, null_count bigint, value_count bigint, mean double, stddev double,"
+        " min_value double, max_value double",
+    ).where(F.col("row_count") > 0)
+
+
+def grade_nulls(figures: DataFrame, fail_from_pct: float = 5) -> DataFrame:
+    """The counted columns of `column_figures`, graded by their share of nulls."""
+    nulls, rows = F.col("null_count"), F.col("row_count")
+    status = F.when(nulls == 0, "ok").when(nulls * 100 < rows * fail_from_pct, "warn")
+    return figures.where(nulls.isNotNull()).select(
+        "column_name",
+        "null_count",
+        percent(nulls, rows).alias("null_pct"),
+        status.otherwise("fail").alias("status"),
+    )
+
+
+def value_ranges(figures: DataFrame) -> DataFrame:
+    """The profiled columns of `column_figures`."""
+    return figures.where(F.isnotnull("value_count")).drop("row_count", "null_count")
 
 
 def null_report(
     df: DataFrame, columns: Sequence[str] = KEY_COLUMNS, fail_from_pct: float = 5
 ) -> DataFrame:
     """Count and grade the nulls of each column. Absent columns and empty tables get no row."""
-    measures = {
-        name: [F.count_if(F.isnull(name)), F.count("*")] for name in columns if name in df.columns
-    }
-    nulls, rows = F.col("null_count"), F.col("row_count")
-    status = F.when(nulls == 0, "ok").when(nulls * 100 < rows * fail_from_pct, "warn")
-    return (
-        _row_per_column(df, measures, "null_count bigint, row_count bigint")
-        .where(rows > 0)
-        .select(
-            "column_name",
-            "null_count",
-            percent(nulls, rows).alias("null_pct"),
-            status.otherwise("fail").alias("status"),
-        )
-    )
+    return grade_nulls(column_figures(df, columns, []), fail_from_pct)
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation and range of the finite values of numeric columns.
 
-    By default the first five numeric columns are profiled. An empty table gives no rows.
+    By default all numeric columns are profiled. An empty table gives no rows.
     """
     if columns is None:
-        numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
-        columns = numeric[:PROFILED_BY_DEFAULT]
-    statistics = [F.count, F.avg, F.stddev_samp, F.min, F.max]
-    profile = _row_per_column(
-        df.select(*[_finite_value(name).alias(name) for name in columns]),
-        {name: [F.count("*"), *[statistic(name) for statistic in statistics]] for name in columns},
-        "row_count bigint, value_count bigint, mean double, stddev double,"
-        " min_value double, max_value double",
-    )
-    return profile.where(F.col("row_count") > 0).drop("row_count")
+        columns = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    return value_ranges(column_figures(df, [], columns))
 
 
 def outlier_report(df: DataFrame, profile: DataFrame, sigmas: float = 3) -> DataFrame:

@@ -1,5 +1,6 @@
 """Shopping sessions: a customer's sales with no long pause between them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -21,25 +22,27 @@ def session_parts(dated_sales: DataFrame, pause: timedelta = SESSION_PAUSE) -> D
     slot = time_slot("event_time", int(pause.total_seconds()))
     return (
         keep_identified(dated_sales)
-        .groupBy("client_id", slot.alias("slot"))
+        .groupBy("client_id", "event_date", slot.alias("slot"))
         .agg(
             F.min("event_time").alias("session_start"),
             F.max("event_time").alias("session_end"),
             F.count("*").alias("sales_count"),
             exact_sum().alias("revenue"),
         )
-        .drop("slot")
+        .drop("event_date", "slot")
     )
 
 
-def join_sessions(parts: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
-    """Join the partial sessions that overlap or lie at most `pause` apart."""
-    in_order = Window.partitionBy("client_id").orderBy("session_start", "session_end")
+def join_sessions(
+    parts: DataFrame, pause: timedelta = SESSION_PAUSE, within: Sequence[str] = ()
+) -> DataFrame:
+    """Join the partial sessions that overlap or lie at most `pause` apart, `within` some groups."""
+    in_order = Window.partitionBy("client_id", *within).orderBy("session_start", "session_end")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         parts.withColumn("after_pause", F.col("session_start") > busy_until + pause)
         .withColumn("session", F.count_if("after_pause").over(in_order))
-        .groupBy("client_id", "session")
+        .groupBy("client_id", *within, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

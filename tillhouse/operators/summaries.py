@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import cents, euros, exact_sum, rounded_mean
+from tillhouse.functions.money import cents, euros, exact_sum, rounded_mean, sum_cents
 from tillhouse.operators.ranking import highest_first
 
 MONTHLY_KEYS = ("categorie", "pays", "mois")
@@ -30,20 +30,75 @@ def monthly_measures(sales: Column, total_cents: Column, customers: Column) -> l
 def monthly_summary(silver: DataFrame, keys: Sequence[str] = MONTHLY_KEYS) -> DataFrame:
     """Sales, revenue, mean sale and distinct customers. `mois` is a month number of any year."""
     return silver.groupBy(*keys).agg(
-        *monthly_measures(F.count("*"), F.sum(cents()), F.count_distinct("client_id"))
+        *monthly_measures(F.count("*"), sum_cents(cents()), F.count_distinct("client_id"))
     )
 
 
+def add_up_monthly(summaries: DataFrame) -> DataFrame:
+    """Merge rows of monthly summaries, each of which counts only customers that no other does."""
+    revenue = sum_cents(cents("chiffre_affaires"))
+    measures = monthly_measures(F.sum("nombre_ventes"), revenue, F.sum("clients_uniques"))
+    return summaries.groupBy(*MONTHLY_KEYS).agg(*measures)
+
+
+def group_buyers(silver: DataFrame) -> DataFrame:
+    """The distinct customers of each group of the monthly summary."""
+    return silver.select(*MONTHLY_KEYS, "client_id").dropna(subset="client_id").distinct()
+
+
+def new_buyers(silver: DataFrame, known: DataFrame) -> DataFrame:
+    """The `group_buyers` of some sales that are not among the `known` ones."""
+    # Narrowing to these customers first spares the shuffle all other known buyers.
+    theirs = known.join(silver.select("client_id").distinct(), "client_id", "left_semi")
+    return group_buyers(silver).subtract(theirs.select(*MONTHLY_KEYS, "client_id"))
+
+
+def monthly_increment(silver: DataFrame, buyers: DataFrame) -> DataFrame:
+    """What some sales and their `new_buyers` add to a monthly summary."""
+    columns = [*MONTHLY_KEYS, "nombre_ventes", "chiffre_affaires", "clients_uniques"]
+    sold = silver.select(*MONTHLY_KEYS, F.lit(1), "montant", F.lit(0)).toDF(*columns)
+    return add_up_monthly(sold.union(buyers.select(*MONTHLY_KEYS, F.lit(0), F.lit(0.0), F.lit(1))))
+
+
+def product_parts(sales: DataFrame) -> DataFrame:
+    """Each sale as a row that `add_up_products` can merge."""
+    return sales.select(
+        *PRODUCT_KEYS,
+        F.lit(1).alias("ventes_count"),
+        F.col("montant").alias("revenue_total"),
+        F.col("quantite").alias("quantite_sum"),
+        F.isnotnull("quantite").cast("int").alias("quantite_count"),
+    )
+
+
+def add_up_products(parts: DataFrame) -> DataFrame:
+    """Product totals, with the sum and count of quantities so that they can be merged again."""
+    units, counted = F.sum("quantite_sum"), F.sum("quantite_count")
+    return parts.groupBy(*PRODUCT_KEYS).agg(
+        F.sum("ventes_count").alias("ventes_count"),
+        exact_sum("revenue_total").alias("revenue_total"),
+        rounded_mean(units * 100, counted).alias("quantite_moyenne"),
+        units.alias("quantite_sum"),
+        counted.alias("quantite_count"),
+    )
+
+
+def as_product_summary(totals: DataFrame) -> DataFrame:
+    """Product totals in the columns and order in which they are stored."""
+    shown = totals.select(*PRODUCT_KEYS, "ventes_count", "revenue_total", "quantite_moyenne")
+    return shown.orderBy(*highest_first("revenue_total", *PRODUCT_KEYS))
+
+
 def product_summary(sales: DataFrame) -> DataFrame:
     """Sales, revenue and mean quantity per product name and category, highest revenue first."""
-    return (
-        sales.groupBy(*PRODUCT_KEYS)
-        .agg(
-            F.count("*").alias("ventes_count"),
-            exact_sum().alias("revenue_total"),
-            rounded_mean(F.sum("quantite") * 100, F.count("quantite")).alias("quantite_moyenne"),
-        )
-        .orderBy(*highest_first("revenue_total", *PRODUCT_KEYS))
+    return as_product_summary(add_up_products(product_parts(sales)))
+
+
+def add_up_hours(summaries: DataFrame) -> DataFrame:
+    """Merge rows of hourly summaries."""
+    return summaries.groupBy("heure").agg(
+        F.sum("ventes_count").alias("ventes_count"),
+        exact_sum("revenue_total").alias("revenue_total"),
     )
 
 
@@ -72,7 +127,7 @@ def sales_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
     customer_cells = (
         silver.withColumn("month", F.make_date("annee", "mois", F.lit(1)))
         .groupBy(*dimensions, "client_id")
-        .agg(F.count("*").alias("sales"), F.sum(cents()).alias("cents"))
+        .agg(F.count("*").alias("sales"), sum_cents(cents()).alias("cents"))
         .repartition("client_id")
     )
     unless_left_out = {
@@ -85,7 +140,7 @@ def sales_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
         .groupBy("level", *dimensions)
         .agg(
             F.sum("sales").alias("nombre_ventes"),
-            euros(F.sum("cents")).alias("chiffre_affaires"),
+            euros(sum_cents("cents")).alias("chiffre_affaires"),
             F.count_distinct("client_id").alias("clients_uniques"),
         )
     )

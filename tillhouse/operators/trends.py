@@ -38,8 +38,9 @@ def fill_hours(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Give every hour between the first and the last `heure` a row, with 0 for absent measures."""
     following = F.lead("heure").over(Window.orderBy("heure"))
     spans = totals.withColumn("until", F.coalesce(following - HOUR, "heure"))
-    # Day by day, so that a stray date centuries away does not become one enormous array.
+    # Day by day, so that a stray date centuries away neither fills one array nor one task.
     days = spans.withColumn("day", F.explode(F.sequence("heure", "until", F.lit(24 * HOUR))))
+    days = days.repartition("day")
     last_of_day = F.least(F.col("day") + 23 * HOUR, F.col("until"))
     hours = days.withColumn("hour", F.explode(F.sequence("day", last_of_day, F.lit(HOUR))))
     own = F.col("hour") == F.col("heure")
@@ -61,10 +62,10 @@ def hourly_series(dated_sales: DataFrame) -> DataFrame:
 
 def hourly_anomalies(series: DataFrame, sigmas: float = 3) -> DataFrame:
     """The hours whose revenue is more than `sigmas` deviations from the mean of the series."""
-    revenue, everything = cents("revenue_total"), Window.partitionBy()
-    z_score = F.try_divide(
-        revenue - F.avg(revenue).over(everything), F.stddev_samp(revenue).over(everything)
-    )
+    series = materialize(series.select("heure", "revenue_total"), "hourly-revenue")
+    revenue = cents("revenue_total")
+    mean, deviation = series.agg(F.avg(revenue), F.stddev_samp(revenue)).first()
+    z_score = F.try_divide(revenue - F.lit(mean), F.lit(deviation))
     return (
         series.select("heure", "revenue_total", z_score.alias("z_score"))
         .where(F.abs("z_score") > inclusive(sigmas))

@@ -48,15 +48,20 @@ def not_yet_stored(records: DataFrame, table: Table) -> DataFrame:
     return new_records(records, table.read()) if table.exists() else records.distinct()
 
 
+def rows_for(bronze: Table, messages: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Messages parsed into all the columns of a bronze table, the added ones included."""
+    return build_bronze(messages, now, [f for f in bronze.schema if f.name not in BRONZE.names])
+
+
 def append_bronze(messages: DataFrame, bronze: Table, now: datetime | None = None) -> int:
     """Append each record that bronze lacks, once, and return how many there were.
 
     What is new is decided from the table itself, so a replay adds nothing and a run after a stop
-    adds just the rest. Only new messages are parsed. Columns that `widen_bronze` has added are
-    filled from the JSON keys of the same names.
+    adds just the rest. Only new messages are parsed. Columns that `widen_bronze` has added, for
+    this append or an earlier one, are filled from the JSON keys of the same names.
     """
-    added_fields = [field for field in bronze.schema if field.name not in BRONZE.names]
-    rows = build_bronze(not_yet_stored(messages, bronze), now, added_fields)
+    bronze = bronze.with_stored_columns()
+    rows = rows_for(bronze, not_yet_stored(messages, bronze), now)
     appended = bronze.append(bronze.clustered(rows))
     logger.info("appended %s records to %s", appended, bronze.name)
     return appended

@@ -1,22 +1,17 @@
 """Keep the monthly summary current by merging new messages instead of rebuilding it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.money import cents
-from tillhouse.functions.rules import is_one_of
+from tillhouse.operators import summaries
 from tillhouse.operators.cleaning import build_silver
 from tillhouse.operators.messages import parse_messages
-from tillhouse.operators.offsets import new_records, offset_words
-from tillhouse.operators.summaries import MONTHLY_KEYS, monthly_measures
-from tillhouse.plans.merge import TotalsMerge
-from tillhouse.schemas import BIGINT, BOOLEAN, DOUBLE, INT, RECORD_ID, STRING, schema_of
-from tillhouse.session import materialize
-from tillhouse.sources import files
+from tillhouse.operators.offsets import new_records, offset_block, offset_words
+from tillhouse.operators.summaries import MONTHLY_KEYS
+from tillhouse.plans.merge import GrowingSet, Journal, Staging, TotalsMerge
+from tillhouse.schemas import BIGINT, DOUBLE, INT, RECORD_ID, STRING, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
@@ -30,40 +25,47 @@ SUMMARY = schema_of(
     panier_moyen=DOUBLE,
     clients_uniques=BIGINT,
 )
-BUYERS = schema_of(GROUP, client_id=BIGINT, sales=BIGINT, cents=BIGINT)
-OFFSET_WORDS = schema_of(partition=INT, offset=BIGINT, bits=BIGINT)
-MERGED_SALES = schema_of(
-    GROUP, client_id=BIGINT, cents=BIGINT, partition=INT, offset=BIGINT, new_buyer=BOOLEAN
-)
+BUYERS = schema_of(GROUP, client_id=BIGINT)
+OFFSET_WORDS = schema_of(partition=INT, offset=BIGINT, bits=BIGINT, offset_block=BIGINT)
+
+
+@dataclass(frozen=True)
+class KnownBuyers:
+    """The customers of each group of a monthly summary, kept because distinct counts do not add."""
+
+    spark: SparkSession = field(repr=False)
+    folder: str
+
+    @property
+    def table(self) -> Table:
+        return Table(self.spark, f"{self.folder}/buyers", BUYERS, partition_by="mois")
+
+    def create(self, silver: DataFrame) -> None:
+        self.table.overwrite(self.table.clustered(summaries.group_buyers(silver)))
+
+    def absorb(self, silver: DataFrame, number: int) -> DataFrame:
+        """Remember the buyers of a change's stored sales; return what these add to the summary."""
 
+        def unknown() -> DataFrame:
+            known = self.table.read_folders(self.table.folders_of(silver))
+            return summaries.new_buyers(silver, known)
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    totals = F.sum("nombre_ventes"), F.sum(cents("chiffre_affaires")), F.sum("clients_uniques")
-    return rows.groupBy(*MONTHLY_KEYS).agg(*monthly_measures(*totals))
+        buyers = Staging(self.spark, f"{self.folder}/new_buyers").keep(number, unknown)
+        folding = f"{self.folder}/folded_buyers"
+        GrowingSet(self.table, folding, summaries.group_buyers).apply(buyers, number)
+        return summaries.monthly_increment(silver, buyers)
 
 
-def _flag_new_buyers(sales: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Add `new_buyer`: whether the sale's customer is not yet among the buyers of its group."""
-    sales = materialize(sales, "new-sales")
-    months = [row.mois for row in sales.select("mois").distinct().collect()]
-    # Inside a struct, null labels match each other.
-    buyer = F.struct(*MONTHLY_KEYS, "client_id").alias("buyer")
-    known = buyers.where(is_one_of("mois", months)).select(buyer).distinct()
-    return (
-        sales.select("*", buyer)
-        .join(known.withColumn("known", F.lit(True)), "buyer", "left")
-        .withColumn("new_buyer", F.isnull("known"))
-    )
+def _words(records: DataFrame) -> DataFrame:
+    return offset_words(records).select("*", offset_block())
 
 
 @dataclass(frozen=True)
 class IncrementalSummary:
     """A monthly summary that starts from a snapshot of bronze and then absorbs new messages.
 
-    Distinct customers do not add up, so the buyers of each group are kept beside the summary and
-    a merge counts only those who are new to their group. Each merge first stores its sales as a
-    numbered increment. That is the record of what has been merged, and all that is needed to
-    finish a merge that was stopped.
+    It needs no clean sales: beside it lie only its buyers and the offsets that it covers. Each
+    merge first stages its sales, which is all that is needed to finish it after a stop.
     """
 
     lake: Lakehouse
@@ -74,65 +76,51 @@ class IncrementalSummary:
 
     def exists(self) -> bool:
         """Whether `create` has run to its end."""
-        return self._first_records.is_committed()
+        return self._records.is_committed()
 
     def create(self, bronze: DataFrame) -> None:
         """Store the summary of bronze rows, the buyers of its groups and the records it covers."""
         if self.exists():
             raise ValueError(f"{self.summary.path} has already been created")
-        buyers = (
-            build_silver(bronze)
-            .groupBy(*MONTHLY_KEYS, "client_id")
-            .agg(F.count("*").alias("sales"), F.sum(cents()).alias("cents"))
-        )
-        summary = (
-            self._first_buyers.store(self._first_buyers.clustered(buyers))
-            .groupBy(*MONTHLY_KEYS)
-            .agg(*monthly_measures(F.sum("sales"), F.sum("cents"), F.count("client_id")))
-        )
-        self.summary.overwrite(self.summary.clustered(summary))
-        self._first_records.overwrite(offset_words(bronze).sortWithinPartitions(*RECORD_ID))
+        sales = build_silver(bronze)
+        self._buyers.create(sales)
+        self.summary.overwrite(self.summary.clustered(summaries.monthly_summary(sales)))
+        self._records.overwrite(self._records.clustered(_words(bronze)))
 
     def merge(self, messages: DataFrame) -> int:
         """Add the sales among the records not seen before, and return how many there were."""
-        number = files.count_matches(self.lake.spark, f"{self._increment('*').path}/_SUCCESS")
-        seen = self._first_records.read()
-        buyers = self._first_buyers.read().select(*MONTHLY_KEYS, "client_id")
-        if number > 0:
-            self._apply(number - 1)
-            paths = [self._increment(earlier).path for earlier in range(number)]
-            merged = self.lake.spark.read.schema(MERGED_SALES).parquet(*paths)
-            seen = seen.unionByName(merged.select(*RECORD_ID), allowMissingColumns=True)
-            buyers = buyers.unionByName(merged.select(*buyers.columns))
-
-        sales = build_silver(parse_messages(new_records(messages, seen)))
-        sales = sales.select(*MONTHLY_KEYS, "client_id", cents().alias("cents"), *RECORD_ID)
-        added = self._increment(number).overwrite(_flag_new_buyers(sales, buyers))
-        self._apply(number)
+        staging = Staging(self.lake.spark, self._path("new_sales"))
+        if staging.holds(self._journal.next_number()):
+            self._apply(staging.read())
+
+        def unseen_sales() -> DataFrame:
+            sales = build_silver(parse_messages(new_records(messages, self._records.read())))
+            return sales.select(*MONTHLY_KEYS, "client_id", "montant", *RECORD_ID)
+
+        sales = staging.keep(self._journal.next_number(), unseen_sales)
+        self._apply(sales)
+        added = sales.count()
         logger.info("merged %s new sales into %s", added, self.summary.name)
         return added
 
-    def _apply(self, number: int) -> None:
-        new_buyers = F.count_distinct(F.when(F.col("new_buyer"), F.col("client_id")))
-        totals = (
-            self._increment(number)
-            .read()
-            .groupBy(*MONTHLY_KEYS)
-            .agg(*monthly_measures(F.count("*"), F.sum("cents"), new_buyers))
-        )
-        staging = self.lake.path("incremental/staging")
-        TotalsMerge(self.summary, staging, _add_up).apply(totals, number)
+    def _apply(self, sales: DataFrame) -> None:
+        number = self._journal.next_number()
+        merge = TotalsMerge(self.summary, self._path("staging"), summaries.add_up_monthly)
+        merge.apply(self._buyers.absorb(sales, number), number)
+        GrowingSet(self._records, self._path("folded_records"), _words).apply(_words(sales), number)
+        self._journal.finish(number)
 
-    def _side_table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
-        return Table(self.lake.spark, self.lake.path(f"incremental/{name}"), schema, partition_by)
+    def _path(self, name: str) -> str:
+        return self.lake.path(f"incremental/{name}")
 
     @property
-    def _first_buyers(self) -> Table:
-        return self._side_table("first_buyers", BUYERS, partition_by="mois")
+    def _journal(self) -> Journal:
+        return Journal(self.lake.spark, self._path("finished"))
 
     @property
-    def _first_records(self) -> Table:
-        return self._side_table("first_records", OFFSET_WORDS)
+    def _buyers(self) -> KnownBuyers:
+        return KnownBuyers(self.lake.spark, self.lake.path("incremental"))
 
-    def _increment(self, number: int | str) -> Table:
-        return self._side_table(f"merged_sales/{number}", MERGED_SALES)
+    @property
+    def _records(self) -> Table:
+        return Table(self.lake.spark, self._path("records"), OFFSET_WORDS, "offset_block")

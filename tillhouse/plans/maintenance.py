@@ -4,12 +4,13 @@ import logging
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import build_silver, keep_dates
-from tillhouse.operators.offsets import offset_ranges, within_offsets
-from tillhouse.plans.verification import VerificationError, check_table, require_ok
+from tillhouse.operators.offsets import count_copies, missing_copies, offset_ranges, within_offsets
+from tillhouse.plans.merge import Journal, Staging
+from tillhouse.plans.verification import VerificationError
 from tillhouse.schemas import RECORD_ID
 from tillhouse.session import materialize
 from tillhouse.sources.files import require_apart
@@ -67,52 +68,57 @@ def retention_date() -> Column:
     return F.coalesce("jour", F.col("kafka_timestamp").cast("date"))
 
 
-def _fingerprint(df: DataFrame) -> Row:
-    """Figures that differ if a row is lost, doubled or changed, whatever the order of rows."""
-    nulls = [F.isnull(name) for name in df.columns]
-    checksum = F.sum(F.xxhash64(*df.columns, *nulls).cast("decimal(28, 0)"))
-    return df.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
-
-
 def _add_to_archive(rows: DataFrame, archive: Table) -> int:
     """Append the rows that the archive lacks, and fail unless it then holds them all unchanged."""
-    records, in_range = rows.select(*RECORD_ID).distinct(), within_offsets(offset_ranges(rows))
-
-    def archived() -> DataFrame:
-        stored = archive.read().where(in_range).join(records, RECORD_ID, "left_semi")
-        return stored.select(*rows.columns)
-
-    # Copies are compared by number, since a stop may have stored only some of a repeated row's.
-    archive.append(archive.clustered(rows.exceptAll(archived()) if archive.exists() else rows))
-    expected, found = _fingerprint(rows), _fingerprint(archived())
-    if found != expected:
-        raise VerificationError(f"{archive.name} holds {found} instead of {expected}")
-    return expected.rows
-
-
-def archive_bronze(
-    bronze: Table, archive_path: str, live_path: str, cutoff: date
-) -> tuple[Table, Table]:
-    """Add the rows dated before `cutoff` to an append-only archive, and keep the others live.
-
-    The live table takes over from `bronze`, and is written only once the archive is verified.
-    `bronze` is left for its owner to retire, so a run can be repeated after a stop at any point.
-    Returns the archive and the live table, which have the columns and layout of `bronze`.
+    lacking = missing_copies(rows, archive.read()) if archive.exists() else rows
+    archive.append(archive.clustered(lacking))
+
+    checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("checksum")
+    nearby = archive.read().where(within_offsets(offset_ranges(rows)))
+    copies = count_copies(rows, nearby, *RECORD_ID, checksum)
+    total, short = copies.agg(F.sum("wanted"), F.count_if(F.expr("stored < wanted"))).first()
+    if short:
+        raise VerificationError(f"{archive.name} lacks or has changed {short} records")
+    return total or 0
+
+
+def _retire_undated(bronze: Table, staging: Staging, journal: Journal, cutoff: date) -> None:
+    """Rewrite the folder without a date, whose remaining rows are staged in case of a stop."""
+    undated, number = bronze.read_folders([None]), journal.next_number()
+    if undated.where(retention_date() < cutoff).isEmpty():
+        return
+    kept = staging.keep(number, lambda: undated.where(retention_date() >= cutoff))
+    if not bronze.overwrite_partitions(kept):
+        bronze.empty_folders([None])
+    journal.finish(number)
+
+
+def archive_bronze(bronze: Table, archive_path: str, cutoff: date) -> Table:
+    """Move the rows dated before `cutoff` from a bronze table laid out by date to an archive.
+
+    The archive is append-only, and is verified before any row leaves bronze. Then the expired
+    dates' folders are emptied and that of the undated rows is rewritten; no other file is touched.
+    A run can be repeated after a stop at any point. Returns the archive.
     """
-    require_apart(bronze.spark, bronze.path, archive_path, live_path)
+    if bronze.partition_by != "jour":
+        raise LayoutConflict(f"{bronze.name} must be laid out by jour to be archived")
+    bronze.require_no_stream()
+    require_apart(bronze.spark, bronze.path, archive_path)
     bronze = bronze.with_stored_columns()
-    archive, live = replace(bronze, path=archive_path), replace(bronze, path=live_path)
-    rows = bronze.read()
-    # Spelt out on `jour` so that a table laid out by date skips the other side's folders.
-    undated = F.isnull("jour")
-    expired = rows.where((F.col("jour") < cutoff) | (undated & (retention_date() < cutoff)))
-    current = rows.where((F.col("jour") >= cutoff) | (undated & (retention_date() >= cutoff)))
-
-    archived = _add_to_archive(expired, archive)
-    kept = live.overwrite(live.clustered(current))
-    require_ok([check_table(live, rows.count() - archived)])
-    logger.info("archived %s rows dated before %s, kept %s", archived, cutoff, kept)
-    return archive, live
+    archive = replace(bronze, path=archive_path)
+    staging = Staging(bronze.spark, f"{bronze.path}/_retention/undated")
+    journal = Journal(bronze.spark, f"{bronze.path}/_retention/finished")
+    if staging.holds(stopped := journal.next_number()):
+        bronze.append(missing_copies(staging.read(), bronze.read_folders([None])))
+        journal.finish(stopped)
+
+    dates = bronze.folders_of(bronze.read().where(F.col("jour") < cutoff))
+    expired = bronze.read_folders([*dates, None]).where(retention_date() < cutoff)
+    moved = _add_to_archive(expired, archive)
+    bronze.empty_folders(dates)
+    _retire_undated(bronze, staging, journal, cutoff)
+    logger.info("moved %s rows dated before %s to %s", moved, cutoff, archive.path)
+    return archive
 
 
 def backfill_silver(

@@ -1,21 +1,59 @@
-"""Add increments to a stored table of totals, exactly once each."""
+"""Apply numbered changes to stored tables, exactly once each, wherever a job is stopped."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.rules import is_one_of
-from tillhouse.schemas import BIGINT, schema_of
 from tillhouse.session import cached
 from tillhouse.sources import files
 from tillhouse.sources.tables import Table
 
+FOLD_EVERY = 4
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Records in a folder which of the changes 0, 1, 2 and so on are finished."""
+
+    spark: SparkSession = field(repr=False)
+    folder: str
+
+    def next_number(self) -> int:
+        return files.count_matches(self.spark, f"{self.folder}/*")
+
+    def has_finished(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{number}")
+
+    def finish(self, number: int) -> None:
+        files.mark(self.spark, f"{self.folder}/{number}")
+
+
+@dataclass(frozen=True)
+class Staging:
+    """A folder with the rows of the latest change, so that a rerun finds the very same ones."""
+
+    spark: SparkSession = field(repr=False)
+    folder: str
+
+    def holds(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.folder}/_change-{number}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.folder)
+
+    def keep(self, number: int, make_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows of a change, which are made only if this is its first attempt."""
+        if self.holds(number):
+            return self.read()
+        rows = Table(self.spark, self.folder).store(make_rows())
+        files.mark(self.spark, f"{self.folder}/_change-{number}")
+        return rows
+
 
 @dataclass(frozen=True)
 class TotalsMerge:
-    """Merges numbered increments into a partitioned table, rewriting only the folders they touch.
+    """Merges numbered increments into a table, rewriting only the folders that they touch.
 
     `combine` reduces stored rows and increment rows, which have the same columns, to one row per
     group. Its result goes to the `staging` folder before any folder of the table is replaced. So
@@ -29,19 +67,33 @@ class TotalsMerge:
 
     def apply(self, increment: DataFrame, number: int) -> None:
         """Merge the next increment, or finish merging the latest. Fits `foreachBatch`."""
-        spark = self.table.spark
-        schema = schema_of(self.table.schema, increment=BIGINT)
-        staged = Table(spark, self.staging, schema, partition_by="increment")
-        begun = files.exists(spark, f"{self.staging}/increment={number}")
-        if not (begun and staged.is_committed()):
+
+        def merged() -> DataFrame:
+            return self.table.clustered(self.combine(self._with_stored_rows(increment)))
+
+        staging = Staging(self.table.spark, self.staging)
+        if self.table.partition_by is None:
+            self.table.overwrite(staging.keep(number, merged))
+        else:
             with cached(increment):
-                merged = self.combine(self._with_stored_rows(increment))
-                staged.overwrite(merged.withColumn("increment", F.lit(number).cast("bigint")))
-        self.table.overwrite_partitions(staged.read())
+                self.table.overwrite_partitions(staging.keep(number, merged))
 
     def _with_stored_rows(self, increment: DataFrame) -> DataFrame:
         if not self.table.exists():
             return increment
-        folder = self.table.partition_by
-        touched = [row[folder] for row in increment.select(folder).distinct().collect()]
-        return self.table.read().where(is_one_of(folder, touched)).unionByName(increment)
+        if self.table.partition_by is None:
+            return self.table.read().unionByName(increment)
+        return self.table.read_folders(self.table.folders_of(increment)).unionByName(increment)
+
+
+class GrowingSet(TotalsMerge):
+    """A partitioned table of facts in which a repeat does no harm, so increments are appended.
+
+    Now and then `combine` folds the touched folders, so their files do not pile up.
+    """
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        if (number + 1) % FOLD_EVERY:
+            self.table.append(self.table.clustered(increment))
+        else:
+            super().apply(increment, number)

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookups import price_orders
-from tillhouse.operators.messages import encode_messages, published_orders
+from tillhouse.operators.messages import encode_messages, order_id, published_orders
+from tillhouse.operators.offsets import offset_ranges
 from tillhouse.plans.verification import VerificationError
+from tillhouse.session import materialize
 from tillhouse.sources.message_log import MessageLog
 
 logger = logging.getLogger(__name__)
 
 
+def _already_in_log(log: MessageLog, orders: DataFrame) -> DataFrame:
+    """In one pass, the log's ids within the range of some orders, and its partitions' ends."""
+    lowest, highest = orders.agg(F.min("commande_id"), F.max("commande_id")).first()
+    order = F.when(order_id().between(lowest, highest), order_id()).alias("commande_id")
+    seen = log.read().groupBy("partition", order).agg(F.max("offset").alias("offset"))
+    return materialize(seen, "published")
+
+
 def publish_orders(
     orders: DataFrame, customers: DataFrame, products: DataFrame, log: MessageLog
 ) -> int:
@@ -22,16 +32,14 @@ def publish_orders(
     a run after a stop, even one in the middle of publishing, sends only what is missing. Returns
     the number of new messages, once they can all be read back.
     """
-    lowest, highest = orders.agg(F.min("commande_id"), F.max("commande_id")).first()
-
-    def in_log() -> DataFrame:
-        return published_orders(log.read()).where(F.col("commande_id").between(lowest, highest))
-
-    earlier = in_log().count() if log.exists() else 0
-    pending = orders.join(in_log(), "commande_id", "left_anti") if earlier else orders
-    published = log.publish(encode_messages(price_orders(pending, customers, products)))
-
-    readable = in_log().count() - earlier
+    used = {}
+    if log.exists():
+        seen = _already_in_log(log, orders)
+        used = {number: range(span.stop) for number, span in offset_ranges(seen).items()}
+        orders = orders.join(seen, "commande_id", "left_anti")
+    published = log.publish(encode_messages(price_orders(orders, customers, products)), used)
+
+    readable = published_orders(log.read_after(used)).count()
     if readable < published:
         raise VerificationError(f"only {readable} of {published} new messages can be read back")
     logger.info("published %s messages", published)

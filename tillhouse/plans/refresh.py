@@ -6,14 +6,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.money import exact_sum
-from tillhouse.operators.frames import stack_labelled
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.bronze import BronzeRun, ingest_bronze
 from tillhouse.plans.publish import publish_orders
 from tillhouse.plans.silver import SilverRun, build_silver_layer
-from tillhouse.plans.verification import TableCheck, VerificationError
+from tillhouse.plans.verification import TableCheck, require_agreement, silver_totals
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.message_log import MessageLog
 
@@ -22,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RefreshRun:
-    """The stages of a refresh, and the stored `layer_totals` that it was verified by."""
+    """The stages of a refresh, and the stored totals that it was verified by."""
 
     bronze: BronzeRun
     silver: SilverRun
@@ -34,39 +32,21 @@ class RefreshRun:
         return [self.bronze.check, *self.silver.checks]
 
 
-def layer_totals(lake: Lakehouse) -> DataFrame:
-    """Per stored table: its rows and, for silver, the sales and revenue that it accounts for."""
-    accounted_for = [
-        (lake.clean, F.lit(1), "montant"),
-        (lake.monthly_summary, "nombre_ventes", "chiffre_affaires"),
-        (lake.product_summary, "ventes_count", "revenue_total"),
-        (lake.hourly_summary, "ventes_count", "revenue_total"),
-    ]
-    totals = {
-        lake.bronze.name: lake.bronze.read().agg(
-            F.count("*").alias("row_count"),
-            F.lit(None).cast("bigint").alias("sales_count"),
-            F.lit(None).cast("double").alias("revenue"),
-        )
-    }
-    for table, sales, revenue in accounted_for:
-        totals[table.name] = table.read().agg(
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(sales)).alias("sales_count"),
-            F.zeroifnull(exact_sum(revenue)).alias("revenue"),
-        )
-    return stack_labelled("table_name", totals)
+def _store_totals(lake: Lakehouse, bronze_rows: int, silver: list[dict]) -> DataFrame:
+    rows = [{"table_name": lake.bronze.name, "row_count": bronze_rows}, *silver]
+    schema = "table_name string, row_count bigint, sales_count bigint, revenue double"
+    return lake.report("layer_totals").store(literal_rows(lake.spark, rows, schema))
 
 
 def verify_lakehouse(lake: Lakehouse) -> DataFrame:
     """Fail unless both layers are readable and the silver tables agree on sales and revenue.
 
-    Returns the `layer_totals`, which are also stored as a report.
+    Returns each table's rows and, for silver, the sales and revenue that it accounts for. These
+    are also stored as a report.
     """
-    totals = lake.report("layer_totals").store(layer_totals(lake))
-    silver = [row for row in totals.collect() if row.table_name != lake.bronze.name]
-    if len({(row.sales_count, row.revenue) for row in silver}) > 1:
-        raise VerificationError(f"the silver tables disagree: {silver}")
+    bronze_rows, silver = lake.bronze.read().count(), silver_totals(lake)
+    totals = _store_totals(lake, bronze_rows, silver)
+    require_agreement(silver)
     return totals
 
 
@@ -81,7 +61,8 @@ def refresh(
     started, now = time.monotonic(), now or datetime.now(UTC)
     bronze = ingest_bronze(log, lake.bronze, now)
     silver = build_silver_layer(lake.bronze, lake, now, reports)
-    run = RefreshRun(bronze, silver, verify_lakehouse(lake), time.monotonic() - started)
+    totals = _store_totals(lake, bronze.check.row_count, silver.totals)
+    run = RefreshRun(bronze, silver, totals, time.monotonic() - started)
     records = {check.table_name: check.row_count for check in run.checks}
     logger.info("refreshed %s in %.1f s", records, run.elapsed_seconds)
     return run

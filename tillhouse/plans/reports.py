@@ -1,62 +1,109 @@
 """The quality and revenue reports that describe the layers after a run, stored as small tables."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import insights, quality, trends
-from tillhouse.operators.cleaning import with_event_date
 from tillhouse.operators.frames import stack_labelled
-from tillhouse.session import run_together
+from tillhouse.operators.summaries import PRODUCT_KEYS
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
-# A report reads a summary where one suffices. Dates and distinct customers need the sales.
-REVENUE_REPORTS: Mapping[str, Callable[[Lakehouse], DataFrame]] = {
-    "revenue_by_product": lambda lake: insights.product_insights(lake.product_summary.read()),
-    "revenue_by_country": lambda lake: insights.country_insights(lake.clean.read()),
-    "revenue_by_day": lambda lake: trends.daily_trend(with_event_date(lake.clean.read())),
-    "revenue_by_segment": lambda lake: insights.segment_shares(lake.clean.read()),
-    "revenue_by_category": lambda lake: insights.category_revenue(
-        lake.monthly_summary.read(), amount="chiffre_affaires"
-    ),
+SAMPLE_ROWS = 3
+
+Rollups = Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class MeasuredLayer:
+    """A layer's rows as they are stored, with their number and their `column_figures`."""
+
+    rows: DataFrame
+    row_count: int
+    figures: DataFrame
+
+    @classmethod
+    def of(cls, table: Table) -> "MeasuredLayer":
+        rows = table.read_as_stored()
+        figures = quality.column_figures(rows, quality.KEY_COLUMNS, quality.PROFILED_COLUMNS)
+        figures = materialize(figures, "column-figures")
+        first = figures.first()
+        return cls(rows, first.row_count if first else 0, figures)
+
+    def sample(self) -> DataFrame:
+        record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        return self.rows.limit(SAMPLE_ROWS).select(record.alias("record"))
+
+
+def _named(totals: DataFrame, *keys: str, **sources: str) -> DataFrame:
+    return totals.select(*keys, *[F.col(source).alias(name) for name, source in sources.items()])
+
+
+def _by_product(rollups: Rollups) -> DataFrame:
+    names = {"revenue_total": "montant", "ventes_count": "sales"}
+    return insights.product_insights(_named(rollups["product"], *PRODUCT_KEYS, **names))
+
+
+def _by_country(rollups: Rollups) -> DataFrame:
+    names = {"total_revenue": "montant", "sales_count": "sales", "unique_customers": "customers"}
+    return insights.rank_countries(_named(rollups["country"], "pays", **names))
+
+
+def _by_day(rollups: Rollups) -> DataFrame:
+    return _named(rollups["day"], date="event_date", daily_revenue="montant", daily_sales="sales")
+
+
+def _by_segment(rollups: Rollups) -> DataFrame:
+    totals = rollups["segment"].withColumn("mean", F.col("cents") / (F.col("sales") * 100))
+    names = {"customer_count": "customers", "segment_revenue": "montant"}
+    return insights.rank_segments(_named(totals, "segment", **names, avg_transaction_value="mean"))
+
+
+LAYER_REPORTS: Mapping[str, Callable[[MeasuredLayer], DataFrame]] = {
+    "layer_description": lambda layer: quality.describe_table(layer.rows, layer.row_count),
+    "layer_sample": MeasuredLayer.sample,
+    "null_report": lambda layer: quality.grade_nulls(layer.figures),
+    "numeric_profile": lambda layer: quality.value_ranges(layer.figures),
+    "outlier_report": lambda layer: quality.outlier_report(layer.rows, layer.figures),
 }
 
+REVENUE_REPORTS: Mapping[str, Callable[[Rollups], DataFrame]] = {
+    "revenue_by_product": _by_product,
+    "revenue_by_country": _by_country,
+    "revenue_by_day": _by_day,
+    "revenue_by_segment": _by_segment,
+    "revenue_by_category": lambda rollups: insights.category_revenue(rollups["product"]),
+    "daily_chart": lambda rollups: trends.daily_chart(rollups["day"].dropna(subset="event_date")),
+    "bar_charts": lambda rollups: insights.draw_bars(rollups["product"], rollups["hour"]),
+}
 
-def _store_nulls(lake: Lakehouse, layers: Mapping[str, DataFrame]) -> None:
-    nulls = {name: quality.null_report(df) for name, df in layers.items()}
-    lake.report("null_report").overwrite(stack_labelled("layer", nulls))
 
+def store_reports(lake: Lakehouse, bronze: MeasuredLayer, rollups: Rollups) -> None:
+    """Describe and check bronze and the clean sales, and report where revenue lies.
 
-def _store_ranges_and_outliers(lake: Lakehouse, layers: Mapping[str, DataFrame]) -> None:
-    profiles = lake.report("numeric_profile").store(
-        stack_labelled("layer", {name: quality.numeric_profile(df) for name, df in layers.items()})
-    )
-    outliers = {
-        name: quality.outlier_report(df, profiles.where(F.col("layer") == name))
-        for name, df in layers.items()
-    }
-    lake.report("outlier_report").overwrite(stack_labelled("layer", outliers))
+    Only the outliers need another pass over the layers; the rest is read off stored totals.
+    """
 
+    def store_revenue(name: str) -> None:
+        lake.report(name).overwrite(REVENUE_REPORTS[name](rollups))
 
-def _store_revenue_report(lake: Lakehouse, name: str) -> None:
-    lake.report(name).overwrite(REVENUE_REPORTS[name](lake))
+    def store_layers(layers: Mapping[str, MeasuredLayer], name: str) -> None:
+        parts = {layer: LAYER_REPORTS[name](measured) for layer, measured in layers.items()}
+        lake.report(name).overwrite(stack_labelled("layer", parts))
 
+    def store_quality() -> None:
+        layers = {"bronze": bronze, "silver": MeasuredLayer.of(lake.clean)}
+        run_together(lake.spark, {n: partial(store_layers, layers, n) for n in LAYER_REPORTS})
 
-def store_reports(bronze: DataFrame, lake: Lakehouse) -> None:
-    """Report nulls, ranges and outliers of bronze and the clean sales, and where revenue lies."""
-    layers = {"bronze": bronze, "silver": lake.clean.read()}
-    actions = {
-        "outliers": partial(_store_ranges_and_outliers, lake, layers),
-        "nulls": partial(_store_nulls, lake, layers),
-        **{name: partial(_store_revenue_report, lake, name) for name in REVENUE_REPORTS},
-    }
-    run_together(lake.spark, actions)
+    revenue = {name: partial(store_revenue, name) for name in REVENUE_REPORTS}
+    run_together(lake.spark, {"quality": store_quality, **revenue})
 
 
 def stored_reports(lake: Lakehouse) -> list[Table]:
     """The report tables that a silver job leaves behind."""
-    names = ["null_report", "numeric_profile", "outlier_report", *REVENUE_REPORTS, "run_metrics"]
-    return [lake.report(name) for name in names]
+    return [lake.report(name) for name in [*LAYER_REPORTS, *REVENUE_REPORTS, "run_metrics"]]

@@ -20,9 +20,18 @@ from tillhouse.operators.cleaning import (
 from tillhouse.operators.duplicates import drop_repeated_rows
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookups import check_foreign_key
-from tillhouse.plans.reports import store_reports
-from tillhouse.plans.verification import TableCheck, check_table, require_ok, verify_tables
+from tillhouse.operators.rollups import roll_up_sales
+from tillhouse.plans.merge import Journal
+from tillhouse.plans.reports import MeasuredLayer, Rollups, store_reports
+from tillhouse.plans.verification import (
+    TableCheck,
+    check_table,
+    require_agreement,
+    require_ok,
+    silver_totals,
+)
 from tillhouse.session import run_together
+from tillhouse.sources import files
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
@@ -37,6 +46,7 @@ class SilverRun:
     rows_kept: int
     rows_aggregated: int
     checks: list[TableCheck]
+    totals: list[dict]
     elapsed_seconds: float
 
     @property
@@ -65,13 +75,22 @@ def _count_if_readable(bronze: Table) -> int:
     return check.row_count
 
 
-def _store_summaries(lake: Lakehouse, now: datetime) -> dict[str, int]:
-    """Overwrite the three summaries from the stored clean sales; return their rows by name."""
-    silver = lake.clean.read()
+def rebuilds(lake: Lakehouse) -> Journal:
+    """Counts the times that a lake's silver was rebuilt after it had been updated in place."""
+    return Journal(lake.spark, lake.path("updates/rebuilds"))
+
+
+def _store_summaries(lake: Lakehouse, rollups: Rollups, now: datetime) -> dict[str, int]:
+    """Overwrite the three summaries; return their rows by name."""
+    measures = summaries.monthly_measures(*map(F.col, ("sales", "cents", "customers")))
+    months = rollups["month"].select(*summaries.MONTHLY_KEYS, *measures)
+    names = {"sales": "ventes_count", "montant": "revenue_total"}
+    products = rollups["product"].withColumnsRenamed(names | {"mean_quantity": "quantite_moyenne"})
+    hours = rollups["hour"].withColumnsRenamed(names).select("heure", *names.values())
     contents = [
-        (lake.monthly_summary, stamp_processing(summaries.monthly_summary(silver), now)),
-        (lake.product_summary, summaries.product_summary(silver)),
-        (lake.hourly_summary, summaries.hour_of_day_summary(silver)),
+        (lake.monthly_summary, stamp_processing(months, now)),
+        (lake.product_summary, summaries.as_product_summary(products)),
+        (lake.hourly_summary, hours.coalesce(1).sortWithinPartitions(F.asc_nulls_last("heure"))),
     ]
     writes = {table.name: partial(table.overwrite, rows) for table, rows in contents}
     return run_together(lake.spark, writes)
@@ -82,21 +101,33 @@ def build_silver_layer(
 ) -> SilverRun:
     """Overwrite the clean sales and their three summaries, and fail unless all read back whole.
 
-    Bronze is cleaned once; everything else reads the few columns it needs from the stored clean
-    table. With `reports`, quality and revenue reports and the run's figures are stored as well.
+    Bronze is cleaned once, and all totals come from two passes over the stored clean table. With
+    `reports`, quality and revenue reports and the run's figures are stored as well.
     """
     started, now = time.monotonic(), now or datetime.now(UTC)
-    read, raw = _count_if_readable(bronze), bronze.read()
-    kept = lake.clean.overwrite(lake.clean.clustered(with_event_date(build_silver(raw, now))))
-    counts = {lake.clean.name: kept} | _store_summaries(lake, now)
-
-    checks = verify_tables(lake.spark, [(t, counts[t.name]) for t in lake.silver_tables])
+    for table in lake.silver_tables:
+        table.require_no_stream()
+    intact = bronze.exists() and not bronze.is_half_written()
+    measured = MeasuredLayer.of(bronze) if reports and intact else None
+    read = measured.row_count if measured else _count_if_readable(bronze)
+
+    if files.exists(lake.spark, lake.path("updates")):
+        rebuilds(lake).finish(rebuilds(lake).next_number())
+    sales = with_event_date(build_silver(bronze.read(), now))
+    kept = lake.clean.overwrite(lake.clean.clustered(sales))
+    rollups = roll_up_sales(lake.clean.read(), reports)
+    counts = {lake.clean.name: kept} | _store_summaries(lake, rollups, now)
+
+    totals = silver_totals(lake, rollups["hour"])
+    checks = [TableCheck(t["table_name"], t["row_count"], counts[t["table_name"]]) for t in totals]
+    logger.info("read back %s", "; ".join(map(str, checks)))
     require_ok(checks)
+    require_agreement(totals)
     if reports:
-        store_reports(raw, lake)
+        store_reports(lake, measured, rollups)
 
     aggregated = counts[lake.monthly_summary.name]
-    run = SilverRun(read, kept, aggregated, checks, time.monotonic() - started)
+    run = SilverRun(read, kept, aggregated, checks, totals, time.monotonic() - started)
     logger.info("silver: %s", run)
     if reports:
         lake.report("run_metrics").overwrite(run_metrics(lake.spark, run))

@@ -1,6 +1,7 @@
 """Read stored tables back and compare them with what was meant to be written."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,9 +9,12 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import literal_rows
+from tillhouse.functions.money import exact_sum
+from tillhouse.operators.frames import literal_rows, stack_labelled
 from tillhouse.session import run_together
+from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -95,3 +99,34 @@ def checks_report(spark: SparkSession, checks: Sequence[TableCheck]) -> DataFram
     }
     rows = [{name: getattr(check, name) for name in columns} for check in checks]
     return literal_rows(spark, rows, ", ".join(map(" ".join, columns.items())))
+
+
+def silver_totals(lake: Lakehouse, clean_totals: DataFrame | None = None) -> list[dict]:
+    """Read the four silver tables back: the rows of each, and the sales and revenue behind them.
+
+    `clean_totals`, the `sales` and `montant` of groups that were just read from the clean table,
+    spares reading that again.
+    """
+    if clean_totals is None:
+        clean_totals = lake.clean.read().withColumn("sales", F.lit(1))
+    summaries = [
+        (lake.monthly_summary, "nombre_ventes", "chiffre_affaires"),
+        (lake.product_summary, "ventes_count", "revenue_total"),
+        (lake.hourly_summary, "ventes_count", "revenue_total"),
+    ]
+    parts = {lake.clean.name: clean_totals.select("sales", "sales", "montant")}
+    parts |= {t.name: t.read().select(F.lit(1), sales, revenue) for t, sales, revenue in summaries}
+    parts = {name: df.toDF("rows", "sales", "montant") for name, df in parts.items()}
+    found = stack_labelled("table", parts).groupBy("table")
+    found = {n: rest for n, *rest in found.agg(F.sum("rows"), F.sum("sales"), exact_sum()).collect()}
+    names = ("table_name", "row_count", "sales_count", "revenue")
+    return [dict(zip(names, (table, *found.get(table, (0, 0, 0.0))))) for table in parts]
+
+
+def require_agreement(totals: Sequence[dict]) -> None:
+    """Raise unless all `silver_totals` have the same sales, and the same revenue as a double can."""
+    revenues = [table["revenue"] for table in totals]
+    slack = 1e-12 if max(revenues) * 100 > 2**50 else 0
+    same_revenue = math.isclose(min(revenues), max(revenues), rel_tol=slack)
+    if not same_revenue or len({table["sales_count"] for table in totals}) > 1:
+        raise VerificationError(f"the silver tables disagree: {totals}")

@@ -10,6 +10,7 @@ from tillhouse.queries import (
     customers,
     estimates,
     jobs,
+    lake,
     log,
     maintenance,
     predictions,
@@ -25,6 +26,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 SECTIONS = (
     jobs,
     maintenance,
+    lake,
     revenue,
     trends,
     products,

@@ -111,3 +111,31 @@ SCHEMA_INFERENCE_SQL = rf"""
         max(kafka_timestamp) AS last_seen
     FROM parsed, json_each(doc) AS field GROUP BY ALL
 """
+
+
+def bronze_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each record of the log is stored intact, altered, skipped or still to come."""
+    inputs = Inputs(spark, data_dir)
+    return log_audit.audit_integrity(inputs.log.read(), inputs.bronze.read())
+
+
+_DIFFERING = ", ".join(
+    f"""CASE WHEN m."{name}" IS DISTINCT FROM b."{name}" THEN '{name}' END"""
+    for name in [*SALE_EVENT.names, "kafka_timestamp"]
+)
+
+BRONZE_INTEGRITY_AUDIT_SQL = f"""
+    WITH {sql.PARSED},
+    compared AS (
+        SELECT DISTINCT "partition", "offset", b.date_ingestion IS NOT NULL AS is_stored,
+            CASE WHEN is_stored THEN nullif(concat_ws(',', {_DIFFERING}), '') END AS altered_columns
+        FROM parsed m LEFT JOIN {sql.BRONZE_ROWS} b USING ("partition", "offset")
+    )
+    SELECT "partition", "offset",
+        CASE WHEN altered_columns IS NOT NULL THEN 'altered' WHEN is_stored THEN 'intact'
+            WHEN c."offset" < (
+                SELECT max(b."offset") FROM ventes_stream b WHERE b."partition" = c."partition"
+            ) THEN 'skipped' ELSE 'pending' END AS status,
+        altered_columns
+    FROM compared c
+"""

@@ -81,11 +81,11 @@ BRONZE_SCHEMA_EVOLUTION_SQL = f"""
 def bronze_retention_archive(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1)
 ) -> DataFrame:
-    """Split bronze into a verified archive and a live table; count each one's rows per month."""
-    lake = Lakehouse.scratch(spark)
-    archive, live = archive_bronze(
-        Inputs(spark, data_dir).bronze, lake.path("archive/ventes_stream"), lake.bronze.path, cutoff
-    )
+    """Move the old rows of a copy of bronze to a verified archive; count both per month."""
+    lake = Lakehouse.scratch(spark, by_date=True)
+    live = lake.bronze
+    live.overwrite(live.clustered(Inputs(spark, data_dir).bronze.read()))
+    archive = archive_bronze(live, lake.path("archive/ventes_stream"), cutoff)
     return (
         stack_labelled("tier", {"archive": archive.read(), "live": live.read()})
         .groupBy("tier", F.trunc(retention_date(), "month").alias("month"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.rules import strict_rules
 from tillhouse.operators import duplicates, lookups, quality
+from tillhouse.operators.cleaning import build_silver
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.plans.silver import split_by_known_customer
 from tillhouse.queries import shared_sql as sql
@@ -34,9 +35,15 @@ def _for_both_layers(inputs: Inputs, report: Callable[[DataFrame], DataFrame]) -
     return stack_labelled("layer", {name: report(df) for name, df in layers.items()})
 
 
+def _event_profile(layer: DataFrame) -> DataFrame:
+    return quality.numeric_profile(layer, quality.PROFILED_COLUMNS)
+
+
 def layer_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns, types and row counts of the bronze and silver layers."""
-    return _for_both_layers(Inputs(spark, data_dir), quality.describe_table)
+    """The stored columns, types and row counts of bronze, and those of the silver made from it."""
+    bronze = Inputs(spark, data_dir).bronze.read_as_stored()
+    layers = {"bronze": bronze, "silver": build_silver(bronze)}
+    return stack_labelled("layer", {n: quality.describe_table(df) for n, df in layers.items()})
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +83,7 @@ NULL_REPORT_SQL = f"""
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and range of the numeric event columns of both layers."""
-    return _for_both_layers(Inputs(spark, data_dir), quality.numeric_profile)
+    return _for_both_layers(Inputs(spark, data_dir), _event_profile)
 
 
 NUMERIC_PROFILE_SQL = f"""
@@ -90,7 +97,7 @@ NUMERIC_PROFILE_SQL = f"""
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values beyond three deviations in the numeric event columns of both layers."""
     return _for_both_layers(
-        Inputs(spark, data_dir), lambda df: quality.outlier_report(df, quality.numeric_profile(df))
+        Inputs(spark, data_dir), lambda df: quality.outlier_report(df, _event_profile(df))
     )
 
 

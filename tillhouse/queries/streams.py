@@ -61,13 +61,12 @@ STREAM_DEDUPLICATE_SQL = f"""
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop redelivered records by state that a watermark on broker time keeps bounded."""
+    """Drop redelivered records by state that a watermark on processing time keeps bounded."""
     table = ingest.recent_records_table(Lakehouse.scratch(spark))
     _replay_log(spark, data_dir, _into(table, ingest.stream_without_redeliveries))
     return table.read()
 
 
-# The log is replayed in order of broker time, so no record falls behind the watermark.
 STREAM_DROP_REDELIVERED_SQL = STREAM_DEDUPLICATE_SQL
 
 
@@ -137,7 +136,7 @@ STREAM_TRENDING_PRODUCTS_SQL = f"""
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stream's purchases into shopping sessions, which late sales may still join."""
-    table = sessions.session_changes_table(Lakehouse.scratch(spark))
+    table = sessions.daily_sessions_table(Lakehouse.scratch(spark))
     _replay_log(spark, data_dir, _into(table, sessions.stream_sessions))
     return sessions.current_sessions(table.read())
 
@@ -174,18 +173,12 @@ STREAM_ANOMALY_ALERTS_SQL = f"""
 
 def stream_watermark_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event hour's totals as emitted when the watermark passed it, and the sales dropped."""
-    lake = Lakehouse.scratch(spark)
-    closed, arrivals = watermark.closed_hours_table(lake), totals.hourly_totals_table(lake)
-    _replay_log(
-        spark,
-        data_dir,
-        _into(closed, watermark.stream_closed_hours),
-        _into(arrivals, totals.stream_hourly_totals),
-    )
-    return watermark.with_dropped_counts(closed.read(), arrivals.read())
+    closed = watermark.closed_hours_table(Lakehouse.scratch(spark))
+    _replay_log(spark, data_dir, _into(closed, watermark.stream_closed_hours))
+    return watermark.with_dropped_counts(closed)
 
 
-# The watermark starts at 1970 and moves between the deliveries of a replay, so this follows them.
+# The watermark moves between the deliveries of a replay, so this follows them.
 STREAM_WATERMARK_CUTOFF_SQL = f"""
     WITH {sql.PARSED},
     delivered AS (
@@ -196,16 +189,16 @@ STREAM_WATERMARK_CUTOFF_SQL = f"""
     ),
     marked AS (
         SELECT date_trunc('hour', event_time) AS heure, cents,
-            CASE WHEN event_time BETWEEN '1970-01-01' AND kafka_timestamp + INTERVAL 6 HOURS
+            CASE WHEN event_time <= kafka_timestamp + INTERVAL 6 HOURS
                 THEN event_time END AS believed,
             heure + INTERVAL 7 HOURS <= max(believed) OVER earlier AS closed_on_arrival,
             heure + INTERVAL 7 HOURS <= max(believed) OVER () AS closed_at_last,
-            believed IS NOT NULL AND closed_at_last AND closed_on_arrival IS NOT TRUE AS emitted
+            closed_on_arrival IS NOT TRUE AS emitted
         FROM ({sql.sales_of('delivered')}) WHERE event_time IS NOT NULL
         WINDOW earlier AS (ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )
     SELECT heure, count(*) FILTER (emitted) AS ventes_count,
         coalesce(sum(cents) FILTER (emitted), 0) / 100 AS revenue_total,
         count(*) - ventes_count AS dropped_count
-    FROM marked WHERE heure <= (SELECT max(heure) FROM marked WHERE emitted) GROUP BY heure
+    FROM marked WHERE closed_at_last GROUP BY heure
 """

@@ -1,4 +1,4 @@
-"""Read-only questions about paths, on whichever file system Spark is configured for."""
+"""Questions about paths, and marks on them, on whichever file system Spark is configured for."""
 
 from itertools import pairwise
 
@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Record a fact as an empty folder, which a stop cannot leave half written."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.mkdirs(hadoop_path):
+        raise OSError(f"cannot create {path}")
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """The number of files and folders that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)

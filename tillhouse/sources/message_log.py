@@ -7,14 +7,18 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.offsets import OffsetRanges, offset_ranges, within_offsets
+from tillhouse.operators.messages import order_id
+from tillhouse.operators.offsets import OffsetRanges, within_offsets
 from tillhouse.operators.sequences import running_totals
 from tillhouse.schemas import MESSAGE
+from tillhouse.session import materialize
 from tillhouse.sources.tables import Table
 
 # A log partition's new messages are numbered in this many independent lanes.
 NUMBERING_LANES = 4096
 
+LAST_OFFSET = 2**63 - 1
+
 
 class MessageLog(Protocol):
     """What jobs need of a log. Messages have the columns of `schemas.MESSAGE`."""
@@ -28,8 +32,11 @@ class MessageLog(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest."""
 
-    def publish(self, messages: DataFrame) -> int:
-        """Store rows of `value` and identifying `headers` at new offsets; return their number."""
+    def read_after(self, used: OffsetRanges) -> DataFrame:
+        """The messages that have come since the log held the offsets `used`."""
+
+    def publish(self, messages: DataFrame, used: OffsetRanges) -> int:
+        """Store rows of `value` and `headers` after the offsets `used`; return their number."""
 
 
 @dataclass(frozen=True)
@@ -55,15 +62,21 @@ class FolderLog:
     def stream(self) -> DataFrame:
         return self.table.stream(maxFilesPerTrigger=self.files_per_batch)
 
-    def publish(self, messages: DataFrame) -> int:
-        used = offset_ranges(self.read()) if self.exists() else {}
+    def _ends(self, used: OffsetRanges) -> list[int]:
         partitions = max(self.partitions, max(used, default=0) + 1)
-        ends = [used[number].stop if number in used else 0 for number in range(partitions)]
-        lane = F.pmod(F.xxhash64("headers"), F.lit(partitions * NUMBERING_LANES))
-        placed = messages.withColumn("lane", lane.cast("int")).withColumn(
-            "partition", F.col("lane") % partitions
-        )
-        numbered = running_totals(placed, ["partition"], "lane", ["value"], {"number": F.lit(1)})
+        return [used[number].stop if number in used else 0 for number in range(partitions)]
+
+    def read_after(self, used: OffsetRanges) -> DataFrame:
+        return self.read({n: range(end, LAST_OFFSET) for n, end in enumerate(self._ends(used))})
+
+    def publish(self, messages: DataFrame, used: OffsetRanges) -> int:
+        ends = self._ends(used)
+        lane = F.pmod(F.xxhash64("headers"), F.lit(len(ends) * NUMBERING_LANES)).cast("int")
+        placed = messages.select("*", order_id(), lane.alias("lane"))
+        # Numbering reads the messages twice; look their orders up only once.
+        placed = materialize(placed.withColumn("partition", F.col("lane") % len(ends)), "messages")
+        steps = {"number": F.lit(1)}
+        numbered = running_totals(placed, ["partition"], "lane", ["commande_id"], steps)
         offset = F.lit(ends)[F.col("partition")] + F.col("number") - 1
         return self.table.append(
             numbered.withColumns({"offset": offset, "timestamp": F.current_timestamp()})
@@ -116,7 +129,11 @@ class KafkaLog:
         )
         return reader.load().select(*MESSAGE.names)
 
-    def publish(self, messages: DataFrame) -> int:
+    def read_after(self, used: OffsetRanges) -> DataFrame:
+        # The connector wants a start for every partition, and those that were empty are unknown.
+        return self.read().where(~within_offsets(used))
+
+    def publish(self, messages: DataFrame, used: OffsetRanges) -> int:
         sent = Observation()
         options = {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all"}
         counted = messages.select("value", "headers").observe(sent, F.count("*").alias("rows"))

@@ -1,18 +1,28 @@
 """A stored table: a path, a schema and a layout, with the ways a job may write to it."""
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.rules import is_one_of
 from tillhouse.schemas import schema_of
+from tillhouse.session import run_together
 from tillhouse.sources import files
 
+# What Spark writes in the name of the folder for null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_STREAM_MARK = "_kept_by_stream"
+_WRITES_AT_ONCE = 8
+
 
 class SchemaConflict(ValueError):
     """Rows do not fit the schema of the table that they are written to."""
@@ -35,6 +45,7 @@ class Table:
     schema: StructType | None = field(default=None, repr=False)
     partition_by: str | None = None
     format: str = "parquet"
+    claimed: bool = field(default=False, repr=False)
 
     @property
     def name(self) -> str:
@@ -55,33 +66,53 @@ class Table:
         """The rows in the table now. Files written later are not seen by this DataFrame."""
         return self._load(self.spark.read)
 
-    def read_folders(self, wanted: Callable[[str], bool]) -> DataFrame:
-        """At least the rows of the folders whose value, as text, is `wanted`.
+    def folders_of(self, df: DataFrame) -> list[str | None]:
+        """The partition values among some rows. As text, since Python has no date for some."""
+        values = df.select(self.partition_by).distinct()
+        return [text for (text,) in values.select(values[0].cast("string")).collect()]
+
+    def read_folders(self, values: Collection[str | None]) -> DataFrame:
+        """The rows with some numbers or dates, given as `folders_of` gives them.
 
         A filter on `read` skips the other folders too, but only after listing all their files.
         """
         if self.format == "delta":
-            return self.read()
-        folders = files.matching_names(self.spark, f"{self.path}/{self.partition_by}=*")
-        paths = [f"{self.path}/{name}" for name in folders if wanted(name.partition("=")[2])]
+            return self.read().where(is_one_of(self.partition_by, list(values)))
+        stored = set(files.matching_names(self.spark, f"{self.path}/{self.partition_by}=*"))
+        paths = [f"{self.path}/{name}" for name in map(self._folder_name, values) if name in stored]
         reader = self.spark.read.format(self.format).schema(self.schema)
-        return self._own_columns(reader.option("basePath", self.path).load(paths))
+        options = {"basePath": self.path} if paths else {}
+        return self._own_columns(reader.load(paths, **options))
 
     def stream(self, **options) -> DataFrame:
         """Follow the table as a stream of the rows that are appended to it."""
         return self._load(self.spark.readStream.options(**options))
 
+    def read_as_stored(self) -> DataFrame:
+        """The rows with the columns and types that the files have, whatever `schema` expects."""
+        try:
+            return self.spark.read.load(self.path, self.format, mergeSchema=True)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.read()
+
     def with_stored_columns(self) -> "Table":
         """The same table with any columns that later appends have added to its `schema`."""
-        if not self.exists() or self.read().isEmpty():
+        if not self.exists():
             return self
-        stored = self.spark.read.load(self.path, self.format, mergeSchema=True).schema
+        stored = self.read_as_stored().schema
         added = {c.name: c.dataType for c in stored if c.name not in self.schema.names}
         return replace(self, schema=schema_of(self.schema, **added))
 
+    def claim_for_stream(self) -> "Table":
+        """Mark the table as kept by a stream. From then on only the result can write to it."""
+        files.mark(self.spark, f"{self.path}/{_STREAM_MARK}")
+        return replace(self, claimed=True)
+
     def overwrite(self, df: DataFrame) -> int:
         """Replace the whole table, schema included, and return the number of rows written."""
-        self._require_no_stream()
+        self.require_no_stream()
         _require_replaceable(self.spark, self.path)
         return self._write(df, "overwrite", partitionOverwriteMode="static", overwriteSchema=True)
 
@@ -97,18 +128,31 @@ class Table:
         in_range = f"`{self.partition_by}` BETWEEN '{first}' AND '{last}'"
         if self.format == "delta":
             return self._write(df.where(in_range), "overwrite", replaceWhere=in_range)
-
-        def dates(rows: DataFrame) -> DataFrame:
-            return rows.where(in_range).select(self.partition_by).distinct()
-
-        vacated = dates(self.read()).subtract(dates(df)).collect()
+        filled = self.folders_of(df.where(in_range))
+        vacated = set(self.folders_of(self.read().where(in_range))) - set(filled)
         written = self.overwrite_partitions(df.where(in_range))
-        # A date without new rows was not reached by that write, so it gets an empty one of its own.
-        for (day,) in vacated:
-            folder = Table(self.spark, f"{self.path}/{self.partition_by}={day}", format=self.format)
-            folder.overwrite(self.read().drop(self.partition_by).limit(0))
+        self.empty_folders(vacated)
         return written
 
+    def empty_folders(self, values: Collection[str | None]) -> None:
+        """Overwrite some folders with no rows; `overwrite_partitions` never reaches such."""
+        self._require_own_layout()
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+        nothing = self.spark.range(0).select(*nulls)
+
+        def empty(some: list[str | None]) -> None:
+            for value in some:
+                if self.format == "delta":
+                    own = "IS NULL" if value is None else f"= '{value}'"
+                    self._write(nothing, "overwrite", replaceWhere=f"`{self.partition_by}` {own}")
+                else:
+                    folder = f"{self.path}/{self._folder_name(value)}"
+                    rows = nothing.drop(self.partition_by)
+                    Table(self.spark, folder, format=self.format).overwrite(rows)
+
+        lanes = range(min(len(values), _WRITES_AT_ONCE))
+        run_together(self.spark, {n: partial(empty, [*values][n :: len(lanes)]) for n in lanes})
+
     def append(self, df: DataFrame) -> int:
         """Add rows without touching the stored ones, and return their number."""
         self._require_own_layout()
@@ -126,14 +170,18 @@ class Table:
         """
         return df.hint("rebalance", self.partition_by) if self.partition_by else df
 
-    def _require_no_stream(self) -> None:
-        """Refuse to write behind a stream's back: readers see only the files in its commit log."""
-        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+    def _folder_name(self, value: str | None) -> str:
+        return f"{self.partition_by}={NULL_FOLDER if value is None else value}"
+
+    def require_no_stream(self) -> None:
+        """Refuse to write behind a stream's back, which would hide the rows or spoil its totals."""
+        marks = ["_spark_metadata"] if self.claimed else ["_spark_metadata", _STREAM_MARK]
+        if any(files.exists(self.spark, f"{self.path}/{mark}") for mark in marks):
             raise LayoutConflict(f"{self.name} is kept by a stream and takes no batch writes")
 
     def _require_own_layout(self) -> None:
         """Refuse to add files that readers would silently skip, or that would hide stored ones."""
-        self._require_no_stream()
+        self.require_no_stream()
         other_layout = "part-*" if self.partition_by else "*=*"
         if files.count_matches(self.spark, f"{self.path}/{other_layout}"):
             raise LayoutConflict(f"{self.name} is not stored with partition_by={self.partition_by}")

@@ -1,5 +1,7 @@
 """Streams that append rows: bronze, silver, priced orders and deduplicated records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,15 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.cleaning import build_silver, with_event_date
 from tillhouse.operators.lookups import price_orders
 from tillhouse.operators.messages import build_bronze, parse_messages
-from tillhouse.operators.offsets import OffsetRanges, new_records, offset_ranges
+from tillhouse.operators.offsets import new_records, offset_block
+from tillhouse.plans.update import LakeUpdates
 from tillhouse.schemas import BIGINT, PARSED_MESSAGE, RECORD_ID, SALE_EVENT, TIMESTAMP, schema_of
 from tillhouse.session import temporary_setting
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.sinks import Schedule, append_stream, for_each_batch
-
-# Deduplicated records are stored in one folder per 2 ** 26 consecutive offsets.
-OFFSET_BLOCK_BITS = 26
+from tillhouse.streaming.sinks import Schedule, append_stream, for_each_batch, require_common_start
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -30,6 +30,23 @@ def stream_silver(bronze_rows: DataFrame, table: Table, schedule: Schedule) -> S
     return append_stream(with_event_date(build_silver(bronze_rows)), table, schedule)
 
 
+def stream_lake(messages: DataFrame, lake: Lakehouse, schedule: Schedule) -> StreamingQuery:
+    """Keep bronze and all four silver tables current, so the dashboard can serve between batches.
+
+    Every message counts, also a repeated or late one. The lake then takes no batch writes.
+    """
+    for table in (lake.bronze, *lake.silver_tables):
+        require_common_start(table, schedule)
+    updates = LakeUpdates.of(lake)
+
+    def update(batch: DataFrame, number: int) -> None:
+        if not updates.journal.has_finished(number):
+            bronze, clean = updates.bronze.claim_for_stream(), updates.clean.claim_for_stream()
+            replace(updates, bronze=bronze, clean=clean).apply(number, lambda: batch)
+
+    return for_each_batch(messages, update, schedule)
+
+
 def priced_orders_table(lake: Lakehouse) -> Table:
     """Orders with their labels and amounts."""
     event = {column.name: column.dataType for column in SALE_EVENT}
@@ -50,45 +67,40 @@ def unique_records_table(lake: Lakehouse) -> Table:
     return lake.table("bronze/unique_records", schema, partition_by="offset_block")
 
 
-def _overlaps(ranges: OffsetRanges, block: int) -> bool:
-    first, stop = block << OFFSET_BLOCK_BITS, (block + 1) << OFFSET_BLOCK_BITS
-    return any(span.start < stop and span.stop > first for span in ranges.values())
-
-
 def stream_unique_records(messages: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Store each log record exactly once, however late its copies come.
 
-    The output is the only memory. A batch is compared with the stored records in its own range of
+    The output is the only memory. A batch is compared with the stored records in its own blocks of
     offsets, which costs the same however long the stream has run and also absorbs a replayed batch.
     """
 
     def append_unseen(batch: DataFrame, _number: int) -> None:
         if table.exists():
-            ranges = offset_ranges(batch)
-            stored = table.read_folders(lambda block: _overlaps(ranges, int(block)))
-            unseen = new_records(batch, stored, ranges)
+            blocks = table.folders_of(batch.select(offset_block()))
+            unseen = new_records(batch, table.read_folders(blocks))
         else:
             unseen = batch.distinct()
-        block = F.shiftright("offset", OFFSET_BLOCK_BITS)
-        table.append(parse_messages(unseen).withColumn("offset_block", block))
+        table.append(parse_messages(unseen).select("*", offset_block()))
 
     return for_each_batch(messages, append_unseen, schedule)
 
 
 def recent_records_table(lake: Lakehouse) -> Table:
-    """The log records that came within the watermark, once each and parsed."""
+    """Every log record, parsed, without the copies that came soon after it."""
     return lake.table("bronze/recent_records", PARSED_MESSAGE)
 
 
 def stream_without_redeliveries(
     messages: DataFrame, table: Table, schedule: Schedule, delay: str = "1 hour"
 ) -> StreamingQuery:
-    """Drop copies of a record by Spark's state, which remembers `delay` of broker time.
+    """Drop the copies that come within `delay` of a record, by Spark's state.
 
-    This never reads its output, but it also drops a record whose broker time is more than `delay`
-    behind the stream. Use `stream_unique_records` where none may be lost.
+    The watermark follows the time of processing, so no record is ever behind it, however far its
+    partition lags. This never reads its output, so a copy that comes after more than `delay` is
+    stored again. Use `stream_unique_records` where that may not happen.
     """
-    once = messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    arrivals = messages.withColumn("arrival", F.current_timestamp())
+    once = arrivals.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(RECORD_ID)
     # The state has a row per recent record, which is too many for the heap.
     with temporary_setting(table.spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
         return append_stream(parse_messages(once), table, schedule)

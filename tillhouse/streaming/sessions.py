@@ -1,83 +1,63 @@
 """Keep shopping sessions current from a stream in which sales may come arbitrarily late.
 
 A late sale can lengthen or join sessions at any time, so no session is ever final and Spark's
-session windows would have to hold them all. They are kept in an append-only table of changes
-instead: a batch adds the sessions that it creates and withdraws those that it replaces.
+session windows would have to hold them all. They are kept in a table with a folder per date
+instead, cut at midnight. A batch rewrites only the dates of its own sales, however old those are.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import month_start
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.messages import parse_messages
 from tillhouse.operators.sessions import SESSION_PAUSE, join_sessions, session_parts
+from tillhouse.plans.merge import TotalsMerge
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, schema_of
-from tillhouse.session import cached
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.sinks import Schedule, for_each_batch, require_common_start
 
-SESSION = schema_of(
+DAILY_SESSION = schema_of(
     client_id=BIGINT,
     session_start=TIMESTAMP,
     session_end=TIMESTAMP,
     sales_count=BIGINT,
     revenue=DOUBLE,
+    date=DATE,
 )
 
 
-def session_changes_table(lake: Lakehouse) -> Table:
-    """The sessions that each batch added (`change` 1) or withdrew (-1), by their last month."""
-    schema = schema_of(SESSION, change=BIGINT, batch=BIGINT, end_month=DATE)
-    return lake.table("silver/session_changes", schema, partition_by="end_month")
+def daily_sessions_table(lake: Lakehouse) -> Table:
+    """The sessions within each event date. One that runs past midnight has a row on either side."""
+    return lake.table("silver/daily_sessions", DAILY_SESSION, partition_by="date")
 
 
-def current_sessions(changes: DataFrame) -> DataFrame:
-    """The sessions whose latest change added them, those still open included."""
-    latest = changes.groupBy(*SESSION.names).agg(F.max_by("change", "batch").alias("change"))
-    return latest.where(F.col("change") > 0).drop("change")
-
-
-def _sessions_in_reach(parts: DataFrame, table: Table, batch: int, pause: timedelta) -> DataFrame:
-    """The sessions, as they were before a batch, that its partial sessions could join."""
-    reach = F.min("session_start") - pause
-    micros, month = parts.agg(F.unix_micros(reach), month_start(reach)).first()
-    # Older months are not even listed, and the bound on time skips the older files of the rest.
-    recent = table.read_folders(lambda end_month: end_month >= str(month or date.max)).where(
-        (F.col("session_end") >= F.timestamp_micros(F.lit(micros))) & (F.col("batch") < batch)
-    )
-    buyers = parts.select("client_id").distinct()
-    return current_sessions(recent.join(buyers, "client_id", "left_semi"))
-
-
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    signed = after.withColumn("change", F.lit(1)).union(before.withColumn("change", F.lit(-1)))
-    netted = signed.groupBy(*SESSION.names).agg(F.sum("change").alias("change"))
-    return netted.where(F.col("change") != 0)
+def current_sessions(daily: DataFrame, pause: timedelta = SESSION_PAUSE) -> DataFrame:
+    """Whole sessions, those still open included. Only the rows near midnight are shuffled."""
+    first_day = (F.col("session_start") - pause).cast("date")
+    inside_a_day = first_day == (F.col("session_end") + pause).cast("date")
+    sessions = daily.drop("date")
+    joined = join_sessions(sessions.where(~inside_a_day), pause)
+    return sessions.where(inside_a_day).unionByName(joined)
 
 
 def stream_sessions(
     messages: DataFrame, table: Table, schedule: Schedule, pause: timedelta = SESSION_PAUSE
 ) -> StreamingQuery:
-    """Record how each batch changes the sessions; read the result with `current_sessions`.
-
-    A batch looks only at earlier ones, so a replay appends the same changes again, to no effect.
-    """
+    """Merge each batch into the sessions of its dates; read the result with `current_sessions`."""
     require_common_start(table, schedule)
 
-    def record_changes(sales: DataFrame, batch: int) -> None:
-        with cached(session_parts(sales, pause)) as parts:
-            before = parts.limit(0)
-            if table.exists():
-                before = _sessions_in_reach(parts, table, batch, pause)
-            changes = _changes(before, join_sessions(parts.unionByName(before), pause))
-            filing = {"batch": F.lit(batch).cast("bigint"), "end_month": month_start("session_end")}
-            table.append(changes.withColumns(filing))
+    def join_within_dates(parts: DataFrame) -> DataFrame:
+        return join_sessions(parts, pause, within=["date"])
+
+    def merge_batch(sales: DataFrame, number: int) -> None:
+        parts = session_parts(sales, pause).withColumn("date", F.to_date("session_start"))
+        staging = f"{schedule.checkpoint}/staging"
+        TotalsMerge(table.claim_for_stream(), staging, join_within_dates).apply(parts, number)
 
     sales = keep_dated(clean_sales(parse_messages(messages)))
-    purchases = sales.select("client_id", "event_time", "montant")
-    return for_each_batch(purchases, record_changes, schedule)
+    purchases = sales.select("client_id", "event_time", "event_date", "montant")
+    return for_each_batch(purchases, merge_batch, schedule)

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.money import exact_sum, rounded_mean
+from tillhouse.functions.money import exact_sum
 from tillhouse.functions.times import hour_start, month_start
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.messages import parse_messages
 from tillhouse.operators.ranking import highest_first, top_per_group
-from tillhouse.operators.summaries import PRODUCT_KEYS
+from tillhouse.operators.summaries import PRODUCT_KEYS, add_up_products, product_parts
 from tillhouse.operators.trends import seasonal_alerts
 from tillhouse.plans.merge import TotalsMerge
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, schema_of
@@ -37,9 +37,9 @@ def merge_stream(
 ) -> StreamingQuery:
     """Keep `table` equal to `add_up` of all rows so far. `add_up` must accept its own output."""
     require_common_start(table, schedule)
-    merge = TotalsMerge(table, f"{schedule.checkpoint}/staging", add_up)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
+        merge = TotalsMerge(table.claim_for_stream(), f"{schedule.checkpoint}/staging", add_up)
         merge.apply(add_up(batch), number)
         if after_batch is not None:
             after_batch()
@@ -98,24 +98,11 @@ def product_totals_table(lake: Lakehouse) -> Table:
 
 def stream_product_totals(messages: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Update the products that a batch sold, and insert those sold for the first time."""
-    rows = clean_sales(parse_messages(messages)).select(
-        *PRODUCT_KEYS,
-        F.lit(1).alias("ventes_count"),
-        F.col("montant").alias("revenue_total"),
-        F.col("quantite").alias("quantite_sum"),
-        F.isnotnull("quantite").cast("int").alias("quantite_count"),
-    )
+    rows = product_parts(clean_sales(parse_messages(messages)))
 
     def add_up(rows: DataFrame) -> DataFrame:
-        units, counted = F.sum("quantite_sum"), F.sum("quantite_count")
-        return rows.groupBy(*PRODUCT_KEYS).agg(
-            F.sum("ventes_count").alias("ventes_count"),
-            exact_sum("revenue_total").alias("revenue_total"),
-            rounded_mean(units * 100, counted).alias("quantite_moyenne"),
-            units.alias("quantite_sum"),
-            counted.alias("quantite_count"),
-            F.pmod(F.hash(*PRODUCT_KEYS), F.lit(PRODUCT_SHARDS)).alias("shard"),
-        )
+        shard = F.pmod(F.hash(*PRODUCT_KEYS), F.lit(PRODUCT_SHARDS))
+        return add_up_products(rows).withColumn("shard", shard)
 
     return merge_stream(rows, add_up, table, schedule)
 

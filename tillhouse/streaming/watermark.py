@@ -1,28 +1,57 @@
-"""Close event hours by a watermark, for consumers that want each hour's totals once and final."""
+"""Close event hours by a watermark, for consumers that want each hour's totals once and final.
+
+Spark's own watermark believes every event time, and does not tell which sales it dropped. So the
+watermark is kept beside the tally of each hour, and one stream both emits and counts.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.money import exact_sum
+from tillhouse.functions.times import hour_start, month_start
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.messages import parse_messages
-from tillhouse.schemas import BIGINT, DOUBLE, TIMESTAMP, schema_of
-from tillhouse.session import temporary_setting
+from tillhouse.operators.trends import HOUR
+from tillhouse.plans.merge import TotalsMerge
+from tillhouse.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, schema_of
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.sinks import Schedule, append_stream
+from tillhouse.streaming.sinks import Schedule, for_each_batch, require_common_start
 
-# Tasks send on one row per open hour, so more state stores would only add files to every batch.
-STATE_PARTITIONS = 2
+CLOSED_HOUR = schema_of(heure=TIMESTAMP, ventes_count=BIGINT, revenue_total=DOUBLE)
+TALLY = schema_of(CLOSED_HOUR, dropped_count=BIGINT, watermark=TIMESTAMP, month=DATE)
 
 
 def closed_hours_table(lake: Lakehouse) -> Table:
     """The final totals of the event hours that the watermark has passed."""
-    schema = schema_of(heure=TIMESTAMP, ventes_count=BIGINT, revenue_total=DOUBLE)
-    return lake.table("silver/closed_hours", schema)
+    return lake.table("silver/closed_hours", CLOSED_HOUR)
+
+
+def tally_table(closed_hours: Table) -> Table:
+    """Every hour so far, open or closed, with the sales that it counted and that it dropped."""
+    path = f"{closed_hours.path}_tally"
+    return Table(closed_hours.spark, path, TALLY, "month", closed_hours.format)
+
+
+def _is_closed(tally: DataFrame) -> Column:
+    """Whether the watermark of a tally has passed the end of a row's `heure`."""
+    (micros,) = tally.agg(F.unix_micros(F.max("watermark"))).first()
+    if micros is None:
+        return F.lit(False)
+    return F.col("heure") + HOUR <= F.timestamp_micros(F.lit(micros))
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("heure").agg(
+        F.sum("ventes_count").alias("ventes_count"),
+        exact_sum("revenue_total").alias("revenue_total"),
+        F.sum("dropped_count").alias("dropped_count"),
+        F.max("watermark").alias("watermark"),
+        month_start("heure").alias("month"),
+    )
 
 
 def stream_closed_hours(
@@ -30,35 +59,39 @@ def stream_closed_hours(
 ) -> StreamingQuery:
     """Append an hour's totals once the latest event time is `delay` past its end.
 
-    Spark then forgets the hour, so the state stays a few rows, and drops the sales that still
-    come for it. A sale dated more than `delay` after its broker time is dropped too, since one
-    wrong clock would otherwise close hours that have not even begun.
+    Sales that come for it in later batches are dropped, and counted in the `tally_table`. A sale
+    dated more than `delay` after its broker time counts in its hour but does not move the
+    watermark, since one wrong clock would otherwise close hours that have not even begun.
     """
-    hours = (
-        keep_dated(clean_sales(parse_messages(messages)))
-        .where(F.col("event_time") <= F.col("kafka_timestamp") + delay)
-        .withWatermark("event_time", f"{int(delay.total_seconds())} seconds")
-        .groupBy(F.window("event_time", "1 hour"))
-        .agg(F.count("*").alias("ventes_count"), exact_sum().alias("revenue_total"))
+    require_common_start(tally_table(table), schedule)
+    believed = F.col("event_time") <= F.col("kafka_timestamp") + delay
+    sales = keep_dated(clean_sales(parse_messages(messages))).select(
+        hour_start("event_time").alias("heure"),
+        "montant",
+        F.when(believed, F.col("event_time") - delay).alias("watermark"),
     )
-    with temporary_setting(table.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
-        return append_stream(hours.withColumn("heure", F.col("window.start")), table, schedule)
 
+    def close_hours(batch: DataFrame, number: int) -> None:
+        tally, emitted = tally_table(table).claim_for_stream(), table.claim_for_stream()
+        late = _is_closed(tally.read())
+        judged = batch.withColumns(
+            {
+                "ventes_count": (~late).cast("int"),
+                "revenue_total": F.when(late, 0.0).otherwise(F.col("montant")),
+                "dropped_count": late.cast("int"),
+            }
+        )
+        TotalsMerge(tally, f"{schedule.checkpoint}/staging", _add_up).apply(_add_up(judged), number)
+        closed = with_dropped_counts(table).where(F.col("ventes_count") > 0)
+        emitted.append(closed.join(emitted.read(), "heure", "left_anti").coalesce(1))
+
+    return for_each_batch(sales, close_hours, schedule)
 
-def with_dropped_counts(closed_hours: DataFrame, hourly_totals: DataFrame) -> DataFrame:
-    """Add `dropped_count`, the sales of a closed hour that its totals leave out.
 
-    Spark's own metric counts dropped partial aggregates, not sales. So this compares with the
-    `hourly_totals` of the same messages, which count every sale. Hours after the last closed one
-    are still open and get no row.
+def with_dropped_counts(closed_hours: Table) -> DataFrame:
+    """The closed hours, each with the `dropped_count` of the sales that came too late for it.
+
+    An hour whose sales all came too late was never emitted, and shows totals of 0.
     """
-    last_closed = closed_hours.agg(F.max("heure")).scalar()
-    arrived = hourly_totals.where(F.col("heure") <= last_closed).select(
-        "heure", (F.col("ventes_count") + F.col("late_count")).alias("arrived")
-    )
-    return (
-        arrived.join(closed_hours, "heure", "left")
-        .fillna(0, ["ventes_count", "revenue_total"])
-        .withColumn("dropped_count", F.col("arrived") - F.col("ventes_count"))
-        .drop("arrived")
-    )
+    tally = tally_table(closed_hours).read()
+    return tally.where(_is_closed(tally)).select(*CLOSED_HOUR.names, "dropped_count")
