@@ -28,7 +28,7 @@ ODD_TEXTS = [
     "x",
     "Two Words",
     "12345 !!! 678",
-    "﻿ÉCOLE İstanbul ǅ 漢字　かな 😀😀 no break \x00 \x1f é",
+    "\ufeffÉCOLE İstanbul ǅ 漢字\u3000かな 😀😀\u00a0no\u2003break \x00 \x1f é",
     "it's  they'LL\n\n  <|endoftext|> tail  ",
     "same text in three rows",
     "same text in three rows",
@@ -48,11 +48,12 @@ def numbered(texts: Iterable[str | None], first: int = 0, **fields) -> list[dict
 def odd_rows() -> list[dict]:
     """The odd texts, a very long one, a repeated row, a null id and a row of nulls."""
     rows = numbered([*ODD_TEXTS, prose(1, 70_000)], first=-3)
-    return [*rows, rows[4], {"doc_id": None, "text": "without an id"}, {"doc_id": None, "text": None}]
+    return [*rows, rows[4], *({"doc_id": None, "text": text} for text in ("without an id", None))]
 
 
 def with_clashes(df: DataFrame) -> DataFrame:
-    return df.select("*", *(F.lit("own").alias(name) for name in CLASHING if name not in df.columns))
+    added = [F.lit("own").alias(name) for name in CLASHING if name not in df.columns]
+    return df.select("*", *added)
 
 
 def documents(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:

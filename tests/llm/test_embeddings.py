@@ -55,10 +55,12 @@ def test_the_descent_finds_links_that_the_first_lists_lack(spark):
     random = np.random.default_rng(1)
     vectors = np.concatenate([cloud(random, 20, 0.05) for _ in range(10)])
     labels = np.zeros(200, int)
-    nodes = table_of(spark, vectors, labels).selectExpr("vec_id AS node", "embedding", "0L AS block")
+    table = table_of(spark, vectors, labels)
+    nodes = table.selectExpr("vec_id AS node", "embedding", "0L AS block")
     graph = descend(nodes, Descent(neighbours=4, trees=3, leaf_size=5))
     # The leaves alone can introduce a node to 12 of its 19 links.
-    assert graph.where(F.col("similarity") >= 0.98).count() > 0.9 * exact_links(vectors, labels).sum()
+    found = graph.where(F.col("similarity") >= 0.98).count()
+    assert found > 0.9 * exact_links(vectors, labels).sum()
 
 
 def test_the_audit_measures_what_a_weak_forest_misses(spark):

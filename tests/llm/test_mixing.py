@@ -29,7 +29,8 @@ def reshared(sizes, weights, budget, max_epochs):
     while True:
         free = [source for source in sizes if source not in full]
         level = (budget * sum(sizes.values()) - sum(full.values())) / sum(weights[s] for s in free)
-        over = {s: max_epochs * sizes[s] for s in free if weights[s] * level > max_epochs * sizes[s]}
+        caps = {source: max_epochs * sizes[source] for source in free}
+        over = {source: cap for source, cap in caps.items() if weights[source] * level > cap}
         if not over:
             return full | {source: weights[source] * level for source in free}
         full |= over

@@ -19,7 +19,8 @@ from tillhouse.llm.tokenizing import TOKEN, WordCachingEncoder
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(BYTE_BPE)
 ENCODER = WordCachingEncoder(Path(BYTE_BPE).read_text("utf-8"))
-FRAGMENTS = [*" \n\t\x1c\x85   　'.1aZé漢😀", "'s", "ll", "<|endoftext|>", " the"]
+FRAGMENTS = [*" \n\t\x1c\x85\u00a0\u1680\u2003\u3000'.1aZé漢😀"]
+FRAGMENTS += ["'s", "ll", "<|endoftext|>", " the"]
 
 
 def plain_ids(text):

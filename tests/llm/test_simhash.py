@@ -33,7 +33,8 @@ def test_sample_groups_equal_brute_force(spark):
     links = (pair for pair in combinations(prints, 2) if differing(*map(prints.get, pair)) <= 2)
     lowest = lowest_reachable(prints, links)
     expected = [(doc_id, f"{value:016x}", lowest[doc_id]) for doc_id, value in prints.items()]
-    assert sorted(queries.simhash_duplicates(spark, dataset("sf0.01")).collect()) == sorted(expected)
+    found = queries.simhash_duplicates(spark, dataset("sf0.01")).collect()
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("distance", [1, 2, 3])
@@ -64,7 +65,8 @@ def test_thresholds_are_the_cheapest_that_add_up():
     options = [units for units in product(range(5), repeat=3) if sum(units) == 4]
     assert cost == pytest.approx(np.min([costs[range(3), o].sum(axis=0) for o in options], axis=0))
     assert (thresholds.sum(axis=0) == 3 - 3 + 1).all()
-    assert np.take_along_axis(costs, thresholds[:, None] + 1, 1).sum(axis=0)[0] == pytest.approx(cost)
+    spent = np.take_along_axis(costs, thresholds[:, None] + 1, 1).sum(axis=0)[0]
+    assert spent == pytest.approx(cost)
 
 
 def test_correlated_bits_share_a_partition():

@@ -149,7 +149,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, recall: float = 0.96) -
         for some in block.to_batches(_QUERIES_AT_ONCE):
             found, scores = shard.nearest(matrix_of(some["query"]), beam)
             asking = np.repeat(some["query_id"].to_numpy(), shard.count)
-            hits.append(pa.table([asking, shard.vec_ids.take(found.ravel()), scores.ravel()], _HITS))
+            columns = [asking, shard.vec_ids.take(found.ravel()), scores.ravel()]
+            hits.append(pa.table(columns, _HITS))
         return pa.concat_tables(hits)
 
     def every(last: int) -> Column:

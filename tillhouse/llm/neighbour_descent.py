@@ -83,7 +83,8 @@ def _introduce(members: pa.RecordBatch | pa.Table, settings: Descent) -> pa.Reco
     near = similarity >= min(settings.cosine_at(settings.reach), settings.threshold)
     rows = np.flatnonzero(near.any(axis=1))
     best = np.argsort(-similarity[rows], axis=1)[:, : settings.max_neighbours]
-    row, rank = np.nonzero(near[rows[:, None], best] & (np.arange(best.shape[1]) < room[rows, None]))
+    fits = np.arange(best.shape[1]) < room[rows, None]
+    row, rank = np.nonzero(near[rows[:, None], best] & fits)
     one, other = rows[row], best[row, rank]
 
     roots = lowest_connected(nodes, *np.nonzero(linked))

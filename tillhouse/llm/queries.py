@@ -40,7 +40,7 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 
 
 def training_mix(docs: DataFrame) -> mixing.Mixture:
-    """One and a half times the corpus, from sources weighing 3, 1, 2 in turn, each twice at most."""
+    """150% of the corpus, from sources that weigh 3, 1, 2 in turn and are taken twice at most."""
     weights = mixing.repeating_weights(docs, (3, 1, 2))
     return mixing.mix_sources(docs, weights, budget=1.5, max_epochs=2)
 

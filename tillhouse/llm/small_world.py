@@ -41,8 +41,8 @@ def _walk(
         for state, added in ((nodes, np.where(new, found, -1)), (scores, measured), (waiting, new)):
             state[rows] = np.hstack([state[rows], added])[own, kept]
 
-        nearest = _best(np.where(waiting[rows], scores[rows], -np.inf), min(beam, _EXPANDED_AT_ONCE))
-        chosen = (rows[:, None], nearest)
+        promise = np.where(waiting[rows], scores[rows], -np.inf)
+        chosen = (rows[:, None], _best(promise, min(beam, _EXPANDED_AT_ONCE)))
         due, waiting[chosen] = waiting[chosen], False
         found = np.where(due[..., None], layer[nodes[chosen]], -1).reshape(len(rows), -1)
         rows, found = rows[due.any(axis=1)], found[due.any(axis=1)]

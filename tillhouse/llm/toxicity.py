@@ -35,7 +35,7 @@ class Ftrl:
     """A weight's rate is `alpha` over (`beta` + the root of its squared gradients so far).
 
     The L1 penalty grows by `l1` with every epoch, as the summed gradients do. A feature takes part
-    if `min_texts` have it. Toxic texts are weighted up to match the others, `max_boost`-fold at most.
+    if `min_texts` have it. Toxic texts are weighted to match the others, up to `max_boost`-fold.
     """
 
     alpha: float = 0.4
