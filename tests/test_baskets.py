@@ -75,7 +75,7 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 
 def test_families_keep_the_links_at_the_edge_of_what_is_pruned(spark):
-    # Product 2 is in exactly a twentieth as many baskets as 1; product 4 falls short of that with 3.
+    # Product 2 is in exactly a twentieth as many baskets as 1; product 4 just misses that with 3.
     contents = [[1, 2]] * 2 + [[1]] * 38 + [[3, 4]] * 2 + [[3]] * 39 + [[5, 6]]
     families = baskets.product_families(slices_of(spark, contents, 4))
     assert rows_of(families) == [(1, 1, 2), (2, 1, 2), (3, 3, 1), (4, 4, 1), (5, 5, 1), (6, 6, 1)]

@@ -84,8 +84,8 @@ def test_a_stored_lake_answers_with_parameters(spark, inputs, lake, tmp_path, ca
     expected = rows_of(august.groupBy("pays").sum("montant"))
     found = rows_of(report("country_revenue_for_month", month=8))
     assert expected and found == [(country, round(total, 2)) for country, total in expected]
-    bands = rows_of(report("revenue_bands", "--bounds", "2", "5", first="2025-08-01"), "sales_count")
-    assert len(bands) == 3 and sum(count for (count,) in bands) == august.count()
+    bands = report("revenue_bands", "--bounds", "2", "5", first="2025-08-01").collect()
+    assert len(bands) == 3 and sum(band.sales_count for band in bands) == august.count()
     with pytest.raises(SystemExit, match="country"):
         report("purchase", month=8)
 

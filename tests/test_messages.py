@@ -153,7 +153,7 @@ def test_a_kafka_address_gives_the_connector_its_ranges(spark):
 @pytest.mark.parametrize("numbers", [range(200), [-5, 0, 2**30]])
 def test_each_of_many_or_scattered_partitions_has_its_own_range(spark, numbers):
     ranges = {number: range(10 * n, 10 * n + 2) for n, number in enumerate(numbers) if n != 1}
-    records = [(number, 10 * n + step) for n, number in enumerate(numbers) for step in (-1, 0, 1, 2)]
+    records = [(number, 10 * n + k) for n, number in enumerate(numbers) for k in (-1, 0, 1, 2)]
     log = frame(spark, [message(offset, SALE, number) for number, offset in records], MESSAGE)
     expected = [(number, offset) for number, offset in records if offset in ranges.get(number, [])]
     assert sorted(rows_of(log.where(within_offsets(ranges)), *RECORD_ID)) == expected

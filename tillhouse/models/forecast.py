@@ -47,7 +47,8 @@ def _training_days(hours: DataFrame, cutoff: datetime) -> DataFrame:
     its weekday's usual sales. No sale is cut off and no day is left out.
     """
     days = hours.groupBy("date").agg(F.sum("sales").alias("day_total"))
-    days = days.withColumns({"weekday": F.weekday("date"), "age": F.datediff(F.lit(cutoff), "date")})
+    age = F.datediff(F.lit(cutoff), "date")
+    days = days.withColumns({"weekday": F.weekday("date"), "age": age})
     days = _with_median(days, "usual", F.col("day_total"), RHYTHM_HALF_LIFE, "weekday")
     ratio = F.try_divide("day_total", "usual")
     days = _with_median(days, "level", ratio, LEVEL_HALF_LIFE)

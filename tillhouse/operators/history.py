@@ -49,6 +49,6 @@ def label_versions(sales: DataFrame) -> DataFrame:
     )
     runs = materialize(runs, "label-runs")
     ends = runs.select("client_id", F.col("version") - 1, "valid_from")
-    return runs.join(ends.toDF("client_id", "version", "valid_to"), runs.columns[:2], "left").select(
-        "client_id", "version", *LABELS, "valid_from", "valid_to", "sales_count"
-    )
+    key = ["client_id", "version"]
+    versions = runs.join(ends.toDF(*key, "valid_to"), key, "left")
+    return versions.select(*key, *LABELS, "valid_from", "valid_to", "sales_count")

@@ -91,6 +91,10 @@ def _country_revenue_for_month(lake: Lakehouse, month: int) -> DataFrame:
     return summaries.country_revenue_for_month(lake.monthly_summary.read(), month)
 
 
+def _category_rollup(lake: Lakehouse) -> DataFrame:
+    return summaries.category_rollup(lake.monthly_summary.read())
+
+
 _profile = partial(quality.numeric_profile, columns=quality.PROFILED_COLUMNS)
 
 REPORTS: dict[str, Report] = {
@@ -98,7 +102,7 @@ REPORTS: dict[str, Report] = {
     "category": categories_in_country,
     "purchase": purchases_in_country,
     "country_revenue_for_month": _country_revenue_for_month,
-    "dashboard_category_rollup": lambda lake: summaries.category_rollup(lake.monthly_summary.read()),
+    "dashboard_category_rollup": _category_rollup,
     "top_product_insights": lambda lake: insights.product_insights(lake.product_summary.read()),
     "revenue_bands": _revenue_bands,
     "overall_statistics": _on_sales(insights.overall_statistics),

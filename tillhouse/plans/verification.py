@@ -117,15 +117,17 @@ def silver_totals(lake: Lakehouse, clean_totals: DataFrame | None = None) -> lis
     parts = {lake.clean.name: clean_totals.select("sales", "sales", "montant")}
     parts |= {t.name: t.read().select(F.lit(1), sales, revenue) for t, sales, revenue in summaries}
     parts = {name: df.toDF("rows", "sales", "montant") for name, df in parts.items()}
-    found = stack_labelled("table", parts).groupBy("table")
-    found = {n: rest for n, *rest in found.agg(F.sum("rows"), F.sum("sales"), exact_sum()).collect()}
+    by_table = stack_labelled("table", parts).groupBy("table")
+    sums = by_table.agg(F.sum("rows"), F.sum("sales"), exact_sum())
+    found = {table: figures for table, *figures in sums.collect()}
     names = ("table_name", "row_count", "sales_count", "revenue")
     return [dict(zip(names, (table, *found.get(table, (0, 0, 0.0))))) for table in parts]
 
 
 def require_agreement(totals: Sequence[dict]) -> None:
-    """Raise unless all `silver_totals` have the same sales, and the same revenue as a double can."""
+    """Raise unless all `silver_totals` have the same sales and revenue."""
     revenues = [table["revenue"] for table in totals]
+    # Huge totals are rounded to a double's precision, and differently in each table.
     slack = 1e-12 if max(revenues) * 100 > 2**50 else 0
     same_revenue = math.isclose(min(revenues), max(revenues), rel_tol=slack)
     if not same_revenue or len({table["sales_count"] for table in totals}) > 1:

@@ -21,6 +21,7 @@ from tillhouse.streaming.ingest import stream_lake
 from tillhouse.streaming.replay import replay
 from tillhouse.streaming.sinks import Schedule
 
+_LABELS = "categorie string, pays string, mois int, produit_nom string, heure int, segment string"
 _HEADLINE = "total_sales bigint, total_revenue double, unique_products long, unique_customers long"
 
 
@@ -82,9 +83,8 @@ def stream_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(stream_lake, lake=lake, schedule=Schedule(lake.checkpoint("lake")))
     replay(Inputs(spark, data_dir).log.table, "timestamp", job)
 
-    labels = "categorie string, pays string, mois int, produit_nom string, heure int, segment string"
     counts = ("clients_uniques", "unique_customers", "customer_count")
-    fields = F.from_json("record", ", ".join([labels, *(f"{name} bigint" for name in counts)]))
+    fields = F.from_json("record", ", ".join([_LABELS, *(f"{name} bigint" for name in counts)]))
     records = read_feeds(spark, _export_all_feeds(lake)).withColumn("fields", fields)
     records = records.select("feed", "fields.*", "revenue")
     return records.withColumn("customers", F.coalesce(*counts)).drop(*counts)
