@@ -46,7 +46,7 @@ LOG_STREAMS = {
     "product-totals": (totals.stream_product_totals, totals.product_totals_table),
     "window-totals": (totals.stream_window_totals, totals.window_totals_table),
     "alerts": (totals.stream_alerts, totals.alerts_table),
-    "sessions": (sessions.stream_sessions, sessions.session_changes_table),
+    "sessions": (sessions.stream_sessions, sessions.daily_sessions_table),
     "closed-hours": (watermark.stream_closed_hours, watermark.closed_hours_table),
 }
 
