@@ -122,12 +122,16 @@ def sales_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
 
     With distinct customers, `DataFrame.cube` would shuffle each customer's cells once per level.
     Here they are brought together once and exploded, which keeps the partitioning, so every task
-    counts its own customers at all levels and passes on only counts.
+    counts its own customers at all levels and passes on only counts. Guests are no customers, so
+    their cells are spread over all tasks.
     """
+    guest = F.isnull("client_id")
+    buyer = F.when(guest, F.xxhash64(*dimensions)).otherwise(F.col("client_id"))
     customer_cells = (
         silver.withColumn("month", F.make_date("annee", "mois", F.lit(1)))
         .groupBy(*dimensions, "client_id")
         .agg(F.count("*").alias("sales"), sum_cents(cents()).alias("cents"))
+        .withColumns({"guest": guest, "client_id": buyer})
         .repartition("client_id")
     )
     unless_left_out = {
@@ -137,11 +141,17 @@ def sales_cube(silver: DataFrame, dimensions: Sequence[str] = CUBE_DIMENSIONS) -
     return (
         customer_cells.withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(unless_left_out)
+        .groupBy("level", *dimensions, "guest")
+        .agg(
+            F.sum("sales").alias("sales"),
+            sum_cents("cents").alias("cents"),
+            F.count_distinct("client_id").alias("buyers"),
+        )
         .groupBy("level", *dimensions)
         .agg(
             F.sum("sales").alias("nombre_ventes"),
             euros(sum_cents("cents")).alias("chiffre_affaires"),
-            F.count_distinct("client_id").alias("clients_uniques"),
+            F.sum(F.when(F.col("guest"), 0).otherwise(F.col("buyers"))).alias("clients_uniques"),
         )
     )
 
