@@ -2,6 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import documents, numbered, odd_rows, prose, records
+from tillhouse.llm import toxicity
 from tillhouse.session import materialize
 
 
@@ -36,3 +37,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_bytes_that_are_no_utf8_stop_nothing(spark, tmp_path):
+    # The corrupted text and its token are made up for the test.
+    text = "concat('caf', string(X'E9'), ' token=madeupmadeup1 tail')"
+    docs = spark.range(1).selectExpr("id doc_id", f"{text} text", "'fr' lang", "'web' source")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"))
+    assert toxicity.score_toxicity(docs, model).select("predicted").collect() == [(0,)]
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    mended = documents(spark, numbered(["caf\ufffd [REDACTED] tail"]))
+    expected = corpus_pipeline.pack_sequences(spark, mended, "unused").select("ids").collect()
+    # One and a half times a single document rounds to two.
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("ids").collect() == expected * 2

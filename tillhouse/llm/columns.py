@@ -53,6 +53,11 @@ def constant_array(items: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(items))), f"array<{element_type}>")
 
 
+def decodable_text() -> Column:
+    """The `text`, empty if null, with U+FFFD for any bytes that Python could not decode."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def whole_row(df: DataFrame, *replaced: str) -> Column:
     """A frame's columns as one struct, so that no working column can clash with them."""
     names = df.drop(*replaced).columns

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import folded_code_points, offsets_of
-from tillhouse.llm.columns import whole_row
+from tillhouse.llm.columns import decodable_text, whole_row
 from tillhouse.llm.samples import sample_texts, text_key
 
 UNDETERMINED = "und"
@@ -141,7 +141,7 @@ def fit_languages(
 def _predict(texts: pa.Array, languages: list[str], weights: np.ndarray) -> pa.StructArray:
     totals = np.zeros((len(texts), len(languages)))
     readable = np.zeros(len(texts), bool)
-    plain = ((row, text.as_py() or "") for row, text in enumerate(texts))
+    plain = ((row, text.as_py()) for row, text in enumerate(texts))
     passages = (
         (row, passage)
         for row, text in plain
@@ -172,7 +172,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return _predict(texts, *shared.value)
 
     row = whole_row(docs, "lang_pred", "score").alias("row")
-    return docs.select(row, predict("text").alias("guess")).select("row.*", "guess.*")
+    return docs.select(row, predict(decodable_text()).alias("guess")).select("row.*", "guess.*")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import text_slices
+from tillhouse.llm.columns import decodable_text
 from tillhouse.llm.tokenizing import TOKEN, WordCachingEncoder
 
 _SLICE_BYTES = 4 * 2**20
@@ -132,7 +133,7 @@ def pack_documents(
     is packed, also if its id is null or it repeats another. An empty table gives no sequences.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    rows = docs.select("doc_id", "text", F.spark_partition_id().alias("partition"))
+    rows = docs.select("doc_id", decodable_text(), F.spark_partition_id().alias("partition"))
     schema = StructType.fromDDL(
         "sequence_id bigint, tokens int, ids binary, pieces array<struct<"
         f"doc_id:{rows.dtypes[0][1]},start:bigint,length:bigint,doc_tokens:bigint,offset:bigint>>"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import broadcast_if_small, uniform
+from tillhouse.llm.columns import broadcast_if_small, decodable_text, uniform
 from tillhouse.session import materialize
 
 
@@ -31,6 +31,6 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, max_rows: int, max_bytes:
     chosen = first.withColumn("bytes", F.sum(size).over(Window.orderBy("turn")))
     chosen = chosen.where(F.col("bytes") <= max_bytes)
 
-    texts = docs.select(text_key(), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(text_key(), decodable_text())
     sample = texts.join(broadcast_if_small(chosen, max_rows), "text_key")
     return materialize(sample.select("turn", "label", "text").distinct(), "sample")

@@ -75,7 +75,7 @@ def redact(text: Column, spans: Column, placeholder: str) -> Column:
             kept = F.concat(between(resume, span["start"]), F.lit(placeholder))
             return F.when(span["start"] >= resume, kept)
 
-        rest = between(F.element_at(covered, -1), F.length(text))
+        rest = between(F.element_at(covered, -1), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     # At four bytes a character, a position is found without walking the text from its start.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import folded_code_points, offsets_of, text_slices
-from tillhouse.llm.columns import whole_row
+from tillhouse.llm.columns import decodable_text, whole_row
 from tillhouse.llm.samples import sample_texts, text_key
 
 HASH_BITS = 23
@@ -99,10 +99,11 @@ def _features(
     Counts are damped and divided by a root of the text's length, so that neither one word said
     often nor chance hits in a long text decide.
     """
-    grams = list(_hashed_grams(texts.fill_null("").to_pylist()))
+    grams = list(_hashed_grams(texts.to_pylist()))
     words = np.bincount(grams[0][0], minlength=len(texts))
     if wanted is not None:
-        grams = [(rows[hit], buckets[hit]) for rows, buckets in grams for hit in [wanted[buckets]]]
+        hits = [wanted[buckets] for _, buckets in grams]
+        grams = [(rows[hit], buckets[hit]) for (rows, buckets), hit in zip(grams, hits)]
     cells = np.concatenate([rows << HASH_BITS | buckets for rows, buckets in grams])
     cells, counts = np.unique(cells, return_counts=True)
     rows, buckets = cells >> HASH_BITS, cells % 2**HASH_BITS
@@ -201,5 +202,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.array(_sigmoid(np.concatenate([[], *(margins(s["text"]) for s in slices)])))
 
     row = whole_row(docs, "score", "predicted").alias("row")
-    scored = docs.select(row, score("text").alias("score"))
+    scored = docs.select(row, score(decodable_text()).alias("score"))
     return scored.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
