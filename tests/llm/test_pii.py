@@ -119,11 +119,11 @@ def test_expectation_maximisation_tells_good_labelers_from_a_random_one():
         votes: round(1e6 * (0.3 * chance(votes, 2) + 0.7 * chance(votes, 0)))
         for votes in product((0, 2), repeat=4)
     }
-    prior = Reliability((0.2, 0.01, 0.79), (0.79, 0.01, 0.2))
+    prior = Reliability(0.8, 0.8)
     model = estimate_reliabilities(patterns, [prior] * 4)
     assert model.share == pytest.approx(0.3, abs=0.05)
-    assert [own.if_true[2] for own in model.labelers] == pytest.approx(accuracies, abs=0.08)
-    assert [own.if_false[0] for own in model.labelers] == pytest.approx(accuracies, abs=0.08)
+    assert [own.sensitivity for own in model.labelers] == pytest.approx(accuracies, abs=0.08)
+    assert [own.specificity for own in model.labelers] == pytest.approx(accuracies, abs=0.08)
 
 
 def test_very_long_runs_are_searched_to_their_end(spark):

@@ -27,14 +27,13 @@ from tillhouse.session import materialize
 
 CONTEXT_CHARACTERS = 32
 
-# What is believed about each labeler before the corpus is seen: its chances to vote no, to
-# abstain and to vote yes, on a true and on a false candidate.
+# What is believed about each labeler before the corpus is seen.
 PRIOR_RELIABILITIES = {
-    "form": Reliability((0.05, 0.20, 0.75), (0.45, 0.20, 0.35)),
-    "check": Reliability((0.005, 0.20, 0.795), (0.70, 0.20, 0.10)),
-    "gazetteer": Reliability((0.15, 0.20, 0.65), (0.70, 0.20, 0.10)),
-    "context": Reliability((0.01, 0.69, 0.30), (0.15, 0.84, 0.01)),
-    "border": Reliability((0.02, 0.97, 0.01), (0.30, 0.69, 0.01)),
+    "form": Reliability(sensitivity=0.95, specificity=0.6),
+    "check": Reliability(sensitivity=0.995, specificity=0.9),
+    "gazetteer": Reliability(sensitivity=0.85, specificity=0.9),
+    "context": Reliability(sensitivity=0.95, specificity=0.95),
+    "border": Reliability(sensitivity=0.95, specificity=0.75),
 }
 # The labelers that rest on word lists, for which the classifier's features can stand in.
 _LEXICAL_LABELERS = ("gazetteer", "context")
@@ -104,20 +103,18 @@ class PiiModel(NamedTuple):
     min_score: float
 
     def accept(self, candidates: Column) -> Column:
-        """The certain candidates, and those with a yes and a good score that lie in no other."""
+        """Of those that fail no check: the certain ones, and good ones that lie in no other."""
         names = F.lit([kind.name for kind in self.kinds])
         certain_kinds = F.lit([kind.certain for kind in self.kinds])
         check = list(PRIOR_RELIABILITIES).index("check")
 
         def judged(candidate: Column) -> Column:
-            votes = candidate["votes"]
-            score = F.when(F.array_contains(votes, YES), self.classifier.score(candidate))
             return F.struct(
                 F.get(names, candidate["kind"]).alias("kind"),
                 candidate["start"].alias("start"),
                 candidate["end"].alias("end"),
-                (F.get(certain_kinds, candidate["kind"]) & (votes[check] != NO)).alias("certain"),
-                score.otherwise(0.0).alias("score"),
+                F.get(certain_kinds, candidate["kind"]).alias("certain"),
+                self.classifier.score(candidate).alias("score"),
             )
 
         def outermost(spans: Column) -> Column:
@@ -129,7 +126,7 @@ class PiiModel(NamedTuple):
 
             return let(running(spans["end"], F.greatest), sticking_out)
 
-        scored = F.transform(candidates, judged)
+        scored = F.transform(F.filter(candidates, lambda c: c["votes"][check] != NO), judged)
         accepted = F.filter(scored, lambda s: s["certain"] | (s["score"] >= self.min_score))
         return let(accepted, outermost)
 

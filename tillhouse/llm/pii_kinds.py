@@ -79,7 +79,8 @@ class Kind:
 
     The labelers ask whether a candidate has the `usual_form`, passes the `check`, is found by the
     `gazetteer` pattern, and comes after one of the `cues`. They abstain where a field is None or
-    a check gives null. A candidate of a `certain` kind always counts, unless it fails its check.
+    a check gives null. A candidate that fails its check never counts, and any other of a `certain`
+    kind always does.
     """
 
     name: str

@@ -1,7 +1,7 @@
 """Learning a classifier from the votes of unreliable labelers, without any true labels.
 
 A candidate has a `kind` number, an array of `votes` and an array of hashed `features`. For each
-kind, expectation-maximisation finds how every labeler votes on true and on false candidates
+kind, expectation-maximisation finds how often each labeler is right on true and false candidates
 (Dawid and Skene, 1979). It needs only the number of candidates per pattern of votes, of which
 there are at most 3 to the power of the labelers. The resulting soft labels then train a logistic
 regression, which can recognise candidates that the labelers know nothing about.
@@ -18,25 +18,29 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import constant_array
 
 NO, ABSTAIN, YES = range(3)
-FEATURE_BITS = 13
+FEATURE_BITS = 11
 
 _EM_STEPS = 100
 # Prior beliefs weigh as much as so many candidates, plus this share of all. They must not fade
 # with size, since they alone decide what the votes leave open, such as which class is the true one.
 _PRIOR_CANDIDATES, _PRIOR_SHARE = 20, 0.05
 _NEWTON_STEPS, _RIDGE, _LONGEST_STEP = 5, 4.0, 0.5
-# No word list is complete, so a miss in one takes no more than this off the final log odds.
-_WORST_MISS = 1.5
+# No word list is complete, and the features already carry what it knows. So a miss in one takes
+# no more than this off the final log odds.
+_WORST_MISS = 0.5
 
 
 class Reliability(NamedTuple):
-    """A labeler's chances to vote no, to abstain and to vote yes, by the candidate's truth."""
+    """How often a labeler that votes is right: on true candidates, and on false ones."""
 
-    if_true: Sequence[float]
-    if_false: Sequence[float]
+    sensitivity: float
+    specificity: float
 
     def evidence(self) -> list[float]:
-        return [math.log(true / false) for true, false in zip(self.if_true, self.if_false)]
+        """What a no, an abstention and a yes add to a candidate's log odds."""
+        no = (1 - self.sensitivity) / self.specificity
+        yes = self.sensitivity / (1 - self.specificity)
+        return [math.log(no), 0.0, math.log(yes)]
 
 
 class LabelModel(NamedTuple):
@@ -59,11 +63,11 @@ def estimate_reliabilities(
     """Fit a label model to the counts of vote patterns, starting from prior reliabilities."""
     prior_mass = (_PRIOR_CANDIDATES + _PRIOR_SHARE * sum(patterns.values())) / 2
 
-    def chances(labeler: int, prior: Sequence[float], masses: Sequence[float]) -> list[float]:
-        seen = [prior_mass * chance for chance in prior]
+    def accuracy(labeler: int, right: int, masses: Sequence[float], prior: float) -> float:
+        seen = [0.0] * 3
         for votes, mass in zip(patterns, masses):
             seen[votes[labeler]] += mass
-        return [mass / sum(seen) for mass in seen]
+        return (seen[right] + prior * prior_mass) / (seen[NO] + seen[YES] + prior_mass)
 
     model = LabelModel(0.5, priors)
     for _ in range(_EM_STEPS):
@@ -72,8 +76,8 @@ def estimate_reliabilities(
         model = LabelModel(
             (sum(true) + prior_mass) / (sum(patterns.values()) + 2 * prior_mass),
             [
-                Reliability(chances(n, prior.if_true, true), chances(n, prior.if_false, false))
-                for n, prior in enumerate(priors)
+                Reliability(accuracy(n, YES, true, on_true), accuracy(n, NO, false, on_false))
+                for n, (on_true, on_false) in enumerate(priors)
             ],
         )
     return model
@@ -87,10 +91,15 @@ def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def _buckets(candidate: Column) -> Column:
+    return F.transform(candidate["features"], lambda own: candidate["kind"] * 2**FEATURE_BITS + own)
+
+
 class Classifier(NamedTuple):
     """A logistic regression on the evidence of the votes and the `weights` of the features.
 
-    `lexical` has the places of the labelers that rest on word lists.
+    `lexical` has the places of the labelers that rest on word lists. Each kind has its own stretch
+    of the weights, so a common kind does not drown out a rare one.
     """
 
     label_models: Sequence[LabelModel]
@@ -109,7 +118,7 @@ class Classifier(NamedTuple):
 
     def feature_margin(self, candidate: Column) -> Column:
         weights = constant_array(self.weights, "double")
-        return _sum(F.transform(candidate["features"], lambda bucket: F.get(weights, bucket)))
+        return _sum(F.transform(_buckets(candidate), lambda bucket: F.get(weights, bucket)))
 
     def score(self, candidate: Column) -> Column:
         """The chance that a candidate is true."""
@@ -122,20 +131,19 @@ class Classifier(NamedTuple):
 def _newton_step(examples: DataFrame, model: Classifier) -> Classifier:
     """Move every feature's weight towards the soft labels, by one aggregate over all examples.
 
-    An example is shown with all its votes, and once without each lexical labeler's. The features
-    thus learn to stand in for those labelers.
+    The lexical labelers' votes are withheld, so the features learn to stand in for them.
     """
-    candidate, chances = F.col("candidate"), F.col("chances")
-    margin = F.col("vote_margin") + model.feature_margin(candidate)
-    withheld = F.array(F.lit(0.0), *(model.evidence(candidate)[n] for n in model.lexical))
-    slope = _sum(chances) - F.size(chances) * _sigmoid(F.col("vote_margin"))
+    candidate, chance, count = F.col("candidate"), F.col("chance"), F.col("count")
+    withheld = sum(model.evidence(candidate)[labeler] for labeler in model.lexical)
+    margin = F.col("vote_margin") - withheld + model.feature_margin(candidate)
+    slope = count * (chance - _sigmoid(F.col("vote_margin")))
     # All of an example's features move at once, so each takes that much smaller a step.
-    curvature = _sum(F.transform(chances, lambda p: p * (1 - p))) * F.size(candidate["features"])
+    curvature = count * chance * (1 - chance) * F.size(candidate["features"])
     sums = (
         examples.withColumn("vote_margin", model.vote_margin(candidate))
-        .withColumn("chances", F.transform(withheld, lambda lost: _sigmoid(margin - lost)))
-        .withColumns({"slope": slope * F.col("count"), "curvature": curvature * F.col("count")})
-        .select(F.explode(candidate["features"]).alias("bucket"), "slope", "curvature")
+        .withColumn("chance", _sigmoid(margin))
+        .withColumns({"slope": slope, "curvature": curvature})
+        .select(F.explode(_buckets(candidate)).alias("bucket"), "slope", "curvature")
         .groupBy("bucket")
         .sum("slope", "curvature")
     )
@@ -155,7 +163,7 @@ def fit_classifier(
     for kind, votes, count in sorted(counts.collect()):
         patterns[kind][tuple(votes)] = count
     label_models = [estimate_reliabilities(patterns[kind], priors) for kind in range(kinds)]
-    model = Classifier(label_models, lexical, [0.0] * 2**FEATURE_BITS)
+    model = Classifier(label_models, lexical, [0.0] * kinds * 2**FEATURE_BITS)
     for _ in range(_NEWTON_STEPS):
         model = _newton_step(examples, model)
     return model
