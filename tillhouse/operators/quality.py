@@ -54,15 +54,18 @@ def describe_table(df: DataFrame, row_count: int | None = None) -> DataFrame:
 def column_figures(df: DataFrame, counted: Sequence[str], profiled: Sequence[str]) -> DataFrame:
     """In one pass, a row per column for `grade_nulls`, for `value_ranges` or for both."""
     statistics = [F.count, F.avg, F.stddev_samp, F.min, F.max]
+    names = [name for name in dict.fromkeys([*profiled, *counted]) if name in df.columns]
+    values = {f"value_{name}": _finite_value(name) for name in names if name in profiled}
+    rows, absent = F.count("*"), F.lit(None)
 
     def figures(name: str) -> list[Column]:
-        nulls = F.count_if(F.isnull(name)) if name in counted else F.lit(None)
-        values = [f(_finite_value(name)) if name in profiled else F.lit(None) for f in statistics]
-        return [F.count("*"), nulls, *values]
+        nulls = rows - F.count(name) if name in counted else absent
+        ranges = [f(f"value_{name}") if name in profiled else absent for f in statistics]
+        return [rows, nulls, *ranges]
 
     return _row_per_column(
-        df,
-        {name: figures(name) for name in [*profiled, *counted] if name in df.columns},
+        df.withColumns(values),
+        {name: figures(name) for name in names},
         "row_count bigint, null_count bigint, value_count bigint, mean double, stddev double,"
         " min_value double, max_value double",
     ).where(F.col("row_count") > 0)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import insights, quality, trends
-from tillhouse.operators.frames import stack_labelled
+from tillhouse.operators.frames import literal_rows, stack_labelled
 from tillhouse.operators.summaries import PRODUCT_KEYS
-from tillhouse.session import materialize, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import Table
 
@@ -28,12 +28,11 @@ class MeasuredLayer:
     figures: DataFrame
 
     @classmethod
-    def of(cls, table: Table) -> "MeasuredLayer":
-        rows = table.read_as_stored()
+    def of(cls, rows: DataFrame) -> "MeasuredLayer":
         figures = quality.column_figures(rows, quality.KEY_COLUMNS, quality.PROFILED_COLUMNS)
-        figures = materialize(figures, "column-figures")
-        first = figures.first()
-        return cls(rows, first.row_count if first else 0, figures)
+        columns = [column.asDict() for column in figures.collect()]
+        held = literal_rows(rows.sparkSession, columns, figures.schema.toDDL())
+        return cls(rows, columns[0]["row_count"] if columns else 0, held)
 
     def sample(self) -> DataFrame:
         record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
@@ -83,25 +82,24 @@ REVENUE_REPORTS: Mapping[str, Callable[[Rollups], DataFrame]] = {
 }
 
 
-def store_reports(lake: Lakehouse, bronze: MeasuredLayer, rollups: Rollups) -> None:
-    """Describe and check bronze and the clean sales, and report where revenue lies.
+def store_layer_reports(lake: Lakehouse, bronze: MeasuredLayer) -> None:
+    """Describe and check bronze and the clean sales. Only the outliers take a second pass."""
+    layers = {"bronze": bronze, "silver": MeasuredLayer.of(lake.clean.read())}
 
-    Only the outliers need another pass over the layers; the rest is read off stored totals.
-    """
-
-    def store_revenue(name: str) -> None:
-        lake.report(name).overwrite(REVENUE_REPORTS[name](rollups))
-
-    def store_layers(layers: Mapping[str, MeasuredLayer], name: str) -> None:
+    def store(name: str) -> None:
         parts = {layer: LAYER_REPORTS[name](measured) for layer, measured in layers.items()}
         lake.report(name).overwrite(stack_labelled("layer", parts))
 
-    def store_quality() -> None:
-        layers = {"bronze": bronze, "silver": MeasuredLayer.of(lake.clean)}
-        run_together(lake.spark, {n: partial(store_layers, layers, n) for n in LAYER_REPORTS})
+    run_together(lake.spark, {name: partial(store, name) for name in LAYER_REPORTS})
+
+
+def store_revenue_reports(lake: Lakehouse, rollups: Rollups) -> None:
+    """Report where revenue lies, from stored totals."""
+
+    def store(name: str) -> None:
+        lake.report(name).overwrite(REVENUE_REPORTS[name](rollups))
 
-    revenue = {name: partial(store_revenue, name) for name in REVENUE_REPORTS}
-    run_together(lake.spark, {"quality": store_quality, **revenue})
+    run_together(lake.spark, {name: partial(store, name) for name in REVENUE_REPORTS})
 
 
 def stored_reports(lake: Lakehouse) -> list[Table]:

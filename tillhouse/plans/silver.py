@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -22,7 +23,12 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookups import check_foreign_key
 from tillhouse.operators.rollups import roll_up_sales
 from tillhouse.plans.merge import Journal
-from tillhouse.plans.reports import MeasuredLayer, Rollups, store_reports
+from tillhouse.plans.reports import (
+    MeasuredLayer,
+    Rollups,
+    store_layer_reports,
+    store_revenue_reports,
+)
 from tillhouse.plans.verification import (
     TableCheck,
     check_table,
@@ -80,8 +86,17 @@ def rebuilds(lake: Lakehouse) -> Journal:
     return Journal(lake.spark, lake.path("updates/rebuilds"))
 
 
-def _store_summaries(lake: Lakehouse, rollups: Rollups, now: datetime) -> dict[str, int]:
-    """Overwrite the three summaries; return their rows by name."""
+def _store_clean(bronze: Table, lake: Lakehouse, now: datetime) -> int:
+    if files.exists(lake.spark, lake.path("updates")):
+        rebuilds(lake).finish(rebuilds(lake).next_number())
+    sales = with_event_date(build_silver(bronze.read(), now))
+    return lake.clean.overwrite(lake.clean.clustered(sales))
+
+
+def _store_summaries(
+    lake: Lakehouse, rollups: Rollups, kept: int, now: datetime
+) -> tuple[list[TableCheck], list[dict]]:
+    """Overwrite the three summaries, and fail unless all four tables read back whole and agree."""
     measures = summaries.monthly_measures(*map(F.col, ("sales", "cents", "customers")))
     months = rollups["month"].select(*summaries.MONTHLY_KEYS, *measures)
     names = {"sales": "ventes_count", "montant": "revenue_total"}
@@ -93,7 +108,14 @@ def _store_summaries(lake: Lakehouse, rollups: Rollups, now: datetime) -> dict[s
         (lake.hourly_summary, hours.coalesce(1).sortWithinPartitions(F.asc_nulls_last("heure"))),
     ]
     writes = {table.name: partial(table.overwrite, rows) for table, rows in contents}
-    return run_together(lake.spark, writes)
+    counts = {lake.clean.name: kept} | run_together(lake.spark, writes)
+
+    totals = silver_totals(lake, rollups["hour"])
+    checks = [TableCheck(t["table_name"], t["row_count"], counts[t["table_name"]]) for t in totals]
+    logger.info("read back %s", "; ".join(map(str, checks)))
+    require_ok(checks)
+    require_agreement(totals)
+    return checks, totals
 
 
 def build_silver_layer(
@@ -107,26 +129,28 @@ def build_silver_layer(
     started, now = time.monotonic(), now or datetime.now(UTC)
     for table in lake.silver_tables:
         table.require_no_stream()
-    intact = bronze.exists() and not bronze.is_half_written()
-    measured = MeasuredLayer.of(bronze) if reports and intact else None
-    read = measured.row_count if measured else _count_if_readable(bronze)
-
-    if files.exists(lake.spark, lake.path("updates")):
-        rebuilds(lake).finish(rebuilds(lake).next_number())
-    sales = with_event_date(build_silver(bronze.read(), now))
-    kept = lake.clean.overwrite(lake.clean.clustered(sales))
-    rollups = roll_up_sales(lake.clean.read(), reports)
-    counts = {lake.clean.name: kept} | _store_summaries(lake, rollups, now)
-
-    totals = silver_totals(lake, rollups["hour"])
-    checks = [TableCheck(t["table_name"], t["row_count"], counts[t["table_name"]]) for t in totals]
-    logger.info("read back %s", "; ".join(map(str, checks)))
-    require_ok(checks)
-    require_agreement(totals)
-    if reports:
-        store_reports(lake, measured, rollups)
 
-    aggregated = counts[lake.monthly_summary.name]
+    def with_report(work: Callable, report: Callable) -> tuple:
+        return tuple(run_together(lake.spark, {"work": work, "report": report}).values())
+
+    def summarise() -> tuple[list[TableCheck], list[dict]]:
+        rollups = roll_up_sales(lake.clean.read(), reports)
+        store = partial(_store_summaries, lake, rollups, kept, now)
+        if not reports:
+            return store()
+        return with_report(store, partial(store_revenue_reports, lake, rollups))[0]
+
+    store_clean = partial(_store_clean, bronze, lake, now)
+    if reports and bronze.exists() and not bronze.is_half_written():
+        # Reading the stored schema opens every file, so a damaged one stops the job here.
+        kept, raw = with_report(store_clean, partial(MeasuredLayer.of, bronze.read_as_stored()))
+        (checks, totals), _ = with_report(summarise, partial(store_layer_reports, lake, raw))
+        read = raw.row_count
+    else:
+        read, kept = _count_if_readable(bronze), store_clean()
+        checks, totals = summarise()
+
+    aggregated = next(c.row_count for c in checks if c.table_name == lake.monthly_summary.name)
     run = SilverRun(read, kept, aggregated, checks, totals, time.monotonic() - started)
     logger.info("silver: %s", run)
     if reports:
