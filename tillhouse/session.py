@@ -41,6 +41,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # The default encoding has no statistics, so a time filter could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Batches of long texts are held several times over outside the heap, so keep them small.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         # List date folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(spark.sparkContext.defaultParallelism, 8)
