@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     sample_table,
 )
 from tests.support import dataset
-from tillhouse.llm import queries
+from tillhouse.llm import queries, splitting_tree
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.splitting_tree import hypergeometric, split_quotas
 
@@ -50,7 +50,11 @@ def test_hypergeometric_draws_follow_their_distribution(spark):
     assert not seen
 
 
-def test_the_tree_meets_quotas_exactly_with_even_shards_and_disjoint_stretches(spark):
+@pytest.mark.parametrize("group_sources", [128, 2])
+def test_the_tree_meets_quotas_exactly_with_even_shards_and_disjoint_stretches(
+    spark, monkeypatch, group_sources
+):
+    monkeypatch.setattr(splitting_tree, "GROUP_SOURCES", group_sources)
     quotas = [6000, 0, 1, 2500, 503]
     table = spark.createDataFrame(list(enumerate(quotas)), "source_number int, quota long")
     ranks, loads = defaultdict(list), Counter()
@@ -98,6 +102,15 @@ def test_a_mix_does_not_depend_on_partitioning_and_every_shard_is_mixed(spark):
     assert all(35 < n < 90 for n in Counter((r["shard"], r["source"]) for r in first).values())
 
 
+def test_thousands_of_sources_beside_a_hot_one_are_all_taken(spark):
+    rows = [{"doc_id": n, "text": "a b", "source": f"site {min(n, 2000)}"} for n in range(3000)]
+    weights = weights_of(spark, {f"site {n}": 1.0 for n in range(2001)})
+    taken = records(mix_sources(documents(spark, rows), weights, 2, 2, shards=6).documents)
+    assert Counter(row["doc_id"] for row in taken) == dict.fromkeys(range(3000), 2)
+    hot = Counter(row["shard"] for row in taken if row["source"] == "site 2000")
+    assert len(hot) == 6 and all(200 < n < 470 for n in hot.values())
+
+
 def test_odd_rows_and_sources(spark):
     rows = odd_rows() + numbered(["", None], 50, source="blank") + numbered(["a"], 60, source="")
     weights = weights_of(spark, {None: 1.0, "blank": 1.0, "": math.nan, "absent": 9.0})

@@ -169,8 +169,8 @@ def mix_sources(
     A target stops at `max_epochs` times its source's size, and the others share the excess.
     Documents are taken whole, so a source misses its target by up to half a document, and none
     is repeated before all the others have been taken. The result depends on the seed and not on
-    partitioning. By default a shard holds `SHARD_WORDS` at most. The plan keeps a number per
-    source in one row, which suits up to some thousands of sources.
+    partitioning. By default a shard holds `SHARD_WORDS` at most. One task orders the sources'
+    totals, a short row each, so there can be millions of sources.
 
     Null is a source like any other. A source without words, or without a finite weight above 0,
     gives nothing. Null and empty texts have size 0. Rows that repeat both id and text, null or

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import let, quotient, uniform
 
+GROUP_SOURCES = 128
+
 _LEVELS_PER_STAGE = 8
 
 
@@ -59,43 +61,76 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
     return F.aggregate(counts, full, draw)["drawn"]
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Share each `source_number`'s `quota` of blocks among the shards.
+def _even_rooms(blocks: Column, shards: int) -> Column:
+    """The `room` of each `shard` when they differ by one block at most."""
+
+    def room(total: Column, shard: Column) -> Column:
+        size = quotient(total * (shard + 1), F.lit(shards)) - quotient(total * shard, F.lit(shards))
+        return F.struct(shard.alias("shard"), size.alias("room"))
+
+    numbers = F.sequence(F.lit(0), F.lit(shards - 1))
+    return let(blocks, lambda total: F.transform(numbers, lambda shard: room(total, shard)))
 
-    A node of the tree is a run of shards with a count for every source. Its left half draws its
-    share of the node's blocks and its right half keeps the rest, so quotas are met exactly and
-    shards differ by one block at most. Each `shard` gets `blocks` of a source's blocks from the
-    rank `first` on; these stretches are disjoint. Sources are numbered from 0 without gaps.
-    """
-    low, high, firsts, counts, drawn = map(F.col, ("low", "high", "firsts", "counts", "drawn"))
-    middle = F.shiftright(low + high, 1)
-    share = quotient(_total(counts) * (middle - low), high - low)
-    left_counts = multivariate_hypergeometric(counts, share, F.xxhash64(F.lit(seed), low, high))
+
+def _split_to_leaves(roots: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Halve each `group`'s run of `rooms`, and its sources' `counts` with it, down to one shard."""
+    rooms, firsts, counts, drawn = map(F.col, ("rooms", "firsts", "counts", "drawn"))
+    half = F.shiftright(F.size(rooms), 1)
+    left, right = F.slice(rooms, 1, half), F.slice(rooms, half + 1, F.size(rooms))
+    own_seed = F.xxhash64(F.lit(seed), "group", rooms[0]["shard"], F.size(rooms))
+    left_counts = multivariate_hypergeometric(counts, _total(left["room"]), own_seed)
 
     def node(*values: Column) -> Column:
-        names = ("low", "high", "firsts", "counts")
+        names = ("rooms", "firsts", "counts")
         return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
     halves = F.array(
-        node(low, middle, firsts, drawn),
+        node(left, firsts, drawn),
         node(
-            middle,
-            high,
+            right,
             F.zip_with(firsts, drawn, lambda first, taken: first + taken),
             F.zip_with(counts, drawn, lambda count, taken: count - taken),
         ),
     )
-
-    in_order = F.sort_array(F.collect_list(F.struct("source_number", "quota")))["quota"]
-    nodes = quotas.agg(in_order.alias("counts")).withColumns(
-        {"low": F.lit(0), "high": F.lit(shards), "firsts": F.transform(counts, lambda n: n * 0)}
-    )
+    nodes = roots.withColumn("firsts", F.transform(counts, lambda count: count * 0))
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("drawn", left_counts).select(F.inline(halves)).where(high > low)
+        nodes = nodes.withColumn("drawn", left_counts).select("group", F.inline(halves))
+        nodes = nodes.where(F.size(rooms) > 0)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("low")
+            nodes = nodes.repartition("group", rooms[0]["shard"])
+    return nodes.select("group", rooms[0]["shard"].alias("shard"), firsts, counts)
+
+
+def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """Share each `source_number`'s `quota` of blocks among the shards.
+
+    A node of the tree is a run of shards with a count for every source. Its left half draws its
+    share of the node's blocks and its right half keeps the rest, so quotas are met exactly and
+    shards differ by one block at most. Each `shard` gets `blocks` of a source's blocks from the
+    rank `first` on; these stretches are disjoint. Sources are numbered from 0 without gaps.
 
-    leaves = nodes.select(low, firsts, F.posexplode(counts).alias("source_number", "blocks"))
+    No row holds more than `GROUP_SOURCES` counts. More sources are dealt out in groups first, as
+    if each group were one source, and then each group's own tree fills the room that it was dealt.
+    That draws from the same distribution, and the groups work side by side.
+    """
+    group = quotient("source_number", F.lit(GROUP_SOURCES)).alias("group")
+    in_order = F.sort_array(F.collect_list(F.struct("source_number", "quota")))["quota"]
+    groups = quotas.groupBy(group).agg(in_order.alias("counts"), F.sum("quota").alias("quota"))
+    if quotas.count() <= GROUP_SOURCES:
+        roots = groups.withColumn("rooms", _even_rooms(F.col("quota"), shards))
+    else:
+        dealt = split_quotas(groups.withColumnRenamed("group", "source_number"), shards, seed + 1)
+        rooms = F.sort_array(F.collect_list(F.struct("shard", F.col("blocks").alias("room"))))
+        dealt = dealt.groupBy(F.col("source_number").alias("group")).agg(rooms.alias("rooms"))
+        # The roots are few bytes but much work, which adaptive execution would give to one task.
+        tasks = quotas.sparkSession.sparkContext.defaultParallelism
+        roots = groups.join(dealt, "group").repartition(tasks, "group")
+
+    leaves = _split_to_leaves(roots, shards, seed)
+    leaves = leaves.select("*", F.posexplode("counts").alias("place", "blocks"))
     return leaves.where(F.col("blocks") > 0).select(
-        low.alias("shard"), "source_number", F.get(firsts, "source_number").alias("first"), "blocks"
+        "shard",
+        (F.col("group") * GROUP_SOURCES + F.col("place")).alias("source_number"),
+        F.get("firsts", "place").alias("first"),
+        "blocks",
     )
