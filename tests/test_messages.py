@@ -77,6 +77,16 @@ def test_a_faulty_field_is_null_by_itself(spark):
     assert sorted(sales + rejected) == list(zip(range(len(values))))
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    sent = ["1.10", "12345678901234567890.12", "-0", "1e2", "-1E-7", "1e999", "7", "true"]
+    sent += ['{"a":[1.50,"2.50",-3e0],"b\\"4.0":""}']
+    name = 'quote " 1.0 slash \\' * 20_000
+    rest = f'"client_nom": {json.dumps(name)}, "montant": 2.50, "segment": "3.10"'
+    log = log_of(spark, [f'{{"pays": 9.0, {rest}, "pays": {text}}}'.encode() for text in sent])
+    found = rows_of(parse_messages(log), "pays", "client_nom", "montant", "segment", "categorie")
+    assert_rows(found, [(text, name, 2.5, "3.10", None) for text in sent])
+
+
 def test_schema_inference_goes_by_how_values_are_written(spark):
     long_text = json.dumps('quote " and slash \\ ' * 20_000)
     fields = {

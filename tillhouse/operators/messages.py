@@ -3,6 +3,8 @@
 import secrets
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A JSON key that no sender can know.
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
+# How a text field can begin if the parser has printed a number in it anew.
+_REPRINTED = r'^(?:[\[{]|0$|-?[0-9]+\.[0-9]|"?-?Infinity)'
+# All of a JSON text up to its next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+
 
 def encode_messages(priced_orders: DataFrame) -> DataFrame:
     """One unkeyed UTF-8 JSON message per priced order, with the order's id in a header."""
@@ -103,18 +110,37 @@ def _number(field: StructField) -> Column:
     return F.when(F.isnull("written"), parsed).when(fits, value)
 
 
+def _texts_as_sent(names: Sequence[str]) -> Column:
+    """Some fields of a message as text, in which every number keeps its digits between seals."""
+    quoted = F.regexp_replace(message_text(), _NEXT_NUMBER, f'$1"{_SEAL}$2{_SEAL}"')
+    return F.from_json(quoted, schema_of(**dict.fromkeys(names, STRING)))
+
+
+def _text(name: str) -> Column:
+    """A text field of the `event`, or of the values as `sent` if those had to be read."""
+    unsealed = F.regexp_replace(F.col("sent")[name], f'"?{_SEAL}"?', "")
+    return F.coalesce(unsealed, F.col("event")[name])
+
+
 def _with_event(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add `event`: the fields of a message's value, or null if that is no JSON object.
 
     The few messages with a mistyped field have their numbers read again, untyped. That finds
     amounts spelt as text, and lets a mistyped value override an earlier one of the same key.
+    Those with a number in a text field have their texts read again, so that 1.10 stays 1.10.
     """
     numbers = {f.name: _number(f) for f in schema if isinstance(f.dataType, NumericType)}
     untyped = F.from_json(message_text(), schema_of(**dict.fromkeys(numbers, VariantType())))
-    fields = [numbers.get(name, F.col("event")[name]).alias(name) for name in schema.names]
-    events = with_json_object(messages, "event", message_text(), schema).withColumn(
-        "written", F.when(F.col("mistyped"), untyped)
+    texts = {f.name: _text(f.name) for f in schema if f.dataType == STRING}
+    reprinted = reduce(or_, (F.col("event")[name].rlike(_REPRINTED) for name in texts))
+    events = with_json_object(messages, "event", message_text(), schema).withColumns(
+        {
+            "written": F.when(F.col("mistyped"), untyped),
+            "sent": F.when(reprinted, _texts_as_sent(list(texts))),
+        }
     )
+    reread = numbers | texts
+    fields = [reread.get(name, F.col("event")[name]).alias(name) for name in schema.names]
     return evaluate_once(events, "event", F.when(F.isnotnull("event"), F.struct(*fields)))
 
 
