@@ -78,6 +78,13 @@ def test_a_session_ends_only_after_more_than_the_pause(spark):
     assert rows_of(sessions, "sales_count", "revenue") == [(1, 10.0), (3, 30.0)]
 
 
+def test_a_session_runs_on_over_several_midnights(spark):
+    minutes = [*range(0, 3000, 30), 3100, 3700, 3731]
+    sales = [{"timestamp": at(minutes=minute)} for minute in minutes]
+    sessions = customer_sessions(dated_sales(spark, sales))
+    assert rows_of(sessions, "sales_count", "revenue") == [(1, 10.0)] * 3 + [(100, 1000.0)]
+
+
 def test_gaps_are_found_inside_words_and_between_words_and_blocks(spark):
     chance, block = random.Random(5), 2**BLOCK_BITS
     present = {
