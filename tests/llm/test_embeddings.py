@@ -12,6 +12,7 @@ from tillhouse.llm import embedding_dedup, nearest, queries
 from tillhouse.llm.embedding_dedup import embedding_groups
 from tillhouse.llm.neighbour_descent import Descent, descend, lowest_connected
 from tillhouse.llm.small_world import build_layers, search_layers
+from tillhouse.llm.vectors import encode
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
 
@@ -51,12 +52,24 @@ def test_pairs_crowds_copies_and_a_long_arc_equal_brute_force(spark, monkeypatch
     assert groups.recall == 1
 
 
+def test_pairs_a_hair_from_the_threshold_are_decided_exactly(spark):
+    random = np.random.default_rng(5)
+    rows = []
+    for pair in range(80):
+        first, across = np.linalg.qr(random.normal(size=(24, 2)))[0].T
+        angle = math.acos(0.98) + (-1) ** pair * 10.0 ** -(2 + pair // 10)
+        second = math.cos(angle) * first + math.sin(angle) * across
+        rows += [(2 * pair, first.tolist(), pair), (2 * pair + 1, second.tolist(), pair)]
+    found = records(embedding_groups(embeddings(spark, rows, pa.float64())).vectors)
+    assert {row["vec_id"]: row["n_links"] for row in found} == {n: n // 2 % 2 for n in range(160)}
+
+
 def test_the_descent_finds_links_that_the_first_lists_lack(spark):
     random = np.random.default_rng(1)
     vectors = np.concatenate([cloud(random, 20, 0.05) for _ in range(10)])
     labels = np.zeros(200, int)
     table = table_of(spark, vectors, labels)
-    nodes = table.selectExpr("vec_id AS node", "embedding", "0L AS block")
+    nodes = encode(table.selectExpr("vec_id AS node", "embedding", "0L AS block"))
     graph = descend(nodes, Descent(neighbours=4, trees=3, leaf_size=5))
     # The leaves alone can introduce a node to 12 of its 19 links.
     found = graph.where(F.col("similarity") >= 0.98).count()

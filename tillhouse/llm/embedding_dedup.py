@@ -1,7 +1,9 @@
 """Near-duplicate embeddings: links by NN-descent, their components, and an audit of the recall.
 
-Equal vectors become one node first. Where even the longest lists are full of links, the nodes
-around them share one list, a pool, whose links are counted exactly in tiles and never listed.
+Equal vectors become one node first. The descent works on short codes, with the threshold widened
+by their rounding error, and the pairs that the codes leave in doubt are measured exactly. Where
+even the longest lists are full of links, the nodes around them share one list, a pool, whose links
+are counted exactly in tiles and never listed.
 """
 
 import math
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.neighbour_descent import Descent, descend, lowest_connected, runs_of_blocks
-from tillhouse.llm.vectors import cosine, is_usable, unit_rows
+from tillhouse.llm.vectors import cosine, encode, is_usable, unit_rows
 from tillhouse.operators.graph import connected_components
 from tillhouse.session import materialize
 
@@ -102,16 +104,35 @@ def _count_in_pools(members: DataFrame, threshold: float) -> DataFrame:
     return counts.select("node", "links", "tied")
 
 
-def _links(graph: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
+def _confirmed(edges: DataFrame, nodes: DataFrame, threshold: float, slack: float) -> DataFrame:
+    """The edges that truly link, once each, if their angles are off by `slack` at most."""
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    angle = F.acos(F.least(F.max("similarity"), F.lit(1.0)))
+    pairs = edges.groupBy(*ends).agg((angle + slack <= math.acos(threshold)).alias("sure"))
+    pairs = materialize(pairs, "embedding-pairs")
+    vectors = nodes.select("node", "embedding")
+    measured = pairs.where(~F.col("sure")).join(vectors, "node")
+    measured = measured.join(vectors.toDF("other", "other_embedding"), "other")
+    measured = measured.where(cosine(F.col("embedding"), F.col("other_embedding")) >= threshold)
+    return pairs.where("sure").select("node", "other").union(measured.select("node", "other"))
+
+
+def _links(graph: DataFrame, nodes: DataFrame, settings: Descent, slack: float) -> DataFrame:
     """Parts of each node's number of `links` to other nodes' rows, with a node it is `tied` to."""
-    listed = graph.where(F.col("similarity") >= settings.threshold).select("node", "other")
-    listed = listed.union(listed.select("other", "node")).distinct().toDF("node", "tied")
-    listed = listed.join(nodes.select("node", "copies").toDF("tied", "links"), "tied")
-    if not graph.where("saturated").isEmpty():
-        members = _pools(graph, nodes, settings)
-        pooled = _count_in_pools(members, settings.threshold)
-        listed = listed.join(members, "node", "left_anti").unionByName(pooled)
-    return materialize(listed, "embedding-links")
+
+    def listed(edges: DataFrame) -> DataFrame:
+        pairs = _confirmed(edges, nodes, settings.threshold, slack)
+        both_ways = pairs.selectExpr("stack(2, node, other, other, node) AS (node, tied)")
+        return both_ways.join(nodes.select("node", "copies").toDF("tied", "links"), "tied")
+
+    edges = graph.where(F.col("similarity") >= settings.widened(slack).threshold)
+    if graph.where("saturated").isEmpty():
+        return materialize(listed(edges), "embedding-links")
+    # Ties connect the two ends of every such edge, so it lies inside a pool or outside all.
+    members = _pools(graph, nodes, settings)
+    pooled = _count_in_pools(members, settings.threshold)
+    links = listed(edges.join(members, "node", "left_anti")).unionByName(pooled)
+    return materialize(links, "embedding-links")
 
 
 def _true_links(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
@@ -192,11 +213,13 @@ def embedding_groups(
         F.min("vec_id").alias("lowest"),
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    codes = materialize(encode(nodes), "vector-codes")
+    slack = 2 * (codes.agg(F.max("error")).first()[0] or 0) + _ANGLE_MARGIN
 
     truth, graph = _true_links(nodes, settings.threshold, audit_rows), None
     for forest in range(max(max_forests, 1)):
-        graph = descend(nodes, settings, forest, graph)
-        links = _links(graph, nodes, settings)
+        graph = descend(codes, settings.widened(slack), forest, graph)
+        links = _links(graph, nodes, settings, slack)
         if (recall := _recall(links, truth)) >= min_recall:
             break
     else:

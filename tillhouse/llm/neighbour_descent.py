@@ -2,7 +2,7 @@
 
 Random projection trees give every node a first list of neighbours. Then each node introduces its
 neighbours, and the nodes that list it, to one another, until the lists stop improving. A list
-that fills up with links is enlarged.
+that fills up with links is enlarged. Nodes travel and are compared as codes of a byte per part.
 
 A graph row has a `node`, an `other` and their `similarity`. A row with a null similarity is a
 tie: it only says that links connect the two. Ties are never dropped, so a link that is crowded
@@ -11,14 +11,14 @@ out of both lists still counts for the components.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.vectors import unit_rows
+from tillhouse.llm.vectors import by_dimension, decode
 from tillhouse.session import materialize
 
 _SIGNATURE_BITS = 48
@@ -31,7 +31,7 @@ class Descent:
 
     A list starts with room for `neighbours` and grows to `max_neighbours`, where its node counts
     as saturated. It admits nodes within `reach` times the threshold's angle; farther ones lead to
-    no link. A forest has `trees` with leaves of `leaf_size`, and shuffles the vectors once per
+    no link. A forest has `trees` with leaves of `leaf_size`, and shuffles the codes once per
     tree. The descent ends when it finds no new link and changes less than `settled` of the graph.
     """
 
@@ -51,6 +51,13 @@ class Descent:
         """The cosine of a multiple of the threshold's angle."""
         return math.cos(min(multiple * math.acos(self.threshold), math.pi))
 
+    def widened(self, slack: float) -> "Descent":
+        """Settings with the same reach, in which links may be `slack` radians farther apart."""
+        angle = math.acos(self.threshold)
+        wider = min(angle + slack, math.pi)
+        threshold = max(math.cos(wider), math.nextafter(-1, 0))
+        return replace(self, threshold=threshold, reach=self.reach * angle / wider)
+
 
 def runs_of_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever its `block` changes."""
@@ -71,21 +78,22 @@ def lowest_connected(nodes: np.ndarray, one: np.ndarray, other: np.ndarray) -> n
     return nodes[order[ranks]]
 
 
-def _introduce(members: pa.RecordBatch | pa.Table, settings: Descent) -> pa.RecordBatch:
+def _introduce(members: pa.RecordBatch, settings: Descent) -> pa.RecordBatch:
     """Compare a few nodes, and propose to each the best of the others that its list could hold."""
-    nodes, vectors = members["node"].to_numpy(), unit_rows(members["embedding"])
+    vectors = decode(members["code"])
     similarity = vectors @ vectors.T
     np.fill_diagonal(similarity, -np.inf)
+    admitted = min(settings.cosine_at(settings.reach), settings.threshold)
+    rows = np.flatnonzero(similarity.max(axis=1) >= admitted)
+    nodes, similarity = members["node"].to_numpy()[rows], similarity[np.ix_(rows, rows)]
+
     linked = similarity >= settings.threshold
     links = linked.sum(axis=1)
     room = np.where(links < settings.neighbours, settings.neighbours, 2 * links)
-
-    near = similarity >= min(settings.cosine_at(settings.reach), settings.threshold)
-    rows = np.flatnonzero(near.any(axis=1))
-    best = np.argsort(-similarity[rows], axis=1)[:, : settings.max_neighbours]
-    fits = np.arange(best.shape[1]) < room[rows, None]
-    row, rank = np.nonzero(near[rows[:, None], best] & fits)
-    one, other = rows[row], best[row, rank]
+    best = np.argsort(-similarity, axis=1)[:, : settings.max_neighbours]
+    fits = np.arange(best.shape[1]) < room[:, None]
+    one, rank = np.nonzero(fits & (np.take_along_axis(similarity, best, 1) >= admitted))
+    other = best[one, rank]
 
     roots = lowest_connected(nodes, *np.nonzero(linked))
     tied = roots != nodes
@@ -108,20 +116,16 @@ def _forest_proposals(nodes: DataFrame, settings: Descent, seed: int) -> DataFra
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dimensions = batch["embedding"].value_lengths().to_numpy()
-            for dimension in np.unique(dimensions):
-                rows = batch.filter(dimensions == dimension)
-                vectors = unit_rows(rows["embedding"])
-                for tree in range(settings.trees):
-                    random = np.random.default_rng([seed, tree])
-                    sides = vectors @ random.standard_normal((dimension, _SIGNATURE_BITS)) > 0
-                    path = sides @ 2 ** np.arange(_SIGNATURE_BITS)
-                    block = rows["block"].to_numpy() ^ tree
-                    yield pa.record_batch(
-                        [block, path, rows["node"], rows["embedding"]],
-                        ["block", "path", "node", "embedding"],
-                    )
+        for rows in by_dimension(batches, "code"):
+            vectors = decode(rows["code"])
+            for tree in range(settings.trees):
+                random = np.random.default_rng([seed, tree])
+                sides = vectors @ random.standard_normal((vectors.shape[1], _SIGNATURE_BITS)) > 0
+                path = sides @ 2 ** np.arange(_SIGNATURE_BITS)
+                block = rows["block"].to_numpy() ^ tree
+                yield pa.record_batch(
+                    {"block": block, "path": path, "node": rows["node"], "code": rows["code"]}
+                )
 
     def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +134,9 @@ def _forest_proposals(nodes: DataFrame, settings: Descent, seed: int) -> DataFra
                 for start in range(0, run.num_rows, size):
                     yield _introduce(run.slice(start, size), settings)
 
-    schema = f"block long, path long, node long, embedding {dict(nodes.dtypes)['embedding']}"
+    schema = "block long, path long, node long, code binary"
     order = ("block", "path", "node")
-    signed = nodes.select("block", "node", "embedding").mapInArrow(sign, schema)
+    signed = nodes.select("block", "node", "code").mapInArrow(sign, schema)
     leaves = signed.repartitionByRange(*order).sortWithinPartitions(*order)
     return leaves.mapInArrow(compare_leaves, _PROPOSALS)
 
@@ -159,11 +163,12 @@ def _neighbour_proposals(graph: DataFrame, nodes: DataFrame, settings: Descent)
         around.join(pivots.where("due"), "pivot")
         .select("pivot", F.explode(slices).alias("slice"), "node")
         .distinct()
-        .join(nodes.select("node", "embedding"), "node")
+        .join(nodes.select("node", "code"), "node")
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_introduce(table.sort_by("node"), settings)])
+        [batch] = table.sort_by("node").combine_chunks().to_batches()
+        return pa.Table.from_batches([_introduce(batch, settings)])
 
     return members.groupBy("pivot", "slice").applyInArrow(compare, _PROPOSALS)
 
@@ -195,7 +200,7 @@ def descend(
 ) -> DataFrame:
     """Add a new forest's proposals to a graph, or start one, and refine it until it settles.
 
-    `nodes` has a unique `node`, an `embedding` and the `block` within which it is compared.
+    `nodes` has a unique `node`, its `code` and the `block` within which it is compared.
     """
     graph = _merge(graph, _forest_proposals(nodes, settings, seed), settings)
     fresh, similarity = F.col("fresh"), F.col("similarity")

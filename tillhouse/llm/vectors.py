@@ -1,13 +1,15 @@
 """What the operators on embeddings share."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.batches import flat_bytes
 from tillhouse.llm.columns import let
 
 
@@ -48,4 +50,45 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors at length 1. They are scaled first, so that squares cannot overflow."""
     rows = matrix_of(vectors)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return _at_unit_length(rows)
+
+
+def _at_unit_length(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def by_dimension(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Split batches so that the vectors, or codes, in a column of each have one length."""
+    for batch in batches:
+        measure = pc.list_value_length if batch[column].type.num_fields else pc.binary_length
+        dimensions = measure(batch[column]).to_numpy()
+        for dimension in np.unique(dimensions):
+            yield batch.filter(dimensions == dimension)
+
+
+def encode(nodes: DataFrame) -> DataFrame:
+    """Each `node` and `block` with a `code`: the direction of its vector, in a byte for each part.
+
+    `error` is the angle between the code and the vector. The angle between two codes is off by no
+    more than their two errors.
+    """
+
+    def round_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_dimension(batches, "embedding"):
+            exact = unit_rows(rows["embedding"])
+            codes = np.rint(127 * exact / np.abs(exact).max(axis=1, keepdims=True))
+            chords = np.linalg.norm(exact - _at_unit_length(codes), axis=1)
+            yield (
+                rows.drop_columns("embedding")
+                .append_column("code", pa.array(map(bytes, codes.astype(np.int8)), pa.binary()))
+                .append_column("error", pa.array(2 * np.arcsin(chords / 2)))
+            )
+
+    schema = "node long, block long, code binary, error double"
+    return nodes.select("node", "block", "embedding").mapInArrow(round_off, schema)
+
+
+def decode(codes: pa.Array) -> np.ndarray:
+    """One or more codes of one length, as rows of length 1."""
+    parts = flat_bytes(codes)[0].view(np.int8)
+    return _at_unit_length(parts.reshape(len(codes), -1).astype(np.float64))
