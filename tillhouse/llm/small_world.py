@@ -11,10 +11,33 @@ import numpy as np
 
 _WALKERS = 256
 _EXPANDED_AT_ONCE = 8
+# So few rows' gathered vectors stay in the processor's cache.
+_ROWS_GATHERED = 16
+# The entry of an empty place: it sorts last, names node -1 and counts as expanded.
+_EMPTY = np.iinfo(np.int64).max
 
 
-def _best(scores: np.ndarray, count: int) -> np.ndarray:
-    return np.argpartition(-scores, count - 1, axis=1)[:, :count]
+def _in_steps(rows: int) -> list[slice]:
+    return [slice(first, first + _ROWS_GATHERED) for first in range(0, rows, _ROWS_GATHERED)]
+
+
+def _products(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The inner products of each query with its own row of `nodes`."""
+    products = np.empty(nodes.shape, np.float32)
+    for some in _in_steps(len(nodes)):
+        products[some] = (vectors.take(nodes[some], 0) @ queries[some, :, None])[..., 0]
+    return products
+
+
+def _entries(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Nodes as numbers that sort nearest first: 32 bits of score, 31 of node, 1 for "expanded"."""
+    bits = (-scores).view(np.int32)
+    order = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return np.where(nodes < 0, _EMPTY, order.astype(np.int64) << 32 | nodes << 1)
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _walk(
@@ -22,40 +45,37 @@ def _walk(
 ) -> np.ndarray:
     """Each query's `beam` nearest nodes of a layer, nearest first, starting from those `found`."""
     seen = np.zeros((len(queries), len(layer) + 1), bool)
-    seen[:, -1] = True
-    nodes = np.full((len(queries), beam), -1, np.int32)
-    scores = np.full(nodes.shape, -np.inf, np.float32)
-    waiting = np.zeros(nodes.shape, bool)
+    seen[:, 0] = True
+    best = np.full((len(queries), beam), _EMPTY)
     rows = np.arange(len(queries))
     while len(rows):
-        found = np.sort(found, axis=1)
-        new = ~seen[rows[:, None], found]
-        new[:, 1:] &= found[:, 1:] != found[:, :-1]
-        walkers, reached = np.repeat(rows, new.sum(axis=1)), found[new]
-        seen[walkers, reached] = True
-        measured = np.full(found.shape, -np.inf, np.float32)
-        measured[new] = np.einsum("ij,ij->i", vectors.take(reached, 0), queries.take(walkers, 0))
-
-        own = np.arange(len(rows))[:, None]
-        kept = _best(np.hstack([scores[rows], measured]), beam)
-        for state, added in ((nodes, np.where(new, found, -1)), (scores, measured), (waiting, new)):
-            state[rows] = np.hstack([state[rows], added])[own, kept]
-
-        promise = np.where(waiting[rows], scores[rows], -np.inf)
-        chosen = (rows[:, None], _best(promise, min(beam, _EXPANDED_AT_ONCE)))
-        due, waiting[chosen] = waiting[chosen], False
-        found = np.where(due[..., None], layer[nodes[chosen]], -1).reshape(len(rows), -1)
-        rows, found = rows[due.any(axis=1)], found[due.any(axis=1)]
-    return np.take_along_axis(nodes, np.argsort(-scores, axis=1), axis=1)
+        found = np.sort(found.reshape(len(rows), -1), axis=1)
+        cells = found + (rows[:, None] * seen.shape[1] + 1)
+        known = seen.take(cells)
+        known[:, 1:] |= found[:, 1:] == found[:, :-1]
+        seen.ravel()[cells] = True
+        found = np.sort(np.where(known, -1, found), axis=1)[:, known.sum(axis=1).min() :]
+
+        met = _entries(_products(vectors, found, queries[rows]), found)
+        kept = np.sort(np.hstack([best[rows], met]), axis=1)[:, :beam]
+        chosen = np.sort(np.where(kept & 1, _EMPTY, kept), axis=1)[:, :_EXPANDED_AT_ONCE]
+        best[rows] = kept | (kept <= chosen[:, -1:])
+
+        walking = chosen[:, 0] != _EMPTY
+        rows, nodes = rows[walking], _nodes(chosen[walking])
+        found = layer[np.where(nodes < 0, nodes[:, :1], nodes)]
+    return _nodes(best)
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, offers: np.ndarray, count: int) -> np.ndarray:
     """`count` of each node's offers: first those that no nearer choice already leads to."""
-    scores = np.einsum("ijk,ik->ij", vectors[offers], vectors[nodes])
+    scores = _products(vectors, offers, vectors[nodes])
     order = np.argsort(np.where(offers < 0, np.inf, -scores), axis=1)
     offers, scores = np.take_along_axis(offers, order, 1), np.take_along_axis(scores, order, 1)
-    offered = vectors[offers]
-    leads_to = offered @ offered.transpose(0, 2, 1) > scores[:, None, :]
+    leads_to = np.empty((*offers.shape, offers.shape[1]), bool)
+    for some in _in_steps(len(offers)):
+        offered = vectors.take(offers[some], 0)
+        leads_to[some] = offered @ offered.transpose(0, 2, 1).copy() > scores[some, None, :]
     covered = offers < 0
     for place in range(offers.shape[1] - 1):
         covered[:, place + 1 :] |= ~covered[:, place, None] & leads_to[:, place, place + 1 :]
