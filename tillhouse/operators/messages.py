@@ -15,7 +15,6 @@ from pyspark.sql.types import (
     NumericType,
     StructField,
     StructType,
-    VariantType,
 )
 
 from tillhouse.functions.money import is_finite
@@ -97,50 +96,47 @@ def with_json_object(
     )
 
 
+def _as_written(names: Sequence[str]) -> Column:
+    """Some fields of a message as text, in which every number keeps its digits between seals."""
+    quoted = F.regexp_replace(message_text(), _NEXT_NUMBER, f'$1"{_SEAL}$2{_SEAL}"')
+    return F.from_json(quoted, schema_of(**dict.fromkeys(names, STRING)))
+
+
+def _unsealed(written: Column) -> Column:
+    return F.regexp_replace(written, f'"?{_SEAL}"?', "")
+
+
 def _number(field: StructField) -> Column:
     """A number field of the `event`, or of the values as `written` if those had to be read."""
     parsed, written = F.col("event")[field.name], F.col("written")[field.name]
-    json_type, value = F.schema_of_variant(written), written.try_cast(field.dataType)
-    fits = json_type == "BIGINT"
+    fits, value = written.startswith(_SEAL), _unsealed(written).try_cast(field.dataType)
     if isinstance(field.dataType, FractionalType):
         parsed = F.when(is_finite(parsed), parsed)
-        fits = json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_finite(value)
+        fits &= is_finite(value)
     if field.name == "montant":
-        fits |= (json_type == "STRING") & written.try_cast("string").isin(*NON_FINITE_TEXTS)
+        fits |= written.isin(*NON_FINITE_TEXTS)
     return F.when(F.isnull("written"), parsed).when(fits, value)
 
 
-def _texts_as_sent(names: Sequence[str]) -> Column:
-    """Some fields of a message as text, in which every number keeps its digits between seals."""
-    quoted = F.regexp_replace(message_text(), _NEXT_NUMBER, f'$1"{_SEAL}$2{_SEAL}"')
-    return F.from_json(quoted, schema_of(**dict.fromkeys(names, STRING)))
-
-
 def _text(name: str) -> Column:
-    """A text field of the `event`, or of the values as `sent` if those had to be read."""
-    unsealed = F.regexp_replace(F.col("sent")[name], f'"?{_SEAL}"?', "")
-    return F.coalesce(unsealed, F.col("event")[name])
+    """A text field of the `event`, or of the values as `written` if those had to be read."""
+    return F.coalesce(_unsealed(F.col("written")[name]), F.col("event")[name])
 
 
 def _with_event(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add `event`: the fields of a message's value, or null if that is no JSON object.
 
-    The few messages with a mistyped field have their numbers read again, untyped. That finds
-    amounts spelt as text, and lets a mistyped value override an earlier one of the same key.
-    Those with a number in a text field have their texts read again, so that 1.10 stays 1.10.
+    The few messages with a mistyped field, or a number in a text field, are read again as written.
+    That finds amounts spelt as text, lets a mistyped value override an earlier one of the same key,
+    and keeps 1.10 in a text field from becoming 1.1.
     """
-    numbers = {f.name: _number(f) for f in schema if isinstance(f.dataType, NumericType)}
-    untyped = F.from_json(message_text(), schema_of(**dict.fromkeys(numbers, VariantType())))
     texts = {f.name: _text(f.name) for f in schema if f.dataType == STRING}
-    reprinted = reduce(or_, (F.col("event")[name].rlike(_REPRINTED) for name in texts))
-    events = with_json_object(messages, "event", message_text(), schema).withColumns(
-        {
-            "written": F.when(F.col("mistyped"), untyped),
-            "sent": F.when(reprinted, _texts_as_sent(list(texts))),
-        }
-    )
-    reread = numbers | texts
+    reread = texts | {f.name: _number(f) for f in schema if isinstance(f.dataType, NumericType)}
+    reprinted = (F.col("event")[name].rlike(_REPRINTED) for name in texts)
     fields = [reread.get(name, F.col("event")[name]).alias(name) for name in schema.names]
+    events = with_json_object(messages, "event", message_text(), schema).withColumn(
+        "written", F.when(reduce(or_, reprinted, F.col("mistyped")), _as_written(list(reread)))
+    )
     return evaluate_once(events, "event", F.when(F.isnotnull("event"), F.struct(*fields)))
 
 
