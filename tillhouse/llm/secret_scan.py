@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_row
+from tillhouse.llm.sieve import sift
 from tillhouse.llm.spans import find_matches, redact, sort_spans
 from tillhouse.session import materialize, work_folder
 from tillhouse.sources import files
@@ -86,8 +87,12 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def _blob() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob")
+def _blob(text: str = "text") -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("blob")
+
+
+def _holder() -> Column:
+    return F.xxhash64("path").alias("holder")
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -99,13 +104,31 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.range(0).select(*nulls)
 
 
-def _unseen_pairs(addresses: DataFrame, scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rule versions that are `due` for each blob, and one `holder` to take its text from."""
-    blobs = addresses.groupBy("blob").agg(F.min(F.xxhash64("path")).alias("holder"))
+def _duties(addresses: DataFrame, scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rule versions `due` at each `holder` of a `blob`: the unseen ones, at only one holder."""
+    holders = addresses.select("blob", _holder())
+    blobs = holders.groupBy("blob").agg(F.min("holder").alias("holder"))
     seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    pairs = blobs.join(seen, "blob", "left").select("blob", "holder", due.alias("due"))
-    return pairs.where(F.size("due") > 0)
+    unseen = blobs.join(seen, "blob", "left").select("blob", "holder", due.alias("due"))
+    duties = holders.distinct().join(unseen, ["blob", "holder"], "left")
+    return duties.withColumn("due", F.coalesce("due", F.array()))
+
+
+def _due_texts(texts: DataFrame, duties: DataFrame) -> DataFrame:
+    """Each `blob` that has rule versions `due`, with its `text`.
+
+    Most holders have the same duty: every rule in a first scan, one rule after its edit, and none
+    in a routine scan. Only the texts that may have another are shuffled to look theirs up.
+    """
+    usual = duties.groupBy("due").count().orderBy(F.desc("count"), "due").first().due
+    usual = F.lit(usual).cast("array<string>")
+    unusual = duties.where(F.col("due") != usual)
+    doubtful, plain = sift(texts.select(_holder(), "text"), unusual, "holder")
+    # The holder is part of the key, so the copies of a blob do not meet in one task.
+    looked_up = doubtful.select("*", _blob()).join(duties, ["blob", "holder"])
+    both = looked_up.select("blob", "due", "text").union(plain.select(_blob(), usual, "text"))
+    return both.where(F.size("due") > 0)
 
 
 def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -150,14 +173,12 @@ def find_secrets(
         raise ValueError("a scan needs at least one rule")
     spark = versions.sparkSession
     ledger = ledger or work_folder(spark, "secret-ledger")
-    addressed = versions.select(F.struct(*keys).alias("path"), _blob(), "text")
-    addresses = materialize(addressed.drop("text"), "blob-addresses")
+    texts = versions.select(F.struct(*keys).alias("path"), "text")
+    addresses = materialize(texts.select("path", _blob()), "blob-addresses")
 
-    unseen = materialize(_unseen_pairs(addresses, read_ledger(spark, ledger), rules), "unseen")
-    if not unseen.isEmpty():
-        # The holder is part of the key, so the copies of a blob do not meet in one task.
-        texts = addressed.withColumn("holder", F.xxhash64("path")).join(unseen, ["blob", "holder"])
-        _scan(texts, rules).write.mode("append").parquet(ledger)
+    duties = materialize(_duties(addresses, read_ledger(spark, ledger), rules), "scan-duties")
+    if not duties.where(F.size("due") > 0).isEmpty():
+        _scan(_due_texts(texts, duties), rules).write.mode("append").parquet(ledger)
 
     found = materialize(_spans_by_blob(read_ledger(spark, ledger), rules), "secret-spans")
     spans = F.coalesce("spans", F.array()).alias("spans")
@@ -177,8 +198,12 @@ def redact_secrets(
     """
     found = find_secrets(docs, ledger, rules).where(F.size("spans") > 0)
     found = found.select(F.struct("doc_id", "blob").alias("version"), "spans").distinct()
-    rows = docs.select(F.struct("doc_id", _blob()).alias("version"), whole_row(docs).alias("row"))
-    marked = rows.join(materialize(found, "secrets"), "version", "left")
+    found = materialize(found, "secrets")
+    rows = docs.select("doc_id", whole_row(docs).alias("row"))
+    doubtful, harmless = sift(rows, found.select("version.doc_id"), "doc_id")
+    doubtful = doubtful.select(F.struct("doc_id", _blob("row.text")).alias("version"), "row")
+    marked = doubtful.join(found, "version", "left").select("row", "spans")
+    marked = marked.union(harmless.select("row", F.lit(None)))
     marked = marked.withColumn("clean", redact(F.col("row.text"), F.col("spans"), placeholder))
     row = F.col("row").withField("text", F.col("clean"))
     if "n_chars" in docs.columns:
