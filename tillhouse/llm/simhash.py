@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.columns import whole_row
 from tillhouse.llm.pigeonhole import BITS, bit_matrix, hamming_links
+from tillhouse.llm.sieve import sift
 from tillhouse.operators.graph import connected_components
 from tillhouse.session import materialize
 
@@ -79,16 +80,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, exactly one row of each of the `simhash_groups`: that with the lowest id.
 
-    Here a null id is the lowest, and rows that share an id are told apart by their texts.
+    Here a null id is the lowest, and rows that share an id are told apart by their texts. Only
+    the rows that may have to go are shuffled.
     """
     version = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("doc_id")
     groups = simhash_groups(docs.select(version, "text"), shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count()
-    kept = materialize(kept, "kept-documents")
+    leaders = F.count_if(F.col("doc_id") == F.col("component_id")).alias("leaders")
+    versions = materialize(groups.groupBy("doc_id").agg(leaders), "group-leaders")
+    sole_leader = F.col("leaders") == 1
 
     rows = docs.select(version, whole_row(docs).alias("row"))
-    result = rows.join(kept.where(F.col("count") == 1), "doc_id", "left_semi")
-    repeated = kept.where(F.col("count") > 1)
+    rows, staying = sift(rows, versions.where(~sole_leader), "doc_id")
+    result = staying.union(rows.join(versions.where(sole_leader), "doc_id", "left_semi"))
+    repeated = versions.where(F.col("leaders") > 1)
     if not repeated.isEmpty():
         result = result.union(rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     return result.select("row.*")
