@@ -23,6 +23,13 @@ def cloud(random, size, spread, dimension=32):
     return (vectors * random.uniform(0.5, 2, (size, 1))).astype(np.float32)
 
 
+def barely_linked_pairs(random, pairs, dimension=64):
+    """Unrelated pairs, each just above a cosine of 0.98."""
+    first, across = np.linalg.qr(random.normal(size=(pairs, dimension, 2)))[0].transpose(2, 0, 1)
+    second = 0.9801 * first + math.sqrt(1 - 0.9801**2) * across
+    return np.concatenate([first, second]).astype(np.float32)
+
+
 def exact_links(vectors, labels):
     units = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
@@ -87,6 +94,43 @@ def test_the_audit_measures_what_a_weak_forest_misses(spark):
     assert groups.recall == pytest.approx(found / exact_links(vectors, labels).sum())
 
 
+def test_one_forest_finds_the_isolated_pairs_of_a_label_with_many_leaves(spark):
+    vectors = barely_linked_pairs(np.random.default_rng(6), 800)
+    table = table_of(spark, vectors, np.zeros(1600, int))
+    groups = embedding_groups(table, Descent(leaf_size=2), max_forests=1)
+    assert sorted(groups.vectors.collect()) == [(n, 1, n % 800, n < 800) for n in range(1600)]
+
+
+def test_trees_grow_in_number_with_the_block():
+    trees = [Descent().trees_for(1000**power) for power in range(1, 5)]
+    assert trees[0] == 8 and (np.diff(trees) > 0).all()
+
+
+def test_the_audit_grows_until_it_meets_rare_pairs(spark):
+    random = np.random.default_rng(7)
+    vectors = np.concatenate([barely_linked_pairs(random, 15), random.normal(size=(3000, 64))])
+    table = table_of(spark, vectors, np.zeros(len(vectors), int))
+    with pytest.warns(UserWarning, match="of their links"):
+        groups = embedding_groups(table, Descent(trees=1, leaf_size=8), audit_rows=8, max_forests=1)
+    found = sum(row["n_links"] for row in records(groups.vectors))
+    assert groups.recall == pytest.approx(found / 30)
+
+
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    crowded = dict.fromkeys(range(4, 1004), 999)
+    audit = embedding_dedup._Audit(sparse=dict.fromkeys(range(4), 1), crowded=crowded)
+    links = spark.createDataFrame([(0, 1), (1, 1), *crowded.items()], "node long, links long")
+    assert embedding_dedup._recall(links, audit) == 0.5
+
+
+def test_the_recall_is_null_without_a_link_to_audit(spark, tmp_path):
+    table = table_of(spark, np.eye(5), np.zeros(5, int))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_duplicates(spark, str(tmp_path))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert [row["audited_recall"] for row in records(found)] == [None] * 5
+
+
 def test_local_components_equal_plain_ones():
     random = np.random.default_rng(3)
     nodes, (one, other) = random.permutation(500) * 7, random.integers(0, 500, (2, 400))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.llm.neighbour_descent import Descent, descend, lowest_connected, runs_of_blocks
@@ -26,12 +26,22 @@ TILE_ROWS = 1024
 # Wider than the rounding error of an angle, so that the triangle inequality can be relied on.
 _ANGLE_MARGIN = 1e-6
 
+# One pass of the audit broadcasts about 16 MB of doubles at most. A larger audit takes more passes.
+_AUDIT_PARTS_AT_ONCE = 2**21
+
 
 class EmbeddingGroups(NamedTuple):
-    """A row in `vectors` for each input row, and the `recall` that the audit measured."""
+    """A row in `vectors` for each input row, and the audit's `recall`, or None if it met no link."""
 
     vectors: DataFrame
-    recall: float
+    recall: float | None
+
+
+class _Audit(NamedTuple):
+    """The true number of links by audited node. Those of a `sparse` one do not fill its list."""
+
+    sparse: dict[int, int]
+    crowded: dict[int, int]
 
 
 def _pools(graph: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
@@ -135,13 +145,12 @@ def _links(graph: DataFrame, nodes: DataFrame, settings: Descent, slack: float)
     return materialize(links, "embedding-links")
 
 
-def _true_links(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
-    """By brute force, the number of links of those in a sample of the nodes that have any."""
-    sample = nodes.select("node", "block", "embedding", "key").orderBy("key").limit(audit_rows)
-    sample = sample.toArrow().sort_by("block").combine_chunks().to_batches()
+def _true_links(sample: DataFrame, nodes: DataFrame, threshold: float) -> list[Row]:
+    """By brute force, each sampled `node` that has `links`, and to how many `partners` they go."""
+    sample = sample.select("node", "block", "embedding").toArrow()
     by_block = {
         run["block"][0].as_py(): (run["node"].to_numpy(), unit_rows(run["embedding"]))
-        for batch in sample
+        for batch in sample.sort_by("block").combine_chunks().to_batches()
         for run in runs_of_blocks(batch)
     }
     shared = nodes.sparkSession.sparkContext.broadcast(by_block)
@@ -150,21 +159,62 @@ def _true_links(nodes: DataFrame, threshold: float, audit_rows: int) -> dict[int
         for run in (run for batch in batches for run in runs_of_blocks(batch.sort_by("block"))):
             if audited := shared.value.get(run["block"][0].as_py()):
                 own, vectors = audited
-                linked = vectors @ unit_rows(run["embedding"]).T >= threshold
-                linked &= own[:, None] != run["node"].to_numpy()
-                links = linked @ run["copies"].to_numpy()
-                yield pa.record_batch({"node": own, "links": links}).filter(links > 0)
+                others, copies = run["node"].to_numpy(), run["copies"].to_numpy()
+                columns = unit_rows(run["embedding"]).T
+                links, partners = np.zeros((2, len(own)), np.int64)
+                step = max(TILE_ROWS**2 // len(others), 1)
+                for start in range(0, len(own), step):
+                    linked = vectors[start : start + step] @ columns >= threshold
+                    rows = start + np.flatnonzero(linked.any(axis=1))
+                    linked = linked[rows - start] & (own[rows, None] != others)
+                    links[rows], partners[rows] = linked @ copies, linked.sum(axis=1)
+                counted = {"node": own, "links": links, "partners": partners}
+                yield pa.record_batch(counted).filter(links > 0)
+
+    counts = nodes.drop("key").mapInArrow(count_links, "node long, links long, partners long")
+    totals = (F.sum(name).alias(name) for name in ("links", "partners"))
+    found = counts.groupBy("node").agg(*totals).collect()
+    shared.destroy()
+    return found
+
+
+def _audit(nodes: DataFrame, settings: Descent, first_rows: int, wanted: int) -> _Audit:
+    """Audit ever more nodes, until `wanted` of them are sparsely linked or none is left."""
+    total, dimension = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    place = F.pmod(F.col("key")[0], F.lit(total))
+    audit, done, rows = _Audit({}, {}), 0, first_rows
+    while done < total:
+        end = done + max(min(rows, _AUDIT_PARTS_AT_ONCE // dimension), 1)
+        sample = nodes.where(place.between(done, end - 1))
+        # Large groups would otherwise fill the memory while rare pairs are looked for.
+        needs_crowded = len(audit.crowded) <= wanted
+        for node, links, partners in _true_links(sample, nodes, settings.threshold):
+            if partners < settings.neighbours:
+                audit.sparse[node] = links
+            elif needs_crowded:
+                audit.crowded[node] = links
+        if len(audit.sparse) >= wanted:
+            break
+        # Aim a quarter beyond what the share seen so far calls for, to save a further pass.
+        done, rows = end, math.ceil(end * (1.25 * wanted / (len(audit.sparse) + 1) - 1))
+    return audit
 
-    counts = nodes.drop("key").mapInArrow(count_links, "node long, links long")
-    return dict(counts.groupBy("node").sum("links").collect())
 
+def _recall(links: DataFrame, audit: _Audit) -> float | None:
+    """The mean share of their links that the sparse or the crowded nodes have, whichever is lower.
 
-def _recall(links: DataFrame, truth: dict[int, int]) -> float:
-    """The share of its links that an audited node has on average, so that pairs count too."""
-    if not truth:
-        return 1.0
-    audited = links.where(F.col("node").isin(list(truth))).groupBy("node").sum("links")
-    return sum(min(found / truth[node], 1) for node, found in audited.collect()) / len(truth)
+    They are judged apart, because a large group would hide the loss of isolated pairs.
+    """
+    kinds = [truth for truth in audit if truth]
+    if not kinds:
+        return None
+    audited = pa.table({"node": [node for truth in kinds for node in truth]})
+    audited = F.broadcast(links.sparkSession.createDataFrame(audited))
+    found = dict(links.join(audited, "node").groupBy("node").sum("links").collect())
+    return min(
+        sum(min(found.get(node, 0) / count, 1) for node, count in truth.items()) / len(truth)
+        for truth in kinds
+    )
 
 
 def _per_node(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -189,13 +239,19 @@ def embedding_groups(
     audit_rows: int = 1024,
     min_recall: float = 0.995,
     max_forests: int = 8,
+    audit_linked: int = 600,
 ) -> EmbeddingGroups:
     """Link the vectors of one `label` whose cosine, in double precision, reaches the threshold.
 
     Every row gets its `vec_id`, its number `n_links` of directly linked rows, the lowest id that
     links reach as `component_id`, and is `kept` if that is its own. No link is below the threshold,
-    but some can be missed. So `audit_rows` vectors are compared with all others, and forests are
-    added until they have `min_recall` of their links. If `max_forests` fall short, it warns.
+    but some can be missed; the trees grow in number with the largest label to keep that rare.
+
+    An audit compares about `audit_rows` vectors with all others of their label, and then more,
+    until `audit_linked` of them have links but are in no large group. The rarer those are, the
+    more it costs: a table with fewer is audited whole. Forests are added until the audited vectors
+    have `min_recall` of their links, both in and outside large groups. If `max_forests` fall short,
+    it warns. The recall is None if no audited vector links to any but its exact copies.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or has a
     null or non-finite part. Vectors of different lengths do not link. Repeated rows link with each
@@ -216,11 +272,11 @@ def embedding_groups(
     codes = materialize(encode(nodes), "vector-codes")
     slack = 2 * (codes.agg(F.max("error")).first()[0] or 0) + _ANGLE_MARGIN
 
-    truth, graph = _true_links(nodes, settings.threshold, audit_rows), None
+    audit, graph = _audit(nodes, settings, audit_rows, audit_linked), None
     for forest in range(max(max_forests, 1)):
         graph = descend(codes, settings.widened(slack), forest, graph)
         links = _links(graph, nodes, settings, slack)
-        if (recall := _recall(links, truth)) >= min_recall:
+        if (recall := _recall(links, audit)) is None or recall >= min_recall:
             break
     else:
         warnings.warn(f"the audited vectors have only {recall:.3f} of their links", stacklevel=2)

@@ -22,6 +22,7 @@ from tillhouse.llm.vectors import by_dimension, decode
 from tillhouse.session import materialize
 
 _SIGNATURE_BITS = 48
+_FEWEST_TREES = 8
 _PROPOSALS = "node long, other long, similarity double"
 
 
@@ -32,20 +33,25 @@ class Descent:
     A list starts with room for `neighbours` and grows to `max_neighbours`, where its node counts
     as saturated. It admits nodes within `reach` times the threshold's angle; farther ones lead to
     no link. A forest has `trees` with leaves of `leaf_size`, and shuffles the codes once per
-    tree. The descent ends when it finds no new link and changes less than `settled` of the graph.
+    tree. Unless their number is given, there are so many that a pair at the threshold shares no
+    leaf only with `miss_chance`. The descent ends when it finds no new link and changes less than
+    `settled` of the graph.
     """
 
     threshold: float = 0.98
     neighbours: int = 8
     max_neighbours: int = 32
     reach: float = 4.0
-    trees: int = 8
+    trees: int | None = None
     leaf_size: int = 512
     settled: float = 0.01
+    miss_chance: float = 1e-4
 
     def __post_init__(self) -> None:
         if not -1 < self.threshold < 1 or not 1 <= self.neighbours <= self.max_neighbours:
             raise ValueError("need -1 < threshold < 1 and 1 <= neighbours <= max_neighbours")
+        if not 0 < self.miss_chance < 1 or self.leaf_size < 2:
+            raise ValueError("need 0 < miss_chance < 1 and leaf_size >= 2")
 
     def cosine_at(self, multiple: float) -> float:
         """The cosine of a multiple of the threshold's angle."""
@@ -58,6 +64,21 @@ class Descent:
         threshold = max(math.cos(wider), math.nextafter(-1, 0))
         return replace(self, threshold=threshold, reach=self.reach * angle / wider)
 
+    def trees_for(self, block_size: int) -> int:
+        """How many trees keep to `miss_chance` for a pair that no third node can introduce.
+
+        A pair that the first `depth` planes leave together is no farther apart in the tree's order
+        than their cell is large, and shares a leaf unless a cut falls into that gap. This takes
+        each plane to halve a cell; nodes that fill only a narrow cone need more trees.
+        """
+        # Beyond a right angle a large block has no isolated pairs.
+        together = max(1 - math.acos(self.threshold) / math.pi, 0.5)
+        depth = np.arange(_SIGNATURE_BITS + 1)
+        parted = together**depth * np.where(depth < _SIGNATURE_BITS, 1 - together, 1)
+        uncut = np.maximum(1 - (1 + block_size / 2.0**depth) / self.leaf_size, 0)
+        trees = math.log(self.miss_chance) / math.log1p(-(parted @ uncut))
+        return max(math.ceil(trees), _FEWEST_TREES)
+
 
 def runs_of_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever its `block` changes."""
@@ -202,6 +223,9 @@ def descend(
 
     `nodes` has a unique `node`, its `code` and the `block` within which it is compared.
     """
+    if settings.trees is None:
+        largest = nodes.groupBy("block").count().agg(F.max("count")).first()[0]
+        settings = replace(settings, trees=settings.trees_for(largest or 0))
     graph = _merge(graph, _forest_proposals(nodes, settings, seed), settings)
     fresh, similarity = F.col("fresh"), F.col("similarity")
     while True:

@@ -106,10 +106,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's links and group at a cosine of 0.98, with the audited recall."""
+    """Every vector's links and group at a cosine of 0.98, with the audited recall, if any."""
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors, recall = embedding_dedup.embedding_groups(embeddings, Descent(threshold=0.98))
-    return vectors.withColumn("audited_recall", F.lit(recall))
+    return vectors.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
