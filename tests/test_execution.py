@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, dataset
+from tests.support import assert_matches_sql, assert_rows, dataset, rows_of
 from tillhouse.operators.cleaning import clean_sales, keep_dated
 from tillhouse.operators.lookups import check_foreign_key
 from tillhouse.operators.messages import parse_messages
-from tillhouse.operators.summaries import sales_cube
+from tillhouse.operators.summaries import CUBE_DIMENSIONS, sales_cube
 from tillhouse.queries import log, revenue, trends
 from tillhouse.queries.catalog import named_queries
 from tillhouse.session import prepare, work_folder
@@ -75,6 +75,47 @@ def test_the_cube_never_shuffles_customers_by_level(spark):
     assert shuffles and not any("level" in keys and "client_id" in keys for keys in shuffles)
 
 
+def generated_sales(spark, count: int):
+    """Sales made up for the tests, with guests, one hot customer and null labels."""
+    number = F.col("id")
+    customer = F.when(number % 10 == 1, 0).when(number % 10 > 1, F.floor(number / 7))
+
+    def label(values: int):
+        return F.nullif(number % values, F.lit(0)).cast("string")
+
+    return spark.range(count).select(
+        customer.alias("client_id"),
+        label(3).alias("categorie"),
+        label(5).alias("pays"),
+        label(2).alias("segment"),
+        F.lit(2025).alias("annee"),
+        label(4).cast("int").alias("mois"),
+        (number % 9 + 0.25).alias("montant"),
+    )
+
+
+@pytest.mark.parametrize("sales", [5_000_000, 50_000_000])
+def test_more_sales_give_the_cube_more_tasks_instead_of_larger_ones(spark, sales):
+    plan = sales_cube(generated_sales(spark, sales))._jdf.queryExecution().executedPlan().toString()
+    [(tasks, origin)] = re.findall(r"hashpartitioning\(client_id#\w+, (\d+)\), (\w+)", plan)
+    assert sales / int(tasks) <= 125_000
+    # Adaptive execution would merge the tasks of any other kind of shuffle again.
+    assert origin == "REPARTITION_BY_NUM"
+
+
+def test_the_cube_counts_each_customer_once_over_many_tasks(spark):
+    sales = generated_sales(spark, 1_000)
+    dated = sales.withColumn("month", F.make_date("annee", "mois", F.lit(1)))
+    expected = dated.cube(*CUBE_DIMENSIONS).agg(
+        F.grouping_id().alias("level"),
+        F.count("*").alias("nombre_ventes"),
+        F.sum("montant").alias("chiffre_affaires"),
+        F.count_distinct("client_id").alias("clients_uniques"),
+    )
+    cube = sales_cube(sales, rows_per_task=300)
+    assert_rows(rows_of(cube), rows_of(expected, *cube.columns))
+
+
 def test_a_hot_customer_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     session = prepare(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
